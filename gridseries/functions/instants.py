@@ -128,15 +128,18 @@ def compose_instant(day: Column, clock_time: Column) -> Column:
     return F.when(F.length(clock_time) == len("HH:mm"), text)
 
 
-def format_utc(ts: Column | str, pattern: str) -> Column:
-    """Format the UTC wall-clock time of `ts`."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(epoch + F.lit(MICROSECOND) * F.unix_micros(ts), pattern)
+def clock_text(ts: Column | str) -> Column:
+    """The UTC time of day of `ts` as HH:mm:ss.
+
+    `date_format` would pass through the session zone, where some times of day do not exist.
+    """
+    into_day = F.lit(SECOND) * F.pmod(F.unix_seconds(ts), DAY // SECOND)
+    return F.substring((F.lit("1970-01-01").cast("timestamp_ntz") + into_day).cast("string"), -8, 8)
 
 
 def format_iso(ts: Column | str) -> Column:
     """ISO-8601 text ending in +00:00, with six fraction digits unless they are all zero."""
-    whole_second = F.pmod(F.unix_micros(ts), SECOND // MICROSECOND) == 0
-    return F.when(whole_second, format_utc(ts, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")).otherwise(
-        format_utc(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    )
+    micros = F.pmod(F.unix_micros(ts), SECOND // MICROSECOND)
+    fraction = F.when(micros > 0, F.format_string(".%06d", micros)).otherwise("")
+    day = utc_date(ts).cast("string")
+    return F.concat(day, F.lit("T"), clock_text(ts), fraction, F.lit("+00:00"))

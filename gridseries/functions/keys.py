@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import format_utc
+from gridseries.functions.instants import clock_text, utc_date
 
 
 def business_key(ts: Column, metric: Column, nature: Column, perimetre: Column) -> Column:
@@ -15,13 +15,14 @@ def business_key(ts: Column, metric: Column, nature: Column, perimetre: Column)
     another nature is another key.
     """
     fields = F.struct(
-        format_utc(ts, "yyyyMMdd").alias("date"),
+        F.replace(utc_date(ts).cast("string"), F.lit("-")).alias("date"),
         metric.alias("metric"),
         nature.alias("nature"),
         perimetre.alias("perimetre"),
-        format_utc(ts, "HH:mm:ss").alias("time"),
+        clock_text(ts).alias("time"),
     )
-    return F.to_json(fields, {"ignoreNullFields": "false"})
+    key = F.to_json(fields, {"ignoreNullFields": "false"})
+    return F.when(key.contains(r"\u00"), _with_lower_case_escapes(key)).otherwise(key)
 
 
 def key_metric(key: Column | str) -> Column:
@@ -33,3 +34,11 @@ def key_field(parsed_key: Column, name: str) -> Column:
     """A text field of a key parsed by `try_parse_json`; null if it is absent or not text."""
     field = F.try_variant_get(parsed_key, f"$.{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+
+
+def _with_lower_case_escapes(json_text: Column) -> Column:
+    """Stored keys spell control characters in lower-case hexadecimal, Spark in upper-case."""
+    for digit in "ABCDEF":
+        escape = rf"(?<!\\)((?:\\\\)*\\u00[01]){digit}"
+        json_text = F.regexp_replace(json_text, escape, f"$1{digit.lower()}")
+    return json_text

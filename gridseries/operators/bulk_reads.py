@@ -131,11 +131,11 @@ def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
     instants = materialize(rows.groupBy(*_INSTANT).agg(F.count("*").alias("size")))
     # A request stands on the timeline where it starts to read: just before its first instant, or
     # just after its last. The running count there is its position.
-    anchors = calls.withColumns(
-        {
-            "micros": F.when(descending, F.col("end")).otherwise(F.col("start")),
-            "side": F.when(descending, 1).otherwise(-1),
-        }
+    anchors = calls.select(
+        "request_id",
+        *_SCOPE,
+        F.when(descending, F.col("end")).otherwise(F.col("start")).alias("micros"),
+        F.when(descending, 1).otherwise(-1).alias("side"),
     )
     events = instants.withColumn("side", F.lit(0)).unionByName(anchors, allowMissingColumns=True)
     order = ["micros", "side", "request_id"]
@@ -155,7 +155,8 @@ def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
     reach = F.when(descending, anchor - row_limit).otherwise(anchor + row_limit)
     ranges = (
         timeline.where(F.col("side") != 0)
-        .select(*calls.columns, through.alias("anchor"))
+        .select("request_id", through.alias("anchor"))
+        .join(calls, "request_id")
         .withColumn("shelf", F.explode(F.sequence(_shelf(anchor), _shelf(reach))))
     )
     rows_before = F.when(descending, anchor - F.col("entry")).otherwise(F.col("entry") - anchor)

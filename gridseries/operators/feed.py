@@ -12,11 +12,9 @@ from gridseries.functions.values import nan_to_null, once, parse_float, trimmed
 from gridseries.metrics import DEFAULT_SOURCE, METADATA_FIELDS
 from gridseries.operators.skew import spread
 
-# Records are declared as maps, so a new metric needs no change. They are parsed one by one, so a
-# stray element in `results` does not spoil its page.
+# Records are declared as maps, so a new metric needs no change.
+_RECORD = "map<string, variant>"
 _END_MARK = "gridseries_end_of_page"
-_PAGE_SCHEMA = f"struct<total_count: variant, results: array<string>, {_END_MARK}: boolean>"
-_RECORD_SCHEMA = "map<string, variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -41,7 +39,7 @@ def parse_feed(
         source.otherwise(default_source).alias("source"),
         _text(record["nature"]).alias("nature"),
         fault.alias("fault"),
-        F.when(fault.isNotNull(), F.col("raw")).alias("detail"),
+        F.when(fault.isNotNull(), F.coalesce("body", F.to_json(record))).alias("detail"),
         F.when(fault.isNull(), record).alias("fields"),
     )
     is_metric = ~F.is_variant_null("field") & ~F.col("metric").isin(*METADATA_FIELDS)
@@ -65,27 +63,40 @@ def feed_readings(pages: DataFrame, window: timedelta = DAY) -> DataFrame:
 
 
 def feed_records(pages: DataFrame) -> DataFrame:
-    """A row per `record`, or with a `fault` and the `raw` text where there is no record to read."""
+    """A row per `record`, or with a `fault` and the page's `body` where there is none to read."""
+    # One stray element fails a list of records. Such a page is read again element by element.
+    one_by_one = F.zip_with(
+        _page("string")["results"],
+        _page("variant")["results"],
+        lambda text, element: F.when(
+            F.schema_of_variant(element).startswith("OBJECT"), F.from_json(text, _RECORD)
+        ),
+    )
     page_fault = (
         F.when(F.col("body").isNull(), "no_body")
-        .when(F.col("page").isNull(), "not_a_json_object")
-        .when(F.col("page.results").isNull(), "no_results")
+        .when(_page("string").isNull(), "not_a_json_object")
+        .otherwise("no_results")
     )
+    no_list, entries = F.col("results").isNull(), F.col("entries")
     elements = (
-        _parsed_pages(pages)
-        .withColumn("fault", page_fault)
-        .withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))
-        .select("*", F.posexplode_outer("page.results").alias("record_no", "element"))
-        .where(F.col("fault").isNotNull() | F.col("record_no").isNotNull())
-        .withColumn("entries", once(F.from_json("element", _RECORD_SCHEMA, _STRICT_JSON)))
+        spread(pages, "page_id")
+        .withColumn("results", once(F.coalesce(_page(_RECORD)["results"], one_by_one)))
+        .select(
+            "page_id",
+            "polled_at",
+            F.when(no_list, page_fault).alias("fault"),
+            F.when(no_list, F.col("body")).alias("body"),
+            "results",
+        )
+        .select("*", F.posexplode_outer("results").alias("record_no", "entries"))
     )
-    return elements.select(
+    return elements.where(F.col("fault").isNotNull() | F.col("record_no").isNotNull()).select(
         "page_id",
         "polled_at",
         "record_no",
-        once(_last_of_repeated_names(F.col("entries"))).alias("record"),
-        F.coalesce("fault", F.when(F.col("entries").isNull(), "not_a_record")).alias("fault"),
-        F.coalesce("element", "body").alias("raw"),
+        once(_last_of_repeated_names(entries)).alias("record"),
+        F.coalesce("fault", F.when(entries.isNull(), "not_a_record")).alias("fault"),
+        "body",
     )
 
 
@@ -95,7 +106,8 @@ def poll_audit(pages: DataFrame) -> DataFrame:
     total = F.col("page.total_count")
     announced = F.when(good & (F.schema_of_variant(total) == "BIGINT"), total.cast("bigint"))
     offsets = (
-        _parsed_pages(pages)
+        spread(pages, "page_id")
+        .withColumn("page", once(_page("string")))
         .groupBy("poll_id", "page_offset")
         .agg(
             F.min("polled_at").alias("polled_at"),
@@ -138,21 +150,20 @@ def field_profile(pages: DataFrame, measurements: DataFrame) -> DataFrame:
     return marked.fillna({"is_stored": False})
 
 
-def _parsed_pages(pages: DataFrame) -> DataFrame:
-    """Add `page`, the parsed body, which is null unless the whole body is one JSON object.
+def _page(element_type: str) -> Column:
+    """The parsed `body`, which is null unless the whole of it is one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The body is therefore
     parsed as the first of two list items, and only a sound body lets the parser reach the second.
     """
     listed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{_END_MARK}":true}}]'))
-    items = F.col("items")
-    sound = (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-    return (
-        spread(pages, "page_id")
-        .withColumn("items", once(F.from_json(listed, f"array<{_PAGE_SCHEMA}>", _STRICT_JSON)))
-        .withColumn("page", F.when(sound, F.get(items, 0)))
-        .drop("items")
-    )
+    fields = f"total_count: variant, results: array<{element_type}>, {_END_MARK}: boolean"
+
+    def first_if_sound(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+
+    parsed = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
+    return F.transform(F.array(parsed), first_if_sound)[0]
 
 
 def _last_of_repeated_names(entries: Column) -> Column:

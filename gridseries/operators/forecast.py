@@ -73,12 +73,13 @@ def training_load(measurements: DataFrame, origins: Sequence[datetime]) -> DataF
         .groupBy(*_MODEL, floor_to("ts", HOUR).alias("hour_start"))
         .agg(F.avg("value").alias("load_mw"), F.bool_or("current").alias("current"))
     )
-    qualifying = F.count_if(F.col("current") & (_weeks_ago() < _QUALIFYING_WEEKS))
-    return (
-        hourly.withColumn("qualifying", qualifying.over(Window.partitionBy(*_MODEL)))
-        .where(F.col("qualifying") >= _QUALIFYING_HOURS)
-        .select(*_MODEL, "hour_start", "load_mw")
-    )
+    return _qualifying(hourly, counts=F.col("current"))
+
+
+def training_hours(hourly: DataFrame, origin: datetime) -> DataFrame:
+    """Like `training_load`, from hourly loads that are already at hand."""
+    hours = hourly.withColumn("origin", instant(origin))
+    return _qualifying(hours.where(_weeks_ago().between(0, TRAINING_SPAN // WEEK - 1)), F.lit(True))
 
 
 def fit(training: DataFrame) -> DataFrame:
@@ -177,6 +178,15 @@ def score_residuals(forecasts: DataFrame, hourly: DataFrame, threshold: float =
     )
 
 
+def _qualifying(hourly: DataFrame, counts: Column) -> DataFrame:
+    hours = F.count_if(counts & (_weeks_ago() < _QUALIFYING_WEEKS))
+    return (
+        hourly.withColumn("hours", hours.over(Window.partitionBy(*_MODEL)))
+        .where(F.col("hours") >= _QUALIFYING_HOURS)
+        .select(*_MODEL, "hour_start", "load_mw")
+    )
+
+
 def _weeks_ago() -> Column:
     hours_ago = period_index("origin", HOUR) - period_index("hour_start", HOUR)
     return F.floor((hours_ago - 1) / HOURS_PER_WEEK)

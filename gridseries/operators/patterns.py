@@ -11,7 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import DAY, HOUR, HOURS_PER_WEEK, hour_of_day, period_index
+from gridseries.functions.instants import (
+    HOUR,
+    HOURS_PER_DAY,
+    HOURS_PER_WEEK,
+    period_index,
+    period_start,
+)
 
 
 def median_polish(hourly: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -21,29 +27,26 @@ def median_polish(hourly: DataFrame, sweeps: int = 10) -> DataFrame:
     """
 
     def polish(series: pa.Table) -> pa.Table:
-        days, day = np.unique(series["day"].to_numpy(), return_inverse=True)
-        hours, hour = np.unique(series["hour"].to_numpy(), return_inverse=True)
+        epoch_day, clock_hour = np.divmod(series["epoch_hour"].to_numpy(), HOURS_PER_DAY)
+        days, day = np.unique(epoch_day, return_inverse=True)
+        hours, hour = np.unique(clock_hour, return_inverse=True)
         loads = np.full((len(days), len(hours)), np.nan)
         loads[day, hour] = series["load_mw"].to_numpy()
         levels, effects = np.zeros(len(days)), np.zeros(len(hours))
         for _ in range(sweeps):
             levels = np.nanmedian(loads - effects, axis=1)
             effects = np.nanmedian(loads - levels[:, np.newaxis], axis=0)
-        return (
-            series.drop_columns(["day", "hour"])
-            .append_column("day_level", [levels[day]])
-            .append_column("fitted", [levels[day] + effects[hour]])
-        )
+        with_level = series.append_column("day_level", [levels[day]])
+        return with_level.append_column("fitted", [levels[day] + effects[hour]])
 
-    cells = hourly.select(
-        "source",
-        "hour_start",
-        "load_mw",
-        period_index("hour_start", DAY).alias("day"),
-        hour_of_day("hour_start").alias("hour"),
+    schema = "source string, epoch_hour bigint, load_mw double, day_level double, fitted double"
+    hour_start = period_start(F.col("epoch_hour"), HOUR).alias("hour_start")
+    return (
+        hourly.select("source", period_index("hour_start", HOUR).alias("epoch_hour"), "load_mw")
+        .groupBy("source")
+        .applyInArrow(polish, schema)
+        .select("source", hour_start, "load_mw", "day_level", "fitted")
     )
-    schema = "source string, hour_start timestamp, load_mw double, day_level double, fitted double"
-    return cells.groupBy("source").applyInArrow(polish, schema)
 
 
 def level_shifts(

@@ -19,7 +19,7 @@ class PromotionPolicy:
     # Models are compared on this much of the newest load, which no model has been trained on.
     holdout: timedelta = 2 * DAY
     min_holdout_hours: int = 12
-    # Retrain above this Kolmogorov-Smirnov distance, or this multiple of the usual error.
+    # Retrain above this Kolmogorov-Smirnov distance, or this multiple of the expected error.
     max_drift: float = 0.25
     max_error_growth: float = 1.25
     # The share by which a model must cut the error, so that noise does not swap models.
@@ -30,12 +30,12 @@ DEFAULT_PROMOTION = PromotionPolicy()
 
 
 def deployments(decisions: DataFrame) -> DataFrame:
-    """Per source, the origins of its deployed and its previous model after the last decision."""
-    last = F.max(F.struct("run_at", "deployed_origin", "previous_origin"))
-    return decisions.groupBy("source").agg(
-        last["deployed_origin"].alias("deployed_origin"),
-        last["previous_origin"].alias("previous_origin"),
-    )
+    """Per source, the origins of its deployed and its previous model after the last decision.
+
+    `accepted_mae` is the holdout error with which the deployed model was chosen.
+    """
+    last = F.max(F.struct("run_at", "deployed_origin", "previous_origin", "accepted_mae"))
+    return decisions.groupBy("source").agg(last.alias("last")).select("source", "last.*").drop("run_at")
 
 
 def models_in_role(models: DataFrame, deployed: DataFrame, role: str) -> DataFrame:
@@ -63,7 +63,8 @@ def holdout_errors(
 
 def with_retrain_reason(sources: DataFrame, policy: PromotionPolicy) -> DataFrame:
     """Add `retrain_reason`: `no_model`, `error_growth`, `drift`, or null if all is well."""
-    grown = F.col("deployed_mae") > F.col("usual_error") * policy.max_error_growth
+    expected = F.greatest("usual_error", "accepted_mae")
+    grown = F.col("deployed_mae") > expected * policy.max_error_growth
     reason = (
         F.when(F.col("deployed_origin").isNull(), "no_model")
         .when(grown, "error_growth")
@@ -80,10 +81,11 @@ def decide(sources: DataFrame, challenger_origin: Column, policy: PromotionPolic
     """
     deployed, previous = F.col("deployed_origin"), F.col("previous_origin")
     to_beat = F.col("deployed_mae") * (1 - policy.min_gain)
+    best_rival = F.least("challenger_mae", "previous_mae")
 
     def wins(role: str) -> Column:
         mae = F.col(f"{role}_mae")
-        return (mae < to_beat) & (mae == F.least("challenger_mae", "previous_mae"))
+        return (mae < to_beat) & (mae == best_rival)
 
     decision = (
         F.when(deployed.isNull() & F.col("challenger_mae").isNotNull(), "deploy")
@@ -100,5 +102,6 @@ def decide(sources: DataFrame, challenger_origin: Column, policy: PromotionPolic
                 F.when(advances, challenger_origin).when(retreats, previous).otherwise(deployed)
             ),
             "previous_origin": F.when(advances, deployed).when(~retreats, previous),
+            "accepted_mae": F.when(advances | retreats, best_rival).otherwise(F.col("accepted_mae")),
         }
     )

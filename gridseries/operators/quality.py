@@ -22,7 +22,7 @@ from gridseries.functions.instants import (
 )
 from gridseries.metrics import LOAD
 from gridseries.operators.latest import SERIES, finite_values, within
-from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum
+from gridseries.operators.skew import OrderedGroups, hot_filter, running_sum
 from gridseries.session import materialize
 
 # Drift compares the last week with the rest of this span.
@@ -106,36 +106,37 @@ def drift(
     min_values: int = 20,
 ) -> DataFrame:
     """Per series, how far its `recent` values have moved from those in the rest of `span`."""
+    series = list(SERIES)
     values = within(finite_values(latest), now - span, now - MICROSECOND)
-    return sample_distance(values, list(SERIES), F.col("ts") >= instant(now - recent), min_values)
+    histogram = materialize(two_samples(values, series, F.col("ts") >= instant(now - recent)))
+    return sample_distance(histogram, series, min_values, hot_filter(histogram, series))
+
+
+def two_samples(values: DataFrame, keys: list[str], is_recent: Column) -> DataFrame:
+    """How often each `value` of a group occurs in its `earlier` and in its `recent` sample."""
+    return values.groupBy(*keys, "value").agg(
+        F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent")
+    )
 
 
 def sample_distance(
-    values: DataFrame, keys: list[str], is_recent: Column, min_values: int
+    histogram: DataFrame, keys: list[str], min_values: int, hot: Column | None = None
 ) -> DataFrame:
-    """Per group, the exact Kolmogorov-Smirnov distance between its earlier and recent `value`s."""
-    histogram = materialize(
-        values.groupBy(*keys, "value").agg(
-            F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent")
-        )
-    )
+    """The sizes, means and exact Kolmogorov-Smirnov distance of each group's `two_samples`."""
     samples = ("earlier", "recent")
-    totals = (
-        histogram.groupBy(*keys)
+    earlier_share, recent_share = (F.try_divide(f"{s}_so_far", f"{s}_size") for s in samples)
+    return (
+        OrderedGroups.split(histogram, keys, ["value"], hot)
+        .with_running(**{f"{sample}_so_far": running_sum(F.col(sample)) for sample in samples})
+        .with_sums(**{f"{sample}_size": F.col(sample) for sample in samples})
+        .rows()
+        .groupBy(*keys)
         .agg(
             *(F.sum(sample).alias(f"{sample}_count") for sample in samples),
             *(_weighted_mean(sample).alias(f"{sample}_mean") for sample in samples),
+            F.max(F.abs(earlier_share - recent_share)).alias("ks_distance"),
         )
-        .where(F.least("earlier_count", "recent_count") >= max(min_values, 1))
-    )
-    cumulative = OrderedGroups.split(
-        histogram, keys, ["value"], hot_filter(histogram, keys)
-    ).with_running(**{f"{sample}_so_far": running_sum(F.col(sample)) for sample in samples})
-    earlier_share, recent_share = (F.col(f"{s}_so_far") / F.col(f"{s}_count") for s in samples)
-    return (
-        lookup(cumulative.rows(), totals, keys)
-        .groupBy(*totals.columns)
-        .agg(F.max(F.abs(earlier_share - recent_share)).alias("ks_distance"))
+        .where(F.least("earlier_count", "recent_count") >= min_values)
     )
 
 

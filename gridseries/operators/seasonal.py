@@ -233,8 +233,8 @@ def baseline_without_outliers(
     def is_outlier(value: str) -> Column:
         return F.coalesce(reaches(zscore(value), settings.threshold), F.lit(False))
 
-    def fit(values: DataFrame, samples: Column, refits: Column) -> pa.Table:
-        slots = values.groupBy(*SLOT).agg(
+    def summary(samples: Column, refits: Column) -> list[Column]:
+        return [
             samples.alias("samples"),
             F.count("*").alias("kept"),
             refits.alias("rounds"),
@@ -242,16 +242,22 @@ def baseline_without_outliers(
             deviation("value").alias("std"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-        )
-        enough = slots.where(F.col("samples") >= settings.min_samples)
-        return enough.withColumn("has_outliers", is_outlier("low") | is_outlier("high")).toArrow()
+        ]
+
+    first_fit = summary(F.count("*"), F.lit(0))
+    refit = summary(F.first("samples"), F.first("rounds") + 1)
+    has_enough = F.col("samples") >= settings.min_samples
+    has_outliers = is_outlier("low") | is_outlier("high")
+    survives = F.col("value").between(F.col("low"), F.col("high")) & ~is_outlier("value")
+
+    def fit(values: DataFrame, aggregates: list[Column]) -> pa.Table:
+        slots = values.groupBy(*SLOT).agg(*aggregates).where(has_enough)
+        return slots.withColumn("has_outliers", has_outliers).toArrow()
 
     with cached(with_slot(training).select(*SLOT, "value")) as values:
-        fits = [fit(values, F.count("*"), F.lit(0))]
+        fits = [fit(values, first_fit)]
         while unsettled := fits[-1].filter(fits[-1]["has_outliers"]):
-            remaining = values.join(F.broadcast(spark.createDataFrame(unsettled)), list(SLOT)).where(
-                F.col("value").between(F.col("low"), F.col("high")) & ~is_outlier("value")
-            )
-            fits.append(fit(remaining, F.first("samples"), F.first("rounds") + 1))
+            slots = F.broadcast(spark.createDataFrame(unsettled))
+            fits.append(fit(values.join(slots, list(SLOT)).where(survives), refit))
     all_fits = spark.createDataFrame(pa.concat_tables(fits, promote_options="default"))
     return all_fits.where(~F.col("has_outliers")).drop("low", "high", "has_outliers")

@@ -134,7 +134,8 @@ class OrderedGroups:
         """Prepare `rows`, cutting up the groups that `hot_filter` found."""
         if hot is None:
             return cls(keys, order, rows, None)
-        ranges = rows.where(hot).repartitionByRange(*keys, *order)
+        blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = rows.where(hot).repartitionByRange(blocks, *keys, *order)
         # Range borders come from a sample. The checkpoint fixes them for every later step.
         blocked = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(keys, order, rows.where(~hot), blocked)
@@ -177,6 +178,15 @@ class OrderedGroups:
         }
         return replace(self, ordinary=ordinary, blocked=self._carry(carried).withColumns(combined))
 
+    def with_sums(self, **values: Column) -> OrderedGroups:
+        """Add each value's sum over the whole group."""
+        group = Window.partitionBy(*self.keys)
+        ordinary = self.ordinary.withColumns({n: F.sum(v).over(group) for n, v in values.items()})
+        if self.blocked is None:
+            return replace(self, ordinary=ordinary)
+        blocked = self._carry({name: F.sum(F.sum(v)).over(group) for name, v in values.items()})
+        return replace(self, ordinary=ordinary, blocked=blocked)
+
     def _with_neighbour(
         self, name: str, column: str, step: Callable[..., Column], edge: Callable[..., Column]
     ) -> OrderedGroups:

@@ -75,29 +75,38 @@ def rejected_posts(posts: DataFrame) -> DataFrame:
     return _rejected(posts, FLAG_FIELDS)
 
 
-def accepted_input(parsed: DataFrame) -> DataFrame:
-    """The valid readings of parsed pages or archives, keyed. The source is also the perimeter."""
-    return parsed.where(_input_fault().isNull()).select(
+def inspect_input(parsed: DataFrame) -> DataFrame:
+    """Fault the incomplete readings of parsed pages or archives, and add `ukey`.
+
+    In pages and archives the source is also the perimeter.
+    """
+    no_source, no_nature = F.col("source").isNull(), F.col("nature").isNull()
+    incomplete = F.when(no_source, "no_source").when(no_nature, "no_nature")
+    return parsed.withColumns({"fault": F.coalesce("fault", incomplete), "ukey": _key("source")})
+
+
+def accepted_input(inspected: DataFrame) -> DataFrame:
+    """The valid readings of `inspect_input`. Their `position` is their place in the input."""
+    return inspected.where(F.col("fault").isNull()).select(
         "ts",
         "source",
         "metric",
         "value",
-        _key("source"),
+        "ukey",
         F.col("arrived_at").alias("inserted_at"),
         F.struct("input_id", "item_no").alias("position"),
     )
 
 
-def rejected_input(parsed: DataFrame) -> DataFrame:
-    """What could not be read in parsed pages or archives, and their invalid readings."""
-    return parsed.withColumn("fault", _input_fault()).where(F.col("fault").isNotNull())
+def rejected_input(inspected: DataFrame) -> DataFrame:
+    """The unreadable input and the invalid readings of `inspect_input`."""
+    return inspected.where(F.col("fault").isNotNull()).drop("ukey")
 
 
-def _input_fault() -> Column:
-    incomplete = F.when(F.col("source").isNull(), "no_source").when(
-        F.col("nature").isNull(), "no_nature"
-    )
-    return F.coalesce("fault", incomplete)
+def refuse_any(rejected: DataFrame) -> None:
+    """Raise `InvalidInput` if there is a rejected row."""
+    if example := rejected.first():
+        raise InvalidInput(f"the input has invalid rows, such as {example}")
 
 
 def _key(perimeter: str) -> Column:

@@ -14,7 +14,7 @@ from gridseries.operators import forecast, promotion
 from gridseries.operators.features import lag_features
 from gridseries.operators.latest import keys_within, known_at, latest_of_metrics, within
 from gridseries.operators.promotion import DEFAULT_PROMOTION, PromotionPolicy
-from gridseries.operators.quality import DRIFT_SPAN, sample_distance
+from gridseries.operators.quality import DRIFT_SPAN, sample_distance, two_samples
 from gridseries.operators.resampling import hourly_load
 from gridseries.plans.runs import RunReport, batch_of_time, reporting
 from gridseries.session import materialize
@@ -91,12 +91,12 @@ def run_retraining(
         if warehouse.model_decisions.has(batch):
             return report
         known = known_at(measurements, now)
-        hourly = materialize(_load_between(known, now - DRIFT_SPAN, now))
+        hourly = materialize(_load_between(known, origin - forecast.TRAINING_SPAN, now))
         holdout = hourly.where(F.col("hour_start") >= instant(origin))
         sources = materialize(_model_health(hourly, holdout, warehouse, now, policy))
 
         due = sources.where(F.col("retrain_reason").isNotNull())
-        training = forecast.training_load(known, [origin]).join(due, "source", "left_semi")
+        training = forecast.training_hours(hourly.join(due, "source", "left_semi"), origin)
         report.details["retrained"] = warehouse.candidate_models.append(forecast.fit(training), batch)
 
         challengers = warehouse.candidate_models.read().where(F.col("batch") == batch)
@@ -133,12 +133,10 @@ def _model_health(
         promotion.models_in_role(warehouse.candidate_models.read(), deployed, role) for role in roles
     )
     errors = promotion.holdout_errors(current.unionByName(previous), holdout, roles, policy)
-    drift = sample_distance(
-        hourly.withColumnRenamed("load_mw", "value"),
-        ["source"],
-        is_recent=F.col("hour_start") >= instant(now - WEEK),
-        min_values=HOURS_PER_DAY,
-    )
+    hour = F.col("hour_start")
+    values = hourly.where(hour >= instant(now - DRIFT_SPAN)).withColumnRenamed("load_mw", "value")
+    samples = two_samples(values, ["source"], is_recent=hour >= instant(now - WEEK))
+    drift = sample_distance(samples, ["source"], min_values=HOURS_PER_DAY)
     sources = holdout.select("source").distinct()
     for facts in (deployed, errors, drift.select("source", "ks_distance")):
         sources = sources.join(facts, "source", "left")

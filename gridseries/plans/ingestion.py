@@ -2,7 +2,8 @@
 
 Each delivery is validated, its rejects are quarantined, and the rest is appended as one batch that
 is named after the delivery. A batch is there whole or not at all, so a run can be repeated after
-any stop without losing or repeating a row.
+any stop without losing or repeating a row. With `strict`, a job fails on any invalid row instead,
+before it writes anything.
 """
 
 from __future__ import annotations
@@ -45,16 +46,19 @@ def run_ingest_cycle(
     `rows_written` counts feed rows only; those from archives are in `details["history_rows"]`.
     """
     with reporting(INGEST_JOB, rows_label="rows") as report:
-        report.details["history_rows"] = 0
+        loads = []
         if archives is not None and warehouse.measurements.read().isEmpty():
             history = parse_history(sheet_lines(archives, now))
-            report.details["history_rows"], report.rows_rejected = store_parsed(
-                history, warehouse, batch_of_input("history", archives), strict
-            )
-        report.rows_written, rejected = store_parsed(
-            parse_feed(pages), warehouse, feed_batch(pages), strict
-        )
-        report.rows_rejected += rejected
+            loads.append(("history_rows", history, batch_of_input("history", archives)))
+        loads.append(("feed_rows", parse_feed(pages), feed_batch(pages)))
+        if strict:
+            for _, parsed, _ in loads:
+                validation.refuse_any(validation.rejected_input(validation.inspect_input(parsed)))
+        report.details["history_rows"] = 0
+        for name, parsed, batch in loads:
+            report.details[name], rejected = store_parsed(parsed, warehouse, batch)
+            report.rows_rejected += rejected
+        report.rows_written = report.details["feed_rows"]
     return report
 
 
@@ -72,8 +76,10 @@ def run_history_extraction(archives: DataFrame, warehouse: Warehouse, now: datet
 def run_readings_ingest(readings: DataFrame, warehouse: Warehouse, strict: bool = False) -> RunReport:
     """Store the posted readings that change their key's value, however late they are."""
     with reporting("readings_ingest") as report:
+        if strict:
+            validation.refuse_any(validation.rejected_readings(readings))
         report.rows_written, report.rows_rejected = store_readings(
-            readings, warehouse.measurements, warehouse, batch_of_input("readings", readings), strict
+            readings, warehouse.measurements, warehouse, batch_of_input("readings", readings)
         )
     return report
 
@@ -94,34 +100,30 @@ def feed_batch(pages: DataFrame) -> str:
 
 
 def quarantine(rejected: DataFrame, table: AppendTable, batch: str, strict: bool = False) -> int:
-    """Keep rejected rows for inspection or, if `strict`, fail before anything is written."""
-    if strict and (example := rejected.first()):
-        raise validation.InvalidInput(f"the input has invalid rows, such as {example}")
+    """Keep rejected rows for inspection or, if `strict`, fail without writing them."""
+    if strict:
+        validation.refuse_any(rejected)
     return table.append(rejected, batch)
 
 
-def store_parsed(
-    parsed: DataFrame, warehouse: Warehouse, batch: str, strict: bool = False
-) -> tuple[int, int]:
+def store_parsed(parsed: DataFrame, warehouse: Warehouse, batch: str) -> tuple[int, int]:
     """Version parsed pages or archives into the store. Returns the rows written and rejected."""
     store = warehouse.measurements
     if store.has(batch):
         return 0, 0
-    with cached(parsed):
-        rejects = validation.rejected_input(parsed)
-        rejected = quarantine(rejects, warehouse.rejected_input, batch, strict)
-        with cached(validation.accepted_input(parsed)) as readings:
-            return store.append(new_versions(readings, store.read()), batch), rejected
+    with cached(validation.inspect_input(parsed)) as inspected:
+        rejected = quarantine(validation.rejected_input(inspected), warehouse.rejected_input, batch)
+        versions = new_versions(validation.accepted_input(inspected), store.read())
+        return store.append(versions, batch), rejected
 
 
 def store_readings(
-    readings: DataFrame, store: AppendTable, warehouse: Warehouse, batch: str, strict: bool = False
+    readings: DataFrame, store: AppendTable, warehouse: Warehouse, batch: str
 ) -> tuple[int, int]:
     """Version posted readings into `store`. Returns the rows written and rejected."""
     if store.has(batch):
         return 0, 0
-    rejects = validation.rejected_readings(readings)
-    rejected = quarantine(rejects, warehouse.rejected_readings, batch, strict)
+    rejected = quarantine(validation.rejected_readings(readings), warehouse.rejected_readings, batch)
     with cached(validation.accepted_readings(spread(readings, "seq"))) as accepted:
         versions = new_versions(accepted, store.read()).withColumnRenamed("position", "seq")
         return store.append(versions, batch), rejected

@@ -18,7 +18,7 @@ from gridseries.operators.latest import (
 from gridseries.operators.skew import fits_broadcast
 from gridseries.plans.runs import RunReport, reporting
 from gridseries.session import cached
-from gridseries.sources.tables import AppendTable, SnapshotTable
+from gridseries.sources.tables import BY_DAY, AppendTable, SnapshotTable
 from gridseries.sources.warehouse import Warehouse
 
 _COMPACTED = "compacted"
@@ -34,7 +34,8 @@ def run_compaction(measurements: DataFrame, target: AppendTable) -> RunReport:
     if set(target.batches()) - {_COMPACTED}:
         raise ValueError(f"{target.path} already holds a store")
     with reporting("compaction") as report:
-        report.rows_written = target.append(distinct_versions(measurements), _COMPACTED)
+        versions = distinct_versions(measurements)
+        report.rows_written = target.append(BY_DAY.gathered(versions), _COMPACTED)
         report.details = {"rows_before": measurements.count(), "rows_after": target.read().count()}
     return report
 
@@ -91,4 +92,5 @@ def merge_latest(table: SnapshotTable, arrived: DataFrame, batch: str) -> int:
         replaced = upserts.select("ukey")
         replaced = F.broadcast(replaced) if fits_broadcast(replaced) else replaced
         kept = layout.select(target, partitions).join(replaced, "ukey", "left_anti")
-        return table.replace(kept.unionByName(upserts.select(*kept.columns)), batch, partitions)
+        added = layout.gathered(upserts).select(*kept.columns)
+        return table.replace(kept.unionByName(added), batch, partitions)

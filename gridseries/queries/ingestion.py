@@ -115,7 +115,8 @@ def history_store_reconcile(spark: SparkSession, data_dir: str, now: datetime =
     """The history readings that the store lacks or contradicts."""
     inputs = Inputs(spark, data_dir)
     parsed = history.parse_history(history.sheet_lines(inputs.history_archives, now))
-    final_readings = materialize(versioning.last_readings(validation.accepted_input(parsed)))
+    readings = validation.accepted_input(validation.inspect_input(parsed))
+    final_readings = materialize(versioning.last_readings(readings))
     return versioning.disagreements(final_readings, inputs.measurements)
 
 

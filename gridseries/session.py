@@ -14,6 +14,7 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keys and JSON pages compress twentyfold and more: a small split is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A name repeated inside a nested feed value must not cost the whole record.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

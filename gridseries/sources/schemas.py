@@ -94,7 +94,7 @@ RESIDUAL_FLAGS = """
 MODEL_DECISIONS = """
     run_at timestamp, source string, ks_distance double, retrain_reason string,
     deployed_mae double, previous_mae double, challenger_mae double, decision string,
-    deployed_origin timestamp, previous_origin timestamp"""
+    deployed_origin timestamp, previous_origin timestamp, accepted_mae double"""
 
 ALERT_EVENTS = """
     run_at timestamp, kind string, subject string, topic string, status string,

@@ -35,6 +35,10 @@ class Partitioning:
         """`rows` with the partition column."""
         return rows.withColumn(self.name, self.derive(self.time_column))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few, full files. Large ones are split again."""
+        return self.added_to(rows).hint("rebalance", self.name)
+
     def values_in(self, rows: DataFrame) -> list:
         """The partitions that `rows` fall in."""
         return rows.agg(F.collect_set(self.derive(self.time_column))).first()[0]

@@ -60,7 +60,7 @@ class Warehouse:
 
         # Kept up to date by streams.
         self.posted_versions = appended("live/versions", schemas.POSTED_VERSIONS, BY_MONTH)
-        self.live_latest = replaced("live/latest", schemas.COUNTED_LATEST, BY_MONTH)
+        self.live_latest = replaced("live/latest", schemas.COUNTED_LATEST, BY_DAY)
         self.live_actuals = replaced("live/daily_actuals", schemas.DAILY_ACTUALS)
         self.arrival_flags = appended("live/anomalies", schemas.ARRIVAL_FLAGS, BY_MONTH)
         self.value_summaries = appended("live/value_summaries", schemas.VALUE_SUMMARIES)

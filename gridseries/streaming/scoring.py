@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridseries.functions.instants import HOUR, MINUTE, shifted
-from gridseries.functions.values import reaches
+from gridseries.functions.values import once, reaches
 from gridseries.metrics import DAY_AHEAD_FORECAST, LOAD
 from gridseries.operators.latest import finite_values
 from gridseries.operators.logs import DETECTION_INTERVAL, DETECTION_JOB
@@ -74,14 +74,17 @@ def start_forecast_errors(
     A row waits in the join's state for `longest_wait`, and may arrive `lateness` out of load
     order. The load rows of one figure are dealt over `salts` tasks, each with all its forecasts.
     """
-    rows = with_key_fields(finite_values(measurements, LOAD, DAY_AHEAD_FORECAST), "perimetre", "nature")
+    # `once` keeps the metric filters above the watermark, so that rows of any metric move it on.
+    # Otherwise a pause in forecasts would hold it back, and load rows would pile up in the state.
+    rows = measurements.withWatermark("inserted_at", f"{lateness.total_seconds()} seconds")
+    rows = rows.withColumn("metric", once(F.col("metric")))
     figure = ["perimetre", "nature", "ts", "salt"]
 
     def side(metric: str, name: str, salt: Column) -> DataFrame:
-        picked = rows.where(F.col("metric") == metric).withColumn("salt", salt)
+        picked = with_key_fields(finite_values(rows, metric), "perimetre", "nature")
         renamed = {"value": name, "version": f"{name}_version", "inserted_at": f"{name}_at"}
-        timed = picked.select(*figure, *renamed).withColumnsRenamed(renamed)
-        return timed.withWatermark(f"{name}_at", f"{lateness.total_seconds()} seconds").alias(name)
+        salted = picked.withColumn("salt", salt).select(*figure, *renamed)
+        return salted.withColumnsRenamed(renamed).alias(name)
 
     own_salt = F.pmod(F.hash("source", "version", "value", "inserted_at"), salts)
     actuals = side(LOAD, "actual", own_salt)

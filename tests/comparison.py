@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB, with every table of the folder as a view."""
+    """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for file in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{file}')")
+            if file.stem in sql:
+                # Loaded rather than viewed: file statistics leave out NaN, and DuckDB trusts them.
+                connection.execute(f"CREATE TABLE {file.stem} AS FROM read_parquet('{file}')")
         return pa.table(connection.sql(sql))
 
 
