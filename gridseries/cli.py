@@ -16,7 +16,12 @@ from gridseries.functions.instants import DAY, HOUR, as_utc
 from gridseries.operators.logs import INGEST_INTERVAL
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings
 from gridseries.plans.detection import run_detection
-from gridseries.plans.forecasting import predict_load, run_retraining, train_load_model
+from gridseries.plans.forecasting import (
+    predict_load,
+    predict_with_deployed,
+    run_retraining,
+    train_load_model,
+)
 from gridseries.plans.ingestion import (
     import_store,
     run_anomalies_ingest,
@@ -49,10 +54,10 @@ Arguments = argparse.Namespace
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function in `gridseries.queries` that takes a data folder, by name."""
-    modules = (ingestion, store, coverage, serving, anomalies, quality, series, forecasting, streams)
+    areas = (ingestion, store, coverage, serving, anomalies, quality, series, forecasting, streams)
     return {
         name: function
-        for module in modules
+        for module in areas
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if "data_dir" in inspect.signature(function).parameters and not name.startswith("_")
     }
@@ -140,8 +145,9 @@ def _train(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
 
 
 def _predict(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
-    """Forecast the week from an origin with its saved models."""
-    return [predict_load(warehouse, args.origin)]
+    """Forecast the week from an origin, with its saved models or the deployed ones."""
+    predict = predict_with_deployed if args.deployed else predict_load
+    return [predict(warehouse, args.origin)]
 
 
 def _retrain(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
@@ -183,6 +189,7 @@ _OPTIONS = {
     "logs": {"required": True, "help": "Parquet file or folder of container logs"},
     "target": {"required": True, "help": "root folder of the new warehouse"},
     "strict": {"action": "store_true", "help": "fail on invalid rows instead of quarantining"},
+    "deployed": {"action": "store_true", "help": "use the models that retraining has deployed"},
     "drain": {"action": "store_true", "help": "stop after the pages that are there"},
     "metric": {"default": DEFAULT_DETECTION.metric},
     "lookback-days": {"type": int, "default": DEFAULT_DETECTION.lookback // DAY},
@@ -202,7 +209,7 @@ _JOBS = {
     "refresh": (_refresh, "pages", "archives", "now", *_DETECTION_OPTIONS),
     "monitor": (_monitor, "logs", "now"),
     "train": (_train, "origin"),
-    "predict": (_predict, "origin"),
+    "predict": (_predict, "origin", "deployed"),
     "retrain": (_retrain, "now"),
     "compact": (_compact, "target"),
 }

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import bind
 from gridseries.functions.instants import clock_text, utc_date
 
+_FIELDS = ("date", "metric", "nature", "perimetre", "time")
+_USUAL_FORM = r"^\{" + ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in _FIELDS) + r"\}\z"
+
 
 def business_key(ts: Column, metric: Column, nature: Column, perimetre: Column) -> Column:
     """Compact JSON of the UTC date, metric, nature, perimeter and time to the second.
@@ -25,15 +29,29 @@ def business_key(ts: Column, metric: Column, nature: Column, perimetre: Column)
     return F.when(key.contains(r"\u00"), _with_lower_case_escapes(key)).otherwise(key)
 
 
-def key_metric(key: Column | str) -> Column:
-    """The metric of a key made by `business_key`, cut out without parsing: its fourth string."""
-    return F.substring_index(F.substring_index(key, '"', 8), '"', -1)
+def key_metric(key: Column) -> Column:
+    """The metric of a key made by `business_key`, cut out without parsing or checking."""
+    return _cut_field(key, "metric")
+
+
+def key_fields(key: Column, *names: str) -> Column:
+    """A struct of some fields of a key. One is null unless the key is JSON and has it as text.
+
+    Keys in the usual form, without escapes, are cut up at half the cost of parsing them.
+    """
+
+    def text_field(parsed: Column, name: str) -> Column:
+        field = F.try_variant_get(parsed, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(field) == "STRING", field.cast("string")).alias(name)
+
+    by_cutting = F.struct(*(_cut_field(key, name).alias(name) for name in names))
+    by_parsing = bind(F.try_parse_json(key), lambda k: F.struct(*(text_field(k, n) for n in names)))
+    return F.when(key.rlike(_USUAL_FORM), by_cutting).otherwise(by_parsing)
 
 
-def key_field(parsed_key: Column, name: str) -> Column:
-    """A text field of a key parsed by `try_parse_json`; null if it is absent or not text."""
-    field = F.try_variant_get(parsed_key, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+def _cut_field(key: Column, name: str) -> Column:
+    closing_quote = 4 * (_FIELDS.index(name) + 1)
+    return F.substring_index(F.substring_index(key, '"', closing_quote), '"', -1)
 
 
 def _with_lower_case_escapes(json_text: Column) -> Column:

@@ -62,12 +62,3 @@ def zscore(value: str = "value", mean: str = "mean", std: str = "std") -> Column
 def reaches(score: Column | str, threshold: Column | float) -> Column:
     """Whether a score is at least `threshold` in size. Spark ranks NaN highest, so leave it out."""
     return (F.abs(score) >= threshold) & ~F.isnan(score)
-
-
-def once(expression: Column) -> Column:
-    """Evaluate a costly expression once per row.
-
-    A filter on a derived column is pushed down with the column's definition copied into it,
-    which would repeat a parse. Filters stop at a generator.
-    """
-    return F.explode(F.array(expression))

@@ -34,28 +34,33 @@ ENDPOINT_FILTERS = {
 }
 
 _ANY = ""
-_SCOPE = ["endpoint", "source_filter", "metric_filter", "ukey_filter"]
-_INSTANT = [*_SCOPE, "micros"]
+_FILTERS = ["endpoint", "source_filter", "metric_filter", "ukey_filter"]
+_INSTANT = ["scope", "micros"]
 _TIES = ["source", "metric", "value", "inserted_at"]
 _END_OF_TIME = 2**63 - 1
 _POSITIONS_PER_SHELF = 128
 
 
-def screen_requests(requests: DataFrame) -> DataFrame:
-    """Add `refusal`: why a request will not be answered, or null if it will."""
-    refusal = (
-        F.when(~F.col("endpoint").isin(*ENDPOINT_FILTERS), "unknown_endpoint")
-        .when(~F.col("row_limit").between(1, MAX_LIMIT), "limit_out_of_range")
-        .when(~F.lower("sort_order").isin(*ORDERS), "unknown_order")
-    )
-    return requests.withColumn("refusal", refusal)
+def refused_requests(requests: DataFrame) -> DataFrame:
+    """The requests that will not be answered, with the reason in `refusal`."""
+    return requests.withColumn("refusal", _refusal()).where(F.col("refusal").isNotNull())
 
 
-def answer_requests(requests: DataFrame, measurements: DataFrame, anomalies: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, measurements: DataFrame, anomalies: DataFrame
+) -> DataFrame:
     """The rows that each acceptable request lists, numbered by `row_no`."""
     calls = materialize(_accepted_calls(requests))
-    rows = _rows_by_scope(calls, measurements, anomalies)
-    slices = materialize(_slices(calls, rows))
+    scopes = sized(
+        calls.groupBy(*_FILTERS).agg(
+            F.min("request_id").alias("scope"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+        )
+    )
+    rows = _rows_by_filters(calls, measurements, anomalies).join(scopes, _FILTERS)
+    rows = rows.where(_in_time_range()).select(*_INSTANT, *_TIES)
+    slices = materialize(_slices(calls.join(scopes.drop("start", "end"), _FILTERS), rows))
     wanted = slices.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
     return wanted.join(_ranked_rows(rows, slices), [*_INSTANT, "rank"]).select(
         "request_id",
@@ -65,6 +70,14 @@ def answer_requests(requests: DataFrame, measurements: DataFrame, anomalies: Dat
     )
 
 
+def _refusal() -> Column:
+    return (
+        F.when(~F.col("endpoint").isin(*ENDPOINT_FILTERS), "unknown_endpoint")
+        .when(~F.col("row_limit").between(1, MAX_LIMIT), "limit_out_of_range")
+        .when(~F.lower("sort_order").isin(*ORDERS), "unknown_order")
+    )
+
+
 def _accepted_calls(requests: DataFrame) -> DataFrame:
     """The acceptable requests with defaults filled in, and filters that do not apply opened up."""
 
@@ -72,8 +85,7 @@ def _accepted_calls(requests: DataFrame) -> DataFrame:
         endpoints = [endpoint for endpoint, names in ENDPOINT_FILTERS.items() if name in names]
         return F.when(F.col("endpoint").isin(endpoints), F.col(name))
 
-    accepted = screen_requests(requests).where(F.col("refusal").isNull())
-    return accepted.select(
+    return requests.where(_refusal().isNull()).select(
         "request_id",
         "endpoint",
         *(
@@ -87,8 +99,8 @@ def _accepted_calls(requests: DataFrame) -> DataFrame:
     )
 
 
-def _rows_by_scope(calls: DataFrame, measurements: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Each listable row, once for every requested scope that it belongs to."""
+def _rows_by_filters(calls: DataFrame, measurements: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Each listable row, once for every combination of text filters that it passes."""
     keys = calls.select(F.col("ukey_filter").alias("ukey")).where(F.col("ukey") != _ANY)
     keyed = materialize(rows_of_keys(measurements, keys).where(F.col("ukey") != _ANY))
     parts = [
@@ -107,14 +119,10 @@ def _rows_by_scope(calls: DataFrame, measurements: DataFrame, anomalies: DataFra
         ),
     )
     for name in ("source", "metric"):
-        matched_by = F.when(F.col(name) == _ANY, F.array(name)).otherwise(F.array(name, F.lit(_ANY)))
+        own_or_any = F.array(name, F.lit(_ANY))
+        matched_by = F.when(F.col(name) == _ANY, F.array(name)).otherwise(own_or_any)
         rows = rows.withColumn(f"{name}_filter", F.explode(matched_by))
-    scope_hash = F.xxhash64(*_SCOPE)
-    requested = calls.groupBy(scope_hash.alias("scope_hash")).agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
-    in_scope = (scope_hash == F.col("scope_hash")) & _in_time_range()
-    return rows.join(sized(requested), in_scope, "left_semi")
+    return rows
 
 
 def _latest_at_both_ends(calls: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -128,19 +136,19 @@ def _latest_at_both_ends(calls: DataFrame, measurements: DataFrame) -> DataFrame
 def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
     """Per request and instant that it lists: how many rows it takes there, and after how many."""
     descending = F.col("sort_order") == "desc"
-    instants = materialize(rows.groupBy(*_INSTANT).agg(F.count("*").alias("size")))
+    instants = rows.groupBy(*_INSTANT).agg(F.count("*").alias("size"), F.lit(0).alias("side"))
     # A request stands on the timeline where it starts to read: just before its first instant, or
     # just after its last. The running count there is its position.
     anchors = calls.select(
         "request_id",
-        *_SCOPE,
+        "scope",
         F.when(descending, F.col("end")).otherwise(F.col("start")).alias("micros"),
         F.when(descending, 1).otherwise(-1).alias("side"),
     )
-    events = instants.withColumn("side", F.lit(0)).unionByName(anchors, allowMissingColumns=True)
+    events = materialize(instants.unionByName(anchors, allowMissingColumns=True))
     order = ["micros", "side", "request_id"]
     timeline = (
-        OrderedGroups.split(events, _SCOPE, order, hot_filter(instants, _SCOPE))
+        OrderedGroups.split(events, ["scope"], order, hot_filter(events, ["scope"]))
         .with_running(through=running_sum(F.col("size")))
         .rows()
     )
@@ -161,7 +169,7 @@ def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
     )
     rows_before = F.when(descending, anchor - F.col("entry")).otherwise(F.col("entry") - anchor)
     return (
-        ranges.join(entries, [*_SCOPE, "sort_order", "shelf"])
+        ranges.join(entries, ["scope", "sort_order", "shelf"])
         .where(rows_before.between(0, row_limit - 1) & _in_time_range())
         .select(
             "request_id",

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import once
 from gridseries.functions.instants import HOURS_PER_DAY, hour_of_day
-from gridseries.functions.values import once
 from gridseries.session import materialize
 
 Centres = Sequence[Sequence[float]]

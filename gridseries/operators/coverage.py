@@ -21,7 +21,7 @@ FIGURES = ("rows_ingested", "first_ingested_at", "last_ingested_at")
 
 
 def daily_actuals(latest: DataFrame) -> DataFrame:
-    """Per day and series with data, the number of latest rows and their first and last load time."""
+    """Per day and series with data, its number of latest rows and the range of their load times."""
     return latest.groupBy(utc_date("ts").alias("data_day"), *SERIES).agg(
         F.count("*").alias("rows_ingested"),
         F.min("inserted_at").alias("first_ingested_at"),
@@ -75,7 +75,7 @@ def updated_actuals(mart: DataFrame, measurements: DataFrame, built_at: datetime
     arrived = stored.where(F.col("inserted_at") > instant(built_at))
     cell = list(CELL)
     touched = sized(rows_of_keys(stored, arrived).select(*cell).distinct())
-    keys = materialize(stored.join(touched, cell, "left_semi").select("ukey"))
+    keys = materialize(stored.join(touched, cell, "left_semi").select("ukey").distinct())
     recounted = daily_actuals(latest_rows(rows_of_keys(measurements, keys)))
     untouched = mart.where(F.col("has_data") == 1).join(touched, cell, "left_anti")
     return recounted.join(touched, cell, "left_semi").unionByName(untouched.select(*cell, *FIGURES))

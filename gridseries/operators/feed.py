@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import bind, once
 from gridseries.functions.instants import DAY, compose_instant, parse_instant, shifted
-from gridseries.functions.values import nan_to_null, once, parse_float, trimmed
+from gridseries.functions.values import nan_to_null, parse_float, trimmed
 from gridseries.metrics import DEFAULT_SOURCE, METADATA_FIELDS
 from gridseries.operators.skew import spread
 
@@ -162,8 +163,7 @@ def _page(element_type: str) -> Column:
     def first_if_sound(items: Column) -> Column:
         return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
-    parsed = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.transform(F.array(parsed), first_if_sound)[0]
+    return bind(F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON), first_if_sound)
 
 
 def _last_of_repeated_names(entries: Column) -> Column:
@@ -171,7 +171,8 @@ def _last_of_repeated_names(entries: Column) -> Column:
     distinct = F.array_distinct(names)
 
     def last_value(name: Column) -> Column:
-        return F.get(F.map_values(entries), F.size(names) - F.array_position(F.reverse(names), name))
+        from_the_end = F.array_position(F.reverse(names), name)
+        return F.get(F.map_values(entries), F.size(names) - from_the_end)
 
     deduplicated = F.map_from_arrays(distinct, F.transform(distinct, last_value))
     return F.when(F.size(distinct) < F.size(names), deduplicated).otherwise(entries)

@@ -56,8 +56,8 @@ def training_load(measurements: DataFrame, origins: Sequence[datetime]) -> DataF
 
     def before(origin: datetime) -> Column:
         row = F.max(F.when(F.col("ts") < instant(origin), recency()))
-        is_current = row == F.max(recency())
-        return F.struct(instant(origin).alias("origin"), row.alias("row"), is_current.alias("current"))
+        is_current = (row == F.max(recency())).alias("current")
+        return F.struct(instant(origin).alias("origin"), row.alias("row"), is_current)
 
     stored = keys_within(measurements, min(origins) - TRAINING_SPAN, max(origins))
     rows = (

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import once
 from gridseries.functions.instants import DAY, compose_instant, floor_to, instant, parse_instant
-from gridseries.functions.values import once, parse_decimal
+from gridseries.functions.values import parse_decimal
 from gridseries.metrics import DEFAULT_SOURCE, METADATA_FIELDS
 from gridseries.sources.archives import sheet_chunks
 
@@ -89,7 +90,8 @@ def parse_history(lines: DataFrame, default_source: str = DEFAULT_SOURCE) -> Dat
 def header_names(archives: DataFrame) -> DataFrame:
     """Every header spelling in the sheets, its standard name, and how many archives use it."""
     headers = sheet_chunks(archives).select(
-        "archive_id", F.inline(F.arrays_zip("headers", "column_names")).alias("header", "column_name")
+        "archive_id",
+        F.inline(F.arrays_zip("headers", "column_names")).alias("header", "column_name"),
     )
     return headers.groupBy("header", "column_name").agg(
         F.count_distinct("archive_id").alias("archives")

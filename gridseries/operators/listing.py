@@ -67,7 +67,8 @@ def find_measurements(
 ) -> DataFrame:
     """List stored rows of all versions. Time bounds are inclusive; empty text is no filter."""
     page = Page(limit, order)
-    rows = _matching(within(measurements, start_ts, end_ts), source=source, metric=metric, ukey=ukey)
+    in_range = within(measurements, start_ts, end_ts)
+    rows = _matching(in_range, source=source, metric=metric, ukey=ukey)
     ties = ("ukey", "version", "inserted_at", "value", "source", "metric")
     return page.of(rows.select(*STORED_COLUMNS), ties)
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import once
 from gridseries.functions.instants import HOUR, MINUTE, floor_to, instant, utc_date
-from gridseries.functions.values import once
 from gridseries.operators.skew import OrderedGroups, hot_filter, running_sum
 
 # A container asks for its lines to be kept by setting this label to this value.
@@ -36,7 +36,7 @@ def shipped_lines(logs: DataFrame) -> DataFrame:
 def search(
     logs: DataFrame, container: str, start: datetime, end: datetime, text: str = ""
 ) -> DataFrame:
-    """All of a container's kept lines in a time range that contain `text`, numbered newest first."""
+    """All kept lines of a container and time range that contain `text`, numbered newest first."""
     found = shipped_lines(logs).where(
         (F.col("container") == container)
         & F.col("ts").between(instant(start), instant(end))
@@ -88,7 +88,7 @@ def job_runs(logs: DataFrame) -> DataFrame:
 
 
 def daily_run_health(logs: DataFrame) -> DataFrame:
-    """Per day, container and job: runs, failures, runs longer than the job's interval, and volume."""
+    """Per day, container and job: runs, failures, runs longer than their interval, and volume."""
     interval = F.when(F.col("flow") == INGEST_JOB, INGEST_INTERVAL.total_seconds()).otherwise(
         DETECTION_INTERVAL.total_seconds()
     )

@@ -35,7 +35,8 @@ def deployments(decisions: DataFrame) -> DataFrame:
     `accepted_mae` is the holdout error with which the deployed model was chosen.
     """
     last = F.max(F.struct("run_at", "deployed_origin", "previous_origin", "accepted_mae"))
-    return decisions.groupBy("source").agg(last.alias("last")).select("source", "last.*").drop("run_at")
+    sources = decisions.groupBy("source").agg(last.alias("last"))
+    return sources.select("source", "last.*").drop("run_at")
 
 
 def models_in_role(models: DataFrame, deployed: DataFrame, role: str) -> DataFrame:
@@ -102,6 +103,6 @@ def decide(sources: DataFrame, challenger_origin: Column, policy: PromotionPolic
                 F.when(advances, challenger_origin).when(retreats, previous).otherwise(deployed)
             ),
             "previous_origin": F.when(advances, deployed).when(~retreats, previous),
-            "accepted_mae": F.when(advances | retreats, best_rival).otherwise(F.col("accepted_mae")),
+            "accepted_mae": F.coalesce(F.when(advances | retreats, best_rival), "accepted_mae"),
         }
     )

@@ -144,7 +144,9 @@ def _weighted_mean(weight: str) -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col(weight)), F.sum(weight))
 
 
-def _join_spans(spans: DataFrame, keys: list[str], across: str, longest_gap: timedelta) -> DataFrame:
+def _join_spans(
+    spans: DataFrame, keys: list[str], across: str, longest_gap: timedelta
+) -> DataFrame:
     """Join neighbouring spans of one value, provided that they differ in the column `across`."""
     by_time = Window.partitionBy(*keys).orderBy("first_ts")
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import once
 from gridseries.functions.instants import (
     DAY,
     MICROSECOND,
@@ -28,7 +29,7 @@ from gridseries.functions.instants import (
     slot_columns,
 )
 from gridseries.functions.moments import MOMENTS, pool, summarise
-from gridseries.functions.values import deviation, once, reaches, zscore
+from gridseries.functions.values import deviation, reaches, zscore
 from gridseries.metrics import LOAD
 from gridseries.operators.latest import SERIES, finite_values, within
 from gridseries.operators.skew import lookup
@@ -43,7 +44,7 @@ _SCORE_DECIMALS = 9
 
 @dataclass(frozen=True)
 class DetectionSettings:
-    """Of the `lookback` before now, the last `evaluation` is scored and the rest is the baseline."""
+    """Of the `lookback` before now, the last `evaluation` is scored; the rest is the baseline."""
 
     metric: str = LOAD
     lookback: timedelta = 12 * WEEK
@@ -74,7 +75,7 @@ def with_slot(rows: DataFrame) -> DataFrame:
 
 
 def slot_baseline(rows: DataFrame, min_samples: int, by: Sequence[str] = ()) -> DataFrame:
-    """`mean`, `std` and `samples` of every slot with enough values; a constant slot has no `std`."""
+    """`mean`, `std` and `samples` of each slot with enough values. A constant one has no `std`."""
     slots = (
         with_slot(rows)
         .groupBy(*by, *SLOT)
@@ -192,29 +193,35 @@ def settings_sweep(
         with_minimum = rows.withColumn("min_samples", each(min_samples))
         return with_minimum.withColumn("threshold", each(thresholds))
 
+    each_lookback = each(lookback_days)
     widest = DetectionSettings(metric, lookback=max(lookback_days) * DAY)
     rows = finite_values(measurements, metric)
     age = F.unix_micros(instant(now)) - F.unix_micros("ts")
     training = (
         widest.training(rows, now)
-        .withColumn("lookback_days", each(lookback_days))
+        .withColumn("lookback_days", each_lookback)
         .where(age <= F.col("lookback_days") * (DAY // MICROSECOND))
     )
     baselines = slot_baseline(training, min(min_samples), by=["lookback_days"])
-    scores = score(widest.scored(rows, now), baselines).select(
-        "lookback_days", "samples", "source", F.round("zscore", _SCORE_DECIMALS).alias("zscore")
+    reached = [F.when(reaches("distance", limit), float(limit)) for limit in sorted(thresholds)]
+    scores = (
+        score(widest.scored(rows, now), baselines)
+        .where(F.col("std").isNotNull())
+        .withColumn("distance", F.round("zscore", _SCORE_DECIMALS))
+        .groupBy("lookback_days", "samples", "source", F.coalesce(*reached[::-1]).alias("reached"))
+        .count()
     )
     trials = with_limits(scores).where(F.col("samples") >= F.col("min_samples"))
-    # A row without a score per combination keeps those in the report that score nothing.
-    blanks = with_limits(rows.sparkSession.range(1).withColumn("lookback_days", each(lookback_days)))
-    flagged_source = F.when(reaches("zscore", F.col("threshold")), F.col("source"))
+    # A blank row per combination keeps those in the report that score nothing.
+    blanks = with_limits(rows.sparkSession.range(1).withColumn("lookback_days", each_lookback))
+    flagged = F.col("reached") >= F.col("threshold")
     return (
         trials.unionByName(blanks, allowMissingColumns=True)
         .groupBy("lookback_days", "min_samples", "threshold")
         .agg(
-            F.count("zscore").alias("scored_rows"),
-            F.count(flagged_source).alias("flagged_rows"),
-            F.count_distinct(flagged_source).alias("flagged_sources"),
+            F.zeroifnull(F.sum("count")).alias("scored_rows"),
+            F.sum(F.when(flagged, F.col("count")).otherwise(0)).alias("flagged_rows"),
+            F.count_distinct(F.when(flagged, F.col("source"))).alias("flagged_sources"),
         )
     )
 

@@ -25,7 +25,7 @@ def daily_value_ranges(latest: DataFrame) -> DataFrame:
 
 
 def arrival_delays(measurements: DataFrame) -> DataFrame:
-    """Per source, the seconds that figures take to first reach the store. Forecasts are left out."""
+    """Per source, the seconds that figures other than forecasts take to first reach the store."""
     arrivals = (
         measurements.where(~F.col("metric").isin(*SUPPLIED_FORECASTS))
         .groupBy("ukey")

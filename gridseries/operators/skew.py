@@ -30,9 +30,12 @@ def limit(spark: SparkSession, setting: str) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for costly per-row work when a scan has fewer splits than there are cores."""
+    """Deal a small scan out to every core before costly per-row work; leave a large one be.
+
+    Spark cuts any input into about one split per core, but a split without a row group is idle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> Column | None:
@@ -54,7 +57,7 @@ def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None)
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of scalar columns is small enough to send to every executor."""
     text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"
+        F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"
     ]
     row_bytes = sum(text_bytes, F.lit(FIELD_BYTES * len(table.columns)))
     total = table.agg(F.sum(row_bytes)).first()[0] or 0
@@ -116,7 +119,7 @@ class OrderedGroups:
     """Neighbours and running totals within groups, whatever their size.
 
     Ordinary groups use a plain window. Hot groups are range-partitioned into blocks, each with a
-    window of its own, and one summary row per block carries values across the borders. There are
+    task of its own, and one summary row per block carries values across the borders. There are
     at most as many summaries as hot groups plus shuffle partitions, so they are broadcast.
 
     Keys must not be null, and `order` must tell the rows of a group apart.
@@ -138,7 +141,7 @@ class OrderedGroups:
         ranges = rows.where(hot).repartitionByRange(blocks, *keys, *order)
         # Range borders come from a sample. The checkpoint fixes them for every later step.
         blocked = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~hot), blocked)
+        return cls(keys, order, rows.where(~hot), blocked.repartitionById(blocks, F.col(_BLOCK)))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

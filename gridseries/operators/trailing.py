@@ -8,17 +8,19 @@ the lookback). A running total over load time then gives all baselines of one mi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import MINUTE, WEEK, period_index, shifted
+from gridseries.functions.evaluation import once
+from gridseries.functions.instants import MICROSECOND, MINUTE, WEEK, period_index, shifted
 from gridseries.functions.moments import MOMENTS, pool, summarise
-from gridseries.functions.values import once, reaches, zscore
+from gridseries.functions.values import reaches, zscore
 from gridseries.operators import skew
 from gridseries.operators.seasonal import DetectionSettings, with_slot
 from gridseries.session import materialize
 
-_PROBE = ["epoch_minute", "inserted_at"]
+# A probe asks for the baseline of one minute at one load time, in epoch microseconds.
+_PROBE = ["epoch_minute", "now"]
 
 
 def value_summaries(values: DataFrame) -> DataFrame:
@@ -35,62 +37,89 @@ def value_summaries(values: DataFrame) -> DataFrame:
     )
 
 
-def flag_on_arrival(values: DataFrame, earlier: DataFrame, settings: DetectionSettings) -> DataFrame:
-    """The flags among newly stored finite `values`, given the `value_summaries` of earlier loads."""
-    is_recent = F.col("ts").between(shifted("inserted_at", -settings.evaluation), F.col("inserted_at"))
-    values = values.withColumn("epoch_minute", period_index("ts", MINUTE))
-    arrived = materialize(values.groupBy("ts", *_PROBE).agg(*summarise("value")))
-    probes = arrived.where(is_recent).select(*_PROBE).distinct()
-    history = arrived.drop("epoch_minute").unionByName(earlier.select("ts", "inserted_at", *MOMENTS))
-    parts = _contributions(history, probes, settings)
-    lasts = F.col("closes") >= F.col("last_probe")
+def flag_on_arrival(
+    values: DataFrame, earlier: DataFrame, settings: DetectionSettings
+) -> DataFrame:
+    """The flags among newly stored finite `values`, given earlier loads' `value_summaries`."""
+    loaded = F.col("inserted_at")
+    is_recent = F.col("ts").between(shifted(loaded, -settings.evaluation), loaded)
+    probe = {"epoch_minute": period_index("ts", MINUTE), "now": F.unix_micros(loaded)}
+    arrived = materialize(values.groupBy("ts", loaded).agg(*summarise("value")))
+    probes = arrived.where(is_recent).withColumns(probe).select(*_PROBE)
+    parts = _contributions(arrived.unionByName(earlier.select(*arrived.columns)), probes, settings)
+    busy_slots = skew.hot_filter(arrived.withColumns(probe).select(_week_minute()), ["week_minute"])
     baselines = (
-        _running_totals(parts.where(lasts), probes)
-        .unionByName(_still_open(parts.where(~lasts), probes))
+        _running_totals(parts, probes.distinct(), busy_slots, settings)
+        .unionByName(_short_lived(parts, probes.distinct()))
         .groupBy(*_PROBE)
         .agg(F.collect_list(F.struct(*MOMENTS)).alias("summaries"))
         .withColumn("baseline", once(pool(F.col("summaries"))))
         .select(*_PROBE, "baseline.*")
         .where(F.col("samples") >= settings.min_samples)
     )
-    scored = skew.lookup(values.where(is_recent), baselines, _PROBE).withColumns(
+    scored = skew.lookup(values.where(is_recent).withColumns(probe), baselines, _PROBE).withColumns(
         {"zscore": zscore(), "threshold": F.lit(float(settings.threshold))}
     )
     return with_slot(scored.where(reaches("zscore", settings.threshold)))
 
 
 def _contributions(history: DataFrame, probes: DataFrame, settings: DetectionSettings) -> DataFrame:
-    """Each summary, once for every probed minute whose baseline it is ever part of."""
+    """Each summary, once for every probed minute whose baseline it is ever part of.
+
+    Such a part `lasts` if it is still open at that minute's last probe, and is `settled` if it is
+    already open at the first.
+    """
     weeks = F.sequence(F.lit(0), F.lit((settings.lookback + MINUTE) // WEEK))
     target = period_index("ts", MINUTE) + F.col("weeks") * (WEEK // MINUTE)
     probed = probes.groupBy("epoch_minute").agg(
-        F.min("inserted_at").alias("first_probe"), F.max("inserted_at").alias("last_probe")
+        F.min("now").alias("first"), F.max("now").alias("last")
     )
+    opens, closes, first, last = map(F.col, ("opens", "closes", "first", "last"))
+    opening = F.greatest("inserted_at", shifted("ts", settings.evaluation))
     return (
         history.withColumn("weeks", F.explode(weeks))
         .select(
             target.alias("epoch_minute"),
-            F.greatest("inserted_at", shifted("ts", settings.evaluation)).alias("opens"),
-            shifted("ts", settings.lookback).alias("closes"),
+            F.unix_micros(opening).alias("opens"),
+            F.unix_micros(shifted("ts", settings.lookback)).alias("closes"),
             *MOMENTS,
         )
         .join(skew.sized(probed), "epoch_minute")
-        .where((F.col("opens") < F.col("last_probe")) & (F.col("closes") >= F.col("first_probe")))
+        .where((opens < last) & (closes >= first))
+        .withColumns({"lasts": closes >= last, "settled": opens < first})
     )
 
 
-def _running_totals(parts: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per probe, one summary of all the parts that opened strictly before it."""
-    openings = parts.select("epoch_minute", F.col("opens").alias("inserted_at"), *MOMENTS)
-    # A probe has no mean, so it sorts before the parts that open at the same time.
-    events = probes.unionByName(openings, allowMissingColumns=True)
+def _running_totals(
+    parts: DataFrame, probes: DataFrame, busy_slots: Column | None, settings: DetectionSettings
+) -> DataFrame:
+    """Per probe, a summary of the lasting parts that have opened and one of the settled parts
+    that have yet to close. The second is the same running total with time mirrored.
+    """
+    lasts, now = F.col("lasts"), F.col("now")
+    # No part that closes among a minute's probes does so later than this after the minute began.
+    horizon = settings.evaluation + MINUTE
+    last_closing = horizon - (horizon - settings.lookback) % WEEK + MINUTE
+    age = now - F.col("epoch_minute") * (MINUTE // MICROSECOND)
+    asking = (
+        probes.withColumn("lasts", F.explode(F.lit([True, False])))
+        .where(lasts | (age <= last_closing // MICROSECOND))
+        .withColumn("step", F.when(lasts, now).otherwise(-now))
+    )
+    adding = parts.where(lasts | F.col("settled")).select(
+        "epoch_minute",
+        "lasts",
+        F.when(lasts, F.col("opens")).otherwise(-F.col("closes") - 1).alias("step"),
+        *MOMENTS,
+    )
+    # A probe has no mean, so it sorts before the parts at the same step and does not count them.
+    events = asking.unionByName(adding, allowMissingColumns=True).select("*", _week_minute())
     n, count, moved = map(F.col, ("n", "count", "moved"))
     # Sums are taken around the first part's mean, which keeps them small and precise.
-    first_part = F.when(n.isNotNull(), F.struct("inserted_at", "mean"))
+    first_part = F.when(n.isNotNull(), F.struct("step", "mean"))
     offset = F.col("mean") - F.col("first_part.mean")
-    hot = skew.hot_filter(probes, ["epoch_minute"])
     totals = (
-        skew.OrderedGroups.split(events, ["epoch_minute"], ["inserted_at", "mean"], hot)
+        skew.OrderedGroups.split(events, ["epoch_minute", "lasts"], ["step", "mean"], busy_slots)
         .with_running(first_part=skew.running_min(first_part))
         .with_running(
             count=skew.running_sum(n),
@@ -111,11 +140,13 @@ def _running_totals(parts: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def _still_open(parts: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per probe, the parts that are about to leave the lookback but have not left it yet.
+def _short_lived(parts: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per probe, the rare parts that were stored only just before they leave the lookback."""
+    now = F.col("now")
+    matched = probes.join(parts.where(~F.col("lasts") & ~F.col("settled")), "epoch_minute")
+    is_open = (F.col("opens") < now) & (now <= F.col("closes"))
+    return matched.where(is_open).select(*_PROBE, *MOMENTS)
 
-    Those are only the instants of the one oldest minute, a single one for data on a grid.
-    """
-    now = F.col("inserted_at")
-    matched = probes.join(parts, "epoch_minute")
-    return matched.where((F.col("opens") < now) & (now <= F.col("closes"))).select(*_PROBE, *MOMENTS)
+
+def _week_minute() -> Column:
+    return F.pmod("epoch_minute", F.lit(WEEK // MINUTE)).alias("week_minute")

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.evaluation import once
 from gridseries.functions.instants import SLOT, parse_instant
 from gridseries.functions.keys import business_key
-from gridseries.functions.values import nan_to_null, once
+from gridseries.functions.values import nan_to_null
 from gridseries.operators.skew import lookup
 
 # Fields that must be present. Empty text passes, and a value may always be missing.

@@ -63,7 +63,7 @@ def last_readings(readings: DataFrame) -> DataFrame:
 
 
 def disagreements(history: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Of one reading per key, those that the store is `missing` or holds a `different` value for."""
+    """Of one reading per key, those that are `missing` from the store or `different` there."""
     stored = F.col("stored_version").isNotNull()
     return (
         history.join(stored_state(history, measurements), "ukey", "left")

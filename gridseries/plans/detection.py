@@ -96,7 +96,8 @@ def run_flag_merge(
             batch = batch_of_input("posts", posts)
             rejected, accepted = validation.rejected_posts(posts), validation.accepted_posts(posts)
             report.rows_rejected = quarantine(rejected, warehouse.rejected_posts, batch)
-            report.rows_written += _merge_flags(table, flags.as_copies(accepted, flags.POSTED), batch)
+            posted = flags.as_copies(accepted, flags.POSTED)
+            report.rows_written += _merge_flags(table, posted, batch)
     return report
 
 

@@ -63,7 +63,7 @@ def run_backtest(
 def run_residual_detection(
     measurements: DataFrame, warehouse: Warehouse, origin: datetime, threshold: float = 3.0
 ) -> DataFrame:
-    """Score the week from `origin` against its saved models. Writes the flags, returns all hours."""
+    """Score the week from `origin` with its saved models. Writes the flags, returns all hours."""
     with reporting("residual_detection") as report:
         week = forecast.predict(_saved_models(warehouse, origin))
         hourly = _load_between(measurements, origin, origin + WEEK)
@@ -97,7 +97,8 @@ def run_retraining(
 
         due = sources.where(F.col("retrain_reason").isNotNull())
         training = forecast.training_hours(hourly.join(due, "source", "left_semi"), origin)
-        report.details["retrained"] = warehouse.candidate_models.append(forecast.fit(training), batch)
+        fitted = forecast.fit(training)
+        report.details["retrained"] = warehouse.candidate_models.append(fitted, batch)
 
         challengers = warehouse.candidate_models.read().where(F.col("batch") == batch)
         errors = promotion.holdout_errors(
@@ -111,11 +112,14 @@ def run_retraining(
     return report
 
 
-def deployed_forecast(warehouse: Warehouse, start: datetime) -> DataFrame:
-    """The week from `start`, forecast by the model now deployed for each source."""
-    deployed = promotion.deployments(warehouse.model_decisions.read())
-    models = promotion.models_in_role(warehouse.candidate_models.read(), deployed, "deployed")
-    return forecast.predict(models.withColumn("origin", instant(start)))
+def predict_with_deployed(warehouse: Warehouse, origin: datetime) -> RunReport:
+    """Like `predict_load`, but with the model that retraining has deployed for each source."""
+    with reporting("predict_with_deployed") as report:
+        deployed = promotion.deployments(warehouse.model_decisions.read())
+        models = promotion.models_in_role(warehouse.candidate_models.read(), deployed, "deployed")
+        week = forecast.predict(models.withColumn("origin", instant(origin)))
+        report.rows_written = warehouse.load_forecasts.replace(week, partitions=_seconds(origin))
+    return report
 
 
 def _model_health(
@@ -128,10 +132,8 @@ def _model_health(
     """Per source with recent load: its drift, its models' errors, and any reason to retrain."""
     earlier_decisions = warehouse.model_decisions.read().where(F.col("run_at") < instant(now))
     deployed = promotion.deployments(earlier_decisions)
-    roles = ["deployed", "previous"]
-    current, previous = (
-        promotion.models_in_role(warehouse.candidate_models.read(), deployed, role) for role in roles
-    )
+    models, roles = warehouse.candidate_models.read(), ["deployed", "previous"]
+    current, previous = (promotion.models_in_role(models, deployed, role) for role in roles)
     errors = promotion.holdout_errors(current.unionByName(previous), holdout, roles, policy)
     hour = F.col("hour_start")
     values = hourly.where(hour >= instant(now - DRIFT_SPAN)).withColumnRenamed("load_mw", "value")

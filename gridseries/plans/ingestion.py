@@ -19,7 +19,7 @@ from gridseries.operators.history import parse_history, sheet_lines
 from gridseries.operators.logs import INGEST_JOB
 from gridseries.operators.skew import spread
 from gridseries.operators.versioning import new_versions
-from gridseries.plans.runs import RunReport, batch_of_input, reporting
+from gridseries.plans.runs import RunReport, batch_of_input, log, reporting
 from gridseries.session import cached
 from gridseries.sources.tables import AppendTable
 from gridseries.sources.warehouse import Warehouse
@@ -46,8 +46,10 @@ def run_ingest_cycle(
     `rows_written` counts feed rows only; those from archives are in `details["history_rows"]`.
     """
     with reporting(INGEST_JOB, rows_label="rows") as report:
+        is_empty = warehouse.measurements.read().isEmpty()
+        log.info("store_is_empty=%s", is_empty)
         loads = []
-        if archives is not None and warehouse.measurements.read().isEmpty():
+        if is_empty and archives is not None:
             history = parse_history(sheet_lines(archives, now))
             loads.append(("history_rows", history, batch_of_input("history", archives)))
         loads.append(("feed_rows", parse_feed(pages), feed_batch(pages)))
@@ -73,7 +75,9 @@ def run_history_extraction(archives: DataFrame, warehouse: Warehouse, now: datet
     return report
 
 
-def run_readings_ingest(readings: DataFrame, warehouse: Warehouse, strict: bool = False) -> RunReport:
+def run_readings_ingest(
+    readings: DataFrame, warehouse: Warehouse, strict: bool = False
+) -> RunReport:
     """Store the posted readings that change their key's value, however late they are."""
     with reporting("readings_ingest") as report:
         if strict:
@@ -112,7 +116,7 @@ def store_parsed(parsed: DataFrame, warehouse: Warehouse, batch: str) -> tuple[i
     if store.has(batch):
         return 0, 0
     with cached(validation.inspect_input(parsed)) as inspected:
-        rejected = quarantine(validation.rejected_input(inspected), warehouse.rejected_input, batch)
+        rejected = warehouse.rejected_input.append(validation.rejected_input(inspected), batch)
         versions = new_versions(validation.accepted_input(inspected), store.read())
         return store.append(versions, batch), rejected
 
@@ -123,7 +127,7 @@ def store_readings(
     """Version posted readings into `store`. Returns the rows written and rejected."""
     if store.has(batch):
         return 0, 0
-    rejected = quarantine(validation.rejected_readings(readings), warehouse.rejected_readings, batch)
+    rejected = warehouse.rejected_readings.append(validation.rejected_readings(readings), batch)
     with cached(validation.accepted_readings(spread(readings, "seq"))) as accepted:
         versions = new_versions(accepted, store.read()).withColumnRenamed("position", "seq")
         return store.append(versions, batch), rejected

@@ -41,14 +41,16 @@ def run_compaction(measurements: DataFrame, target: AppendTable) -> RunReport:
 
 
 def start_latest_table(measurements: DataFrame, warehouse: Warehouse, first_day: date) -> RunReport:
-    """Write the latest table from the rows loaded before `first_day`, unless it has been started."""
+    """Write the latest table from the rows loaded before `first_day`, unless that is done."""
     with reporting("start_latest_table") as report:
         earlier = measurements.where(F.col("inserted_at") < midnight(F.lit(first_day)))
         report.rows_written = warehouse.latest.replace(latest_rows(earlier), _START)
     return report
 
 
-def update_latest_table(measurements: DataFrame, warehouse: Warehouse, first_day: date) -> RunReport:
+def update_latest_table(
+    measurements: DataFrame, warehouse: Warehouse, first_day: date
+) -> RunReport:
     """Merge the rows loaded on `first_day` or later into the latest table, one load day at a time.
 
     Days that are already merged are passed over, so a stopped run resumes where it was. A day

@@ -45,7 +45,7 @@ def detect_series_anomalies(spark: SparkSession, data_dir: str, now: datetime =
 def backfill_anomalies(
     spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """Replay detection for each past day against its own trailing baseline, and return the flags."""
+    """Replay detection for each past day against its own baseline, and return the flags."""
     warehouse = Warehouse.scratch(spark)
     detection.run_backfill(Inputs(spark, data_dir).measurements, warehouse, first_day, last_day)
     return warehouse.backfilled_flags.read().drop("ts_month")
@@ -56,14 +56,17 @@ def anomaly_threshold_sweep(spark: SparkSession, data_dir: str, now: datetime =
     return seasonal.settings_sweep(Inputs(spark, data_dir).measurements, now)
 
 
-def forecast_residual_anomalies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def forecast_residual_anomalies(
+    spark: SparkSession, data_dir: str, now: datetime = NOW
+) -> DataFrame:
     """The last day's loads that stray unusually far from the supplied day-ahead forecast."""
-    stored = keys_within(Inputs(spark, data_dir).measurements, now - DEFAULT_DETECTION.lookback, now)
+    measurements = Inputs(spark, data_dir).measurements
+    stored = keys_within(measurements, now - DEFAULT_DETECTION.lookback, now)
     return unusual_residuals(latest_of_metrics(stored, LOAD, DAY_AHEAD_FORECAST), now)
 
 
 def merge_new_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the copies among stored flags, add the posted ones they lack, and return the table."""
+    """Collapse the copies among stored flags, add the new posted ones, and return the table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     detection.run_flag_merge(warehouse, inputs.anomalies, inputs.anomaly_posts)
     return warehouse.distinct_flags.read().drop("ts_month")

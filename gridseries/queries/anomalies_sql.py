@@ -11,7 +11,8 @@ from gridseries.queries.common_sql import (
 )
 
 FINITE_LOADS = f"""
-    loads AS (SELECT *, {SLOT} FROM measurements WHERE metric = 'consommation' AND isfinite(value))"""
+    loads AS (
+        SELECT *, {SLOT} FROM measurements WHERE metric = 'consommation' AND isfinite(value))"""
 
 
 def flags_of(store: str, now: str) -> str:
@@ -142,7 +143,8 @@ FLAGS_AFTER_REVISION_SQL = f"""
                 WHEN bool_or(value = flagged_value) THEN 'standing'
                 WHEN count(value) = 0 THEN 'withdrawn'
                 ELSE 'revised' END AS status,
-           first(value ORDER BY value <> flagged_value NULLS LAST, abs(value - flagged_value), value)
+           first(value ORDER BY value <> flagged_value NULLS LAST,
+                                abs(value - flagged_value), value)
                AS current_value
     FROM flagged LEFT JOIN latest USING (ts, source, metric)
     GROUP BY ts, source, metric, flagged_value, copies"""

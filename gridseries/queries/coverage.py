@@ -40,7 +40,7 @@ def refresh_daily_coverage(
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW + DAY) -> DataFrame:
-    """Ingest, detect and rebuild coverage on a copy of the store, and sum it up per day and series."""
+    """Ingest, detect and rebuild coverage on a copy of the store; sum it up by day and series."""
     inputs = Inputs(spark, data_dir)
     return run_refresh(inputs.feed_pages, with_copy_of_store(inputs), now).summary
 

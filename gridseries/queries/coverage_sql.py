@@ -22,6 +22,10 @@ def _coverage_of(store: str, today: str) -> str:
         GROUP BY data_day, source, metric"""
 
 
+def _rows_per_cell(rows: str) -> str:
+    return f"SELECT ts::DATE AS data_day, source, metric, count(*) AS n FROM {rows} GROUP BY ALL"
+
+
 def _failures(model: str, check: str, offence: str, columns: str) -> str:
     return " UNION ALL ".join(
         f"""SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name,
@@ -67,10 +71,8 @@ CYCLE_SUMMARY_SQL = f"""
     SELECT data_day, source, metric, rows_ingested, is_missing_day,
            coalesce(a.n, 0) AS versions_added, coalesce(f.n, 0) AS anomalies_found
     FROM ({_coverage_of("updated", "2024-04-09")})
-    LEFT JOIN (SELECT ts::DATE AS data_day, source, metric, count(*) AS n FROM added GROUP BY ALL) a
-        USING (data_day, source, metric)
-    LEFT JOIN (SELECT ts::DATE AS data_day, source, metric, count(*) AS n FROM flagged GROUP BY ALL) f
-        USING (data_day, source, metric)"""
+    LEFT JOIN ({_rows_per_cell("added")}) a USING (data_day, source, metric)
+    LEFT JOIN ({_rows_per_cell("flagged")}) f USING (data_day, source, metric)"""
 
 OUTAGES_SQL = f"""
     WITH counted AS (

@@ -33,7 +33,8 @@ LAG_FEATURES_SQL = f"""
     indexed AS (SELECT *, epoch_ms(hour_start) // 3600000 AS n FROM hourly),
     paired AS (
         SELECT h.source, h.hour_start, h.load_mw, h.n - p.n AS ago, p.load_mw AS past
-        FROM indexed h LEFT JOIN indexed p ON p.source = h.source AND p.n < h.n AND p.n >= h.n - 168)
+        FROM indexed h
+        LEFT JOIN indexed p ON p.source = h.source AND p.n < h.n AND p.n >= h.n - 168)
     SELECT source, hour_start, any_value(load_mw) AS load_mw,
            max(past) FILTER (ago = 1) AS lag_1h, max(past) FILTER (ago = 24) AS lag_24h,
            max(past) FILTER (ago = 168) AS lag_168h, avg(past) FILTER (ago <= 24) AS mean_24h,
@@ -49,7 +50,8 @@ NEWEST_KNOWN_SQL = f"""
                row_number() OVER (ORDER BY ts, ukey, version, inserted_at, value, source) AS id,
                coalesce(min(inserted_at) OVER (
                    PARTITION BY ukey
-                   ORDER BY version DESC, inserted_at DESC, value DESC NULLS LAST, ts DESC, source DESC
+                   ORDER BY version DESC, inserted_at DESC, value DESC NULLS LAST,
+                            ts DESC, source DESC
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'infinity') AS superseded_at
         FROM loads),
     issues AS (

@@ -79,6 +79,13 @@ def feed_poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.poll_audit(Inputs(spark, data_dir).feed_pages)
 
 
+def feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page and reason, how many pages, records or readings ingestion would quarantine."""
+    inspected = validation.inspect_input(feed.parse_feed(Inputs(spark, data_dir).feed_pages))
+    rejected = validation.rejected_input(inspected).withColumnRenamed("input_id", "page_id")
+    return rejected.groupBy("page_id", "fault").agg(F.count("*").alias("rejected"))
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the feed's fields, which shows new metrics and changed types."""
     inputs = Inputs(spark, data_dir)

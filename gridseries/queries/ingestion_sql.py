@@ -83,6 +83,22 @@ FEED_VERSIONS_SQL = f"""
     SELECT ts, source, metric, value, ukey, version, inserted_at
     FROM ({versions_of("keyed", "inserted_at, page_id, record_no")})"""
 
+FEED_REJECTIONS_SQL = f"""
+    WITH {_FEED_READINGS},
+    faults AS (
+        SELECT page_id, CASE WHEN body IS NULL THEN 'no_body'
+                             WHEN json_type(doc) = 'OBJECT' THEN 'no_results'
+                             ELSE 'not_a_json_object' END AS fault
+        FROM parsed_pages WHERE NOT good
+        UNION ALL SELECT page_id, 'not_a_record' FROM feed_records
+                  WHERE json_type(record) IS DISTINCT FROM 'OBJECT'
+        UNION ALL SELECT page_id, 'bad_time'
+                  FROM feed_records LEFT JOIN described USING (page_id, record_no)
+                  WHERE json_type(record) = 'OBJECT' AND {parsed_time("stated")} IS NULL
+        UNION ALL SELECT page_id, CASE WHEN source IS NULL THEN 'no_source' ELSE 'no_nature' END
+                  FROM feed_readings WHERE source IS NULL OR nature IS NULL)
+    SELECT page_id, fault, count(*) AS rejected FROM faults GROUP BY ALL"""
+
 POSTED_VERSIONS_SQL = f"""
     WITH {VALID_READINGS}, {LATEST}
     SELECT ts, source, metric, value, ukey, version, inserted_at

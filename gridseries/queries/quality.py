@@ -65,7 +65,7 @@ def cycle_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_alerts(
     spark: SparkSession, data_dir: str, now: datetime = NOW, runs: int = 3
 ) -> DataFrame:
-    """Run monitoring once a day up to `now`, and return how alerts opened, repeated and resolved."""
+    """Run monitoring daily up to `now`, and return how alerts opened, repeated and resolved."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     tables = inputs.measurements, inputs.anomalies, inputs.container_logs
     for days_ago in reversed(range(runs)):

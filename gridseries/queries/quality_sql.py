@@ -32,7 +32,8 @@ FROZEN_RUNS_SQL = f"""
         SELECT *, value <> lag(value) OVER w OR ts > lag(ts) OVER w + INTERVAL 60 MINUTE AS breaks
         FROM points WHERE metric = 'consommation' WINDOW w AS (PARTITION BY source ORDER BY ts)),
     numbered AS (
-        SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY source ORDER BY ts) AS run FROM marked)
+        SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY source ORDER BY ts) AS run
+        FROM marked)
     SELECT source, min(ts) AS first_ts, max(ts) AS last_ts, value, count(*) AS points
     FROM numbered GROUP BY source, run, value HAVING max(ts) >= min(ts) + INTERVAL 3 HOUR"""
 
@@ -68,7 +69,8 @@ DRIFT_SQL = f"""
                up_to AS (PARTITION BY source, metric ORDER BY value))
     SELECT source, metric,
            count(*) FILTER (NOT recent) AS earlier_count, count(*) FILTER (recent) AS recent_count,
-           avg(value) FILTER (NOT recent) AS earlier_mean, avg(value) FILTER (recent) AS recent_mean,
+           avg(value) FILTER (NOT recent) AS earlier_mean,
+           avg(value) FILTER (recent) AS recent_mean,
            max(abs(difference)) AS ks_distance
     FROM shares GROUP BY source, metric HAVING earlier_count >= 20 AND recent_count >= 20"""
 
@@ -84,7 +86,8 @@ RUN_HEALTH_SQL = r"""
                    ['head', 'written', 'took', 'errors']))
         FROM shipped),
     runs AS (
-        SELECT ts, container, split_part(head, ' ', 1) AS flow, TRY_CAST(written AS BIGINT) AS written,
+        SELECT ts, container, split_part(head, ' ', 1) AS flow,
+               TRY_CAST(written AS BIGINT) AS written,
                TRY_CAST(took AS DOUBLE) AS took, TRY_CAST(errors AS BIGINT) AS errors
         FROM summaries WHERE head <> '')
     SELECT ts::DATE AS run_day, container, flow, count(*) AS runs,

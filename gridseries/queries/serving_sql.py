@@ -33,7 +33,8 @@ LATEST_LISTING_SQL = f"WITH {LATEST} {_listing('latest', 'ts DESC, ukey', 100)}"
 ANOMALY_LISTING_SQL = _listing(
     f"""anomalies WHERE metric = 'consommation'
         AND ts BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND {NOW}""",
-    'ts, source, value NULLS FIRST, inserted_at, zscore, mean, std, threshold, dow, "hour", "minute"',
+    """ts, source, value NULLS FIRST, inserted_at,
+       zscore, mean, std, threshold, dow, "hour", "minute" """,
     1000,
 )
 
@@ -44,7 +45,8 @@ REQUEST_ANSWERS_SQL = f"""
         UNION ALL BY NAME SELECT 'latest' AS endpoint, * FROM latest
         UNION ALL BY NAME SELECT 'anomalies' AS endpoint, * FROM anomalies),
     calls AS (
-        SELECT *, coalesce(row_limit, 100) AS wanted, lower(coalesce(sort_order, 'desc')) AS direction
+        SELECT *, coalesce(row_limit, 100) AS wanted,
+               lower(coalesce(sort_order, 'desc')) AS direction
         FROM read_requests WHERE wanted BETWEEN 1 AND 5000 AND direction IN ('asc', 'desc'))
     SELECT request_id,
            (row_number() OVER (
@@ -56,9 +58,17 @@ REQUEST_ANSWERS_SQL = f"""
     WHERE (endpoint = 'anomalies' OR coalesce(c.ukey, '') IN ('', r.ukey))
       AND (endpoint = 'latest' OR (
           ts BETWEEN coalesce(start_ts, ts) AND coalesce(end_ts, ts)
-          AND coalesce(c.source, '') IN ('', r.source) AND coalesce(c.metric, '') IN ('', r.metric)))
+          AND coalesce(c.source, '') IN ('', r.source)
+          AND coalesce(c.metric, '') IN ('', r.metric)))
     QUALIFY row_no <= wanted"""
 
+REFUSED_REQUESTS_SQL = """
+    SELECT request_id, endpoint, row_limit, sort_order,
+           CASE WHEN endpoint NOT IN ('measurements', 'latest', 'anomalies') THEN 'unknown_endpoint'
+                WHEN row_limit < 1 OR row_limit > 5000 THEN 'limit_out_of_range'
+                WHEN lower(sort_order) NOT IN ('asc', 'desc') THEN 'unknown_order' END AS refusal
+    FROM read_requests WHERE refusal IS NOT NULL"""
+
 ROWS_PER_LOAD_SQL = f"""
     SELECT inserted_at, count(*) AS inserted_rows FROM measurements
     WHERE inserted_at BETWEEN {NOW} - INTERVAL 3 HOUR AND {NOW} GROUP BY inserted_at"""

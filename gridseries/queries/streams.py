@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +59,8 @@ def stream_score_readings(spark: SparkSession, data_dir: str, now: datetime = NO
 def stream_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current values that the stream of stored rows keeps up to date."""
     measurements, warehouse = Inputs(spark, data_dir).measurements, Warehouse.scratch(spark)
-    _replay(
-        measurements, "inserted_at", current.start_current_tables, warehouse, with_daily_actuals=False
-    )
+    start = partial(current.start_current_tables, with_daily_actuals=False)
+    _replay(measurements, "inserted_at", start, warehouse)
     return warehouse.live_latest.read().select(*STORED_COLUMNS, "rows_seen")
 
 
@@ -101,10 +101,6 @@ def stream_log_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(
-    rows: DataFrame,
-    time_column: str,
-    start: Callable[..., StreamingQuery],
-    warehouse: Warehouse,
-    **options: object,
+    rows: DataFrame, time_column: str, start: Callable[..., StreamingQuery], warehouse: Warehouse
 ) -> None:
-    replay(rows, time_column, lambda stream: start(stream, warehouse, every=None, **options))
+    replay(rows, time_column, lambda stream: start(stream, warehouse, every=None))

@@ -34,8 +34,8 @@ READING_SCORES_SQL = f"""
 COUNTED_LATEST_SQL = f"""
     WITH {LATEST}
     SELECT latest.*, rows_seen
-    FROM latest JOIN (SELECT ukey, count(*) AS rows_seen FROM measurements GROUP BY ukey) USING (ukey)
-"""
+    FROM latest
+    JOIN (SELECT ukey, count(*) AS rows_seen FROM measurements GROUP BY ukey) USING (ukey)"""
 
 DAILY_ACTUALS_SQL = f"""
     WITH {LATEST}

@@ -10,8 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
-    # INT96 timestamps carry no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keys and JSON pages compress twentyfold and more: a small split is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -38,6 +36,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def writing_microseconds(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps as integers within a block, unless the session has chosen a type.
+
+    Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
+    """
+    setting = "spark.sql.parquet.outputTimestampType"
+    chosen = spark.conf.get(setting, None)
+    spark.conf.set(setting, chosen or "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(setting)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

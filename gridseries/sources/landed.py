@@ -1,4 +1,4 @@
-"""Raw files, as a downloader leaves them, read as input tables. Their file time is their arrival."""
+"""Raw files, as a downloader leaves them, read as input tables. A file's time is its arrival."""
 
 from __future__ import annotations
 

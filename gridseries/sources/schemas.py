@@ -105,7 +105,8 @@ ALERT_EVENTS = """
 ARRIVAL_FLAGS = f"{ANOMALIES}, ukey string, version bigint"
 
 VALUE_SUMMARIES = """
-    ts timestamp, inserted_at timestamp, n bigint, mean double, m2 double, low double, high double"""
+    ts timestamp, inserted_at timestamp,
+    n bigint, mean double, m2 double, low double, high double"""
 
 READING_SCORES = """
     seq bigint, ts timestamp, source string, value double, zscore double, is_anomaly boolean"""

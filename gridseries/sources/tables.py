@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridseries.functions.instants import utc_date, utc_month
+from gridseries.session import writing_microseconds
 from gridseries.sources import folders
 
 
@@ -85,9 +86,9 @@ class _Table:
             rows = layout.added_to(rows).sortWithinPartitions(layout.name, layout.time_column)
             partition_by = [layout.name]
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            staged, partitionBy=partition_by
-        )
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        with writing_microseconds(rows.sparkSession):
+            counted.write.parquet(staged, partitionBy=partition_by)
         return staged, written.get["rows"]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridseries.session import scratch_path
+from gridseries.session import scratch_path, writing_microseconds
 from gridseries.sources import folders
 from gridseries.sources.warehouse import Warehouse
 
@@ -32,7 +32,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
+    with writing_microseconds(warehouse.spark):
+        return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
 
 
 def start_batches(
@@ -69,7 +70,9 @@ def replay(
     shares = [n / deliveries for n in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
     delivery = sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.parquet(f"{root}/waiting", partitionBy="delivery")
+    numbered = rows.withColumn("delivery", delivery)
+    with writing_microseconds(spark):
+        numbered.write.partitionBy("delivery").parquet(f"{root}/waiting")
     for number in range(deliveries):
         waiting = f"{root}/waiting/delivery={number}"
         if folders.exists(spark, waiting):

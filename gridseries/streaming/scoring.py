@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridseries.functions.evaluation import once
 from gridseries.functions.instants import HOUR, MINUTE, shifted
-from gridseries.functions.values import once, reaches
+from gridseries.functions.values import reaches
 from gridseries.metrics import DAY_AHEAD_FORECAST, LOAD
 from gridseries.operators.latest import finite_values
 from gridseries.operators.logs import DETECTION_INTERVAL, DETECTION_JOB
@@ -86,8 +87,7 @@ def start_forecast_errors(
         salted = picked.withColumn("salt", salt).select(*figure, *renamed)
         return salted.withColumnsRenamed(renamed).alias(name)
 
-    own_salt = F.pmod(F.hash("source", "version", "value", "inserted_at"), salts)
-    actuals = side(LOAD, "actual", own_salt)
+    actuals = side(LOAD, "actual", (F.rand(seed=0) * salts).cast("int"))
     forecasts = side(DAY_AHEAD_FORECAST, "forecast", F.explode(F.lit(list(range(salts)))))
     # An interval of seconds alone has the same length across a daylight-saving change.
     wait = F.make_interval(secs=F.lit(longest_wait.total_seconds()))

@@ -79,7 +79,8 @@ def _first_versions(rng: random.Random) -> Iterator[dict]:
             if source_no == 0 and hours_ago < 240:
                 for metric in ("prevision_j", "prevision_j1"):
                     ahead = rng.choice([DAY, 2 * DAY, 2 * DAY + MILLISECOND])
-                    yield stored(ts, _load(rng, 0, hours_ago), source, metric, inserted_at=ts - ahead)
+                    forecast = stored(ts, _load(rng, 0, hours_ago), source, metric)
+                    yield forecast | {"inserted_at": ts - ahead}
     # Busy slots at both ends of the evaluation day, with instants scattered inside their minute.
     for weeks_ago in range(14):
         for slot in (NOW, NOW - DAY, NOW - DAY - MINUTE, NOW - 5 * HOUR + 7 * MINUTE):
@@ -156,7 +157,8 @@ def _readings(rng: random.Random) -> Iterator[dict]:
         else:
             names = {name: rng.choice([*SOURCES, None]) for name in ("source", "perimetre")}
             nature = rng.choice(["N"] * 8 + ["", None])
-            yield row | names | {"ts": _time_text(rng), "nature": nature, "batch_id": seq % 3 * seq % 7}
+            request = {"batch_id": seq % 3 * seq % 7}
+            yield row | names | request | {"ts": _time_text(rng), "nature": nature}
 
 
 def _pages(rng: random.Random) -> Iterator[dict]:
@@ -176,7 +178,8 @@ def _pages(rng: random.Random) -> Iterator[dict]:
             )
             for _ in range(rng.randrange(6))
         ]
-        hot = [record(date_heure="2024-04-08T12:00Z", consommation=rng.choice(values)) for _ in "abcde"]
+        hot_values = [rng.choice(values) for _ in range(5)]
+        hot = [record(date_heure="2024-04-08T12:00Z", consommation=value) for value in hot_values]
         polled = {"poll_id": page_id // 4, "page_offset": rng.choice([0, 100])}
         yield page(page_id, records + hot, polled_at=NOW + rng.randrange(3) * HOUR, **polled)
     fields = '"nature":"N","date_heure":"2024-04-08T11:00:00Z"'
@@ -238,7 +241,8 @@ def _anomalies(rng: random.Random, store: list[dict]) -> list[dict]:
 
 
 def _posts(rng: random.Random, flags: list[dict]) -> Iterator[dict]:
-    faults = [{"dow": 7}, {"hour": -1, "minute": 60}, {"std": None}, {"source": None}, {"dow": None}]
+    faults = [{"dow": 7}, {"hour": -1, "minute": 60}]
+    faults += [{"std": None}, {"source": None}, {"dow": None}]
     for post_id in range(150):
         old = rng.choice(flags)
         ts = rng.choice([old["ts"].isoformat(), _time_text(rng)])

@@ -35,7 +35,8 @@ def land_page(path, **values):
 
 
 def test_a_page_file_names_its_poll_and_offset(spark, downloads):
-    assert tuples_of(landed.page_files(spark, str(downloads)), "poll_id", "page_offset") == [(7, 100)]
+    pages = landed.page_files(spark, str(downloads))
+    assert tuples_of(pages, "poll_id", "page_offset") == [(7, 100)]
 
 
 def test_files_are_ingested_and_the_build_gates_on_its_tests(run, downloads):

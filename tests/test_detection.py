@@ -1,5 +1,6 @@
 """Seasonal detection and the jobs around it."""
 
+import random
 import statistics
 from dataclasses import replace
 from pathlib import Path
@@ -7,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from gridseries import Inputs
-from gridseries.functions.instants import DAY, MINUTE, WEEK
+from gridseries.functions.instants import DAY, MINUTE, SECOND, WEEK
 from gridseries.operators.seasonal import DetectionSettings, flag_recent
+from gridseries.operators.trailing import flag_on_arrival
 from gridseries.operators.validation import InvalidInput
 from gridseries.plans import detection
 from gridseries.queries import anomalies, clock
@@ -43,7 +45,10 @@ def mondays():
 
 def test_only_slots_with_enough_varying_values_flag(mondays):
     flags = flag_recent(mondays, NOW, SETTINGS)
-    assert tuples_of(flags, "minute", "zscore", "mean", "std") == [(0, 3, 100, 10), (30, -4, 100, 10)]
+    assert tuples_of(flags, "minute", "zscore", "mean", "std") == [
+        (0, 3, 100, 10),
+        (30, -4, 100, 10),
+    ]
 
 
 def test_a_run_is_stored_once_and_the_next_flags_again(mondays, warehouse):
@@ -83,7 +88,7 @@ def test_a_backfill_replaces_only_its_own_days(spark, hostile_dir, warehouse):
 
 
 def test_merging_posts_again_adds_no_flag(warehouse):
-    held = frame(schemas.ANOMALIES, [flag(NEW_YEAR, 1), flag(NEW_YEAR, 1), flag(at("02-01 00:00"), 9)])
+    held = frame(schemas.ANOMALIES, [flag(NEW_YEAR, 1)] * 2 + [flag(at("02-01 00:00"), 9)])
     posted = [flag("2024-01-01T00:00Z", value, post_id=value) for value in (1, 2)]
     posts = frame(schemas.ANOMALY_POSTS, [*posted, flag(None, 3, post_id=3)])
     detection.run_flag_merge(warehouse, stored=held)
@@ -118,3 +123,24 @@ def test_the_clipped_baseline_matches_brute_force(spark, data_dir):
         if len(values) >= 20
     ]
     assert_same_rows(anomalies.clipped_baseline(spark, data_dir), expected)
+
+
+@pytest.mark.usefixtures("cluster_scale")
+@pytest.mark.parametrize("lookback", [3 * WEEK, 2 * WEEK + 30 * SECOND])
+def test_baselines_at_load_time_match_brute_force(lookback):
+    rng, rows = random.Random(2), []
+    for n in range(300):
+        ts = NEW_YEAR + rng.randrange(5) * WEEK + rng.randrange(0, 60, 10) * SECOND
+        delay = rng.choice([0 * DAY, 0 * DAY, DAY, WEEK, lookback])
+        delay += rng.randrange(-2, 3) * 10 * SECOND
+        rows.append(stored(ts, rng.randrange(100), f"S{n}", inserted_at=ts + delay))
+    expected = []
+    for row in rows:
+        now = row["inserted_at"]
+        known = [other for other in rows if other["inserted_at"] < now]
+        past = [other["value"] for other in known if now - lookback <= other["ts"] < now - DAY]
+        if now - DAY <= row["ts"] <= now and len(set(past)) > 1:
+            expected.append(row | {"mean": statistics.fmean(past), "std": statistics.stdev(past)})
+    flag_all = DetectionSettings(lookback=lookback, threshold=0, min_samples=2)
+    flags = flag_on_arrival(store_of(*rows), frame(schemas.VALUE_SUMMARIES, []), flag_all)
+    assert_same_rows(flags.select("source", "mean", "std"), expected)

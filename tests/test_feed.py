@@ -12,7 +12,8 @@ def readings(*records):
 
 
 def test_numbers_booleans_and_numeric_text_are_readings():
-    numeric = {"a": 5, "b": " 12.5 ", "c": True, "d": False, "e": "NaN", "f": "-Infinity", "g.h ": 0}
+    numeric = {"a": 5, "b": " 12.5 ", "c": True, "d": False, "e": "NaN", "f": "-Infinity"}
+    numeric["g.h "] = 0
     other = {"i": None, "j": "ND", "k": "1,5", "l": "true", "m": [1], "n": {}, "total_count": 9}
     assert tuples_of(readings(record(**numeric, **other)), "metric", "value") == [
         ("a", 5),
@@ -46,11 +47,15 @@ def test_a_poll_covers_the_day_before_it_and_the_future():
 
 def test_the_default_source_is_for_an_absent_perimeter_not_a_null_one():
     found = readings(record(perimetre=..., gaz=1), record(perimetre=None, nature=..., gaz=1))
-    assert tuples_of(found, "record_no", "source", "nature") == [(0, "France", "N"), (1, None, None)]
+    assert tuples_of(found, "record_no", "source", "nature") == [
+        (0, "France", "N"),
+        (1, None, None),
+    ]
 
 
 def test_a_repeated_name_keeps_its_last_value():
-    body = '{"results":[{"nature":"A","date_heure":"2024-01-01T00:00Z","gaz":1,"nature":"B","gaz":2}]}'
+    fields = '"nature":"A","date_heure":"2024-01-01T00:00Z","gaz":1,"nature":"B","gaz":2'
+    body = '{"results":[{' + fields + "}]}"
     assert tuples_of(feed.feed_readings(pages_of(page(1, body))), "nature", "value") == [("B", 2)]
 
 

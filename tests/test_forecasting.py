@@ -48,7 +48,8 @@ def naive_error(cases):
 
 
 def test_the_weekly_forecast_beats_repeating_last_week(spark, data_dir):
-    rows, known = rows_of(forecasting.forecast_load_week(spark, data_dir)), outcomes(data_dir, ORIGIN)
+    rows = rows_of(forecasting.forecast_load_week(spark, data_dir))
+    known = outcomes(data_dir, ORIGIN)
     assert hours_of(rows) == sorted(known)
     assert all(row["hour_start"] == ORIGIN + row["lead_hours"] * HOUR for row in rows)
     assert all(math.isfinite(row["forecast"]) for row in rows)
@@ -57,20 +58,23 @@ def test_the_weekly_forecast_beats_repeating_last_week(spark, data_dir):
 
 
 def test_intervals_cover_most_loads_and_are_sharp(spark, data_dir):
-    rows, known = rows_of(forecasting.forecast_intervals(spark, data_dir)), outcomes(data_dir, ORIGIN)
+    rows = rows_of(forecasting.forecast_intervals(spark, data_dir))
+    known = outcomes(data_dir, ORIGIN)
     assert hours_of(rows) == sorted(known)
     assert all(row["p10"] <= row["p50"] <= row["p90"] < math.inf for row in rows)
     cases = judged(rows, known)
     assert 0.6 <= fmean(row["p10"] <= actual <= row["p90"] for row, actual, _ in cases) <= 0.95
     misses = [(q / 100, actual - row[f"p{q}"]) for row, actual, _ in cases for q in (10, 50, 90)]
-    assert fmean(max(q * miss, (q - 1) * miss) for q, miss in misses) <= 0.85 * naive_error(cases) / 2
+    pinball_loss = fmean(max(q * miss, (q - 1) * miss) for q, miss in misses)
+    assert pinball_loss <= 0.85 * naive_error(cases) / 2
 
 
 def test_the_backtest_beats_repeating_last_week_and_writes_its_errors(spark, data_dir, warehouse):
     origins = [ORIGIN - 2 * WEEK, ORIGIN - WEEK, ORIGIN]
     rows = rows_of(jobs.run_backtest(Inputs(spark, data_dir).measurements, warehouse, origins))
     for origin in origins:
-        known = {hour: pair for hour, pair in outcomes(data_dir, origin).items() if None not in pair}
+        week = outcomes(data_dir, origin)
+        known = {hour: pair for hour, pair in week.items() if None not in pair}
         own = [row for row in rows if row["origin"] == origin]
         assert hours_of(own) == sorted(known)
         for row, actual, naive in judged(own, known):
@@ -162,5 +166,6 @@ def test_a_shift_promotes_a_new_model_and_its_end_rolls_back(warehouse, stopping
         ("steady", None, "keep"),
         ("young", "no_model", "wait"),
     ]
-    served = jobs.deployed_forecast(warehouse, clocks[-1]).groupBy("source").avg("forecast")
+    jobs.predict_with_deployed(warehouse, clocks[-1])
+    served = warehouse.load_forecasts.read().groupBy("source").avg("forecast")
     assert dict(served.collect()) == pytest.approx({"shifting": 1005, "steady": 1005}, abs=5)

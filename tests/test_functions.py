@@ -36,7 +36,8 @@ def test_anything_else_is_no_time():
 
 
 def test_fractions_are_shown_only_if_there_are_any():
-    assert evaluate(instants.format_iso, "timestamp", [at("03-31 02:30"), at("07-01 00:00:01.5")]) == [
+    times = [at("03-31 02:30"), at("07-01 00:00:01.5")]
+    assert evaluate(instants.format_iso, "timestamp", times) == [
         "2024-03-31T02:30:00+00:00",
         "2024-07-01T00:00:01.500000+00:00",
     ]

@@ -95,7 +95,10 @@ def test_header_counts_match_brute_force(spark, data_dir):
     for row in brute_force.table(data_dir, "history_archives"):
         _, _, lines = brute_force.open_sheet(row["content"])
         counts.update(set(lines[0] if lines else []))
-    expected = [{"header": h, "column_name": column_name(h), "archives": n} for h, n in counts.items()]
+    expected = [
+        {"header": header, "column_name": column_name(header), "archives": count}
+        for header, count in counts.items()
+    ]
     assert_same_rows(ingestion.history_header_names(spark, data_dir), expected)
 
 

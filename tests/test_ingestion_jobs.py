@@ -80,8 +80,9 @@ def test_a_cycle_run_again_neither_loses_nor_repeats(warehouse, pages, archives,
 def test_strict_jobs_fail_before_writing_anything(warehouse, pages, archives):
     with pytest.raises(InvalidInput):
         ingestion.run_ingest_cycle(pages, warehouse, NOW, archives.where("archive_id = 1"), True)
+    posted = readings_of(reading(1, 1), reading(2, 2, ts=""))
     with pytest.raises(InvalidInput, match="faults='ts'"):
-        ingestion.run_readings_ingest(readings_of(reading(1, 1), reading(2, 2, ts="")), warehouse, True)
+        ingestion.run_readings_ingest(posted, warehouse, strict=True)
     assert not Path(warehouse.root).exists()
 
 
@@ -106,9 +107,11 @@ def test_posted_flags_are_appended_once_and_rejects_kept(warehouse):
     valid = flag("2024-02-01T00:30:00+01:00", float("nan"), post_id=1)
     posts = frame(schemas.ANOMALY_POSTS, [valid, flag("junk", 1, post_id=2, dow=7)])
     runs = [posts, posts, posts.limit(0)]
-    assert [ingestion.run_anomalies_ingest(run, warehouse).rows_written for run in runs] == [1, 0, 0]
+    reports = [ingestion.run_anomalies_ingest(run, warehouse) for run in runs]
+    assert [report.rows_written for report in reports] == [1, 0, 0]
     assert tuples_of(warehouse.anomalies.read(), "ts_month", "value") == [(202401, None)]
-    assert tuples_of(warehouse.rejected_posts.read().select("ts", "problems.problem"), "ts", "problem") == [
+    rejected = warehouse.rejected_posts.read().select("ts", "problems.problem")
+    assert tuples_of(rejected, "ts", "problem") == [
         ("junk", ["malformed", "out_of_range"])
     ]
 

@@ -26,7 +26,8 @@ def test_compaction_keeps_current_values_and_is_final(spark, warehouse, stopping
     old.append(store_of(*ROWS), "first")
     with stopping_at(new.path):
         maintenance.run_compaction(old.read(), new)
-    assert maintenance.run_compaction(old.read(), new).details == {"rows_before": 7, "rows_after": 6}
+    report = maintenance.run_compaction(old.read(), new)
+    assert report.details == {"rows_before": 7, "rows_after": 6}
     assert_same_rows(latest_rows(new.read()), latest_rows(old.read()))
     maintenance.run_compaction(new.read(), newer)
     assert_same_rows(newer.read(), new.read())

@@ -29,10 +29,11 @@ def store():
     )
 
 
-def test_the_calendar_reaches_today_or_the_last_data_and_a_build_replaces_the_last(store, warehouse):
+def test_each_build_replaces_the_mart_and_reaches_today_or_the_last_data(store, warehouse):
     def counts(today):
         models.build_coverage(latest_rows(store), warehouse, today)
-        return [n for *_, n in tuples_of(warehouse.coverage.read(), "source", "data_day", "rows_ingested")]
+        cells = tuples_of(warehouse.coverage.read(), "source", "data_day", "rows_ingested")
+        return [count for _, _, count in cells]
 
     assert counts(january(4)) == [2, 0, 1, 0, 0, 1, 0, 0]
     assert counts(january(2)) == [2, 0, 1, 0, 1, 0]

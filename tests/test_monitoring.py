@@ -28,8 +28,9 @@ def tables():
         ]
     flags = [flag(first - n * HOUR, 1, source="spiky", inserted_at=first) for n in range(4)]
     labels = {logs.SHIPPING_LABEL: logs.SHIPPING_VALUE, logs.CONTAINER_LABEL: "/worker"}
-    failure = {"ts": CLOCKS[2], "labels": labels, "line": "ingest_cycle rows=0 duration=1s errors=1"}
-    return store_of(*rows), frame(schemas.ANOMALIES, flags), frame(schemas.CONTAINER_LOGS, [failure])
+    line = "ingest_cycle rows=0 duration=1s errors=1"
+    failures = frame(schemas.CONTAINER_LOGS, [{"ts": CLOCKS[2], "labels": labels, "line": line}])
+    return store_of(*rows), frame(schemas.ANOMALIES, flags), failures
 
 
 def test_alerts_follow_their_findings_across_runs(tables, warehouse):

@@ -88,7 +88,8 @@ def test_refused_requests_are_recorded_with_their_reason(store, warehouse):
 def test_log_search_takes_its_text_literally():
     labels = {logs.SHIPPING_LABEL: logs.SHIPPING_VALUE, logs.CONTAINER_LABEL: "/api"}
     # These log lines are made up for the test.
-    lines = [{"ts": NEW_YEAR, "labels": labels, "line": text} for text in ("9% a.b", "9% A.B", "9 axb")]
+    texts = "9% a.b", "9% A.B", "9 axb"
+    lines = [{"ts": NEW_YEAR, "labels": labels, "line": text} for text in texts]
     found = logs.search(frame(schemas.CONTAINER_LOGS, lines), "/api", NEW_YEAR, NEW_YEAR, "% a.b")
     assert tuples_of(found, "row_no", "line") == [(1, "9% a.b")]
 

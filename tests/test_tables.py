@@ -21,7 +21,8 @@ def test_unwritten_tables_are_empty(warehouse):
 
 def test_a_batch_is_appended_once_and_by_utc_month(spark, warehouse):
     table, rows = warehouse.measurements, store_of(stored(JANUARY, 1), stored(FEBRUARY, 2))
-    assert [table.append(rows, "a"), table.append(rows, "a"), table.append(store_of(), "b")] == [2, 0, 0]
+    written = [table.append(rows, "a"), table.append(rows, "a"), table.append(store_of(), "b")]
+    assert written == [2, 0, 0]
     assert table.batches() == ["a", "b"]
     plain_reader = spark.read.parquet(table.path)
     assert tuples_of(plain_reader, "ts_month", "value") == [(202401, 1), (202402, 2)]
