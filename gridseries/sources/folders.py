@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,11 +22,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         return []
-    # Joined on the JVM, a listing of any length crosses to Python in one call.
-    statuses = filesystem.listStatus(location)
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-    names = (child.rpartition("/")[2] for child in listing.splitlines())
+    names = (status.getPath().getName() for status in filesystem.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
