@@ -11,6 +11,7 @@ from gridseries.functions.evaluation import once
 from gridseries.functions.instants import DAY, compose_instant, floor_to, instant, parse_instant
 from gridseries.functions.values import parse_decimal
 from gridseries.metrics import DEFAULT_SOURCE, METADATA_FIELDS
+from gridseries.operators.skew import spread
 from gridseries.sources.archives import sheet_chunks
 
 # How the sheets spell a missing cell.
@@ -26,7 +27,7 @@ def sheet_lines(archives: DataFrame, now: datetime) -> DataFrame:
     (`bad_time`), or is from today or later (`recent`), which the live feed covers.
     Blank lines and archives without lines have no verdict.
     """
-    chunks = sheet_chunks(archives)
+    chunks = sheet_chunks(spread(archives, "archive_id"))
     # Dealing out the chunks keeps one huge sheet from tying up the task that unzipped it.
     cores = archives.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, archives.rdd.getNumPartitions())
@@ -89,7 +90,7 @@ def parse_history(lines: DataFrame, default_source: str = DEFAULT_SOURCE) -> Dat
 
 def header_names(archives: DataFrame) -> DataFrame:
     """Every header spelling in the sheets, its standard name, and how many archives use it."""
-    headers = sheet_chunks(archives).select(
+    headers = sheet_chunks(spread(archives, "archive_id")).select(
         "archive_id",
         F.inline(F.arrays_zip("headers", "column_names")).alias("header", "column_name"),
     )

@@ -30,12 +30,13 @@ def limit(spark: SparkSession, setting: str) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan out to every core before costly per-row work; leave a large one be.
+    """Deal a micro-batch or a small scan out to every core before costly per-row work.
 
     Spark cuts any input into about one split per core, but a split without a row group is idle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows
+    is_small = rows.isStreaming or rows.rdd.getNumPartitions() < 2 * cores
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> Column | None:
@@ -122,7 +123,7 @@ class OrderedGroups:
     task of its own, and one summary row per block carries values across the borders. There are
     at most as many summaries as hot groups plus shuffle partitions, so they are broadcast.
 
-    Keys must not be null, and `order` must tell the rows of a group apart.
+    Keys must not be null. For neighbours, `order` must tell the rows of a group apart.
     """
 
     keys: Sequence[str]

@@ -31,22 +31,19 @@ def run_detection(
     """
     with reporting(DETECTION_JOB) as report:
         found = seasonal.flag_recent(measurements, now, settings)
-        with cached(found.withColumn("inserted_at", instant(now))) as stamped:
+        provenance = {"inserted_at": instant(now), "post_id": F.lit(None).cast("long")}
+        with cached(found.withColumns(provenance)) as stamped:
             problems = validation.problems(validation.FLAG_FIELDS, F.col("ts"))
             count, invalid = stamped.agg(F.count("*"), F.count_if(F.size(problems) > 0)).first()
             if invalid:
                 raise validation.InvalidInput(f"{invalid} of {count} flags are incomplete")
             if count:
-                batch = detection_batch(now, settings)
-                report.rows_written = warehouse.anomalies.append(stamped, batch)
+                variant = zlib.crc32(repr(settings).encode())
+                report.batch = f"{batch_of_time('detection', now)}-{variant:08x}"
+                report.rows_written = warehouse.anomalies.append(stamped, report.batch)
     return report
 
 
-def detection_batch(now: datetime, settings: DetectionSettings) -> str:
-    """The name of the batch that holds the flags of one detection run."""
-    return f"{batch_of_time('detection', now)}-{zlib.crc32(repr(settings).encode()):08x}"
-
-
 def publish_baseline(
     measurements: DataFrame,
     warehouse: Warehouse,

@@ -88,6 +88,7 @@ def run_retraining(
     now = as_utc(now).replace(minute=0, second=0, microsecond=0)
     batch, origin = batch_of_time("retraining", now), now - policy.holdout
     with reporting("retraining") as report:
+        report.batch = batch
         if warehouse.model_decisions.has(batch):
             return report
         known = known_at(measurements, now)

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.instants import as_utc
 from gridseries.operators import validation
 from gridseries.operators.feed import parse_feed
 from gridseries.operators.history import parse_history, sheet_lines
@@ -30,7 +31,8 @@ IMPORT_BATCH = "import"
 def import_store(measurements: DataFrame, warehouse: Warehouse) -> RunReport:
     """Copy an existing store into the warehouse, once, keeping its keys and versions."""
     with reporting("import_store") as report:
-        report.rows_written = warehouse.measurements.append(measurements, IMPORT_BATCH)
+        report.batch = IMPORT_BATCH
+        report.rows_written = warehouse.measurements.append(measurements, report.batch)
     return report
 
 
@@ -52,7 +54,8 @@ def run_ingest_cycle(
         if is_empty and archives is not None:
             history = parse_history(sheet_lines(archives, now))
             loads.append(("history_rows", history, batch_of_input("history", archives)))
-        loads.append(("feed_rows", parse_feed(pages), feed_batch(pages)))
+        report.batch = batch_of_input("feed", pages)
+        loads.append(("feed_rows", parse_feed(pages), report.batch))
         if strict:
             for _, parsed, _ in loads:
                 validation.refuse_any(validation.rejected_input(validation.inspect_input(parsed)))
@@ -67,7 +70,7 @@ def run_ingest_cycle(
 def run_history_extraction(archives: DataFrame, warehouse: Warehouse, now: datetime) -> RunReport:
     """Write the archives' readings up to the day before `now`, without touching the store."""
     with reporting("history_extraction") as report, cached(sheet_lines(archives, now)) as lines:
-        batch = batch_of_input(f"history-{now:%Y%m%d}", archives)
+        report.batch = batch = batch_of_input(f"history-{as_utc(now):%Y%m%d}", archives)
         parsed, is_fault = parse_history(lines), F.col("fault").isNotNull()
         report.details["lines_kept"] = lines.where(F.col("verdict") == "kept").count()
         report.rows_rejected = warehouse.rejected_input.append(parsed.where(is_fault), batch)
@@ -82,8 +85,9 @@ def run_readings_ingest(
     with reporting("readings_ingest") as report:
         if strict:
             validation.refuse_any(validation.rejected_readings(readings))
+        report.batch = batch_of_input("readings", readings)
         report.rows_written, report.rows_rejected = store_readings(
-            readings, warehouse.measurements, warehouse, batch_of_input("readings", readings)
+            readings, warehouse.measurements, warehouse, report.batch
         )
     return report
 
@@ -91,18 +95,13 @@ def run_readings_ingest(
 def run_anomalies_ingest(posts: DataFrame, warehouse: Warehouse, strict: bool = False) -> RunReport:
     """Append the valid posted flags to the anomalies table."""
     with reporting("anomalies_ingest") as report:
-        batch = batch_of_input("posts", posts)
+        report.batch = batch = batch_of_input("posts", posts)
         rejected = validation.rejected_posts(posts)
         report.rows_rejected = quarantine(rejected, warehouse.rejected_posts, batch, strict)
         report.rows_written = warehouse.anomalies.append(validation.accepted_posts(posts), batch)
     return report
 
 
-def feed_batch(pages: DataFrame) -> str:
-    """The name of the store's batch that holds the versions from these pages."""
-    return batch_of_input("feed", pages)
-
-
 def quarantine(rejected: DataFrame, table: AppendTable, batch: str, strict: bool = False) -> int:
     """Keep rejected rows for inspection or, if `strict`, fail without writing them."""
     if strict:

@@ -28,6 +28,7 @@ def run_monitoring(
     """
     table, batch = warehouse.alert_events, batch_of_time("monitoring", now)
     with reporting("monitoring") as report:
+        report.batch = batch
         if table.has(batch):
             return report
         if batch < max(table.batches(), default=""):

@@ -12,8 +12,8 @@ from gridseries.functions.instants import as_utc, utc_date
 from gridseries.operators.coverage import CELL
 from gridseries.operators.latest import SERIES, latest_rows
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings
-from gridseries.plans.detection import detection_batch, run_detection
-from gridseries.plans.ingestion import feed_batch, run_ingest_cycle
+from gridseries.plans.detection import run_detection
+from gridseries.plans.ingestion import run_ingest_cycle
 from gridseries.plans.models import build_coverage
 from gridseries.plans.runs import RunReport
 from gridseries.sources.tables import AppendTable
@@ -43,8 +43,8 @@ def run_refresh(
     store = warehouse.measurements.read()
     detection = run_detection(store, warehouse, now, settings)
     mart = build_coverage(latest_rows(store), warehouse, as_utc(now).date())
-    added = _per_cell(warehouse.measurements, feed_batch(pages), "versions_added")
-    flagged = _per_cell(warehouse.anomalies, detection_batch(now, settings), "anomalies_found")
+    added = _per_cell(warehouse.measurements, ingestion, "versions_added")
+    flagged = _per_cell(warehouse.anomalies, detection, "anomalies_found")
     summary = (
         warehouse.coverage.read()
         .select(*CELL, "rows_ingested", "is_missing_day")
@@ -55,6 +55,6 @@ def run_refresh(
     return RefreshResult([ingestion, detection, mart], summary)
 
 
-def _per_cell(table: AppendTable, batch: str, name: str) -> DataFrame:
-    rows = table.read().where(F.col("batch") == batch)
+def _per_cell(table: AppendTable, run: RunReport, name: str) -> DataFrame:
+    rows = table.read().where(F.col("batch") == run.batch)
     return rows.groupBy(utc_date("ts").alias("data_day"), *SERIES).agg(F.count("*").alias(name))

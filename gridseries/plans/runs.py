@@ -19,9 +19,13 @@ log = logging.getLogger("gridseries")
 
 @dataclass
 class RunReport:
-    """The outcome of one run. `details` holds the counts that only this job has."""
+    """The outcome of one run.
+
+    `batch` names the rows that it appended, if any. `details` has the counts of this job alone.
+    """
 
     job: str
+    batch: str | None = None
     rows_written: int = 0
     rows_rejected: int = 0
     errors: int = 0
@@ -42,6 +46,8 @@ def reporting(job: str, rows_label: str = "rows_written") -> Iterator[RunReport]
         raise
     finally:
         report.duration = time.monotonic() - started
+        if report.rows_rejected or report.details:
+            log.info("%s rows_rejected=%d details=%s", job, report.rows_rejected, report.details)
         log.info(
             "%s %s=%d duration=%.2fs errors=%d",
             job,

@@ -22,7 +22,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("gridseries").config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName("gridseries")
+        .config("spark.ui.enabled", "false")
+        # Lets Spark drop its own checkpoints once they are unused, which long streams rely on.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    )
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,13 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
+def children(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, without those that Spark hides. A missing folder has none."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    for status in filesystem.listStatus(location) if filesystem.exists(location) else ():
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
 
 
 def create(spark: SparkSession, path: str) -> None:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,11 @@ class _Table:
     schema: str
     partitioning: Partitioning | None = None
 
-    def _published(self, prefix: str) -> list[str]:
-        names = folders.children(self.spark, self.path)
-        for name in names:
+    def _published(self, prefix: str) -> Iterator[str]:
+        for name in folders.children(self.spark, self.path):
             if not name.startswith(prefix):
                 raise ValueError(f"{self.path} holds {name}, which is no part of this table")
-        return [name.removeprefix(prefix) for name in names]
+            yield name.removeprefix(prefix)
 
     def _scan(self, paths: list[str], *folder_columns: str) -> DataFrame:
         columns = [self.schema, *folder_columns]
@@ -77,9 +77,13 @@ class _Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        declared = StructType.fromDDL(self.schema)
+        return rows.select(*declared.names).to(declared)
+
     def _stage(self, rows: DataFrame) -> tuple[str, int]:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = self._conformed(rows)
         partition_by = []
         if layout := self.partitioning:
             # Files in time order let both time filters and key ranges skip row groups.
@@ -97,7 +101,7 @@ class AppendTable(_Table):
 
     def batches(self) -> list[str]:
         """The names of the batches appended so far."""
-        return self._published("batch=")
+        return sorted(self._published("batch="))
 
     def has(self, batch: str) -> bool:
         """Whether a batch of that name has been appended."""
@@ -105,7 +109,7 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows, with their `batch` and partition. A table not yet written is empty."""
-        return self._scan([self.path] if self.batches() else [], "batch string")
+        return self._scan([self.path] if any(self._published("batch=")) else [], "batch string")
 
     def append(self, rows: DataFrame, batch: str) -> int:
         """Add `rows` unless that batch is already there, and return how many were added."""
@@ -116,6 +120,12 @@ class AppendTable(_Table):
         return count
 
 
+class _Snapshot(NamedTuple):
+    number: int
+    batch: str
+    path: str
+
+
 class SnapshotTable(_Table):
     """A table that is replaced, whole or by partition, laid out as `snapshot=<n>-<batch>/`.
 
@@ -125,7 +135,7 @@ class SnapshotTable(_Table):
 
     def has(self, batch: str) -> bool:
         """Whether a replacement has been made under that batch name."""
-        return any(name.partition("-")[2] == batch for name in self._published("snapshot="))
+        return any(snapshot.batch == batch for snapshot in self._snapshots())
 
     def read(self) -> DataFrame:
         """The current rows, with their partition. A table not yet written is empty."""
@@ -138,16 +148,12 @@ class SnapshotTable(_Table):
 
     def has_partition(self, value: object) -> bool:
         """Whether a partition has been written, even without rows."""
-        return f"{self.partitioning.name}={value}" in self._copies()
+        return str(value) in self._copies()
 
     def partitions_of(self, batch: str) -> list[str]:
         """The values of the partitions that a batch replaced."""
-        return [
-            partition.partition("=")[2]
-            for name in self._published("snapshot=")
-            if name.partition("-")[2] == batch
-            for partition in folders.children(self.spark, f"{self.path}/snapshot={name}")
-        ]
+        (snapshot,) = (snapshot for snapshot in self._snapshots() if snapshot.batch == batch)
+        return list(self._partitions(snapshot))
 
     def replace(self, rows: DataFrame, batch: str = "", partitions: Iterable[object] = ()) -> int:
         """Replace the table with `rows`, and return how many were written.
@@ -160,18 +166,30 @@ class SnapshotTable(_Table):
         staged, count = self._stage(rows)
         for value in partitions:
             folders.create(self.spark, f"{staged}/{self.partitioning.name}={value}")
-        numbers = [int(name.partition("-")[0]) for name in self._published("snapshot=")]
-        number = max(numbers, default=0) + 1
+        number = max((snapshot.number for snapshot in self._snapshots()), default=0) + 1
         folders.publish(self.spark, staged, f"{self.path}/snapshot={number:010d}-{batch}")
         return count
 
+    def _snapshots(self) -> list[_Snapshot]:
+        snapshots = []
+        for name in self._published("snapshot="):
+            number, _, batch = name.partition("-")
+            snapshots.append(_Snapshot(int(number), batch, f"{self.path}/snapshot={name}"))
+        return sorted(snapshots)
+
+    def _partitions(self, snapshot: _Snapshot) -> dict[str, str]:
+        """A snapshot's folders by partition value. Without partitioning it is its only folder."""
+        if not self.partitioning:
+            return {"": snapshot.path}
+        names = folders.children(self.spark, snapshot.path)
+        return {name.partition("=")[2]: f"{snapshot.path}/{name}" for name in names}
+
     def _copies(self) -> dict[str, list[str]]:
         """The folders holding each partition, oldest first."""
         copies: dict[str, list[str]] = {}
-        for name in self._published("snapshot="):
-            snapshot = f"{self.path}/snapshot={name}"
-            for partition in folders.children(self.spark, snapshot) if self.partitioning else [""]:
-                copies.setdefault(partition, []).append(f"{snapshot}/{partition}")
+        for snapshot in self._snapshots():
+            for value, path in self._partitions(snapshot).items():
+                copies.setdefault(value, []).append(path)
         return copies
 
 
@@ -184,7 +202,7 @@ class StreamTable(_Table):
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends `stream` to this table."""
-        rows = stream.to(StructType.fromDDL(self.schema))
+        rows = self._conformed(stream)
         if layout := self.partitioning:
             writer = layout.added_to(rows).writeStream.partitionBy(layout.name)
         else:

@@ -25,11 +25,11 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Append what changes in a stream of overlapping feed pages to the store."""
 
-    def ingest(landed: DataFrame, batch: str) -> None:
+    def ingest(parsed: DataFrame, batch: str) -> None:
         with reporting(INGEST_JOB, rows_label="rows") as report:
-            report.rows_written, _ = store_parsed(parse_feed(landed), warehouse, batch)
+            report.rows_written, _ = store_parsed(parsed, warehouse, batch)
 
-    return start_batches(pages, ingest, "feed_ingest", warehouse, every)
+    return start_batches(parse_feed(pages), ingest, "feed_ingest", warehouse, every)
 
 
 def start_versioning(
