@@ -69,8 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("gridseries").setLevel(logging.INFO)
     if args.command == "queries":
-        for name, query in ready_made_queries().items():
-            print(f"{name:<28} {inspect.getdoc(query)}")
+        queries = ready_made_queries().items()
+        print("\n".join(f"{name:<28} {inspect.getdoc(query)}" for name, query in queries))
     elif args.command == "query":
         result = ready_made_queries()[args.name](build_session(), args.data)
         if args.output:

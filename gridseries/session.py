@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,14 +42,10 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def writing_microseconds(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet timestamps as integers within a block, unless the session has chosen a type.
-
-    Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-    """
-    setting = "spark.sql.parquet.outputTimestampType"
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen one."""
     chosen = spark.conf.get(setting, None)
-    spark.conf.set(setting, chosen or "TIMESTAMP_MICROS")
+    spark.conf.set(setting, chosen or value)
     try:
         yield
     finally:
@@ -57,6 +53,14 @@ def writing_microseconds(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
+def writing_microseconds(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet timestamps as integers within a block.
+
+    Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
+    """
+    return preferring(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridseries.session import scratch_path, writing_microseconds
+from gridseries.session import preferring, scratch_path, writing_microseconds
 from gridseries.sources import folders
 from gridseries.sources.warehouse import Warehouse
 
@@ -32,7 +32,10 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    with writing_microseconds(warehouse.spark):
+    # State partitions are fixed at the first start and never coalesced, so match the cluster.
+    spark = warehouse.spark
+    cores = str(spark.sparkContext.defaultParallelism)
+    with writing_microseconds(spark), preferring(spark, "spark.sql.shuffle.partitions", cores):
         return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
 
 

@@ -10,24 +10,33 @@ from gridseries.operators import skew
 from gridseries.sources import folders
 from tests.hostile import write_folder, write_hostile_folder
 
+# Tests run thousands of tiny jobs. These settings cut the fixed cost of each; no plan changes.
+LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseSerialGC -Xmn300m"
+    ),
+    "spark.driver.memory": "3g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[4]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "3g",
-            # Tests plan many tiny jobs, for which the quick compiler and small pages pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # This zone changes its clocks inside the data. No result may depend on it.
-            "spark.sql.session.timeZone": "Europe/Paris",
-        },
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "4",
+        # This zone changes its clocks inside the data. No result may depend on it.
+        "spark.sql.session.timeZone": "Europe/Paris",
+    }
+    session = build_session("local[2]", LOW_OVERHEAD | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
