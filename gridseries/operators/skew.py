@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gridseries.session import materialize
 
@@ -56,15 +57,23 @@ def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of scalar columns is small enough to send to every executor."""
-    text_bytes = [
-        F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"
-    ]
-    row_bytes = sum(text_bytes, F.lit(FIELD_BYTES * len(table.columns)))
-    total = table.agg(F.sum(row_bytes)).first()[0] or 0
+    """Measure whether a table is small enough to send to every executor."""
+    total = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
     return total <= limit(table.sparkSession, BROADCAST_BYTES)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda sum_, x: sum_ + _bytes_of(x, kind.elementType))
+        return F.coalesce(total, fixed)
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    return fixed
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if it is measured to be small.
 

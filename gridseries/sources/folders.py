@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +35,13 @@ def create(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a fully written folder visible under a name that is still free, in one rename."""
     filesystem, source = _locate(spark, staged)
