@@ -4,6 +4,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridseries import Warehouse, build_session
 from gridseries.operators import skew
@@ -42,14 +43,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_set(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -83,6 +90,27 @@ def cluster_scale(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The physical plan of everything that a test checkpoints, writes or collects, in order."""
+    plans = []
+
+    def record(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def recorded(self, *args, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+        record(type(spark.range(0)), action, lambda frame: frame)
+    for action in ("parquet", "save"):
+        record(DataFrameWriter, action, lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture
 def stopping_at():
     """A block that must die just as it is about to publish to a path containing some text."""
