@@ -44,12 +44,9 @@ def remove_boilerplate(
         .where(F.col("pages") / F.col("site_pages") > max_ratio)
         .select("site", "line")
     )
-    occurrences = pages.select(
-        "doc_id",
-        content_hash.alias("content_hash"),
-        site,
-        F.posexplode(line_hashes).alias("position", "line"),
-    )
+    # In one `select` with the explode, the whole text would be hashed again for every line.
+    keyed = pages.select("doc_id", content_hash.alias("content_hash"), site, "text")
+    occurrences = keyed.select("*", F.posexplode(line_hashes).alias("position", "line")).drop("text")
     findings = (
         lookup(occurrences, boilerplate, ["site", "line"], "left_semi")
         .groupBy("doc_id", "content_hash")
