@@ -1,7 +1,8 @@
 """A text classifier on averaged subword embeddings (Joulin et al., 2016; Bojanowski et al., 2017).
 
 Words, pairs of neighbouring words and the character n-grams of each word are hashed into one table
-of learned vectors. A document is the mean of its vectors, and a softmax layer classifies that mean.
+of learned vectors. A word is the mean of its own vector and its n-grams', a document is the
+weighted mean of its words and pairs, and a softmax layer classifies that.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ class SubwordSettings:
     bucket_bits: int = 18
     dimensions: int = 8
     gram_lengths: tuple[int, ...] = (2, 3, 4)
-    steps: int = 24_000
-    learning_rate: float = 0.5
+    pair_weight: float = 0.3
+    steps: int = 16_000
+    embedding_rate: float = 50.0
+    output_rate: float = 0.01
     seed: int = 7
 
 
@@ -104,17 +107,21 @@ class _Features(NamedTuple):
     subword_words: np.ndarray
     pair_buckets: np.ndarray
     pair_texts: np.ndarray
+    pair_weight: float
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sum one value per bucket over every occurrence."""
+        """From one value per bucket, the weighted sum over each text's words and pairs."""
         per_word = np.bincount(self.subword_words, values[self.subword_buckets])
+        per_word = per_word / np.bincount(self.subword_words)
         words = np.bincount(self.token_texts, per_word[self.token_words], self.n_texts)
-        return words + np.bincount(self.pair_texts, values[self.pair_buckets], self.n_texts)
+        pairs = np.bincount(self.pair_texts, values[self.pair_buckets], self.n_texts)
+        return words + self.pair_weight * pairs
 
     def shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct buckets, and each one's share of all occurrences."""
-        repeats = np.bincount(self.token_words)[self.subword_words]
-        counts = np.r_[repeats, np.ones(len(self.pair_buckets))]
+        """The distinct buckets, and each one's share of the whole weight."""
+        per_word = np.bincount(self.token_words) / np.bincount(self.subword_words)
+        pairs = np.full(len(self.pair_buckets), self.pair_weight)
+        counts = np.r_[per_word[self.subword_words], pairs]
         buckets, at = np.unique(np.r_[self.subword_buckets, self.pair_buckets], return_inverse=True)
         return buckets.astype(np.int32), (np.bincount(at, counts) / counts.sum()).astype(np.float32)
 
@@ -151,11 +158,12 @@ def _features(texts: list[bytes], settings: SubwordSettings) -> _Features:
         np.concatenate(owners),
         bucket(pairs[inside]),
         tokens.owners[1:][inside],
+        settings.pair_weight,
     )
 
 
 def _descend(examples: list[_Example], settings: SubwordSettings) -> SubwordClassifier:
-    """One example per step, with a linearly falling rate that AdaGrad scales for each vector."""
+    """One random example per step, at rates that fall linearly to 0."""
     if any(example.label < 0 for example in examples):
         raise ValueError("labels must not be negative")
     n_labels = max([1, *(example.label for example in examples)]) + 1
@@ -163,21 +171,18 @@ def _descend(examples: list[_Example], settings: SubwordSettings) -> SubwordClas
     embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     output = random.standard_normal((settings.dimensions, n_labels), np.float32)
     bias = np.zeros(n_labels, np.float32)
-    squares = np.full(len(embeddings), 1e-4, np.float32)
     drawn = random.integers(len(examples), size=settings.steps) if examples else []
     for step, number in enumerate(drawn):
         buckets, shares, label = examples[number]
-        rate = settings.learning_rate * (1 - step / settings.steps)
+        decay = 1 - step / settings.steps
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ output + bias)
         error[label] -= 1
-        direction = output @ error
-        seen = squares[buckets] + shares**2 * (direction @ direction)
-        squares[buckets] = seen
-        embeddings[buckets] = vectors - np.outer(rate * shares / np.sqrt(seen), direction)
-        output -= rate / 50 * np.outer(mean, error)
-        bias -= rate / 50 * error
+        direction = decay * settings.embedding_rate * (output @ error)
+        embeddings[buckets] = vectors - np.outer(shares, direction)
+        output -= decay * settings.output_rate * np.outer(mean, error)
+        bias -= decay * settings.output_rate * error
     return SubwordClassifier(settings, embeddings, output, bias)
 
 
