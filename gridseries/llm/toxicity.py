@@ -1,8 +1,8 @@
 """Grades how toxic texts are, by ordinal regression on counts of words and word stems.
 
 No word list is built in. Spark finds the terms that go with toxic labels, and the regression weighs
-them. A term can only raise a grade and counts are not divided by length, so harmless padding does
-not hide an abusive passage.
+them. A term can only raise a grade, and while it counts for more in a short text it never counts
+for less than one, so harmless padding does not hide an abusive passage.
 """
 
 from __future__ import annotations
@@ -16,8 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.llm.batches import Columns, map_batches, per_text, ranges, text_bytes, text_chunks
-from gridseries.llm.batches import split_words
+from gridseries.llm.batches import (
+    Columns,
+    map_batches,
+    per_text,
+    ranges,
+    split_words,
+    text_bytes,
+    text_chunks,
+)
 from gridseries.llm.labelled import labelled_sample
 from gridseries.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from gridseries.llm.runtime import stored
@@ -26,6 +33,8 @@ from gridseries.llm.runtime import stored
 MAX_SEVERITY = 0.5
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# In a text of so many words, an occurrence counts twice.
+_SHORT_TEXT_WORDS = 200
 # Turns every ASCII character other than a letter or a digit into a space.
 _SEPARATE = bytes(b if b > 0x7F or bytes([b]).isalnum() else 0x20 for b in range(256))
 
@@ -48,15 +57,15 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms (a stem ends in `-`) and the regression on the logarithms of their counts."""
+    """The terms (a stem ends in `-`) and the regression on their damped counts."""
 
     terms: list[str]
     regression: OrdinalModel
 
     def exceeding(self, texts: list[bytes]) -> np.ndarray:
         """P(grade > k) for each text and each k from 0."""
-        counts, _ = _term_counts(texts, self.terms)
-        return self.regression.exceeding(_damped(counts))
+        features, _ = _features(texts, self.terms)
+        return self.regression.exceeding(features)
 
 
 def fit_toxicity(
@@ -67,8 +76,8 @@ def fit_toxicity(
     If the labels are only 0 and 1, a first fit measures how much toxic wording each flagged text
     has, and the flagged texts are ranked by that into equally large grades.
 
-    It uses a `labelled_sample` in which equal texts count once, with their highest grade. Without
-    any toxic example, the model finds every text clean.
+    It uses a `labelled_sample` in which equal texts count once, with their highest grade. If no
+    term tells toxic from clean examples, as when there are none, the model finds every text clean.
     """
     sample = stored(
         labelled_sample(docs, labels, label, settings.max_rows)
@@ -80,17 +89,18 @@ def fit_toxicity(
     doc_ids, grades = graded["doc_id"].to_numpy(), graded["grade"].to_numpy()
     if (grades < 0).any():
         raise ValueError("grades must not be negative")
-    if not grades.any():
+    has_both = grades.any() and not grades.all()
+    terms = _telling_terms(sample, float(np.mean(grades > 0)), settings) if has_both else []
+    if not terms:
         return ToxicityModel([], OrdinalModel(np.zeros(0), np.array([np.inf])))
 
-    terms = _telling_terms(sample, float(np.mean(grades > 0)), settings)
-    counts = _count_matrix(sample, doc_ids, terms)
-    regression = fit_ordinal(_damped(counts), grades, settings.penalty)
+    features = _feature_matrix(sample, doc_ids, terms)
+    regression = fit_ordinal(features, grades, settings.penalty)
     if grades.max() == 1 and settings.toxic_grades > 1:
-        grades = _ranked_grades(grades, counts.times(regression.weights), settings.toxic_grades)
+        grades = _ranked_grades(grades, features.times(regression.weights), settings.toxic_grades)
         # A term that says nothing about toxicity must not be used to explain its degree.
-        counts = counts._replace(values=counts.values * (regression.weights > 0)[counts.columns])
-        regression = fit_ordinal(_damped(counts), grades, settings.penalty)
+        values = features.values * (regression.weights > 0)[features.columns]
+        regression = fit_ordinal(features._replace(values=values), grades, settings.penalty)
     return ToxicityModel(terms, regression)
 
 
@@ -122,12 +132,12 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, max_severity: float = MAX_SEVERITY
 ) -> DataFrame:
     """The documents that `score_toxicity` does not call toxic, unchanged."""
-    scored = score_toxicity(docs.select("text", F.struct("*").alias("document")), model, max_severity)
-    return scored.where(~F.col("toxic")).select("document.*")
+    wrapped = docs.select("text", F.struct("*").alias("document"))
+    return score_toxicity(wrapped, model, max_severity).where(~F.col("toxic")).select("document.*")
 
 
-def _term_counts(texts: list[bytes], wanted: list[str] | None = None) -> tuple[SparseRows, pa.Array]:
-    """How often each text has each of the `wanted` terms, by default all, and those terms."""
+def _features(texts: list[bytes], wanted: list[str] | None = None) -> tuple[SparseRows, pa.Array]:
+    """Each text's damped counts of the `wanted` terms, by default of all, and those terms."""
     tokens = split_words([t.decode(errors="replace").encode().translate(_SEPARATE) for t in texts])
     coded = tokens.values.view(pa.string()).dictionary_encode()
     words, token_words = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy()
@@ -149,8 +159,9 @@ def _term_counts(texts: list[bytes], wanted: list[str] | None = None) -> tuple[S
     first, per_token = (np.cumsum(per_word) - per_word)[token_words], per_word[token_words]
     cells = terms_by_word[ranges(first, per_token)].astype(np.int64) * len(texts)
     cells, counts = np.unique(cells + np.repeat(tokens.owners, per_token), return_counts=True)
-    shape = (len(texts), len(terms))
-    return SparseRows(cells % len(texts), cells // len(texts), counts, shape), terms
+    columns, rows = np.divmod(cells, len(texts))
+    values = np.log1p(counts * (1 + _SHORT_TEXT_WORDS / np.bincount(tokens.owners)[rows]))
+    return SparseRows(rows, columns, values, (len(texts), len(terms))), terms
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, settings: ToxicitySettings) -> list[str]:
@@ -159,10 +170,10 @@ def _telling_terms(sample: DataFrame, toxic_share: float, settings: ToxicitySett
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_chunks(batch["text"]):
-                counts, terms = _term_counts(texts)
-                is_toxic = batch["grade"][rows].to_numpy()[counts.rows] > 0
-                toxic = np.bincount(counts.columns[is_toxic], minlength=len(terms))
-                yield {"term": terms, "texts": np.bincount(counts.columns), "toxic": toxic}
+                found, terms = _features(texts)
+                is_toxic = batch["grade"][rows].to_numpy()[found.rows] > 0
+                toxic = np.bincount(found.columns[is_toxic], minlength=len(terms))
+                yield {"term": terms, "texts": np.bincount(found.columns), "toxic": toxic}
 
     def surprise(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (texts * share))).otherwise(0)
@@ -180,26 +191,22 @@ def _telling_terms(sample: DataFrame, toxic_share: float, settings: ToxicitySett
     return [row.term for row in best]
 
 
-def _count_matrix(sample: DataFrame, doc_ids: np.ndarray, terms: list[str]) -> SparseRows:
-    """The sample's term counts, with a row for each of the sorted `doc_ids`."""
+def _feature_matrix(sample: DataFrame, doc_ids: np.ndarray, terms: list[str]) -> SparseRows:
+    """The sample's features, with a row for each of the sorted `doc_ids`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_chunks(batch["text"]):
-                counts, _ = _term_counts(texts, terms)
-                owners = batch["doc_id"][rows].take(counts.rows)
-                yield {"doc_id": owners, "term": counts.columns, "count": counts.values}
+                found, _ = _features(texts, terms)
+                owners = batch["doc_id"][rows].take(found.rows)
+                yield {"doc_id": owners, "term": found.columns, "value": found.values}
 
-    cells = map_batches(sample, count, "doc_id long, term int, count int").toArrow()
+    cells = map_batches(sample, count, "doc_id long, term int, value double").toArrow()
     cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     owners, columns, values = (column.to_numpy() for column in cells.columns)
     return SparseRows(np.searchsorted(doc_ids, owners), columns, values, (len(doc_ids), len(terms)))
 
 
-def _damped(counts: SparseRows) -> SparseRows:
-    return counts._replace(values=np.log1p(counts.values))
-
-
 def _ranked_grades(flags: np.ndarray, intensity: np.ndarray, toxic_grades: int) -> np.ndarray:
     borders = np.quantile(intensity[flags > 0], np.arange(1, toxic_grades) / toxic_grades)
     return flags * (1 + np.searchsorted(np.unique(borders), intensity))
