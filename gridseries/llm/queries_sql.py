@@ -38,7 +38,7 @@ docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_WORDS} AS wo
 phrases AS (
     SELECT doc, size, unnest(generate_series(1, len(words))) AS place,
            unnest(list_transform(generate_series(1, len(words)),
-                                 n -> array_to_string(words[n:n + size - 1], ' '))) AS phrase
+                                 lambda n: array_to_string(words[n:n + size - 1], ' '))) AS phrase
     FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)),
 hits AS (
     SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
