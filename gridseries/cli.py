@@ -13,9 +13,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.instants import DAY, HOUR, as_utc
-from gridseries.operators.logs import INGEST_INTERVAL
+from gridseries.operators import listing
+from gridseries.operators.logs import DETECTION_INTERVAL, INGEST_INTERVAL
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings
-from gridseries.plans.detection import run_detection
+from gridseries.plans.detection import run_detection, run_due_detections
 from gridseries.plans.forecasting import (
     predict_load,
     predict_with_deployed,
@@ -23,12 +24,13 @@ from gridseries.plans.forecasting import (
     train_load_model,
 )
 from gridseries.plans.ingestion import (
+    import_anomalies,
     import_store,
     run_anomalies_ingest,
     run_ingest_cycle,
     run_readings_ingest,
 )
-from gridseries.plans.maintenance import run_compaction
+from gridseries.plans.maintenance import compact_warehouse, repair_warehouse, run_folding
 from gridseries.plans.models import build_models
 from gridseries.plans.monitoring import run_monitoring
 from gridseries.plans.refresh import run_refresh
@@ -45,9 +47,11 @@ from gridseries.queries import (
     streams,
 )
 from gridseries.session import build_session
-from gridseries.sources import landed, schemas
+from gridseries.sources import folders, landed, schemas
 from gridseries.sources.warehouse import Warehouse
-from gridseries.streaming.ingestion import start_feed_ingest
+from gridseries.streaming.ingestion import start_feed_ingest, start_service
+from gridseries.streaming.runner import landed_stream
+from gridseries.streaming.scoring import start_detection
 
 Arguments = argparse.Namespace
 
@@ -64,7 +68,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A job prints one JSON line per run report."""
+    """Run one command. A job prints one JSON line per run report, and a listing one per row."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("gridseries").setLevel(logging.INFO)
@@ -77,8 +81,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(args.output)
         else:
             result.show(args.rows, truncate=60)
+    elif args.command in _READS:
+        read, *options = _READS[args.command]
+        filters = {name: vars(args)[name] for name in (o.replace("-", "_") for o in options)}
+        for row in read(_open(args), **filters).collect():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
     else:
-        for report in args.job(Warehouse(build_session(), args.warehouse), args):
+        for report in _JOBS[args.command][0](_open(args), args):
             print(json.dumps(dataclasses.asdict(report)))
 
 
@@ -87,8 +96,13 @@ def _import(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
     return [import_store(_parquet(warehouse, args.input, schemas.MEASUREMENTS), warehouse)]
 
 
+def _import_anomalies(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
+    """Copy an existing table of anomaly flags into the warehouse."""
+    return [import_anomalies(_parquet(warehouse, args.input, schemas.ANOMALIES), warehouse)]
+
+
 def _ingest(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
-    """Store what changed in one delivery of feed pages, after the history if the store is empty."""
+    """Store what changed in the feed pages not yet ingested, after the history if the store is empty."""
     pages, archives = _delivery(warehouse, args)
     return [run_ingest_cycle(pages, warehouse, args.now, archives, args.strict)]
 
@@ -100,6 +114,23 @@ def _stream_ingest(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
     return []
 
 
+def _service(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
+    """Ingest every 5 minutes and detect every 15, or catch up with both until a given time."""
+    pages, settings = landed.page_files(warehouse.spark, args.pages, streaming=True), _settings(args)
+    every = None if args.until else INGEST_INTERVAL
+    start_service(pages, warehouse, args.first_run, args.until, every, settings).awaitTermination()
+    rest = args.until and run_due_detections(warehouse, args.first_run, args.until, settings)
+    return [rest] if rest else []
+
+
+def _stream_detect(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
+    """Score each row once as it reaches the store, and store the flags."""
+    stored = landed_stream(warehouse.spark, warehouse.measurements.path, schemas.MEASUREMENTS)
+    every = None if args.drain else DETECTION_INTERVAL
+    start_detection(stored, warehouse, every, _settings(args)).awaitTermination()
+    return []
+
+
 def _post_readings(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
     """Store what changed in a table of posted readings."""
     readings = _parquet(warehouse, args.input, schemas.READINGS)
@@ -119,7 +150,8 @@ def _detect(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
 
 def _build(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
     """Build the coverage mart and test the models. Exits with status 1 if a test fails."""
-    build = build_models(warehouse.measurements.read(), warehouse, args.now.date())
+    position = warehouse.measurements.position()
+    build = build_models(warehouse.measurements.read(), warehouse, args.now.date(), position)
     build.checks.show(truncate=False)
     if not build.passed:
         raise SystemExit("some data tests failed")
@@ -157,8 +189,45 @@ def _retrain(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
 
 def _compact(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
     """Write the store, with one row per key and version, into another warehouse."""
-    target = Warehouse(warehouse.spark, args.target)
-    return [run_compaction(warehouse.measurements.read(), target.measurements)]
+    return [compact_warehouse(warehouse, Warehouse(warehouse.spark, args.target))]
+
+
+def _repair(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
+    """Write the store, with sound version chains, into another warehouse."""
+    return [repair_warehouse(warehouse, Warehouse(warehouse.spark, args.target))]
+
+
+def _fold(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
+    """Fold the small batches of frequent writes into large files, in place."""
+    return [run_folding(warehouse)]
+
+
+def _list_measurements(warehouse: Warehouse, **filters: object) -> DataFrame:
+    """List stored rows of all versions."""
+    return listing.find_measurements(warehouse.measurements.read(), **filters)
+
+
+def _list_latest(warehouse: Warehouse, **filters: object) -> DataFrame:
+    """List current values, one per key."""
+    return listing.find_latest(warehouse.measurements.read(), **filters)
+
+
+def _list_anomalies(warehouse: Warehouse, **filters: object) -> DataFrame:
+    """List stored anomaly flags."""
+    return listing.find_anomalies(warehouse.anomalies.read(), **filters)
+
+
+def _count(warehouse: Warehouse) -> DataFrame:
+    """Count the stored rows."""
+    return listing.row_count(warehouse.measurements.read())
+
+
+def _open(args: Arguments) -> Warehouse:
+    """The named warehouse. A mistyped name must not pass for one that is merely empty."""
+    spark = build_session()
+    if args.command not in _FOR_NEW_WAREHOUSES and not folders.exists(spark, args.warehouse):
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return Warehouse(spark, args.warehouse)
 
 
 def _parquet(warehouse: Warehouse, path: str, schema: str) -> DataFrame:
@@ -179,6 +248,13 @@ def _moment(text: str) -> datetime:
     return datetime.now(timezone.utc) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
+def _limit(text: str) -> int:
+    try:
+        return listing.Page(limit=int(text)).limit
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from None
+
+
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the tables"},
     "now": {"type": _moment, "default": "now", "help": "the job's clock, in ISO-8601"},
@@ -190,7 +266,9 @@ _OPTIONS = {
     "target": {"required": True, "help": "root folder of the new warehouse"},
     "strict": {"action": "store_true", "help": "fail on invalid rows instead of quarantining"},
     "deployed": {"action": "store_true", "help": "use the models that retraining has deployed"},
-    "drain": {"action": "store_true", "help": "stop after the pages that are there"},
+    "drain": {"action": "store_true", "help": "stop after the input that is there"},
+    "first-run": {"type": _moment, "required": True, "help": "when detection is first due"},
+    "until": {"type": _moment, "help": "catch up to this time and stop"},
     "metric": {"default": DEFAULT_DETECTION.metric},
     "lookback-days": {"type": int, "default": DEFAULT_DETECTION.lookback // DAY},
     "evaluation-hours": {"type": int, "default": DEFAULT_DETECTION.evaluation // HOUR},
@@ -200,8 +278,11 @@ _OPTIONS = {
 _DETECTION_OPTIONS = ("metric", "lookback-days", "evaluation-hours", "threshold", "min-samples")
 _JOBS = {
     "import": (_import, "input"),
+    "import-anomalies": (_import_anomalies, "input"),
     "ingest": (_ingest, "pages", "archives", "now", "strict"),
     "stream-ingest": (_stream_ingest, "pages", "drain"),
+    "service": (_service, "pages", "first-run", "until", *_DETECTION_OPTIONS),
+    "stream-detect": (_stream_detect, "drain", *_DETECTION_OPTIONS),
     "post-readings": (_post_readings, "input", "strict"),
     "post-anomalies": (_post_anomalies, "input", "strict"),
     "detect": (_detect, "now", *_DETECTION_OPTIONS),
@@ -212,6 +293,27 @@ _JOBS = {
     "predict": (_predict, "origin", "deployed"),
     "retrain": (_retrain, "now"),
     "compact": (_compact, "target"),
+    "repair": (_repair, "target"),
+    "fold": (_fold,),
+}
+_FILTERS = {
+    "start-ts": {"type": _moment, "help": "earliest instant, included"},
+    "end-ts": {"type": _moment, "help": "latest instant, included"},
+    "source": {},
+    "metric": {},
+    "ukey": {"help": "business key"},
+    "limit": {"type": _limit, "default": listing.DEFAULT_LIMIT},
+    "order": {"type": str.lower, "choices": listing.ORDERS, "default": listing.DEFAULT_ORDER},
+}
+_READS = {
+    "list-measurements": (_list_measurements, *_FILTERS),
+    "list-latest": (_list_latest, "ukey", "limit", "order"),
+    "list-anomalies": (_list_anomalies, "start-ts", "end-ts", "source", "metric", "limit", "order"),
+    "count": (_count,),
+}
+_FOR_NEW_WAREHOUSES = {
+    "count",
+    *(name for name, (_, *options) in _JOBS.items() if {"input", "pages"} & set(options)),
 }
 
 
@@ -224,9 +326,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-    for name, (job, *options) in _JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in ("warehouse", *options):
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+    for table, known in ((_JOBS, _OPTIONS), (_READS, _OPTIONS | _FILTERS)):
+        for name, (run, *options) in table.items():
+            command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+            for option in ("warehouse", *options):
+                command.add_argument(f"--{option}", **known[option])
     return parser

@@ -5,7 +5,7 @@ Everything is computed from the epoch offset, so results are the same in any ses
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,6 +89,11 @@ def utc_month(ts: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def month_number(day: date) -> int:
+    """What `utc_month` gives for that day."""
+    return day.year * 100 + day.month
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """The UTC hour of `ts`."""
     return F.pmod(period_index(ts, HOUR), HOURS_PER_DAY).cast("int")

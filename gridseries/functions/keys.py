@@ -9,6 +9,7 @@ from gridseries.functions.evaluation import bind
 from gridseries.functions.instants import clock_text, utc_date
 
 _FIELDS = ("date", "metric", "nature", "perimetre", "time")
+_DATED = r'^\{"date":"(\d{4}[01]\d[0-3]\d)'
 _USUAL_FORM = r"^\{" + ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in _FIELDS) + r"\}\z"
 
 
@@ -29,6 +30,17 @@ def business_key(ts: Column, metric: Column, nature: Column, perimetre: Column)
     return F.when(key.contains(r"\u00"), _with_lower_case_escapes(key)).otherwise(key)
 
 
+def key_day(key: Column | str) -> Column:
+    """The date that a key begins with, as the number yyyyMMdd; 0 for a key of any other form."""
+    digits = F.regexp_extract(F.substring(key, 1, len('{"date":"yyyyMMdd')), _DATED, 1)
+    return F.zeroifnull(digits.try_cast("int"))
+
+
+def key_month(key: Column | str) -> Column:
+    """The month of `key_day`, as the number yyyyMM."""
+    return (key_day(key) / 100).cast("int")
+
+
 def key_metric(key: Column) -> Column:
     """The metric of a key made by `business_key`, cut out without parsing or checking."""
     return _cut_field(key, "metric")

@@ -1,6 +1,7 @@
 """Names of the grid metrics that jobs treat specially. Any other name is stored just the same."""
 
 LOAD = "consommation"
+CO2_RATE = "taux_co2"
 SAME_DAY_FORECAST = "prevision_j"
 DAY_AHEAD_FORECAST = "prevision_j1"
 SUPPLIED_FORECASTS = (SAME_DAY_FORECAST, DAY_AHEAD_FORECAST)
@@ -23,7 +24,7 @@ BREAKDOWNS = {
 BREAKDOWN_METRICS = tuple(name for total, parts in BREAKDOWNS.items() for name in (total, *parts))
 
 # The metrics that get a column of their own in wide exports.
-MAIN_METRICS = (LOAD, *SUPPLIED_FORECASTS, *FUELS, "pompage", "ech_physiques", "taux_co2")
+MAIN_METRICS = (LOAD, *SUPPLIED_FORECASTS, *FUELS, "pompage", "ech_physiques", CO2_RATE)
 
 # The area that a record describes when it has no perimeter field at all.
 DEFAULT_SOURCE = "France"

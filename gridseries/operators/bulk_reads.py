@@ -23,7 +23,7 @@ from gridseries.operators.listing import (
     Page,
     latest_for_page,
 )
-from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum, sized
+from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum
 from gridseries.session import materialize
 
 # The filters that each endpoint takes. It ignores the others.
@@ -51,16 +51,16 @@ def answer_requests(
 ) -> DataFrame:
     """The rows that each acceptable request lists, numbered by `row_no`."""
     calls = materialize(_accepted_calls(requests))
-    scopes = sized(
+    scopes = materialize(
         calls.groupBy(*_FILTERS).agg(
             F.min("request_id").alias("scope"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
     )
-    rows = _rows_by_filters(calls, measurements, anomalies).join(scopes, _FILTERS)
-    rows = rows.where(_in_time_range()).select(*_INSTANT, *_TIES)
-    slices = materialize(_slices(calls.join(scopes.drop("start", "end"), _FILTERS), rows))
+    rows = _listable_rows(calls, measurements, anomalies)
+    scoped_calls = calls.join(scopes.drop("start", "end"), _FILTERS)
+    slices = materialize(_slices(scoped_calls, _instant_sizes(rows, scopes)))
     wanted = slices.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
     return wanted.join(_ranked_rows(rows, slices), [*_INSTANT, "rank"]).select(
         "request_id",
@@ -99,8 +99,8 @@ def _accepted_calls(requests: DataFrame) -> DataFrame:
     )
 
 
-def _rows_by_filters(calls: DataFrame, measurements: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Each listable row, once for every combination of text filters that it passes."""
+def _listable_rows(calls: DataFrame, measurements: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Each endpoint's rows, and once more those of a key that some request names."""
     keys = calls.select(F.col("ukey_filter").alias("ukey")).where(F.col("ukey") != _ANY)
     keyed = materialize(rows_of_keys(measurements, keys).where(F.col("ukey") != _ANY))
     parts = [
@@ -111,13 +111,36 @@ def _rows_by_filters(calls: DataFrame, measurements: DataFrame, anomalies: DataF
         ("anomalies", anomalies, F.lit(_ANY)),
     ]
     micros = F.unix_micros("ts").alias("micros")
-    rows = reduce(
+    return reduce(
         DataFrame.unionByName,
         (
             part.select(F.lit(endpoint).alias("endpoint"), key.alias("ukey_filter"), micros, *_TIES)
             for endpoint, part, key in parts
         ),
     )
+
+
+def _instant_sizes(rows: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The number of rows of each scope at each instant in its time range.
+
+    Rows are counted before they are dealt to the filters that they pass. A source that no request
+    names at that time is counted without its name, so the count shrinks most of the store.
+    """
+    named = scopes.groupBy("endpoint", F.col("source_filter").alias("source")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    source = F.when(_in_time_range(), F.col("source")).otherwise(_ANY).alias("source")
+    counts = (
+        lookup(rows, named, ["endpoint", "source"], "left")
+        .groupBy("endpoint", "ukey_filter", source, "metric", "micros")
+        .count()
+    )
+    in_scope = lookup(_by_filters(counts), scopes, _FILTERS).where(_in_time_range())
+    return in_scope.groupBy(*_INSTANT).agg(F.sum("count").alias("size"))
+
+
+def _by_filters(rows: DataFrame) -> DataFrame:
+    """Each row once for every combination of source and metric filters that it passes."""
     for name in ("source", "metric"):
         own_or_any = F.array(name, F.lit(_ANY))
         matched_by = F.when(F.col(name) == _ANY, F.array(name)).otherwise(own_or_any)
@@ -133,10 +156,10 @@ def _latest_at_both_ends(calls: DataFrame, measurements: DataFrame) -> DataFrame
     return reduce(DataFrame.unionByName, ends, latest_rows(measurements).limit(0)).distinct()
 
 
-def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
+def _slices(calls: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per request and instant that it lists: how many rows it takes there, and after how many."""
     descending = F.col("sort_order") == "desc"
-    instants = rows.groupBy(*_INSTANT).agg(F.count("*").alias("size"), F.lit(0).alias("side"))
+    instants = sizes.withColumn("side", F.lit(0))
     # A request stands on the timeline where it starts to read: just before its first instant, or
     # just after its last. The running count there is its position.
     anchors = calls.select(
@@ -173,6 +196,7 @@ def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
         .where(rows_before.between(0, row_limit - 1) & _in_time_range())
         .select(
             "request_id",
+            *_FILTERS,
             *_INSTANT,
             "size",
             rows_before.alias("rows_before"),
@@ -183,9 +207,11 @@ def _slices(calls: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _ranked_rows(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """The rows of the listed instants, ranked within each as deep as any request reads."""
-    listed = slices.groupBy(*_INSTANT).agg(F.max("depth").alias("deepest"))
+    moment = ["endpoint", "ukey_filter", "micros"]
+    fetched = lookup(rows, slices.select(*moment).distinct(), moment, "left_semi")
+    listed = slices.groupBy(*_FILTERS, *_INSTANT).agg(F.max("depth").alias("deepest"))
     distinct = (
-        lookup(rows, listed, _INSTANT)
+        lookup(_by_filters(fetched), listed, [*_FILTERS, "micros"])
         .groupBy(*_INSTANT, "deepest", *_TIES)
         .agg(F.count("*").alias("copies"))
     )

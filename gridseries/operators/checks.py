@@ -28,16 +28,27 @@ def accepted_values(values: Sequence[object], *columns: str) -> list[Check]:
     return [Check(column, "accepted_values", lambda c: ~c.isin(*values)) for column in columns]
 
 
-def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of `failures` and whether it `passed`."""
+def failure_counts(checks: Sequence[Check]) -> Column:
+    """An aggregate that counts each check's offending rows, as the array `failures`."""
+    counts = (F.count_if(check.offends(F.col(check.column))) for check in checks)
+    return F.array(*counts).alias("failures")
+
+
+def check_report(model: str, counted: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, from the `failure_counts` of any groups of a model's rows."""
     results = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            F.count_if(check.offends(F.col(check.column))).alias("failures"),
+            F.zeroifnull(F.sum(F.col("failures")[number])).alias("failures"),
         )
-        for check in checks
+        for number, check in enumerate(checks)
     ]
-    report = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    report = counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its number of `failures` and whether it `passed`."""
+    return check_report(model, rows.agg(failure_counts(checks)), checks)

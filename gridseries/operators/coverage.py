@@ -6,13 +6,13 @@ successor, so series and calendar are never joined. A series has at most one row
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import instant, utc_date
-from gridseries.operators.latest import SERIES, latest_rows, rows_of_keys
+from gridseries.functions.instants import utc_date
+from gridseries.operators.latest import SERIES, latest_rows, on_days, rows_of_keys
 from gridseries.operators.skew import sized
 from gridseries.session import materialize
 
@@ -20,31 +20,38 @@ CELL = ("data_day", *SERIES)
 FIGURES = ("rows_ingested", "first_ingested_at", "last_ingested_at")
 
 
-def daily_actuals(latest: DataFrame) -> DataFrame:
-    """Per day and series with data, its number of latest rows and the range of their load times."""
+def daily_actuals(latest: DataFrame, *more: Column) -> DataFrame:
+    """Per day and series with data, its number of latest rows and the range of their load times.
+
+    Any `more` aggregates are computed in the same pass.
+    """
     return latest.groupBy(utc_date("ts").alias("data_day"), *SERIES).agg(
         F.count("*").alias("rows_ingested"),
         F.min("inserted_at").alias("first_ingested_at"),
         F.max("inserted_at").alias("last_ingested_at"),
+        *more,
     )
 
 
+def calendar_ends(actuals: DataFrame, today: date) -> tuple[date, date]:
+    """The first day of any series, and the later of the last one and today."""
+    first, last = actuals.agg(F.min("data_day"), F.max("data_day")).first()
+    return first or today, max(last or today, today)
+
+
 def fill_calendar(actuals: DataFrame, today: date) -> DataFrame:
-    """The mart: `daily_actuals` with a row for every series on every day of the calendar.
+    """The mart: `daily_actuals` with a row for every series on every day of the calendar."""
+    actuals = materialize(actuals)
+    return fill_days(actuals, *calendar_ends(actuals, today))
 
-    The calendar runs from the first day of any series to the later of the last one and today.
-    """
-    days = _with_reach(actuals, today).withColumn(
-        "day", F.explode(F.sequence("reach_from", "reach_to"))
-    )
+
+def fill_days(actuals: DataFrame, first: date, last: date) -> DataFrame:
+    """`fill_calendar`, given the calendar's ends."""
+    reached = F.explode(F.sequence("reach_from", "reach_to"))
+    days = _with_reach(actuals, first, last).withColumn("day", reached)
     has_data = F.col("day") == F.col("data_day")
-    return days.select(
-        F.col("day").alias("data_day"),
-        *SERIES,
-        *(F.when(has_data, F.col(name)).alias(name) for name in FIGURES),
-        has_data.cast("int").alias("has_data"),
-        (~has_data).cast("int").alias("is_missing_day"),
-    ).fillna({"rows_ingested": 0})
+    figures = {name: F.when(has_data, F.col(name)) for name in FIGURES}
+    return _as_mart(days.withColumns(figures | {"data_day": F.col("day")}))
 
 
 def outages(actuals: DataFrame, today: date) -> DataFrame:
@@ -61,24 +68,33 @@ def outages(actuals: DataFrame, today: date) -> DataFrame:
     leading = gap(F.col("reach_from"), F.date_sub("data_day", 1), F.lit("before"))
     kind = F.when(F.col("is_last"), "after").otherwise("inside")
     trailing = gap(F.date_add("data_day", 1), F.col("reach_to"), kind)
-    gaps = _with_reach(actuals, today).select(*SERIES, F.inline(F.array(leading, trailing)))
+    actuals = materialize(actuals)
+    cells = _with_reach(actuals, *calendar_ends(actuals, today))
+    gaps = cells.select(*SERIES, F.inline(F.array(leading, trailing)))
     return gaps.where(F.col("missing_days") > 0)
 
 
-def updated_actuals(mart: DataFrame, measurements: DataFrame, built_at: datetime) -> DataFrame:
-    """`daily_actuals` of the whole store, recounting only cells that changed after `built_at`.
+def recounted_cells(measurements: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The mart's rows for just the cells that the `arrived` rows of the store can have changed.
 
     A new row can take its key out of one cell as well as into another, so every cell that holds
-    any row of a touched key is recounted.
+    any row of a touched key is recounted. Only the months of those cells and keys are read.
     """
-    stored = measurements.withColumn("data_day", utc_date("ts"))
-    arrived = stored.where(F.col("inserted_at") > instant(built_at))
-    cell = list(CELL)
+    cell, stored = list(CELL), measurements.withColumn("data_day", utc_date("ts"))
     touched = sized(rows_of_keys(stored, arrived).select(*cell).distinct())
-    keys = materialize(stored.join(touched, cell, "left_semi").select("ukey").distinct())
-    recounted = daily_actuals(latest_rows(rows_of_keys(measurements, keys)))
-    untouched = mart.where(F.col("has_data") == 1).join(touched, cell, "left_anti")
-    return recounted.join(touched, cell, "left_semi").unionByName(untouched.select(*cell, *FIGURES))
+    days = touched.agg(F.collect_set("data_day")).first()[0]
+    in_cells = on_days(stored, days).join(touched, cell, "left_semi")
+    keys = materialize(in_cells.select("ukey").distinct())
+    actuals = daily_actuals(latest_rows(rows_of_keys(measurements, keys)))
+    counted = actuals.join(touched, cell, "left_semi").unionByName(touched, allowMissingColumns=True)
+    return _as_mart(counted.groupBy(*cell).agg(*(F.max(name).alias(name) for name in FIGURES)))
+
+
+def missing_days(series: DataFrame, first: date, last: date) -> DataFrame:
+    """The mart's rows for some series on a range of days without data."""
+    days = series.select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("data_day"), *SERIES)
+    no_time = F.lit(None).cast("timestamp")
+    return _as_mart(days.withColumns(dict(zip(FIGURES, (F.lit(0).cast("long"), no_time, no_time)))))
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -102,11 +118,19 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _with_reach(actuals: DataFrame, today: date) -> DataFrame:
+def _as_mart(cells: DataFrame) -> DataFrame:
+    has_data = F.col("rows_ingested") > 0
+    return cells.fillna({"rows_ingested": 0}).select(
+        *CELL,
+        *FIGURES,
+        has_data.cast("int").alias("has_data"),
+        (~has_data).cast("int").alias("is_missing_day"),
+    )
+
+
+def _with_reach(actuals: DataFrame, first: date, last: date) -> DataFrame:
     """Share out the calendar: each cell answers for the days from `reach_from` to `reach_to`."""
-    actuals = materialize(actuals)
-    first, last = actuals.agg(F.min("data_day"), F.max("data_day")).first()
-    start, end = F.lit(first or today), F.lit(max(last or today, today))
+    start, end = F.lit(first), F.lit(last)
     by_day = Window.partitionBy(*SERIES).orderBy("data_day")
     previous, following = F.lag("data_day").over(by_day), F.lead("data_day").over(by_day)
     return actuals.withColumns(

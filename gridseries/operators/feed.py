@@ -24,7 +24,8 @@ def parse_feed(
 ) -> DataFrame:
     """Pages as `PARSED_INPUT`: a reading per numeric field, and a fault for what cannot be read.
 
-    Records no later than `window` before their poll are outside of it and give nothing.
+    Records no later than `window` before their poll are outside of it and give nothing. The extra
+    column `input_order` ranks pages of the same time: by `page_order` if they have one, else by id.
     """
     record = F.col("record")
     timed = feed_records(pages).withColumn("ts_text", once(_time_text(record)))
@@ -34,6 +35,7 @@ def parse_feed(
     described = timed.where(fault.isNotNull() | (F.col("ts") > shifted("polled_at", -window)))
     described = described.select(
         F.col("page_id").alias("input_id"),
+        F.col("page_order").alias("input_order"),
         F.col("record_no").alias("item_no"),
         F.col("polled_at").alias("arrived_at"),
         "ts",
@@ -84,6 +86,7 @@ def feed_records(pages: DataFrame) -> DataFrame:
         .withColumn("results", once(F.coalesce(_page(_RECORD)["results"], one_by_one)))
         .select(
             "page_id",
+            F.col("page_order" if "page_order" in pages.columns else "page_id").alias("page_order"),
             "polled_at",
             F.when(no_list, page_fault).alias("fault"),
             F.when(no_list, F.col("body")).alias("body"),
@@ -93,6 +96,7 @@ def feed_records(pages: DataFrame) -> DataFrame:
     )
     return elements.where(F.col("fault").isNotNull() | F.col("record_no").isNotNull()).select(
         "page_id",
+        "page_order",
         "polled_at",
         "record_no",
         once(_last_of_repeated_names(entries)).alias("record"),

@@ -17,6 +17,13 @@ STORED, POSTED = "stored", "posted"
 
 _INSTANT = ("ts", *SERIES)
 _FIGURES = ("zscore", "mean", "std", "threshold")
+_PROVENANCE = {"post_id": "bigint", "ukey": "string", "version": "bigint"}
+
+
+def with_provenance(flags: DataFrame) -> DataFrame:
+    """Flags as rows of the anomalies table: with a null for each trace that they lack."""
+    lacking = {name: kind for name, kind in _PROVENANCE.items() if name not in flags.columns}
+    return flags.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items()})
 
 
 def as_copies(flags: DataFrame, origin: str) -> DataFrame:
@@ -28,18 +35,25 @@ def as_copies(flags: DataFrame, origin: str) -> DataFrame:
         "inserted_at",
         F.lit(origin).alias("origin"),
         F.lit(1).cast("long").alias("copies"),
+        F.lit(origin == POSTED).cast("long").alias("posted_copies"),
     )
 
 
-def collapse_copies(flags: DataFrame) -> DataFrame:
-    """One row per flagged reading: its earliest stored flag, or else its earliest posted one."""
+def collapse_copies(flags: DataFrame, recounting: bool = False) -> DataFrame:
+    """One row per flagged reading: its earliest stored flag, or else its earliest posted one.
+
+    With `recounting`, rows are counts of one growing stored table taken at different times, so
+    the greatest holds. Posted copies always add up.
+    """
+    stored = (F.max if recounting else F.sum)(F.col("copies") - F.col("posted_copies"))
     is_posted = (F.col("origin") == POSTED).alias("is_posted")
     collapsed = flags.groupBy(*_INSTANT, "value").agg(
         F.min(F.struct(is_posted, "inserted_at", *_FIGURES, "origin")).alias("kept"),
-        F.sum("copies").alias("copies"),
+        (stored + F.sum("posted_copies")).alias("copies"),
+        F.sum("posted_copies").alias("posted_copies"),
     )
     kept = (f"kept.{name}" for name in (*_FIGURES, "inserted_at", "origin"))
-    return collapsed.select(*_INSTANT, "value", *kept, "copies")
+    return collapsed.select(*_INSTANT, "value", *kept, "copies", "posted_copies")
 
 
 def episodes(anomalies: DataFrame, longest_gap: timedelta = HOUR) -> DataFrame:

@@ -1,8 +1,8 @@
 """A week-ahead load model for every source: a recent level plus a weekday or weekend shape.
 
 Both are made of medians, so spikes and frozen meters hardly move them. A model is one row of a
-table, and all sources and origins are fitted together by Spark. Training reads eight weeks of
-hourly loads, which is at most 1,344 rows per source however much data the source sent.
+table, and all sources and origins are fitted together by Spark. Training reads all earlier
+hourly loads, which is 8,760 rows per source and year however much data the source sent.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from gridseries.functions.values import reaches, zscore
 from gridseries.metrics import LOAD
 from gridseries.operators.latest import finite_values, keys_of_metrics, keys_within, recency
 
-TRAINING_SPAN = 8 * WEEK
-
 # A source gets a model if it has a load for at least half of the hours of the last four weeks.
 _QUALIFYING_WEEKS = 4
 _QUALIFYING_HOURS = 336
@@ -59,14 +57,13 @@ def training_load(measurements: DataFrame, origins: Sequence[datetime]) -> DataF
         is_current = (row == F.max(recency())).alias("current")
         return F.struct(instant(origin).alias("origin"), row.alias("row"), is_current)
 
-    stored = keys_within(measurements, min(origins) - TRAINING_SPAN, max(origins))
+    stored = keys_within(measurements, None, max(origins))
     rows = (
         keys_of_metrics(stored, LOAD)
         .groupBy("ukey")
         .agg(F.array(*map(before, origins)).alias("views"))
         .select(F.inline("views"))
         .select("origin", "row.*", "current")
-        .where(F.col("ts") >= shifted("origin", -TRAINING_SPAN))
     )
     hourly = (
         finite_values(rows, LOAD)
@@ -79,7 +76,7 @@ def training_load(measurements: DataFrame, origins: Sequence[datetime]) -> DataF
 def training_hours(hourly: DataFrame, origin: datetime) -> DataFrame:
     """Like `training_load`, from hourly loads that are already at hand."""
     hours = hourly.withColumn("origin", instant(origin))
-    return _qualifying(hours.where(_weeks_ago().between(0, TRAINING_SPAN // WEEK - 1)), F.lit(True))
+    return _qualifying(hours.where(_weeks_ago() >= 0), F.lit(True))
 
 
 def fit(training: DataFrame) -> DataFrame:
@@ -90,9 +87,8 @@ def fit(training: DataFrame) -> DataFrame:
     """
     week = Window.partitionBy(*_MODEL, "weeks_ago")
     slot = Window.partitionBy(*_MODEL, "slot")
-    older_weeks = (
-        Window.partitionBy(*_MODEL).orderBy("weeks_ago").rangeBetween(1, TRAINING_SPAN // WEEK)
-    )
+    oldest_first = Window.partitionBy(*_MODEL).orderBy(F.desc("weeks_ago"))
+    older_weeks = oldest_first.rangeBetween(Window.unboundedPreceding, -1)
     load, flat, error = map(F.col, ("load_mw", "flat", "error"))
     in_last_day = F.row_number().over(week.orderBy(F.desc("hour_start"))) <= HOURS_PER_DAY
     day_level = F.median(F.when(F.col("in_last_day"), flat)).over(week)
@@ -102,7 +98,7 @@ def fit(training: DataFrame) -> DataFrame:
         .withColumn("effect", F.median("swing").over(slot))
         .withColumn("flat", load - F.col("effect"))
         .withColumn("level", (F.median(flat).over(week) + day_level) / 2)
-        .withColumn("error", flat - F.first("level").over(older_weeks))
+        .withColumn("error", flat - F.last("level").over(older_weeks))
     )
     sigma = F.greatest(F.median(F.abs(error)) * _SIGMA_PER_MEDIAN_ERROR, F.lit(_LEAST_SIGMA_MW))
     deciles = F.percentile(error, [0.1, 0.9])

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, time
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import instant, utc_month
-from gridseries.functions.keys import key_metric
+from gridseries.functions.instants import instant, month_number, utc_month
+from gridseries.functions.keys import key_day, key_metric
 from gridseries.functions.values import is_finite
 from gridseries.operators import skew
-from gridseries.sources.tables import BY_MONTH
+from gridseries.sources.tables import BY_KEY_MONTH, BY_MONTH
 
 STORED_COLUMNS = ("ts", "source", "metric", "value", "ukey", "version", "inserted_at")
 SERIES = ("source", "metric")
@@ -26,6 +28,9 @@ SERIES = ("source", "metric")
 # The highest version is the latest. The other columns only settle races between writers.
 RECENCY = ("version", "inserted_at", "value", "ts", "source", "metric")
 
+# More ranges would cost more to test on each row than they skip. Fewer are only wider.
+_KEY_RANGES = 8
+
 
 def recency() -> Column:
     """A stored row as a struct that compares by how recent the row is."""
@@ -61,6 +66,15 @@ def within(rows: DataFrame, start: datetime | None, end: datetime | None) -> Dat
     return rows
 
 
+def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """At least the rows with `ts` on some UTC days, skipping the partitions of other months."""
+    if not days:
+        return rows.limit(0)
+    if BY_MONTH.name in rows.columns:
+        rows = rows.where(F.col(BY_MONTH.name).isin(set(map(month_number, days))))
+    return within(rows, datetime.combine(min(days), time.min), datetime.combine(max(days), time.max))
+
+
 def latest_within(
     measurements: DataFrame, start: datetime | None, end: datetime | None
 ) -> DataFrame:
@@ -86,9 +100,8 @@ def known_at(rows: DataFrame, moment: datetime) -> DataFrame:
 
 
 def keys_within(stored: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """All rows of the range of keys that have a row with `ts` between two bounds."""
-    first, last = within(stored, start, end).agg(F.min("ukey"), F.max("ukey")).first()
-    return stored.where(F.col("ukey").between(first, last))
+    """All rows of at least the keys that have a row with `ts` between two bounds."""
+    return _in_key_days(stored, _key_days(within(stored, start, end)))
 
 
 def keys_of_metrics(stored: DataFrame, *metrics: str) -> DataFrame:
@@ -108,14 +121,35 @@ def rows_of_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     Keys are matched by their 64-bit hash, which keeps millions of them within the broadcast limit.
     Beyond the limit both sides are shuffled, and adaptive execution splits a hot key's partition.
     """
-    first, last, count = wanted.agg(F.min("ukey"), F.max("ukey"), F.count("*")).first()
-    key_hash = F.xxhash64("ukey")
+    days = _key_days(wanted)
+    count, key_hash = sum(day.rows for day in days), F.xxhash64("ukey")
     if count * skew.FIELD_BYTES <= skew.limit(stored.sparkSession, skew.BROADCAST_BYTES):
         hashes = F.broadcast(wanted.select(key_hash.alias("key_hash")))
     else:
         hashes = wanted.select("ukey").distinct().select(key_hash.alias("key_hash"))
-    in_range = stored.where(F.col("ukey").between(first, last))
-    return in_range.join(hashes, key_hash == F.col("key_hash"), "left_semi")
+    return _in_key_days(stored, days).join(hashes, key_hash == F.col("key_hash"), "left_semi")
+
+
+def _key_days(keyed: DataFrame) -> list[Row]:
+    """For each date that the keys name, in order: the `first` and `last` key, and the `rows`."""
+    figures = F.min("ukey").alias("first"), F.max("ukey").alias("last"), F.count("*").alias("rows")
+    return sorted(keyed.groupBy(key_day("ukey").alias("day")).agg(*figures).collect())
+
+
+def _in_key_days(stored: DataFrame, days: list[Row]) -> DataFrame:
+    """Skip the partitions of other months, and the row groups in the widest gaps between days."""
+    if not days:
+        return stored.limit(0)
+    if BY_KEY_MONTH.name in stored.columns:
+        stored = stored.where(F.col(BY_KEY_MONTH.name).isin({row.day // 100 for row in days}))
+    gaps = {at: days[at].day - days[at - 1].day for at in range(1, len(days))}
+    widest = sorted((at for at in gaps if gaps[at] > 1), key=gaps.get)[1 - _KEY_RANGES :]
+    stretches = (days[start:stop] for start, stop in pairwise([0, *sorted(widest), len(days)]))
+    ranges = (
+        F.col("ukey").between(min(day.first for day in near), max(day.last for day in near))
+        for near in stretches
+    )
+    return stored.where(reduce(operator.or_, ranges))
 
 
 def _greatest_per(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import DAY
+from gridseries.functions.instants import DAY, WEEK
 from gridseries.operators.forecast import prediction
 
 
@@ -22,6 +22,8 @@ class PromotionPolicy:
     # Retrain above this Kolmogorov-Smirnov distance, or this multiple of the expected error.
     max_drift: float = 0.25
     max_error_growth: float = 1.25
+    # The error must have grown over this longer stretch too. Two days alone swing by chance.
+    growth_lasts: timedelta = WEEK
     # The share by which a model must cut the error, so that noise does not swap models.
     min_gain: float = 0.05
 
@@ -46,26 +48,30 @@ def models_in_role(models: DataFrame, deployed: DataFrame, role: str) -> DataFra
 
 
 def holdout_errors(
-    models: DataFrame, holdout: DataFrame, roles: list[str], policy: PromotionPolicy
+    models: DataFrame, recent: DataFrame, roles: list[str], policy: PromotionPolicy
 ) -> DataFrame:
-    """Per source, `<role>_mae` on the hourly `holdout`, and the deployed model's `usual_error`."""
+    """Per source, `<role>_mae` on those `recent` hours that are `held_out`.
+
+    The deployed model also has its `usual_error`, and its `lasting_mae` on all recent hours.
+    """
     miss = F.abs(F.col("load_mw") - prediction())
 
     def of(role: str, value: Column) -> Column:
         return F.when(F.col("role") == role, value)
 
     def mae(role: str) -> Column:
-        enough = F.count(of(role, miss)) >= policy.min_holdout_hours
-        return F.when(enough, F.avg(of(role, miss))).alias(f"{role}_mae")
+        misses = of(role, F.when(F.col("held_out"), miss))
+        return F.when(F.count(misses) >= policy.min_holdout_hours, F.avg(misses)).alias(f"{role}_mae")
 
     usual = F.max(of("deployed", F.col("usual_error"))).alias("usual_error")
-    return holdout.join(models, "source").groupBy("source").agg(*map(mae, roles), usual)
+    lasting = F.avg(of("deployed", miss)).alias("lasting_mae")
+    return recent.join(models, "source").groupBy("source").agg(*map(mae, roles), usual, lasting)
 
 
 def with_retrain_reason(sources: DataFrame, policy: PromotionPolicy) -> DataFrame:
     """Add `retrain_reason`: `no_model`, `error_growth`, `drift`, or null if all is well."""
     expected = F.greatest("usual_error", "accepted_mae")
-    grown = F.col("deployed_mae") > expected * policy.max_error_growth
+    grown = F.least("deployed_mae", "lasting_mae") > expected * policy.max_error_growth
     reason = (
         F.when(F.col("deployed_origin").isNull(), "no_model")
         .when(grown, "error_growth")

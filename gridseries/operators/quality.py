@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseries.functions.instants import (
-    DAY,
     HOUR,
     MICROSECOND,
     MINUTE,
@@ -22,7 +21,7 @@ from gridseries.functions.instants import (
 )
 from gridseries.metrics import LOAD
 from gridseries.operators.latest import SERIES, finite_values, within
-from gridseries.operators.skew import OrderedGroups, hot_filter, running_sum
+from gridseries.operators.skew import OrderedGroups, hot_filter, running_max, running_sum
 from gridseries.session import materialize
 
 # Drift compares the last week with the rest of this span.
@@ -76,26 +75,27 @@ def frozen_runs(
     shortest: timedelta = 3 * HOUR,
     longest_gap: timedelta = HOUR,
 ) -> DataFrame:
-    """Stretches of at least `shortest` in which a source keeps reporting the same value.
-
-    Runs are found within each day first. Only those that are long enough or touch the day's edge
-    go on to be joined across days, so that step sees a few rows per source and day.
-    """
+    """Stretches of at least `shortest` in which a source keeps reporting the same value."""
     # Averaging equal values can be off in the last digit, which would end a run.
     mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
-    points = finite_values(latest, metric).groupBy("source", "ts").agg(mean.alias("value"))
-    spans = points.select(
-        "source",
-        period_index("ts", DAY).alias("day"),
-        F.col("ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        "value",
-        F.lit(1).alias("points"),
+    means = finite_values(latest, metric).groupBy("source", "ts").agg(mean.alias("value"))
+    points = materialize(means).withColumn("point", F.struct("ts", "value"))
+    continues = (F.col("value") == F.col("before.value")) & (
+        F.col("ts") <= shifted("before.ts", longest_gap)
+    )
+    return (
+        OrderedGroups.split(points, ["source"], ["ts"], hot_filter(points, ["source"]))
+        .with_previous("before", "point")
+        .with_running(first_ts=running_max(F.when(continues, None).otherwise(F.col("ts"))))
+        .rows()
+        .groupBy("source", "first_ts")
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.min("value").alias("value"),
+            F.count("*").alias("points"),
+        )
+        .where(F.col("last_ts") >= shifted("first_ts", shortest))
     )
-    long_enough = F.col("last_ts") >= shifted("first_ts", shortest)
-    daily = _join_spans(spans, ["source", "day"], "first_ts", longest_gap)
-    runs = _join_spans(daily.where(long_enough | F.col("at_edge")), ["source"], "day", longest_gap)
-    return runs.where(long_enough).select("source", "first_ts", "last_ts", "value", "points")
 
 
 def drift(
@@ -142,31 +142,3 @@ def sample_distance(
 
 def _weighted_mean(weight: str) -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col(weight)), F.sum(weight))
-
-
-def _join_spans(
-    spans: DataFrame, keys: list[str], across: str, longest_gap: timedelta
-) -> DataFrame:
-    """Join neighbouring spans of one value, provided that they differ in the column `across`."""
-    by_time = Window.partitionBy(*keys).orderBy("first_ts")
-
-    def before(column: str) -> Column:
-        return F.lag(column).over(by_time)
-
-    continues = (
-        (F.col("value") == before("value"))
-        & (F.col(across) != before(across))
-        & (F.col("first_ts") <= shifted(before("last_ts"), longest_gap))
-    )
-    at_edge = before("value").isNull() | F.lead("value").over(by_time).isNull()
-    return (
-        spans.withColumns({"starts_run": F.when(continues, 0).otherwise(1), "at_edge": at_edge})
-        .withColumn("run", F.sum("starts_run").over(by_time))
-        .groupBy(*keys, "run", "value")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("points").alias("points"),
-            F.max("at_edge").alias("at_edge"),
-        )
-    )

@@ -38,18 +38,22 @@ def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "ukey", "left").select(*STORED_COLUMNS, outcome.alias("outcome"))
 
 
+def long_chains(measurements: DataFrame) -> Column | None:
+    """A `skew.hot_filter` for the keys with very many versions."""
+    # A long chain has high version numbers, which the scan finds from file statistics alone.
+    longest = skew.limit(measurements.sparkSession, skew.HOT_GROUP_ROWS)
+    high = measurements.where(F.col("version") > longest)
+    return skew.hot_filter(high, ["ukey"], size=F.max("version"))
+
+
 def validity_periods(measurements: DataFrame) -> DataFrame:
     """Each version with the period in which it was current and the change that it made."""
     versions = measurements.groupBy("ukey", "version").agg(
         F.max(F.struct("inserted_at", "value"))["value"].alias("value"),
         F.min("inserted_at").alias("valid_from"),
     )
-    # A long chain has high version numbers, which the scan finds from file statistics alone.
-    longest = skew.limit(measurements.sparkSession, skew.HOT_GROUP_ROWS)
-    long_chains = measurements.where(F.col("version") > longest)
-    hot = skew.hot_filter(long_chains, ["ukey"], size=F.max("version"))
     return (
-        skew.OrderedGroups.split(versions, ["ukey"], ["version"], hot)
+        skew.OrderedGroups.split(versions, ["ukey"], ["version"], long_chains(measurements))
         .with_previous("previous_value", "value")
         .with_next("valid_to", "valid_from")
         .rows()

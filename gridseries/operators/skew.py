@@ -11,49 +11,55 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from gridseries.session import materialize
 
-# Session settings, and their defaults.
+# Session settings, and their defaults. That of `MIN_TASKS` is the number of cores at the time.
 HOT_GROUP_ROWS = "spark.gridseries.hotGroupRows"
 BROADCAST_BYTES = "spark.gridseries.broadcastBytes"
+MIN_TASKS = "spark.gridseries.minTasks"
 _DEFAULT_LIMITS = {HOT_GROUP_ROWS: 100_000, BROADCAST_BYTES: 64 << 20}
 
 # What one fixed-width field costs in a broadcast table, with its share of the index.
 FIELD_BYTES = 16
 
-# Only the largest groups are split. Any other holds under 0.01 % of the rows, which is no skew,
-# and goes through the ordinary plan with the same result.
-_MAX_HOT_GROUPS = 10_000
 _BLOCK = "_block"
+# Cells reach their tasks by hash, so it takes several per task to even out.
+_CELLS_PER_TASK = 8
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The value of `HOT_GROUP_ROWS` or `BROADCAST_BYTES` in this session."""
-    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+    """The value of `HOT_GROUP_ROWS`, `BROADCAST_BYTES` or `MIN_TASKS` in this session."""
+    default = _DEFAULT_LIMITS.get(setting) or spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting, str(default)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a micro-batch or a small scan out to every core before costly per-row work.
+    """Deal a small batch out to `MIN_TASKS` before costly per-row work, never to fewer than it has.
 
     Spark cuts any input into about one split per core, but a split without a row group is idle.
+    A stream is left alone: spread its micro-batches instead.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.isStreaming or rows.rdd.getNumPartitions() < 2 * cores
-    return rows.repartition(cores, *keys) if is_small else rows
+    if rows.isStreaming:
+        return rows
+    wanted, present = limit(rows.sparkSession, MIN_TASKS), rows.rdd.getNumPartitions()
+    return rows.repartition(max(wanted, present), *keys) if present < 2 * wanted else rows
 
 
 def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> Column | None:
     """A condition on `keys` that selects the groups too large for one task, if there are any.
 
-    `size` is the aggregate that measures a group; by default its rows are counted.
+    `size` is the aggregate that measures a group; by default its rows are counted. The hot groups
+    stay a table, so the condition becomes a join, and there may be any number of them.
     """
     group = F.xxhash64(*keys)
-    largest = (
-        rows.groupBy(group.alias("group"))
+    hot = materialize(
+        rows.groupBy(group.alias("hot_group"))
         .agg((F.count("*") if size is None else size).alias("size"))
         .where(F.col("size") > limit(rows.sparkSession, HOT_GROUP_ROWS))
-        .orderBy(F.desc("size"))
-        .take(_MAX_HOT_GROUPS)
+        .drop("size")
     )
-    return group.isin([row.group for row in largest]) if largest else None
+    if not (count := hot.count()):
+        return None
+    fits = count * FIELD_BYTES <= limit(rows.sparkSession, BROADCAST_BYTES)
+    return group.isin(F.broadcast(hot) if fits else hot)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -96,10 +102,44 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hot = hot_filter(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
+    in_place = rows.where(hot).join(sized(table.where(hot)), keys, how)
     return rows.where(~hot).join(table, keys, how).unionByName(in_place)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """An inner join in which a key may have many rows on either side, or on both.
+
+    A key that is measured to give too many pairs for one task is cut into a grid, shaped so that
+    the fewest rows are copied. The rows of other keys are not copied. The column `salt` tells the
+    rows of each side apart, and is dropped.
+    """
+    spark, sides = left.sparkSession, {"left": left, "right": right}
+    tagged = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
+    n_left, n_right = (F.count_if(F.col("side") == side).cast("double") for side in sides)
+    tasks = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cells = F.least(F.ceil(n_left * n_right / limit(spark, HOT_GROUP_ROWS)), _CELLS_PER_TASK * tasks)
+    across = F.least(F.ceil(F.sqrt(F.try_divide(cells * n_left, n_right))), cells)
+    grids = sized(
+        DataFrame.unionByName(*tagged)
+        .groupBy(*keys)
+        .agg(across.alias("left_parts"), F.ceil(F.try_divide(cells, across)).alias("right_parts"))
+        .where(F.col("left_parts") * F.col("right_parts") > 1)
+    )
+
+    def dealt(own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+        return (
+            sides[own]
+            .join(grids, list(keys), "left")
+            .withColumn(f"{own}_part", F.pmod(F.xxhash64(salt), own_parts))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+            .drop(salt, "left_parts", "right_parts")
+        )
+
+    cell = ["left_part", "right_part"]
+    return dealt("left", "right").join(dealt("right", "left"), [*keys, *cell]).drop(*cell)
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over a row and all rows before it, and how two partial results combine."""
@@ -130,7 +170,7 @@ class OrderedGroups:
 
     Ordinary groups use a plain window. Hot groups are range-partitioned into blocks, each with a
     task of its own, and one summary row per block carries values across the borders. There are
-    at most as many summaries as hot groups plus shuffle partitions, so they are broadcast.
+    at most as many summaries as hot groups plus shuffle partitions.
 
     Keys must not be null. For neighbours, `order` must tell the rows of a group apart.
     """
@@ -217,7 +257,7 @@ class OrderedGroups:
     def _carry(self, per_block: Mapping[str, Column]) -> DataFrame:
         block = [*self.keys, _BLOCK]
         columns = [value.alias(name) for name, value in per_block.items()]
-        return self.blocked.join(F.broadcast(self.blocked.groupBy(*block).agg(*columns)), block)
+        return self.blocked.join(sized(self.blocked.groupBy(*block).agg(*columns)), block)
 
     def _window(self, *extra_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *extra_keys).orderBy(*self.order)

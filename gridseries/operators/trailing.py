@@ -1,4 +1,4 @@
-"""Scoring each stored row against the baseline as it stood at that row's own load time.
+"""Scoring stored rows against the baseline as it stood at their own load time, or at each run's.
 
 Every row has a baseline of its own, but no row is joined to its history. Past values are
 summarised, and each summary counts towards the same minute of the following weeks, from the time
@@ -8,15 +8,18 @@ the lookback). A running total over load time then gives all baselines of one mi
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.evaluation import once
-from gridseries.functions.instants import MICROSECOND, MINUTE, WEEK, period_index, shifted
+from gridseries.functions.instants import MICROSECOND, MINUTE, WEEK, instant, period_index, shifted
 from gridseries.functions.moments import MOMENTS, pool, summarise
-from gridseries.functions.values import reaches, zscore
+from gridseries.functions.values import nan_to_null, reaches, zscore
 from gridseries.operators import skew
-from gridseries.operators.seasonal import DetectionSettings, with_slot
+from gridseries.operators.latest import SERIES, known_at, within
+from gridseries.operators.seasonal import FLAG_COLUMNS, DetectionSettings, with_slot
 from gridseries.session import materialize
 
 # A probe asks for the baseline of one minute at one load time, in epoch microseconds.
@@ -46,18 +49,62 @@ def flag_on_arrival(
     probe = {"epoch_minute": period_index("ts", MINUTE), "now": F.unix_micros(loaded)}
     arrived = materialize(values.groupBy("ts", loaded).agg(*summarise("value")))
     probes = arrived.where(is_recent).withColumns(probe).select(*_PROBE)
-    parts = _contributions(arrived.unionByName(earlier.select(*arrived.columns)), probes, settings)
-    busy_slots = skew.hot_filter(arrived.withColumns(probe).select(_week_minute()), ["week_minute"])
+    history = arrived.unionByName(earlier.select(*arrived.columns))
+    return _flags(values.where(is_recent).withColumns(probe), probes, history, arrived, settings)
+
+
+def flag_on_schedule(
+    measurements: DataFrame,
+    first_run: datetime,
+    every: timedelta,
+    runs: int,
+    settings: DetectionSettings,
+) -> DataFrame:
+    """The flags of `seasonal.flag_recent` for a series of clocks, each on the rows stored by then.
+
+    A flag's `inserted_at` is the clock of its run.
+    """
+    last_run, step = first_run + (runs - 1) * every, every // MICROSECOND
+    rows = within(known_at(measurements, last_run), first_run - settings.lookback, last_run)
+    rows = rows.where((F.col("metric") == settings.metric) & nan_to_null("value").isNotNull())
+    start = F.unix_micros(instant(first_run))
+    visible = F.unix_micros(F.greatest("ts", "inserted_at", instant(first_run)))
+    first = visible + F.pmod(start - visible, F.lit(step))
+    last = F.unix_micros(F.least(shifted("ts", settings.evaluation), instant(last_run)))
+    scored = rows.where(first <= last).select(
+        "ts",
+        *SERIES,
+        "value",
+        period_index("ts", MINUTE).alias("epoch_minute"),
+        F.explode(F.sequence(first, last, F.lit(step))).alias("now"),
+    )
+    # A run also counts the rows stored at its very time, so they open just before it.
+    stored_before = F.timestamp_micros(first - 1).alias("inserted_at")
+    history = materialize(rows.groupBy("ts", stored_before).agg(*summarise("value")))
+    probes = materialize(scored.select(*_PROBE).distinct())
+    found = _flags(scored, probes, history, history, settings)
+    return found.select(*FLAG_COLUMNS, F.timestamp_micros("now").alias("inserted_at"))
+
+
+def _flags(
+    scored: DataFrame,
+    probes: DataFrame,
+    history: DataFrame,
+    arrived: DataFrame,
+    settings: DetectionSettings,
+) -> DataFrame:
+    """Score rows at their probes. `arrived` is the part of `history` that can crowd a slot."""
+    slots = arrived.withColumn("epoch_minute", period_index("ts", MINUTE)).select(_week_minute())
+    parts = _contributions(history, probes, settings)
     baselines = (
-        _running_totals(parts, probes.distinct(), busy_slots, settings)
-        .unionByName(_short_lived(parts, probes.distinct()))
+        _running_totals(parts, probes.distinct(), skew.hot_filter(slots, ["week_minute"]), settings)
         .groupBy(*_PROBE)
         .agg(F.collect_list(F.struct(*MOMENTS)).alias("summaries"))
         .withColumn("baseline", once(pool(F.col("summaries"))))
         .select(*_PROBE, "baseline.*")
         .where(F.col("samples") >= settings.min_samples)
     )
-    scored = skew.lookup(values.where(is_recent).withColumns(probe), baselines, _PROBE).withColumns(
+    scored = skew.lookup(scored, baselines, _PROBE).withColumns(
         {"zscore": zscore(), "threshold": F.lit(float(settings.threshold))}
     )
     return with_slot(scored.where(reaches("zscore", settings.threshold)))
@@ -66,8 +113,8 @@ def flag_on_arrival(
 def _contributions(history: DataFrame, probes: DataFrame, settings: DetectionSettings) -> DataFrame:
     """Each summary, once for every probed minute whose baseline it is ever part of.
 
-    Such a part `lasts` if it is still open at that minute's last probe, and is `settled` if it is
-    already open at the first.
+    Such a part `lasts` if it is still open at that minute's last probe. The rare part that both
+    opens and closes among the probes has a `level`: the highest bit in which those times differ.
     """
     weeks = F.sequence(F.lit(0), F.lit((settings.lookback + MINUTE) // WEEK))
     target = period_index("ts", MINUTE) + F.col("weeks") * (WEEK // MINUTE)
@@ -76,6 +123,7 @@ def _contributions(history: DataFrame, probes: DataFrame, settings: DetectionSet
     )
     opens, closes, first, last = map(F.col, ("opens", "closes", "first", "last"))
     opening = F.greatest("inserted_at", shifted("ts", settings.evaluation))
+    level = F.length(F.bin(_age(opens).bitwiseXOR(_age(closes)))) - 1
     return (
         history.withColumn("weeks", F.explode(weeks))
         .select(
@@ -85,30 +133,46 @@ def _contributions(history: DataFrame, probes: DataFrame, settings: DetectionSet
             *MOMENTS,
         )
         .join(skew.sized(probed), "epoch_minute")
-        .where((opens < last) & (closes >= first))
-        .withColumns({"lasts": closes >= last, "settled": opens < first})
+        .where((opens < last) & (closes >= first) & (opens < closes))
+        .withColumn("lasts", closes >= last)
+        .withColumn("level", F.when((opens >= first) & (closes < last), level))
     )
 
 
 def _running_totals(
     parts: DataFrame, probes: DataFrame, busy_slots: Column | None, settings: DetectionSettings
 ) -> DataFrame:
-    """Per probe, a summary of the lasting parts that have opened and one of the settled parts
-    that have yet to close. The second is the same running total with time mirrored.
+    """Per probe, a few summaries that together make its baseline.
+
+    One is of the lasting parts that have opened, and one of the others that have yet to close,
+    which is the same running total with time mirrored. A part with a level is cut at its *pivot*,
+    the time at which that bit flips: probes before the pivot only need it to have opened, and later
+    ones not to have closed. So those are running totals too, one pair per pivot.
     """
-    lasts, now = F.col("lasts"), F.col("now")
+    lasts, now, level = map(F.col, ("lasts", "now", "level"))
+
+    def pivot(time: str) -> Column:
+        bit = F.pow(2, level).cast("long")
+        return F.zeroifnull(_age(time) - _age(time) % (2 * bit) + bit)
+
     # No part that closes among a minute's probes does so later than this after the minute began.
     horizon = settings.evaluation + MINUTE
     last_closing = horizon - (horizon - settings.lookback) % WEEK + MINUTE
-    age = now - F.col("epoch_minute") * (MINUTE // MICROSECOND)
+    may_see_closing = _age(now) <= last_closing // MICROSECOND
+    whole_parts = probes.withColumn("lasts", F.explode(F.lit([True, False])))
+    # A minute has at most one level per bit of a time.
+    levels = parts.select("epoch_minute", "level").dropna().distinct()
+    cut_parts = probes.where(may_see_closing).join(levels, "epoch_minute")
     asking = (
-        probes.withColumn("lasts", F.explode(F.lit([True, False])))
-        .where(lasts | (age <= last_closing // MICROSECOND))
-        .withColumn("step", F.when(lasts, now).otherwise(-now))
+        whole_parts.where(lasts | may_see_closing)
+        .unionByName(cut_parts.withColumn("lasts", _age(now) < pivot("now")), True)
+        .withColumns({"pivot": pivot("now"), "step": F.when(lasts, now).otherwise(-now)})
     )
-    adding = parts.where(lasts | F.col("settled")).select(
+    sides = F.when(level.isNull(), F.array(lasts)).otherwise(F.lit([True, False]))
+    adding = parts.withColumn("lasts", F.explode(sides)).select(
         "epoch_minute",
         "lasts",
+        pivot("closes").alias("pivot"),
         F.when(lasts, F.col("opens")).otherwise(-F.col("closes") - 1).alias("step"),
         *MOMENTS,
     )
@@ -118,8 +182,9 @@ def _running_totals(
     # Sums are taken around the first part's mean, which keeps them small and precise.
     first_part = F.when(n.isNotNull(), F.struct("step", "mean"))
     offset = F.col("mean") - F.col("first_part.mean")
+    series = ["epoch_minute", "pivot", "lasts"]
     totals = (
-        skew.OrderedGroups.split(events, ["epoch_minute", "lasts"], ["step", "mean"], busy_slots)
+        skew.OrderedGroups.split(events, series, ["step", "mean"], busy_slots)
         .with_running(first_part=skew.running_min(first_part))
         .with_running(
             count=skew.running_sum(n),
@@ -140,12 +205,9 @@ def _running_totals(
     )
 
 
-def _short_lived(parts: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per probe, the rare parts that were stored only just before they leave the lookback."""
-    now = F.col("now")
-    matched = probes.join(parts.where(~F.col("lasts") & ~F.col("settled")), "epoch_minute")
-    is_open = (F.col("opens") < now) & (now <= F.col("closes"))
-    return matched.where(is_open).select(*_PROBE, *MOMENTS)
+def _age(micros: Column | str) -> Column:
+    """Microseconds since the probed minute began."""
+    return F.try_subtract(micros, F.col("epoch_minute") * (MINUTE // MICROSECOND))
 
 
 def _week_minute() -> Column:

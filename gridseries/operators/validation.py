@@ -88,6 +88,7 @@ def inspect_input(parsed: DataFrame) -> DataFrame:
 
 def accepted_input(inspected: DataFrame) -> DataFrame:
     """The valid readings of `inspect_input`. Their `position` is their place in the input."""
+    order = "input_order" if "input_order" in inspected.columns else "input_id"
     return inspected.where(F.col("fault").isNull()).select(
         "ts",
         "source",
@@ -95,7 +96,7 @@ def accepted_input(inspected: DataFrame) -> DataFrame:
         "value",
         "ukey",
         F.col("arrived_at").alias("inserted_at"),
-        F.struct("input_id", "item_no").alias("position"),
+        F.struct(order, "item_no").alias("position"),
     )
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import zlib
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import instant, utc_date
+from gridseries.functions.instants import as_utc, instant, utc_date
 from gridseries.operators import flags, seasonal, validation
-from gridseries.operators.logs import DETECTION_JOB
+from gridseries.operators.logs import DETECTION_INTERVAL, DETECTION_JOB
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings
-from gridseries.plans.ingestion import quarantine
-from gridseries.plans.runs import RunReport, batch_of_input, batch_of_time, reporting
+from gridseries.operators.trailing import flag_on_schedule
+from gridseries.plans.intake import Intake
+from gridseries.plans.runs import RunReport, batch_of_time, reporting, time_of_batch
 from gridseries.session import cached
 from gridseries.sources.tables import BY_MONTH, SnapshotTable
 from gridseries.sources.warehouse import Warehouse
@@ -31,19 +32,40 @@ def run_detection(
     """
     with reporting(DETECTION_JOB) as report:
         found = seasonal.flag_recent(measurements, now, settings)
-        provenance = {"inserted_at": instant(now), "post_id": F.lit(None).cast("long")}
-        with cached(found.withColumns(provenance)) as stamped:
-            problems = validation.problems(validation.FLAG_FIELDS, F.col("ts"))
-            count, invalid = stamped.agg(F.count("*"), F.count_if(F.size(problems) > 0)).first()
-            if invalid:
-                raise validation.InvalidInput(f"{invalid} of {count} flags are incomplete")
-            if count:
-                variant = zlib.crc32(repr(settings).encode())
-                report.batch = f"{batch_of_time('detection', now)}-{variant:08x}"
+        with cached(flags.with_provenance(found.withColumn("inserted_at", instant(now)))) as stamped:
+            if _count_valid(stamped):
+                report.batch = f"{batch_of_time('detection', now)}-{_variant(settings)}"
                 report.rows_written = warehouse.anomalies.append(stamped, report.batch)
     return report
 
 
+def run_due_detections(
+    warehouse: Warehouse,
+    first_run: datetime,
+    until: datetime,
+    settings: DetectionSettings = DEFAULT_DETECTION,
+    every: timedelta = DETECTION_INTERVAL,
+) -> RunReport | None:
+    """Make the runs of a schedule that are due by `until` and not yet made, if there are any.
+
+    Each run sees what the store held at its own time. All of them are computed together and
+    appended as one batch, whose name records how far the schedule has come.
+    """
+    table, kind = warehouse.anomalies, f"scheduled-{_variant(settings)}"
+    made = (time_of_batch(batch) for batch in table.batches() if batch.startswith(kind))
+    first = max([as_utc(first_run), *(moment + every for moment in made)])
+    runs = (as_utc(until) - first) // every + 1
+    if runs < 1:
+        return None
+    with reporting(DETECTION_JOB) as report:
+        report.batch, report.details = batch_of_time(kind, first + (runs - 1) * every), {"runs": runs}
+        found = flag_on_schedule(warehouse.measurements.read(), first, every, runs, settings)
+        with cached(flags.with_provenance(found)) as stamped:
+            _count_valid(stamped)
+            report.rows_written = table.append(stamped, report.batch)
+    return report
+
+
 def publish_baseline(
     measurements: DataFrame,
     warehouse: Warehouse,
@@ -82,22 +104,35 @@ def run_flag_merge(
 ) -> RunReport:
     """Merge stored flags, posted flags or both into the table with one row per flagged reading.
 
-    Only the months that they fall in are rewritten, and a delivery is merged only once.
+    Only the months that they fall in are rewritten. `stored` is the anomalies table, or a stretch
+    of its time, and may be offered again when it has grown. A post is merged only once.
     """
     table = warehouse.distinct_flags
     with reporting("flag_merge") as report:
         if stored is not None:
-            batch = batch_of_input(flags.STORED, stored)
-            report.rows_written += _merge_flags(table, flags.as_copies(stored, flags.STORED), batch)
+            counted = flags.collapse_copies(flags.as_copies(stored, flags.STORED))
+            report.rows_written += _merge_flags(table, counted, BY_MONTH.values_in(stored))
         if posts is not None:
-            batch = batch_of_input("posts", posts)
-            rejected, accepted = validation.rejected_posts(posts), validation.accepted_posts(posts)
-            report.rows_rejected = quarantine(rejected, warehouse.rejected_posts, batch)
-            posted = flags.as_copies(accepted, flags.POSTED)
-            report.rows_written += _merge_flags(table, posted, batch)
+            for new_posts, batch in Intake(table, warehouse.flags_intake).new_batches("posts", posts):
+                rejected = validation.rejected_posts(new_posts)
+                report.rows_rejected += warehouse.rejected_posts.append(rejected, batch)
+                posted = flags.as_copies(validation.accepted_posts(new_posts), flags.POSTED)
+                report.rows_written += _merge_flags(table, posted, BY_MONTH.values_in(posted), batch)
     return report
 
 
-def _merge_flags(table: SnapshotTable, incoming: DataFrame, batch: str) -> int:
-    held = BY_MONTH.select(table.read(), BY_MONTH.values_in(incoming))
-    return table.replace(flags.collapse_copies(held.unionByName(incoming)), batch)
+def _merge_flags(table: SnapshotTable, incoming: DataFrame, months: list, batch: str = "") -> int:
+    both = table.read(months).drop(BY_MONTH.name).unionByName(incoming)
+    return table.replace(flags.collapse_copies(both, recounting=True), batch)
+
+
+def _count_valid(found: DataFrame) -> int:
+    problems = validation.problems(validation.FLAG_FIELDS, F.col("ts"))
+    count, invalid = found.agg(F.count("*"), F.count_if(F.size(problems) > 0)).first()
+    if invalid:
+        raise validation.InvalidInput(f"{invalid} of {count} flags are incomplete")
+    return count
+
+
+def _variant(settings: DetectionSettings) -> str:
+    return f"{zlib.crc32(repr(settings).encode()):08x}"

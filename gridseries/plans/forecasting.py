@@ -92,9 +92,10 @@ def run_retraining(
         if warehouse.model_decisions.has(batch):
             return report
         known = known_at(measurements, now)
-        hourly = materialize(_load_between(known, origin - forecast.TRAINING_SPAN, now))
-        holdout = hourly.where(F.col("hour_start") >= instant(origin))
-        sources = materialize(_model_health(hourly, holdout, warehouse, now, policy))
+        hourly = materialize(_load_between(known, None, now))
+        hourly = hourly.withColumn("held_out", F.col("hour_start") >= instant(origin))
+        holdout = hourly.where("held_out")
+        sources = materialize(_model_health(hourly, warehouse, now, policy))
 
         due = sources.where(F.col("retrain_reason").isNotNull())
         training = forecast.training_hours(hourly.join(due, "source", "left_semi"), origin)
@@ -124,30 +125,27 @@ def predict_with_deployed(warehouse: Warehouse, origin: datetime) -> RunReport:
 
 
 def _model_health(
-    hourly: DataFrame,
-    holdout: DataFrame,
-    warehouse: Warehouse,
-    now: datetime,
-    policy: PromotionPolicy,
+    hourly: DataFrame, warehouse: Warehouse, now: datetime, policy: PromotionPolicy
 ) -> DataFrame:
     """Per source with recent load: its drift, its models' errors, and any reason to retrain."""
     earlier_decisions = warehouse.model_decisions.read().where(F.col("run_at") < instant(now))
     deployed = promotion.deployments(earlier_decisions)
     models, roles = warehouse.candidate_models.read(), ["deployed", "previous"]
     current, previous = (promotion.models_in_role(models, deployed, role) for role in roles)
-    errors = promotion.holdout_errors(current.unionByName(previous), holdout, roles, policy)
     hour = F.col("hour_start")
+    recent = hourly.where(hour >= instant(now - max(policy.growth_lasts, policy.holdout)))
+    errors = promotion.holdout_errors(current.unionByName(previous), recent, roles, policy)
     values = hourly.where(hour >= instant(now - DRIFT_SPAN)).withColumnRenamed("load_mw", "value")
     samples = two_samples(values, ["source"], is_recent=hour >= instant(now - WEEK))
     drift = sample_distance(samples, ["source"], min_values=HOURS_PER_DAY)
-    sources = holdout.select("source").distinct()
+    sources = hourly.where("held_out").select("source").distinct()
     for facts in (deployed, errors, drift.select("source", "ks_distance")):
         sources = sources.join(facts, "source", "left")
     return promotion.with_retrain_reason(sources, policy)
 
 
-def _load_between(measurements: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Hourly load from `start` up to, but not including, `end`."""
+def _load_between(measurements: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
+    """Hourly load from `start`, if there is one, up to, but not including, `end`."""
     latest = latest_of_metrics(keys_within(measurements, start, end), LOAD)
     return hourly_load(within(latest, start, end - MICROSECOND))
 

@@ -1,9 +1,9 @@
 """The write paths: feed pages, history archives, posted readings and posted anomaly flags.
 
-Each delivery is validated, its rejects are quarantined, and the rest is appended as one batch that
-is named after the delivery. A batch is there whole or not at all, so a run can be repeated after
-any stop without losing or repeating a row. With `strict`, a job fails on any invalid row instead,
-before it writes anything.
+What is new in a delivery is validated, its rejects are quarantined, and the rest is appended as one
+batch. A batch is there whole or not at all, and its input rows are on record, so a run can be
+repeated after any stop, also on input that has grown, without losing or repeating a row. With
+`strict`, a job fails on any invalid row instead, before it writes anything.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from gridseries.functions.instants import as_utc
 from gridseries.operators import validation
 from gridseries.operators.feed import parse_feed
+from gridseries.operators.flags import with_provenance
 from gridseries.operators.history import parse_history, sheet_lines
 from gridseries.operators.logs import INGEST_JOB
 from gridseries.operators.skew import spread
 from gridseries.operators.versioning import new_versions
+from gridseries.plans.intake import Intake
 from gridseries.plans.runs import RunReport, batch_of_input, log, reporting
 from gridseries.session import cached
 from gridseries.sources.tables import AppendTable
@@ -36,6 +38,14 @@ def import_store(measurements: DataFrame, warehouse: Warehouse) -> RunReport:
     return report
 
 
+def import_anomalies(anomalies: DataFrame, warehouse: Warehouse) -> RunReport:
+    """Copy an existing table of flags into the warehouse, once."""
+    with reporting("import_anomalies") as report:
+        report.batch = IMPORT_BATCH
+        report.rows_written = warehouse.anomalies.append(with_provenance(anomalies), report.batch)
+    return report
+
+
 def run_ingest_cycle(
     pages: DataFrame,
     warehouse: Warehouse,
@@ -48,22 +58,21 @@ def run_ingest_cycle(
     `rows_written` counts feed rows only; those from archives are in `details["history_rows"]`.
     """
     with reporting(INGEST_JOB, rows_label="rows") as report:
-        is_empty = warehouse.measurements.read().isEmpty()
+        history, is_empty = None, warehouse.measurements.read().isEmpty()
         log.info("store_is_empty=%s", is_empty)
-        loads = []
         if is_empty and archives is not None:
             history = parse_history(sheet_lines(archives, now))
-            loads.append(("history_rows", history, batch_of_input("history", archives)))
-        report.batch = batch_of_input("feed", pages)
-        loads.append(("feed_rows", parse_feed(pages), report.batch))
         if strict:
-            for _, parsed, _ in loads:
-                validation.refuse_any(validation.rejected_input(validation.inspect_input(parsed)))
-        report.details["history_rows"] = 0
-        for name, parsed, batch in loads:
-            report.details[name], rejected = store_parsed(parsed, warehouse, batch)
-            report.rows_rejected += rejected
-        report.rows_written = report.details["feed_rows"]
+            for parsed in (history, parse_feed(pages)):
+                if parsed is not None:
+                    inspected = validation.inspect_input(parsed)
+                    validation.refuse_any(validation.rejected_input(inspected))
+        if history is not None:
+            _store_parsed(history, warehouse, batch_of_input("history", archives), report)
+        history_rows, report.rows_written, report.batch = report.rows_written, 0, None
+        for new_pages, batch in store_intake(warehouse).new_batches("feed", pages):
+            _store_parsed(parse_feed(new_pages), warehouse, batch, report)
+        report.details = {"history_rows": history_rows, "feed_rows": report.rows_written}
     return report
 
 
@@ -85,20 +94,23 @@ def run_readings_ingest(
     with reporting("readings_ingest") as report:
         if strict:
             validation.refuse_any(validation.rejected_readings(readings))
-        report.batch = batch_of_input("readings", readings)
-        report.rows_written, report.rows_rejected = store_readings(
-            readings, warehouse.measurements, warehouse, report.batch
-        )
+        for new_readings, batch in store_intake(warehouse).new_batches("readings", readings):
+            store_readings(new_readings, warehouse.measurements, warehouse, batch, report)
     return report
 
 
 def run_anomalies_ingest(posts: DataFrame, warehouse: Warehouse, strict: bool = False) -> RunReport:
     """Append the valid posted flags to the anomalies table."""
     with reporting("anomalies_ingest") as report:
-        report.batch = batch = batch_of_input("posts", posts)
-        rejected = validation.rejected_posts(posts)
-        report.rows_rejected = quarantine(rejected, warehouse.rejected_posts, batch, strict)
-        report.rows_written = warehouse.anomalies.append(validation.accepted_posts(posts), batch)
+        if strict:
+            validation.refuse_any(validation.rejected_posts(posts))
+        intake = Intake(warehouse.anomalies, warehouse.anomalies_intake)
+        for new_posts, batch in intake.new_batches("posts", posts):
+            rejected = validation.rejected_posts(new_posts)
+            accepted = with_provenance(validation.accepted_posts(new_posts))
+            report.batch = batch
+            report.rows_rejected += warehouse.rejected_posts.append(rejected, batch)
+            report.rows_written += warehouse.anomalies.append(accepted, batch)
     return report
 
 
@@ -109,24 +121,29 @@ def quarantine(rejected: DataFrame, table: AppendTable, batch: str, strict: bool
     return table.append(rejected, batch)
 
 
-def store_parsed(parsed: DataFrame, warehouse: Warehouse, batch: str) -> tuple[int, int]:
-    """Version parsed pages or archives into the store. Returns the rows written and rejected."""
-    store = warehouse.measurements
-    if store.has(batch):
-        return 0, 0
-    with cached(validation.inspect_input(parsed)) as inspected:
-        rejected = warehouse.rejected_input.append(validation.rejected_input(inspected), batch)
-        versions = new_versions(validation.accepted_input(inspected), store.read())
-        return store.append(versions, batch), rejected
+def store_intake(warehouse: Warehouse) -> Intake:
+    """The pages and posted readings that the store has taken in."""
+    return Intake(warehouse.measurements, warehouse.store_intake)
 
 
 def store_readings(
-    readings: DataFrame, store: AppendTable, warehouse: Warehouse, batch: str
-) -> tuple[int, int]:
-    """Version posted readings into `store`. Returns the rows written and rejected."""
+    readings: DataFrame, store: AppendTable, warehouse: Warehouse, batch: str, report: RunReport
+) -> None:
+    """Version posted readings into `store`, and count the rows written and rejected."""
+    report.batch = batch
     if store.has(batch):
-        return 0, 0
-    rejected = warehouse.rejected_readings.append(validation.rejected_readings(readings), batch)
+        return
+    rejected = validation.rejected_readings(readings)
+    report.rows_rejected += warehouse.rejected_readings.append(rejected, batch)
     with cached(validation.accepted_readings(spread(readings, "seq"))) as accepted:
         versions = new_versions(accepted, store.read()).withColumnRenamed("position", "seq")
-        return store.append(versions, batch), rejected
+        report.rows_written += store.append(versions, batch)
+
+
+def _store_parsed(parsed: DataFrame, warehouse: Warehouse, batch: str, report: RunReport) -> None:
+    store, report.batch = warehouse.measurements, batch
+    with cached(validation.inspect_input(parsed)) as inspected:
+        rejected = validation.rejected_input(inspected)
+        report.rows_rejected += warehouse.rejected_input.append(rejected, batch)
+        versions = new_versions(validation.accepted_input(inspected), store.read())
+        report.rows_written += store.append(versions, batch)

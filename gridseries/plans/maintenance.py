@@ -1,4 +1,4 @@
-"""Upkeep of the store: compaction, and keeping the latest rows as a table."""
+"""Upkeep of the store: folding, compaction, repair, and keeping the latest rows as a table."""
 
 from __future__ import annotations
 
@@ -15,24 +15,32 @@ from gridseries.operators.latest import (
     rows_of_keys,
     unpack_row,
 )
-from gridseries.operators.skew import fits_broadcast
+from gridseries.operators.repair import changed_latest_values, removed_rows, repaired_chains
+from gridseries.plans.ingestion import store_intake
 from gridseries.plans.runs import RunReport, reporting
-from gridseries.session import cached
+from gridseries.session import cached, materialize
 from gridseries.sources.tables import BY_DAY, AppendTable, SnapshotTable
 from gridseries.sources.warehouse import Warehouse
 
 _COMPACTED = "compacted"
+_REPAIRED = "repaired"
 _START = "start"
 
 
+def run_folding(warehouse: Warehouse) -> RunReport:
+    """Fold the small batches of every growing table in place. `details` counts them per table."""
+    with reporting("folding") as report:
+        folded = {name: table.fold() for name, table in warehouse.append_tables().items()}
+        report.details = {name: batches for name, batches in folded.items() if batches}
+    return report
+
+
 def run_compaction(measurements: DataFrame, target: AppendTable) -> RunReport:
     """Write the store to a new table with one row per key and version, in few large files.
 
-    The old store is only read, so it stays whole whatever happens. Point readers and writers at
-    the new one afterwards, once no earlier delivery is waiting to be retried.
+    The old store is only read, so it stays whole whatever happens.
     """
-    if set(target.batches()) - {_COMPACTED}:
-        raise ValueError(f"{target.path} already holds a store")
+    _require_unused(target, _COMPACTED)
     with reporting("compaction") as report:
         versions = distinct_versions(measurements)
         report.rows_written = target.append(BY_DAY.gathered(versions), _COMPACTED)
@@ -40,6 +48,42 @@ def run_compaction(measurements: DataFrame, target: AppendTable) -> RunReport:
     return report
 
 
+def compact_warehouse(source: Warehouse, target: Warehouse) -> RunReport:
+    """Compact a warehouse's store into a new one, which will not take the same input again.
+
+    Stop the writers first, and point readers and writers at the new warehouse afterwards.
+    """
+    _carry_intake(source, target, _COMPACTED)
+    return run_compaction(source.measurements.read(), target.measurements)
+
+
+def run_repair(measurements: DataFrame, target: Warehouse) -> tuple[RunReport, DataFrame]:
+    """Write the store to a new warehouse with sound version chains, and return those too.
+
+    What is left out goes to `removed_rows`. Nothing is written if a latest value would change.
+    """
+    _require_unused(target.measurements, _REPAIRED)
+    with reporting("repair") as report:
+        chains = materialize(repaired_chains(measurements))
+        if example := changed_latest_values(measurements, chains).first():
+            raise RuntimeError(f"the repair would change a latest value: {example}")
+        target.removed_rows.append(removed_rows(measurements, chains), _REPAIRED)
+        report.batch = _REPAIRED
+        report.rows_written = target.measurements.append(BY_DAY.gathered(chains), _REPAIRED)
+        totals = chains.agg(
+            F.zeroifnull(F.sum(F.col("stored_rows") - 1)).alias("rows_removed"),
+            F.count_if(F.col("version") != F.col("old_version")).alias("rows_renumbered"),
+        )
+        report.details = totals.first().asDict()
+    return report, chains
+
+
+def repair_warehouse(source: Warehouse, target: Warehouse) -> RunReport:
+    """Like `compact_warehouse`, with `run_repair`."""
+    _carry_intake(source, target, _REPAIRED)
+    return run_repair(source.measurements.read(), target)[0]
+
+
 def start_latest_table(measurements: DataFrame, warehouse: Warehouse, first_day: date) -> RunReport:
     """Write the latest table from the rows loaded before `first_day`, unless that is done."""
     with reporting("start_latest_table") as report:
@@ -72,27 +116,36 @@ def update_latest_table(
 def merge_latest(table: SnapshotTable, arrived: DataFrame, batch: str) -> int:
     """Upsert stored rows into a table of latest rows, once per batch. Returns the rows written.
 
-    Only partitions in which a key changes are rewritten, and only the arriving keys are shuffled
-    as long as they fit a broadcast. If the table has `rows_seen`, it counts each key's arrivals.
+    Only the arriving keys are read and shuffled, and only the changed rows are written. If the
+    table has `rows_seen`, it counts each key's arrivals.
     """
     if table.has(batch):
         return 0
-    target, layout = table.read(), table.partitioning
+    # A key's row only ever gets more recent and more often seen, so maxima pass over replaced rows.
+    target, held = table.read_unmerged(), F.col("held")
     counts_rows = "rows_seen" in target.columns
     both = rows_of_keys(target, arrived).withColumn("held", F.lit(True))
-    both = both.unionByName(arrived.withColumn("rows_seen", F.lit(1)), allowMissingColumns=True)
+    both = both.unionByName(arrived.withColumn("rows_seen", F.lit(0)), allowMissingColumns=True)
     keys = both.groupBy("ukey").agg(
         F.max(recency()).alias("new"),
-        F.max(F.when(F.col("held"), recency())).alias("old"),
-        F.sum("rows_seen").alias("rows_seen"),
+        F.max(F.when(held, recency())).alias("old"),
+        (F.max("rows_seen") + F.count_if(held.isNull())).alias("rows_seen"),
     )
     changed = keys.where(F.lit(counts_rows) | ~F.col("new").eqNullSafe(F.col("old")))
     # A revision can carry another `ts`, which moves the key out of its old partition.
-    instants = F.array("new.ts", "old.ts").alias("instants")
-    with cached(changed.select(*unpack_row("new"), "rows_seen", instants)) as upserts:
-        partitions = layout.values_in(upserts.select(F.explode("instants").alias("ts")))
-        replaced = upserts.select("ukey")
-        replaced = F.broadcast(replaced) if fits_broadcast(replaced) else replaced
-        kept = layout.select(target, partitions).join(replaced, "ukey", "left_anti")
-        added = layout.gathered(upserts).select(*kept.columns)
-        return table.replace(kept.unionByName(added), batch, partitions)
+    new, old = (table.partitioning.derive(f"{row}.ts") for row in ("new", "old"))
+    moves = new.alias("touched"), F.when(old != new, old).alias("vacated")
+    with cached(changed.select(*unpack_row("new"), "rows_seen", *moves)) as upserts:
+        partitions = upserts.agg(F.collect_set("touched"), F.collect_set("vacated")).first()
+        return table.upsert(upserts, batch, *partitions)
+
+
+def _require_unused(target: AppendTable, batch: str) -> None:
+    if set(target.batches()) - {batch}:
+        raise ValueError(f"{target.path} already holds a store")
+
+
+def _carry_intake(source: Warehouse, target: Warehouse, batch: str) -> None:
+    """Let the batch that replaces a store stand for all the input that the store had taken."""
+    _require_unused(target.measurements, batch)
+    target.store_intake.append(store_intake(source).taken(), batch)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
-from functools import reduce
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.instants import DAY, month_number
 from gridseries.operators import coverage
-from gridseries.operators.checks import accepted_values, not_null, run_checks
-from gridseries.operators.latest import STORED_COLUMNS, latest_rows
+from gridseries.operators.checks import (
+    accepted_values,
+    check_report,
+    failure_counts,
+    not_null,
+    run_checks,
+)
+from gridseries.operators.latest import SERIES, STORED_COLUMNS, latest_rows
 from gridseries.plans.runs import RunReport, reporting
 from gridseries.session import materialize
+from gridseries.sources.tables import BY_DATA_MONTH
 from gridseries.sources.warehouse import Warehouse
 
 STAGING_VIEW = "measurements_staging"
@@ -47,35 +56,139 @@ def publish_views(measurements: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staging, latest
 
 
-def build_coverage(latest: DataFrame, warehouse: Warehouse, today: date) -> RunReport:
-    """Replace the coverage mart with one built from the latest rows."""
+def read_coverage(warehouse: Warehouse, months: Iterable[object] | None = None) -> DataFrame:
+    """The coverage mart, or some of its months as the numbers yyyyMM."""
+    return warehouse.coverage.read(months).drop(BY_DATA_MONTH.name)
+
+
+def build_coverage(
+    latest: DataFrame, warehouse: Warehouse, today: date, absorbed: int | None = None
+) -> RunReport:
+    """Replace the coverage mart with one built from the latest rows.
+
+    If those are of the warehouse's own store, give its `position()` from before they were read as
+    `absorbed`, and `update_coverage` can go on from there.
+    """
     with reporting("build_coverage") as report:
-        mart = coverage.fill_calendar(coverage.daily_actuals(latest), today)
-        report.rows_written = warehouse.coverage.replace(mart)
+        report.rows_written = _replace_mart(coverage.daily_actuals(latest), warehouse, today, absorbed)
     return report
 
 
-def refresh_coverage(
-    measurements: DataFrame, warehouse: Warehouse, built_at: datetime, today: date
-) -> DataFrame:
-    """Merge the rows stored after `built_at` into the mart, and return the cells that changed.
+def update_coverage(warehouse: Warehouse, today: date) -> RunReport:
+    """Bring the mart up to date with the warehouse's store, building it only the first time.
 
-    Cells are recounted rather than adjusted, so a `built_at` that is too early does no harm.
+    What is new is told by the store's batches, not by load times, so a page that was polled long
+    ago and ingested just now is counted too.
     """
-    with reporting("refresh_coverage") as report:
-        old = warehouse.coverage.read()
-        actuals = coverage.updated_actuals(old, measurements, built_at)
-        report.rows_written = warehouse.coverage.replace(coverage.fill_calendar(actuals, today))
-    return coverage.mart_changes(old, warehouse.coverage.read())
+    store, absorbed = warehouse.measurements, warehouse.coverage.notes().get("absorbed")
+    position = store.position()
+    if absorbed is None:
+        return build_coverage(latest_rows(store.read()), warehouse, today, position)
+    return refresh_coverage(store.read(), store.read(absorbed), warehouse, today, position)[0]
 
 
-def build_models(measurements: DataFrame, warehouse: Warehouse, today: date) -> BuildResult:
-    """Build the three models in order and run every test on them."""
+def refresh_coverage(
+    measurements: DataFrame,
+    arrived: DataFrame,
+    warehouse: Warehouse,
+    today: date,
+    absorbed: int | None = None,
+) -> tuple[RunReport, DataFrame]:
+    """Merge the newly `arrived` rows of the store into the mart. Also returns the changed cells.
+
+    Cells are recounted rather than adjusted, so rows that were merged before do no harm. Only the
+    touched months are read and replaced. If a series or an end of the calendar may have come or
+    gone, the calendar is filled anew, from the mart and not from the store.
+    """
+    with reporting("refresh_coverage") as report:
+        recounted = materialize(coverage.recounted_cells(measurements, arrived))
+        calendar = _Calendar.of(warehouse)
+        if calendar and calendar.survives(recounted, warehouse, today):
+            old, report.rows_written = _patch_mart(recounted, warehouse, calendar, today, absorbed)
+        else:
+            old = read_coverage(warehouse)
+            actuals = _overlaid(old, recounted).where(F.col("has_data") == 1)
+            report.rows_written = _replace_mart(actuals, warehouse, today, absorbed)
+    new = read_coverage(warehouse, warehouse.coverage.notes()["months"])
+    return report, coverage.mart_changes(old, new)
+
+
+def build_models(
+    measurements: DataFrame, warehouse: Warehouse, today: date, absorbed: int | None = None
+) -> BuildResult:
+    """Build the three models in order and run every test on them, with one shuffle of the keys."""
     staging, latest = publish_views(measurements)
-    build_coverage(latest, warehouse, today)
-    mart = warehouse.coverage.read()
+    with reporting("build_models") as report:
+        actuals = materialize(coverage.daily_actuals(latest, failure_counts(MODEL_CHECKS["latest"])))
+        report.rows_written = _replace_mart(actuals, warehouse, today, absorbed)
+    mart = read_coverage(warehouse)
     mart.createOrReplaceTempView(COVERAGE_VIEW)
-    models = {"staging": staging, "latest": latest, "coverage": mart}
-    reports = (run_checks(name, models[name], checks) for name, checks in MODEL_CHECKS.items())
-    checks = materialize(reduce(DataFrame.unionByName, reports))
+    checks = materialize(
+        run_checks("staging", staging, MODEL_CHECKS["staging"])
+        .unionByName(check_report("latest", actuals, MODEL_CHECKS["latest"]))
+        .unionByName(run_checks("coverage", mart, MODEL_CHECKS["coverage"]))
+    )
     return BuildResult(checks, passed=checks.agg(F.bool_and("passed")).first()[0])
+
+
+class _Calendar(NamedTuple):
+    """The days that a mart covers, and the day on which it was written."""
+
+    first: date
+    last: date
+    today: date
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> _Calendar | None:
+        """The calendar of the written mart, if there is one."""
+        days = warehouse.coverage.notes().get("calendar")
+        return cls(*map(date.fromisoformat, days)) if days else None
+
+    def survives(self, recounted: DataFrame, warehouse: Warehouse, today: date) -> bool:
+        """Whether the recounted cells keep the mart's series and can only add days at its end."""
+        known = self.series(warehouse).withColumn("known", F.lit(True))
+        reshaping = recounted.join(known, list(SERIES), "left").where(
+            F.col("known").isNull() | (F.col("has_data") == 0) | (F.col("data_day") < self.first)
+        )
+        return today >= self.today and reshaping.isEmpty()
+
+    def series(self, warehouse: Warehouse) -> DataFrame:
+        """Every series of the mart, since each has a row on the last day."""
+        last_month = read_coverage(warehouse, [month_number(self.last)])
+        return last_month.where(F.col("data_day") == self.last).select(*SERIES)
+
+    def notes(self, months: list[int] | None, absorbed: int | None) -> dict:
+        """What is recorded with a write of these `months`, or of all."""
+        return {"calendar": list(map(str, self)), "months": months, "absorbed": absorbed}
+
+
+def _replace_mart(
+    actuals: DataFrame, warehouse: Warehouse, today: date, absorbed: int | None
+) -> int:
+    table, actuals = warehouse.coverage, materialize(actuals)
+    calendar = _Calendar(*coverage.calendar_ends(actuals, today), today)
+    mart = coverage.fill_days(actuals, calendar.first, calendar.last)
+    return table.replace(mart, "", table.partitions_in_parts(), calendar.notes(None, absorbed))
+
+
+def _patch_mart(
+    recounted: DataFrame,
+    warehouse: Warehouse,
+    calendar: _Calendar,
+    today: date,
+    absorbed: int | None,
+) -> tuple[DataFrame, int]:
+    """Replace the months with recounted cells or new days. Returns their old rows and a count."""
+    days = recounted.agg(F.collect_set("data_day")).first()[0]
+    last = max(calendar.last, today, *days)
+    new_days = [calendar.last + n * DAY for n in range(1, (last - calendar.last).days + 1)]
+    months = sorted(set(map(month_number, days + new_days)))
+    grown = old = read_coverage(warehouse, months)
+    if new_days:
+        grown = old.unionByName(coverage.missing_days(calendar.series(warehouse), new_days[0], last))
+    notes = _Calendar(calendar.first, last, today).notes(months, absorbed)
+    return old, warehouse.coverage.replace(_overlaid(grown, recounted), notes=notes)
+
+
+def _overlaid(mart: DataFrame, recounted: DataFrame) -> DataFrame:
+    return mart.join(recounted, list(coverage.CELL), "left_anti").unionByName(recounted)

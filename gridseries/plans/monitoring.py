@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.operators.alerts import DEFAULT_RULES, AlertRules, alert_events, findings
+from gridseries.operators.alerts import (
+    DEFAULT_RULES,
+    AlertRules,
+    alert_events,
+    findings,
+    watched_rows,
+)
 from gridseries.operators.latest import known_at, latest_rows
 from gridseries.plans.runs import RunReport, batch_of_time, reporting
 from gridseries.session import cached
@@ -33,8 +39,8 @@ def run_monitoring(
             return report
         if batch < max(table.batches(), default=""):
             raise ValueError(f"monitoring has already run for a time after {now}")
-        with cached(latest_rows(known_at(measurements, now)).drop("ukey", "version")) as latest:
-            found = findings(latest, anomalies, logs, now, rules)
+        with cached(watched_rows(latest_rows(known_at(measurements, now)), now, rules)) as watched:
+            found = findings(watched, anomalies, logs, now, rules)
             events = alert_events(open_alerts(warehouse), found, now)
             report.rows_written = table.append(events, batch)
     return report

@@ -1,4 +1,4 @@
-"""One whole scheduled cycle: ingest, detect, and rebuild coverage."""
+"""One whole scheduled cycle: ingest, detect, and bring coverage up to date."""
 
 from __future__ import annotations
 
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.instants import as_utc, utc_date
 from gridseries.operators.coverage import CELL
-from gridseries.operators.latest import SERIES, latest_rows
+from gridseries.operators.latest import SERIES
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings
 from gridseries.plans.detection import run_detection
 from gridseries.plans.ingestion import run_ingest_cycle
-from gridseries.plans.models import build_coverage
+from gridseries.plans.models import read_coverage, update_coverage
 from gridseries.plans.runs import RunReport
-from gridseries.sources.tables import AppendTable
 from gridseries.sources.warehouse import Warehouse
 
 
@@ -39,14 +38,15 @@ def run_refresh(
 
     Every stage can be repeated, so after a stop the whole cycle is simply run again.
     """
+    store, flags = warehouse.measurements, warehouse.anomalies
+    position = store.position()
     ingestion = run_ingest_cycle(pages, warehouse, now, archives)
-    store = warehouse.measurements.read()
-    detection = run_detection(store, warehouse, now, settings)
-    mart = build_coverage(latest_rows(store), warehouse, as_utc(now).date())
-    added = _per_cell(warehouse.measurements, ingestion, "versions_added")
-    flagged = _per_cell(warehouse.anomalies, detection, "anomalies_found")
+    detection = run_detection(store.read(), warehouse, now, settings)
+    mart = update_coverage(warehouse, as_utc(now).date())
+    added = _per_cell(store.read(after=position), "versions_added")
+    flagged = _per_cell(flags.read().where(F.col("batch") == detection.batch), "anomalies_found")
     summary = (
-        warehouse.coverage.read()
+        read_coverage(warehouse)
         .select(*CELL, "rows_ingested", "is_missing_day")
         .join(added, list(CELL), "left")
         .join(flagged, list(CELL), "left")
@@ -55,6 +55,5 @@ def run_refresh(
     return RefreshResult([ingestion, detection, mart], summary)
 
 
-def _per_cell(table: AppendTable, run: RunReport, name: str) -> DataFrame:
-    rows = table.read().where(F.col("batch") == run.batch)
+def _per_cell(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(utc_date("ts").alias("data_day"), *SERIES).agg(F.count("*").alias(name))

@@ -21,7 +21,7 @@ log = logging.getLogger("gridseries")
 class RunReport:
     """The outcome of one run.
 
-    `batch` names the rows that it appended, if any. `details` has the counts of this job alone.
+    `batch` is the last that it appended, if any. `details` has the counts of this job alone.
     """
 
     job: str
@@ -68,3 +68,8 @@ def batch_of_input(kind: str, delivery: DataFrame) -> str:
 def batch_of_time(kind: str, moment: datetime) -> str:
     """Name a batch after its run's clock. The names of one kind sort in time order."""
     return f"{kind}-{as_utc(moment):%Y%m%dT%H%M%S.%f}"
+
+
+def time_of_batch(batch: str) -> datetime:
+    """The clock in a name made by `batch_of_time`."""
+    return as_utc(datetime.fromisoformat(batch.rpartition("-")[2]))

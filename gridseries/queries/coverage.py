@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries import Inputs, Warehouse
-from gridseries.functions.instants import DAY, as_utc
+from gridseries.functions.instants import DAY, as_utc, instant
 from gridseries.operators.coverage import daily_actuals, outages
 from gridseries.operators.latest import known_at, latest_rows
 from gridseries.plans import models
@@ -20,7 +20,7 @@ def daily_coverage(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
     """Build the mart that says which series have data, or are missing it, on which days."""
     warehouse = Warehouse.scratch(spark)
     models.build_coverage(latest_rows(Inputs(spark, data_dir).measurements), warehouse, today)
-    return warehouse.coverage.read()
+    return models.read_coverage(warehouse)
 
 
 def build_and_check_models(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -36,7 +36,9 @@ def refresh_daily_coverage(
     measurements, warehouse = Inputs(spark, data_dir).measurements, Warehouse.scratch(spark)
     latest_then = latest_rows(known_at(measurements, built_at))
     models.build_coverage(latest_then, warehouse, as_utc(built_at).date())
-    return models.refresh_coverage(measurements, warehouse, built_at, today)
+    arrived = measurements.where(measurements["inserted_at"] > instant(built_at))
+    _, changes = models.refresh_coverage(measurements, arrived, warehouse, today)
+    return changes
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW + DAY) -> DataFrame:

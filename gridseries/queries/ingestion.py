@@ -130,7 +130,7 @@ def history_store_reconcile(spark: SparkSession, data_dir: str, now: datetime =
 def with_copy_of_store(inputs: Inputs) -> Warehouse:
     """A new warehouse whose store starts as a copy of the input's."""
     warehouse = Warehouse.scratch(inputs.spark)
-    ingestion.import_store(inputs.measurements, warehouse)
+    ingestion.import_store(inputs.measurements_so_far, warehouse)
     return warehouse
 
 

@@ -1,6 +1,7 @@
 """The resampling queries in DuckDB SQL."""
 
-from gridseries.queries.common_sql import FINITE
+from gridseries.metrics import FUELS
+from gridseries.queries.common_sql import FINITE, key_text
 
 ROLLUPS_SQL = f"""
     WITH {FINITE}
@@ -42,3 +43,35 @@ GENERATION_MIX_SQL = f"""
         GROUP BY ALL)
     SELECT *, mean_mw / nullif(sum(mean_mw) OVER (PARTITION BY source, data_day), 0) AS "share"
     FROM means"""
+
+DAILY_ENERGY_SQL = f"""
+    WITH {FINITE},
+    points AS (
+        SELECT {key_text("perimetre")} AS perimetre, {key_text("nature")} AS nature,
+               metric, ts, max(value) AS value
+        FROM finite GROUP BY ALL),
+    spans AS (
+        SELECT *, least(ts + INTERVAL 60 MINUTE,
+                        lead(ts) OVER (PARTITION BY perimetre, nature, metric ORDER BY ts)) AS until
+        FROM points WHERE perimetre IS NOT NULL AND nature IS NOT NULL),
+    pieces AS (
+        SELECT perimetre, nature, data_day, metric, value,
+               epoch_us(greatest(ts, data_day::TIMESTAMPTZ)) AS begins,
+               epoch_us(least(until, (data_day + 1)::TIMESTAMPTZ)) AS ends,
+               (ends - begins) / 3600e6 AS hours
+        FROM (SELECT *, unnest([ts::DATE, ts::DATE + 1]) AS data_day FROM spans) WHERE hours > 0),
+    energy AS (
+        SELECT perimetre, nature, data_day,
+               coalesce(sum(hours) FILTER (metric = 'consommation'), 0) AS load_hours,
+               sum(hours * value) FILTER (metric = 'consommation') AS load_mwh,
+               sum(hours * value) FILTER (metric IN {FUELS}) AS generation_mwh
+        FROM pieces WHERE metric = 'consommation' OR metric IN {FUELS} GROUP BY ALL),
+    emissions AS (
+        SELECT perimetre, nature, data_day,
+               sum((least(f.ends, r.ends) - greatest(f.begins, r.begins)) / 3600e6
+                   * f.value * r.value / 1000) AS co2_tonnes
+        FROM pieces f JOIN pieces r USING (perimetre, nature, data_day)
+        WHERE f.metric IN {FUELS} AND r.metric = 'taux_co2'
+          AND f.begins < r.ends AND r.begins < f.ends
+        GROUP BY ALL)
+    FROM energy LEFT JOIN emissions USING (perimetre, nature, data_day)"""

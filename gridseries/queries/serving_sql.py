@@ -1,7 +1,8 @@
 """The serving queries in DuckDB SQL."""
 
 from gridseries.metrics import MAIN_METRICS
-from gridseries.queries.common_sql import LATEST, NOW, RECORD_FIGURES
+from gridseries.queries.common_sql import LATEST, NOW, RECORD_FIGURES, latest_of
+from gridseries.queries.ingestion_sql import ACCEPTED_POSTS_SQL, FEED_VERSIONS_SQL
 
 
 def _iso(column: str) -> str:
@@ -20,23 +21,45 @@ def _pivoted(*metrics: str) -> str:
     return ", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in metrics)
 
 
+def _anomaly_listing(flags: str) -> str:
+    return _listing(
+        f"""{flags} WHERE metric = 'consommation'
+            AND ts BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND {NOW}""",
+        """ts, source, value NULLS FIRST, inserted_at,
+           zscore, mean, std, threshold, dow, "hour", "minute" """,
+        1000,
+    )
+
+
+_NEWEST_FIRST = "ts DESC, ukey, version, inserted_at, value NULLS FIRST, source"
+
 MEASUREMENT_LISTING_SQL = _listing(
     """measurements WHERE metric = 'consommation'
        AND ts BETWEEN TIMESTAMPTZ '2024-04-01 00:00:00+00' AND TIMESTAMPTZ '2024-04-08 00:00:00+00'
     """,
-    "ts DESC, ukey, version, inserted_at, value NULLS FIRST, source",
+    _NEWEST_FIRST,
     5000,
 )
 
 LATEST_LISTING_SQL = f"WITH {LATEST} {_listing('latest', 'ts DESC, ukey', 100)}"
 
-ANOMALY_LISTING_SQL = _listing(
-    f"""anomalies WHERE metric = 'consommation'
-        AND ts BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND {NOW}""",
-    """ts, source, value NULLS FIRST, inserted_at,
-       zscore, mean, std, threshold, dow, "hour", "minute" """,
-    1000,
-)
+ANOMALY_LISTING_SQL = _anomaly_listing("anomalies")
+
+_LOAD_SINCE_MIDNIGHT = f"store WHERE metric = 'consommation' AND ts >= date_trunc('day', {NOW})"
+
+LISTINGS_AFTER_LOADING_SQL = f"""
+    WITH store AS (FROM measurements UNION ALL FROM ({FEED_VERSIONS_SQL})),
+    flags AS (FROM anomalies UNION ALL BY NAME FROM ({ACCEPTED_POSTS_SQL}))
+    SELECT endpoint, row_no, ts, source, metric, value, ukey, version, zscore, inserted_at,
+           (SELECT count(*) FROM store) AS total_rows
+    FROM (
+        SELECT 'measurements' AS endpoint, *
+        FROM ({_listing(_LOAD_SINCE_MIDNIGHT, _NEWEST_FIRST, 5000)})
+        UNION ALL BY NAME
+        SELECT 'latest' AS endpoint, *
+        FROM ({_listing(f"({latest_of('store')})", "ts DESC, ukey", 5000)})
+        UNION ALL BY NAME
+        SELECT 'anomalies' AS endpoint, * FROM ({_anomaly_listing("flags")}))"""
 
 REQUEST_ANSWERS_SQL = f"""
     WITH {LATEST},

@@ -14,6 +14,19 @@ COMPACTED_STORE_SQL = """
         PARTITION BY ukey, version
         ORDER BY inserted_at DESC, value DESC NULLS LAST, ts DESC, source DESC, metric DESC) = 1"""
 
+REPAIRED_CHAINS_SQL = f"""
+    WITH kept AS (
+        FROM ({COMPACTED_STORE_SQL}) WINDOW chain AS (PARTITION BY ukey ORDER BY version)
+        QUALIFY row_number() OVER chain = 1 OR value IS DISTINCT FROM lag(value) OVER chain),
+    numbered AS (
+        SELECT *, row_number() OVER chain AS number, lead(version) OVER chain AS next_version
+        FROM kept WINDOW chain AS (PARTITION BY ukey ORDER BY version))
+    SELECT k.ts, k.source, k.metric, k.value, k.ukey, number AS version, k.inserted_at,
+           k.version AS old_version, count(*) AS stored_rows
+    FROM numbered k JOIN measurements m
+      ON m.ukey = k.ukey AND m.version >= k.version AND coalesce(m.version < next_version, true)
+    GROUP BY ALL"""
+
 SNAPSHOT_SQL = f"""
     WITH {LATEST}, past AS ({latest_of(f"measurements WHERE inserted_at <= {_WEEK_START}")})
     SELECT p.*, l.value AS current_value, l.version AS current_version,

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridseries import Inputs, Warehouse
+from gridseries.functions.instants import DAY
 from gridseries.operators.latest import STORED_COLUMNS, known_at
-from gridseries.operators.logs import level_counts
-from gridseries.plans.detection import publish_baseline
+from gridseries.operators.logs import DETECTION_INTERVAL, level_counts
+from gridseries.operators.seasonal import FLAG_COLUMNS
+from gridseries.plans.detection import publish_baseline, run_due_detections
+from gridseries.plans.ingestion import import_anomalies
 from gridseries.queries.clock import NOW
 from gridseries.queries.ingestion import added_versions, with_copy_of_store
 from gridseries.streaming import current, health, ingestion, scoring
@@ -31,6 +34,19 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return added_versions(warehouse)
 
 
+def stream_ingest_and_detect(
+    spark: SparkSession, data_dir: str, start: datetime = NOW, end: datetime = NOW + DAY
+) -> DataFrame:
+    """Run ingestion and scheduled detection for a day, and return the whole anomalies table."""
+    inputs, first_run = Inputs(spark, data_dir), start + DETECTION_INTERVAL
+    warehouse = with_copy_of_store(inputs)
+    import_anomalies(inputs.anomalies, warehouse)
+    service = partial(ingestion.start_service, first_run=first_run, last_run=end)
+    _replay(inputs.feed_pages, "polled_at", service, warehouse)
+    run_due_detections(warehouse, first_run, end)
+    return warehouse.anomalies.read().select(*FLAG_COLUMNS, "inserted_at")
+
+
 def stream_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions in the stream of posted readings, late corrections included."""
     readings, warehouse = Inputs(spark, data_dir).readings, Warehouse.scratch(spark)
@@ -43,7 +59,7 @@ def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load rows that were anomalous by the baseline of the moment they were stored."""
     measurements, warehouse = Inputs(spark, data_dir).measurements, Warehouse.scratch(spark)
     _replay(measurements, "inserted_at", scoring.start_detection, warehouse)
-    return warehouse.arrival_flags.read().select(
+    return warehouse.anomalies.read().select(
         "ts", "source", "ukey", "version", "inserted_at", "value", "zscore", "mean", "std"
     )
 
@@ -68,7 +84,7 @@ def stream_daily_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts that the stream keeps up to date. A revision is not counted as new data."""
     measurements, warehouse = Inputs(spark, data_dir).measurements, Warehouse.scratch(spark)
     _replay(measurements, "inserted_at", current.start_current_tables, warehouse)
-    return warehouse.live_actuals.read()
+    return warehouse.live_actuals.read().drop("data_month")
 
 
 def stream_insert_volume(spark: SparkSession, data_dir: str) -> DataFrame:

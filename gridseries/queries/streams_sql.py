@@ -2,7 +2,7 @@
 
 from gridseries.queries.anomalies_sql import FINITE_LOADS, METRIC_BASELINES_SQL
 from gridseries.queries.common_sql import DEVIATION, LATEST, NOW, SLOT, VALID_READINGS, key_text
-from gridseries.queries.ingestion_sql import versions_of
+from gridseries.queries.ingestion_sql import FEED_VERSIONS_SQL, versions_of
 
 STREAMED_VERSIONS_SQL = f"""
     WITH {VALID_READINGS}
@@ -24,6 +24,26 @@ ARRIVAL_FLAGS_SQL = f"""
     SELECT ts, source, ukey, version, inserted_at, value, (value - mean) / std AS zscore, mean, std
     FROM scored JOIN baseline USING (dow, "hour", "minute", inserted_at) WHERE abs(zscore) >= 3"""
 
+SCHEDULED_FLAGS_SQL = f"""
+    WITH taken AS (
+        SELECT *, {SLOT} FROM (FROM measurements UNION ALL FROM ({FEED_VERSIONS_SQL}))
+        WHERE metric = 'consommation' AND NOT isnan(value)),
+    runs AS (
+        SELECT run, run - INTERVAL 84 DAY AS oldest, run - INTERVAL 24 HOUR AS border
+        FROM generate_series({NOW} + INTERVAL 15 MINUTE, {NOW} + INTERVAL 24 HOUR,
+                             INTERVAL 15 MINUTE) AS due(run)),
+    seen AS (FROM taken JOIN runs ON inserted_at <= run AND ts BETWEEN oldest AND run),
+    baseline AS (
+        SELECT run, dow, "hour", "minute", avg(value) AS mean,
+               stddev_samp(value) FILTER (isfinite(value)) AS std
+        FROM seen WHERE ts < border GROUP BY ALL
+        HAVING count(*) >= 20 AND min(value) < max(value) AND bool_and(isfinite(value)))
+    SELECT ts, source, metric, value, (value - mean) / std AS zscore, mean, std,
+           3::DOUBLE AS threshold, dow, "hour", "minute", run AS inserted_at
+    FROM seen JOIN baseline USING (run, dow, "hour", "minute")
+    WHERE ts >= border AND abs(zscore) >= 3
+    UNION ALL FROM anomalies"""
+
 READING_SCORES_SQL = f"""
     WITH {VALID_READINGS}
     SELECT seq, ts, source, value, (value - mean) / std AS zscore,

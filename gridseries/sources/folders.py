@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -20,13 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> Iterator[str]:
+def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, without those that Spark hides. A missing folder has none."""
     filesystem, location = _locate(spark, path)
-    for status in filesystem.listStatus(location) if filesystem.exists(location) else ():
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name
+    if not filesystem.exists(location):
+        return []
+    # Joined in the JVM, the names reach Python in one call instead of several for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        filesystem.listStatus(location)
+    )
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (child.rpartition("/")[2] for child in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -35,6 +39,13 @@ def create(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     filesystem, location = _locate(spark, path)

@@ -18,10 +18,15 @@ class Inputs:
 
     @property
     def measurements(self) -> DataFrame:
-        """The store: every version of every figure. One that does not exist yet is empty."""
+        """The store: every version of every figure."""
+        return self._read("measurements", schemas.MEASUREMENTS)
+
+    @property
+    def measurements_so_far(self) -> DataFrame:
+        """The store, for counting and for ingestion: one that does not exist yet is empty."""
         if not folders.exists(self.spark, f"{self.folder}/measurements.parquet"):
             return no_rows(self.spark, schemas.MEASUREMENTS)
-        return self._read("measurements", schemas.MEASUREMENTS)
+        return self.measurements
 
     @property
     def anomalies(self) -> DataFrame:

@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# By default a file stream silently skips files a week older than the newest, such as restored ones.
+NO_AGE_LIMIT = {"maxFileAge": "365000d"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_PAGE_NAME = r"/(\d+)-(\d+)[^/]*$"
+_PAGE_NAME = r"^(\d+)-(\d+)"
 
 
 def page_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The feed replies below `folder`, each in a file `<poll id>-<offset>.json`, as `FEED_PAGES`.
 
-    A file with another name counts as a poll of its own.
+    A file with another name counts as a poll of its own. The extra column `page_order` ranks pages
+    with the same time by poll, offset and name. Nothing depends on the folder that a file is in.
     """
-    file_id = F.xxhash64("path")
-    poll_id, offset = (F.regexp_extract("path", _PAGE_NAME, group) for group in (1, 2))
+    name = _file_name()
+    file_id = F.xxhash64(name, "content")
+    poll_id = F.regexp_extract(name, _PAGE_NAME, 1).try_cast("bigint")
+    offset = F.zeroifnull(F.regexp_extract(name, _PAGE_NAME, 2).try_cast("int"))
     return _files(spark, folder, "*.json", streaming).select(
         file_id.alias("page_id"),
-        F.coalesce(poll_id.try_cast("bigint"), file_id).alias("poll_id"),
+        F.coalesce(poll_id, file_id).alias("poll_id"),
         F.col("modificationTime").alias("polled_at"),
-        F.zeroifnull(offset.try_cast("int")).alias("page_offset"),
+        offset.alias("page_offset"),
         F.col("content").cast("string").alias("body"),
+        F.struct(poll_id, offset, name, file_id).alias("page_order"),
     )
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files below `folder` as `HISTORY_ARCHIVES`."""
     return _files(spark, folder, "*.{zip,ZIP}", streaming=False).select(
-        F.xxhash64("path").alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.xxhash64(_file_name(), "content").alias("archive_id"),
+        _file_name().alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )
 
 
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
 def _files(spark: SparkSession, folder: str, pattern: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**NO_AGE_LIMIT) if streaming else spark.read
     return reader.load(
         folder, "binaryFile", _BINARY_FILE, pathGlobFilter=pattern, recursiveFileLookup=True
     )

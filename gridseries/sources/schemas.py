@@ -45,8 +45,13 @@ REFUSED_REQUESTS = f"{READ_REQUESTS}, refusal string"
 
 POSTED_VERSIONS = f"{MEASUREMENTS}, seq bigint"
 
-# `post_id` traces a flag back to its post. It is null for flags that a detection job made.
-STORED_ANOMALIES = f"{ANOMALIES}, post_id bigint"
+# A posted flag is traced back by `post_id`, and one raised on arrival by `ukey` and `version`.
+STORED_ANOMALIES = f"{ANOMALIES}, post_id bigint, ukey string, version bigint"
+
+# A page, reading or post that a job has taken in. `digest` is a hash of all its columns.
+INTAKE = "input_id bigint, arrived_at timestamp, digest bigint"
+
+REMOVED_ROWS = f"{MEASUREMENTS}, reason string, copies bigint"
 
 # Derived tables.
 
@@ -63,7 +68,7 @@ BASELINE = "metric string, dow int, hour int, minute int, mean double, std doubl
 DISTINCT_ANOMALIES = """
     ts timestamp, source string, metric string, value double,
     zscore double, mean double, std double, threshold double,
-    inserted_at timestamp, origin string, copies bigint"""
+    inserted_at timestamp, origin string, copies bigint, posted_copies bigint"""
 
 BACKFILLED_ANOMALIES = """
     run_at timestamp, ts timestamp, source string, ukey string, version bigint,
@@ -102,8 +107,6 @@ ALERT_EVENTS = """
 
 # Streaming.
 
-ARRIVAL_FLAGS = f"{ANOMALIES}, ukey string, version bigint"
-
 VALUE_SUMMARIES = """
     ts timestamp, inserted_at timestamp,
     n bigint, mean double, m2 double, low double, high double"""
@@ -115,6 +118,10 @@ INSERT_WINDOWS = """
     window_start timestamp,
     inserted_rows bigint, revision_rows bigint, null_rows bigint, late_rows bigint"""
 
+PAIRABLE_ROWS = """
+    perimetre string, nature string, ts timestamp, metric string,
+    value double, version bigint, inserted_at timestamp, row_no bigint"""
+
 FORECAST_ERRORS = """
     perimetre string, nature string, ts timestamp, actual_version bigint, forecast_version bigint,
     actual double, forecast double, forecast_error double"""

@@ -8,34 +8,36 @@ A table takes one writer at a time, on a file system that renames folders atomic
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gridseries.functions.instants import utc_date, utc_month
+from gridseries.functions.instants import midnight, utc_date, utc_month
+from gridseries.functions.keys import key_month
 from gridseries.session import writing_microseconds
 from gridseries.sources import folders
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column that is derived from one of the table's time columns."""
+    """A partition column that is derived from one of the table's columns."""
 
     name: str
     data_type: str
-    time_column: str
+    column: str
     derive: Callable[[Column | str], Column]
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         """`rows` with the partition column."""
-        return rows.withColumn(self.name, self.derive(self.time_column))
+        return rows.withColumn(self.name, self.derive(self.column))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, full files. Large ones are split again."""
@@ -43,7 +45,7 @@ class Partitioning:
 
     def values_in(self, rows: DataFrame) -> list:
         """The partitions that `rows` fall in."""
-        return rows.agg(F.collect_set(self.derive(self.time_column))).first()[0]
+        return rows.agg(F.collect_set(self.derive(self.column))).first()[0]
 
     def select(self, table_rows: DataFrame, values: list) -> DataFrame:
         """Some partitions of a table that has been read, without the partition column."""
@@ -53,6 +55,11 @@ class Partitioning:
 BY_MONTH = Partitioning("ts_month", "int", "ts", utc_month)
 BY_DAY = Partitioning("ts_day", "date", "ts", utc_date)
 BY_ORIGIN = Partitioning("origin_second", "bigint", "origin", F.unix_seconds)
+BY_DATA_MONTH = Partitioning("data_month", "int", "data_day", lambda day: utc_month(midnight(day)))
+BY_ARRIVAL_MONTH = Partitioning("arrival_month", "int", "arrived_at", utc_month)
+# A second level below the time. It adds a folder only for the rare rows whose key names another
+# month than their `ts`, and so lets a lookup by key skip months without missing those.
+BY_KEY_MONTH = Partitioning("key_month", "int", "ukey", key_month)
 
 
 @dataclass(frozen=True)
@@ -61,6 +68,11 @@ class _Table:
     path: str
     schema: str
     partitioning: Partitioning | None = None
+    inner_partitioning: Partitioning | None = None
+
+    @property
+    def _levels(self) -> list[Partitioning]:
+        return [level for level in (self.partitioning, self.inner_partitioning) if level]
 
     def _published(self, prefix: str) -> Iterator[str]:
         for name in folders.children(self.spark, self.path):
@@ -69,10 +81,8 @@ class _Table:
             yield name.removeprefix(prefix)
 
     def _scan(self, paths: list[str], *folder_columns: str) -> DataFrame:
-        columns = [self.schema, *folder_columns]
-        if self.partitioning:
-            columns.append(f"{self.partitioning.name} {self.partitioning.data_type}")
-        schema = ", ".join(columns)
+        partition_columns = (f"{level.name} {level.data_type}" for level in self._levels)
+        schema = ", ".join([self.schema, *folder_columns, *partition_columns])
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
@@ -84,11 +94,11 @@ class _Table:
     def _stage(self, rows: DataFrame) -> tuple[str, int]:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         rows = self._conformed(rows)
-        partition_by = []
-        if layout := self.partitioning:
+        partition_by = [level.name for level in self._levels]
+        if partition_by:
+            rows = rows.withColumns({lv.name: lv.derive(lv.column) for lv in self._levels})
             # Files in time order let both time filters and key ranges skip row groups.
-            rows = layout.added_to(rows).sortWithinPartitions(layout.name, layout.time_column)
-            partition_by = [layout.name]
+            rows = rows.sortWithinPartitions(*partition_by, self.partitioning.column)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         with writing_microseconds(rows.sparkSession):
@@ -97,100 +107,241 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that only grows, laid out as `batch=<name>/<partition>/`."""
+    """A table that only grows, laid out as `batch=<name>~<number>/<partition>/`.
+
+    `fold` copies the small batches of frequent writes into a few large files, which `read` then
+    opens instead. The batch folders stay complete for any other reader of Parquet.
+    """
+
+    # A partition of the folded copy is merged into one folder when it has this many.
+    MAX_FOLDS = 32
 
     def batches(self) -> list[str]:
         """The names of the batches appended so far."""
-        return sorted(self._published("batch="))
+        return sorted(self._numbers())
 
     def has(self, batch: str) -> bool:
         """Whether a batch of that name has been appended."""
-        return folders.exists(self.spark, f"{self.path}/batch={batch}")
+        return batch in self._numbers()
 
-    def read(self) -> DataFrame:
-        """All rows, with their `batch` and partition. A table not yet written is empty."""
-        return self._scan([self.path] if any(self._published("batch=")) else [], "batch string")
+    def position(self) -> int:
+        """The number of the last batch, for a later `read(after=...)`."""
+        return max(self._numbers().values(), default=0)
+
+    def read(self, after: int = 0) -> DataFrame:
+        """The rows appended after a `position`, by default all, with their `batch` and partition.
+
+        A table not yet written is empty.
+        """
+        through = self._folded.notes().get("through", 0)
+        rows = self._read_batches(max(after, through))
+        if after < through:
+            covered = F.col("batch_no").between(after + 1, through)
+            rows = rows.unionByName(self._folded.read().where(covered))
+        return rows.drop("batch_no")
 
     def append(self, rows: DataFrame, batch: str) -> int:
         """Add `rows` unless that batch is already there, and return how many were added."""
         if self.has(_checked(batch)):
             return 0
         staged, count = self._stage(rows)
-        folders.publish(self.spark, staged, f"{self.path}/batch={batch}")
+        folders.publish(self.spark, staged, f"{self.path}/batch={batch}~{self.position() + 1}")
         return count
 
+    def fold(self) -> int:
+        """Fold the batches appended since the last time, and return how many they were.
 
-class _Snapshot(NamedTuple):
-    number: int
-    batch: str
-    path: str
+        No row changes, and the table's writer may go on meanwhile.
+        """
+        folded, position = self._folded, self.position()
+        through = folded.notes().get("through", 0)
+        if position > through:
+            crowded = folded.partitions_in_parts(self.MAX_FOLDS)
+            rows = self._read_batches(through).where(F.col("batch_no") <= position)
+            rows = rows.unionByName(folded.read(crowded))
+            day = utc_date(self.partitioning.column) if self.partitioning else F.lit(0)
+            gathered = rows.withColumn("day", day).hint("rebalance", "day")
+            folded.extend(gathered, "", crowded, {"through": position})
+        return position - through
+
+    @property
+    def _folded(self) -> SnapshotTable:
+        schema = f"{self.schema}, batch string, batch_no bigint"
+        return SnapshotTable(self.spark, f"{self.path}/_folded", schema, *self._levels)
+
+    def _numbers(self) -> dict[str, int]:
+        named = (folder.rpartition("~") for folder in self._published("batch="))
+        return {name: int(number) for name, _, number in named}
+
+    def _read_batches(self, after: int) -> DataFrame:
+        later = [f"{self.path}/batch={name}~{n}" for name, n in self._numbers().items() if n > after]
+        rows = self._scan([self.path] if later and not after else later, "batch string")
+        name, number = (F.substring_index("batch", "~", side) for side in (1, -1))
+        return rows.withColumns({"batch": name, "batch_no": number.cast("bigint")})
+
+
+class _Manifest(NamedTuple):
+    """Per partition value, the folders that make it up, oldest first; and the writer's notes."""
+
+    parts: dict[str, list[str]]
+    notes: dict
 
 
 class SnapshotTable(_Table):
     """A table that is replaced, whole or by partition, laid out as `snapshot=<n>-<batch>/`.
 
-    Readers see the newest copy of each partition. Older copies stay for whoever is still reading
-    them; `superseded` lists them for a retention policy to expire.
+    A snapshot holds what was written with it, and a manifest that names all current folders, so a
+    read opens only the newest. Older folders stay for whoever is still reading them; `superseded`
+    lists them for a retention policy to expire.
     """
 
+    def batches(self) -> list[str]:
+        """The names under which changes have been made so far."""
+        return [snapshot.partition("-")[2] for snapshot in self._published("snapshot=")]
+
     def has(self, batch: str) -> bool:
-        """Whether a replacement has been made under that batch name."""
-        return any(snapshot.batch == batch for snapshot in self._snapshots())
+        """Whether a change has been made under that batch name."""
+        return batch in self.batches()
 
-    def read(self) -> DataFrame:
-        """The current rows, with their partition. A table not yet written is empty."""
-        current = [copies[-1] for copies in self._copies().values()]
-        return self._scan(current, "snapshot string").drop("snapshot")
+    def notes(self) -> dict:
+        """What the writer recorded together with the last change."""
+        return self._manifest().notes
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. A table not yet written is empty."""
+        current = [folder for parts in self._parts(partitions) for folder in parts]
+        return self._scan_parts(current).drop("snapshot")
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
-        return [path for copies in self._copies().values() for path in copies[:-1]]
+        current = {folder for parts in self._parts() for folder in parts}
+        return [
+            f"{self.path}/{folder}"
+            for snapshot in self._published("snapshot=")
+            for value in self._values_in(f"{self.path}/snapshot={snapshot}")
+            if (folder := self._folder(snapshot, value)) not in current
+        ]
 
     def has_partition(self, value: object) -> bool:
         """Whether a partition has been written, even without rows."""
-        return str(value) in self._copies()
+        return str(value) in self._manifest().parts
 
-    def partitions_of(self, batch: str) -> list[str]:
-        """The values of the partitions that a batch replaced."""
-        (snapshot,) = (snapshot for snapshot in self._snapshots() if snapshot.batch == batch)
-        return list(self._partitions(snapshot))
+    def partitions_in_parts(self, count: int = 1) -> list[str]:
+        """The values of the partitions that consist of `count` folders or more."""
+        return [value for value, parts in self._manifest().parts.items() if len(parts) >= count]
 
-    def replace(self, rows: DataFrame, batch: str = "", partitions: Iterable[object] = ()) -> int:
+    def partitions_of(self, batch: str) -> list[str]:
+        """The values of the partitions that a batch changed."""
+        (snapshot,) = (s for s in self._published("snapshot=") if s.partition("-")[2] == batch)
+        return self._values_in(f"{self.path}/snapshot={snapshot}")
+
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: str = "",
+        partitions: Iterable[object] = (),
+        notes: Mapping | None = None,
+    ) -> int:
         """Replace the table with `rows`, and return how many were written.
 
         In a partitioned table only the partitions that `rows` fall in are replaced, along with
         those named in `partitions`, which may thus be emptied. A named batch is applied once.
         """
+        return self._commit(rows, batch, partitions, notes, extending=False)
+
+    def extend(
+        self,
+        rows: DataFrame,
+        batch: str = "",
+        replacing: Iterable[object] = (),
+        notes: Mapping | None = None,
+    ) -> int:
+        """Like `replace`, but only the partitions in `replacing` lose the rows that they had."""
+        return self._commit(rows, batch, replacing, notes, extending=True)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch: str,
+        replacing: Iterable[object],
+        notes: Mapping | None,
+        extending: bool,
+    ) -> int:
         if batch and self.has(_checked(batch)):
             return 0
         staged, count = self._stage(rows)
-        for value in partitions:
+        replacing = set(map(str, replacing))
+        for value in filter(None, replacing):
             folders.create(self.spark, f"{staged}/{self.partitioning.name}={value}")
-        number = max((snapshot.number for snapshot in self._snapshots()), default=0) + 1
-        folders.publish(self.spark, staged, f"{self.path}/snapshot={number:010d}-{batch}")
+        number = int(max(self._published("snapshot="), default="0").partition("-")[0]) + 1
+        snapshot, parts = f"{number:010d}-{batch}", self._manifest().parts
+        for value in self._values_in(staged):
+            earlier = parts.get(value, []) if extending and value not in replacing else []
+            parts[value] = [*earlier, self._folder(snapshot, value)]
+        manifest = json.dumps(_Manifest(parts, dict(notes or {}))._asdict())
+        folders.write_file(self.spark, f"{staged}/_manifest.json", manifest.encode())
+        folders.publish(self.spark, staged, f"{self.path}/snapshot={snapshot}")
         return count
 
-    def _snapshots(self) -> list[_Snapshot]:
-        snapshots = []
-        for name in self._published("snapshot="):
-            number, _, batch = name.partition("-")
-            snapshots.append(_Snapshot(int(number), batch, f"{self.path}/snapshot={name}"))
-        return sorted(snapshots)
+    def _manifest(self) -> _Manifest:
+        newest = max(self._published("snapshot="), default=None)
+        if newest is None:
+            return _Manifest({}, {})
+        content = folders.read_file(self.spark, f"{self.path}/snapshot={newest}/_manifest.json")
+        return _Manifest(**json.loads(content))
+
+    def _parts(self, partitions: Iterable[object] | None = None) -> list[list[str]]:
+        parts = self._manifest().parts
+        wanted = parts if partitions is None else set(map(str, partitions))
+        return [own for value, own in parts.items() if value in wanted]
 
-    def _partitions(self, snapshot: _Snapshot) -> dict[str, str]:
-        """A snapshot's folders by partition value. Without partitioning it is its only folder."""
+    def _scan_parts(self, parts: list[str]) -> DataFrame:
+        return self._scan([f"{self.path}/{folder}" for folder in parts], "snapshot string")
+
+    def _values_in(self, path: str) -> list[str]:
+        """The partition values in a written folder. Without partitioning there is one, empty."""
         if not self.partitioning:
-            return {"": snapshot.path}
-        names = folders.children(self.spark, snapshot.path)
-        return {name.partition("=")[2]: f"{snapshot.path}/{name}" for name in names}
-
-    def _copies(self) -> dict[str, list[str]]:
-        """The folders holding each partition, oldest first."""
-        copies: dict[str, list[str]] = {}
-        for snapshot in self._snapshots():
-            for value, path in self._partitions(snapshot).items():
-                copies.setdefault(value, []).append(path)
-        return copies
+            return [""]
+        return [name.partition("=")[2] for name in folders.children(self.spark, path)]
+
+    def _folder(self, snapshot: str, value: str) -> str:
+        return f"snapshot={snapshot}" + (f"/{self.partitioning.name}={value}" if value else "")
+
+
+class UpsertTable(SnapshotTable):
+    """A partitioned table with one row per `ukey`, to which changed rows are added as deltas."""
+
+    # A partition of this many folders is rewritten as one by the next change to it.
+    MAX_PARTS = 12
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. Only deltas are grouped by key."""
+        parts = self._parts(partitions)
+        whole = self._scan_parts([first for first, *deltas in parts if not deltas])
+        bases = self._scan_parts([first for first, *deltas in parts if deltas])
+        changes = self._scan_parts([delta for _, *deltas in parts for delta in deltas])
+        key = ["ukey", *(level.name for level in self._levels)]
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("snapshot")))
+        newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        unchanged = bases.join(changes, key, "left_anti")
+        return whole.unionByName(unchanged).unionByName(newest).drop("snapshot")
+
+    def read_unmerged(self) -> DataFrame:
+        """A plain scan: the current rows, and some of the rows that they replaced."""
+        return super().read()
+
+    def upsert(self, rows: DataFrame, batch: str, touched: list, vacated: list) -> int:
+        """Put `rows`, which fall in the partitions `touched`, in place of their keys' rows.
+
+        `vacated` names the partitions out of which one of those keys moves. They are rewritten.
+        """
+        crowded = set(map(str, touched)) & set(self.partitions_in_parts(self.MAX_PARTS))
+        rewritten = crowded | set(map(str, vacated))
+        written = self._conformed(self.partitioning.gathered(rows))
+        if rewritten:
+            kept = self.read(rewritten).join(rows, "ukey", "left_anti")
+            written = written.unionByName(self._conformed(kept))
+        return self.extend(written, batch, rewritten)
 
 
 class StreamTable(_Table):

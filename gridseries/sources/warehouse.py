@@ -7,12 +7,16 @@ from pyspark.sql import SparkSession
 from gridseries.session import apply_defaults, scratch_path
 from gridseries.sources import schemas
 from gridseries.sources.tables import (
+    BY_ARRIVAL_MONTH,
+    BY_DATA_MONTH,
     BY_DAY,
+    BY_KEY_MONTH,
     BY_MONTH,
     BY_ORIGIN,
     AppendTable,
     SnapshotTable,
     StreamTable,
+    UpsertTable,
 )
 
 
@@ -29,21 +33,30 @@ class Warehouse:
         def replaced(name: str, *layout) -> SnapshotTable:
             return SnapshotTable(spark, f"{root}/{name}", *layout)
 
+        def upserted(name: str, *layout) -> UpsertTable:
+            return UpsertTable(spark, f"{root}/{name}", *layout, BY_KEY_MONTH)
+
         def streamed(name: str, *layout) -> StreamTable:
             return StreamTable(spark, f"{root}/{name}", *layout)
 
         # What was ingested, and what was turned away.
-        self.measurements = appended("measurements", schemas.MEASUREMENTS, BY_MONTH)
+        self.measurements = appended("measurements", schemas.MEASUREMENTS, BY_MONTH, BY_KEY_MONTH)
         self.anomalies = appended("anomalies", schemas.STORED_ANOMALIES, BY_MONTH)
         self.history_readings = appended("history_readings", schemas.PARSED_INPUT)
         self.rejected_input = appended("quarantine/input", schemas.PARSED_INPUT)
         self.rejected_readings = appended("quarantine/readings", schemas.REJECTED_READINGS)
         self.rejected_posts = appended("quarantine/anomaly_posts", schemas.REJECTED_POSTS)
         self.refused_requests = appended("quarantine/read_requests", schemas.REFUSED_REQUESTS)
+        self.removed_rows = appended("quarantine/removed_rows", schemas.REMOVED_ROWS)
+
+        # Which input rows each batch of a table was made from.
+        self.store_intake = appended("intake/measurements", schemas.INTAKE, BY_ARRIVAL_MONTH)
+        self.anomalies_intake = appended("intake/anomalies", schemas.INTAKE, BY_ARRIVAL_MONTH)
+        self.flags_intake = appended("intake/distinct_flags", schemas.INTAKE, BY_ARRIVAL_MONTH)
 
         # Derived in batch.
-        self.latest = replaced("latest", schemas.MEASUREMENTS, BY_MONTH)
-        self.coverage = replaced("coverage", schemas.COVERAGE)
+        self.latest = upserted("latest", schemas.MEASUREMENTS, BY_MONTH)
+        self.coverage = replaced("coverage", schemas.COVERAGE, BY_DATA_MONTH)
         self.baseline = replaced("baseline", schemas.BASELINE)
         self.distinct_flags = replaced("distinct_flags", schemas.DISTINCT_ANOMALIES, BY_MONTH)
         self.backfilled_flags = replaced("backfilled_flags", schemas.BACKFILLED_ANOMALIES, BY_MONTH)
@@ -59,16 +72,18 @@ class Warehouse:
         self.model_decisions = appended("model_decisions", schemas.MODEL_DECISIONS)
 
         # Kept up to date by streams.
-        self.posted_versions = appended("live/versions", schemas.POSTED_VERSIONS, BY_MONTH)
-        self.live_latest = replaced("live/latest", schemas.COUNTED_LATEST, BY_DAY)
-        self.live_actuals = replaced("live/daily_actuals", schemas.DAILY_ACTUALS)
-        self.arrival_flags = appended("live/anomalies", schemas.ARRIVAL_FLAGS, BY_MONTH)
+        self.posted_versions = appended(
+            "live/versions", schemas.POSTED_VERSIONS, BY_MONTH, BY_KEY_MONTH
+        )
+        self.live_latest = upserted("live/latest", schemas.COUNTED_LATEST, BY_DAY)
+        self.live_actuals = replaced("live/daily_actuals", schemas.DAILY_ACTUALS, BY_DATA_MONTH)
         self.value_summaries = appended("live/value_summaries", schemas.VALUE_SUMMARIES)
         self.insert_windows = appended("live/insert_windows", schemas.INSERT_WINDOWS)
         self.last_deliveries = replaced("live/last_deliveries", schemas.LAST_DELIVERIES)
         self.silence_events = appended("live/silence_events", schemas.SILENCE_ALERTS)
         self.reading_scores = streamed("live/reading_scores", schemas.READING_SCORES)
-        self.forecast_errors = streamed("live/forecast_errors", schemas.FORECAST_ERRORS)
+        self.pairable_rows = appended("live/pairable_rows", schemas.PAIRABLE_ROWS, BY_MONTH)
+        self.forecast_errors = appended("live/forecast_errors", schemas.FORECAST_ERRORS)
         self.shipped_lines = streamed("live/shipped_lines", schemas.SHIPPED_LINES, BY_DAY)
 
     @classmethod
@@ -76,6 +91,14 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder, for a trial run."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def append_tables(self) -> dict[str, AppendTable]:
+        """The tables that gain a folder with every write, by name."""
+        return {name: t for name, t in vars(self).items() if isinstance(t, AppendTable)}
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its position. It lives with the tables that it describes."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def stream_identity(self, stream: str) -> str:
+        """Where the warehouse records which checkpoint of a stream has written its tables."""
+        return f"{self.root}/streams/{stream}"

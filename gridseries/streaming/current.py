@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridseries.functions.instants import midnight
+from gridseries.functions.instants import month_number
 from gridseries.operators.coverage import daily_actuals
 from gridseries.operators.logs import INGEST_INTERVAL
 from gridseries.plans.maintenance import merge_latest
@@ -32,9 +33,9 @@ def start_current_tables(
 
 
 def _recount(warehouse: Warehouse, batch: str) -> None:
-    """Counting the rewritten partitions afresh drops superseded rows and emptied cells alike."""
-    latest, layout = warehouse.live_latest, warehouse.live_latest.partitioning
-    rewritten = latest.partitions_of(batch)
-    recounted = daily_actuals(layout.select(latest.read(), rewritten))
-    kept = warehouse.live_actuals.read().where(~layout.derive(midnight("data_day")).isin(rewritten))
-    warehouse.live_actuals.replace(kept.unionByName(recounted), batch)
+    """Counting the changed days afresh drops superseded rows and emptied cells alike."""
+    days = list(map(date.fromisoformat, warehouse.live_latest.partitions_of(batch)))
+    months = set(map(month_number, days))
+    recounted = daily_actuals(warehouse.live_latest.read(days))
+    kept = warehouse.live_actuals.read(months).where(~F.col("data_day").isin(days))
+    warehouse.live_actuals.replace(recounted.union(kept.select(*recounted.columns)), batch, months)

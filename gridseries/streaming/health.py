@@ -2,61 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridseries.functions.instants import DAY, HOUR, MINUTE, instant, period_index, shifted
+from gridseries.functions.instants import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_to,
+    instant,
+    period_index,
+    shifted,
+)
 from gridseries.operators.logs import shipped_lines
 from gridseries.plans.runs import batch_of_time
-from gridseries.session import cached, materialize
+from gridseries.session import materialize
 from gridseries.sources import schemas
 from gridseries.sources.tables import no_rows
 from gridseries.sources.warehouse import Warehouse
-from gridseries.streaming.runner import start, start_batches
+from gridseries.streaming.runner import start, start_batches, wall_clock, with_heartbeat
 
 LONGEST_SILENCE = 3 * HOUR
 
 
 def start_insert_volume(
-    measurements: DataFrame,
-    warehouse: Warehouse,
-    every: timedelta | None = MINUTE,
-    lateness: timedelta = HOUR,
+    measurements: DataFrame, warehouse: Warehouse, every: timedelta | None = MINUTE
 ) -> StreamingQuery:
     """Count stored rows per five minutes of load time; `insert_windows` reads the result.
 
-    A window is written whenever it changes, so the newest one shows while it is still open.
-    Rows may arrive `lateness` out of load order.
+    Each micro-batch appends its own counts, so there is no state and no row is too late.
     """
-    counts = (
-        measurements.withWatermark("inserted_at", f"{lateness.total_seconds()} seconds")
-        .groupBy(F.window("inserted_at", "5 minutes"))
-        .agg(
+
+    def count(arrived: DataFrame, batch: str) -> None:
+        counts = arrived.groupBy(floor_to("inserted_at", 5 * MINUTE).alias("window_start")).agg(
             F.count("*").alias("inserted_rows"),
             F.count_if(F.col("version") > 1).alias("revision_rows"),
             F.count_if(F.col("value").isNull()).alias("null_rows"),
             F.count_if(F.col("inserted_at") > shifted("ts", DAY)).alias("late_rows"),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def record(changed: DataFrame, batch: str) -> None:
-        # A replayed batch is not written again, but it must be computed to commit the state.
-        with cached(changed):
-            if changed.count():
-                warehouse.insert_windows.append(changed, batch)
+        warehouse.insert_windows.append(counts, batch)
 
-    return start_batches(counts, record, "insert_volume", warehouse, every, output_mode="update")
+    return start_batches(measurements, count, "insert_volume", warehouse, every)
 
 
 def insert_windows(warehouse: Warehouse) -> DataFrame:
-    """The current counts of each window. Counts only grow, so those are the greatest written."""
-    updates = warehouse.insert_windows.read().drop("batch")
-    counts = (F.max(name).alias(name) for name in updates.columns if name != "window_start")
-    return updates.groupBy("window_start").agg(*counts)
+    """The counts of each window so far."""
+    parts = warehouse.insert_windows.read().drop("batch")
+    counts = (F.sum(name).alias(name) for name in parts.columns if name != "window_start")
+    return parts.groupBy("window_start").agg(*counts)
 
 
 def start_silence_watch(
@@ -64,17 +61,19 @@ def start_silence_watch(
     warehouse: Warehouse,
     every: timedelta | None = MINUTE,
     longest_silence: timedelta = LONGEST_SILENCE,
+    clock: Callable[[], datetime] = wall_clock,
 ) -> StreamingQuery:
     """Open an alert when a source falls silent and close it when data returns.
 
-    Rows must arrive in load order. Time is told by the newest delivery of any source; for when
-    all are silent, `advance_silence_clock` moves it on. `silence_alerts` reads the result.
+    Rows must arrive in load order. A stream that keeps running looks at `clock` on every trigger,
+    so it also notices when all sources are silent. One that only drains recorded rows tells the
+    time by the newest of them. `silence_alerts` reads the result.
     """
 
     def watch(arrived: DataFrame, batch: str) -> None:
-        _follow_deliveries(arrived, None, warehouse, batch, longest_silence)
+        _follow_deliveries(arrived, clock() if every else None, warehouse, batch, longest_silence)
 
-    deliveries = measurements.select("source", "inserted_at")
+    deliveries = with_heartbeat(measurements.select("source", "inserted_at"))
     return start_batches(deliveries, watch, "silence_watch", warehouse, every)
 
 
@@ -87,9 +86,13 @@ def advance_silence_clock(
 
 
 def silence_alerts(warehouse: Warehouse) -> DataFrame:
-    """Every alert so far. `resumed_at` is null while it is open."""
+    """Every alert so far. `resumed_at` is null while it is open.
+
+    An alert is withdrawn if its source turns out to have delivered in time after all.
+    """
     events = warehouse.silence_events.read().groupBy("source", "silent_since", "alert_at")
-    return events.agg(F.max("resumed_at").alias("resumed_at"))
+    alerts, resumed_at = events.agg(F.max("resumed_at").alias("resumed_at")), F.col("resumed_at")
+    return alerts.where(resumed_at.isNull() | (resumed_at > F.col("alert_at")))
 
 
 def start_log_shipping(

@@ -7,17 +7,20 @@ its own keys from it, through the same code as the batch jobs.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridseries.operators.feed import parse_feed
-from gridseries.operators.logs import INGEST_INTERVAL, INGEST_JOB
-from gridseries.plans.ingestion import store_parsed, store_readings
+from gridseries.functions.instants import MICROSECOND, as_utc
+from gridseries.operators.logs import INGEST_INTERVAL
+from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings
+from gridseries.plans.detection import run_due_detections
+from gridseries.plans.ingestion import run_ingest_cycle, store_readings
 from gridseries.plans.runs import reporting
 from gridseries.sources.warehouse import Warehouse
-from gridseries.streaming.runner import start_batches
+from gridseries.streaming.runner import start_batches, wall_clock, with_heartbeat
 
 
 def start_feed_ingest(
@@ -25,11 +28,36 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Append what changes in a stream of overlapping feed pages to the store."""
 
-    def ingest(parsed: DataFrame, batch: str) -> None:
-        with reporting(INGEST_JOB, rows_label="rows") as report:
-            report.rows_written, _ = store_parsed(parsed, warehouse, batch)
+    def ingest(landed: DataFrame, batch: str) -> None:
+        run_ingest_cycle(landed, warehouse, wall_clock())
 
-    return start_batches(parse_feed(pages), ingest, "feed_ingest", warehouse, every)
+    return start_batches(pages, ingest, "feed_ingest", warehouse, every)
+
+
+def start_service(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    first_run: datetime,
+    last_run: datetime | None = None,
+    every: timedelta | None = INGEST_INTERVAL,
+    settings: DetectionSettings = DEFAULT_DETECTION,
+    clock: Callable[[], datetime] = wall_clock,
+) -> StreamingQuery:
+    """Ingest the feed, and detect anomalies in the store every 15 minutes from `first_run` on.
+
+    A service that keeps running makes the runs that are due by `clock`, whether or not pages have
+    landed. One that only drains recorded pages makes those before the newest page, since more may
+    follow from that time on; `run_due_detections` then makes the rest.
+    """
+
+    def cycle(landed: DataFrame, batch: str) -> None:
+        now = clock() if every else _just_before_newest(landed)
+        if not landed.isEmpty():
+            run_ingest_cycle(landed, warehouse, now)
+        if now:
+            run_due_detections(warehouse, first_run, min(now, as_utc(last_run or now)), settings)
+
+    return start_batches(with_heartbeat(pages), cycle, "service", warehouse, every)
 
 
 def start_versioning(
@@ -39,8 +67,11 @@ def start_versioning(
 
     def version(posted: DataFrame, batch: str) -> None:
         with reporting("versioning") as report:
-            report.rows_written, _ = store_readings(
-                posted, warehouse.posted_versions, warehouse, batch
-            )
+            store_readings(posted, warehouse.posted_versions, warehouse, batch, report)
 
     return start_batches(readings, version, "versioning", warehouse, every)
+
+
+def _just_before_newest(pages: DataFrame) -> datetime | None:
+    newest = pages.agg(F.max("polled_at")).toArrow()[0][0].as_py()
+    return newest and as_utc(newest) - MICROSECOND

@@ -6,36 +6,37 @@ what is there. Either way it resumes from its checkpoint in the warehouse.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridseries.session import preferring, scratch_path, writing_microseconds
+from gridseries.session import scratch_path, writing_microseconds
 from gridseries.sources import folders
+from gridseries.sources.landed import NO_AGE_LIMIT
 from gridseries.sources.warehouse import Warehouse
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land anywhere below `folder`, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    """The Parquet files that land anywhere below `folder`, however old, as a stream."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_AGE_LIMIT)
+    return reader.parquet(folder)
 
 
 def start(
     writer: DataStreamWriter, name: str, warehouse: Warehouse, every: timedelta | None
 ) -> StreamingQuery:
     """Start a stream with its checkpoint and trigger."""
+    _match_checkpoint(warehouse, name)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    # State partitions are fixed at the first start and never coalesced, so match the cluster.
-    spark = warehouse.spark
-    cores = str(spark.sparkContext.defaultParallelism)
-    with writing_microseconds(spark), preferring(spark, "spark.sql.shuffle.partitions", cores):
+    with writing_microseconds(warehouse.spark):
         return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
 
 
@@ -45,7 +46,6 @@ def start_batches(
     name: str,
     warehouse: Warehouse,
     every: timedelta | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that calls `handle(rows, batch)` for each micro-batch.
 
@@ -53,7 +53,19 @@ def start_batches(
     by which the tables recognise it.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, n: handle(rows, f"{name}-{n:010d}"))
-    return start(writer.outputMode(output_mode), name, warehouse, every)
+    return start(writer, name, warehouse, every)
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a micro-batch at every trigger even if none have arrived."""
+    ticks = stream.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+    no_tick = ticks.where(F.col("value") < 0).select()
+    return stream.unionByName(no_tick, allowMissingColumns=True)
+
+
+def wall_clock() -> datetime:
+    """The time now."""
+    return datetime.now(timezone.utc)
 
 
 def replay(
@@ -81,3 +93,20 @@ def replay(
         if folders.exists(spark, waiting):
             folders.publish(spark, waiting, f"{root}/landed/{number}")
             drain(landed_stream(spark, f"{root}/landed", rows.schema)).awaitTermination()
+
+
+def _match_checkpoint(warehouse: Warehouse, name: str) -> None:
+    """Refuse a checkpoint that has not written these tables.
+
+    Micro-batches are told apart by number. A new checkpoint would count from 0 again, and its
+    input would be taken for a replay and dropped.
+    """
+    spark, checkpoint = warehouse.spark, warehouse.checkpoint(name)
+    places = f"{checkpoint}/identity", warehouse.stream_identity(name)
+    own, recorded = (folders.children(spark, place) for place in places)
+    if not recorded and not folders.children(spark, f"{checkpoint}/offsets"):
+        identity = own[0] if own else uuid.uuid4().hex
+        for place in places:
+            folders.create(spark, f"{place}/{identity}")
+    elif not own or own != recorded:
+        raise ValueError(f"{checkpoint} is not the checkpoint that wrote this warehouse's tables")

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridseries.functions.evaluation import once
-from gridseries.functions.instants import HOUR, MINUTE, shifted
+from gridseries.functions.instants import HOUR, MICROSECOND, MINUTE, shifted
 from gridseries.functions.values import reaches
 from gridseries.metrics import DAY_AHEAD_FORECAST, LOAD
+from gridseries.operators.flags import with_provenance
 from gridseries.operators.latest import finite_values
 from gridseries.operators.logs import DETECTION_INTERVAL, DETECTION_JOB
-from gridseries.operators.records import with_key_fields
+from gridseries.operators.records import RECORD, with_key_fields
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings, score
+from gridseries.operators.skew import pair_up, sized
 from gridseries.operators.trailing import flag_on_arrival, value_summaries
 from gridseries.operators.validation import accepted_readings
 from gridseries.plans.runs import reporting
+from gridseries.sources.tables import BY_MONTH
 from gridseries.sources.warehouse import Warehouse
 from gridseries.streaming.runner import start, start_batches
 
@@ -29,7 +31,7 @@ def start_detection(
     every: timedelta | None = DETECTION_INTERVAL,
     settings: DetectionSettings = DEFAULT_DETECTION,
 ) -> StreamingQuery:
-    """Score each stored row once, against the rows stored before it, into `arrival_flags`.
+    """Score each stored row once, against the rows stored before it, into `anomalies`.
 
     Rows must arrive in load order. The past is kept as summaries per instant, not as rows.
     """
@@ -41,7 +43,7 @@ def start_detection(
                 (F.col("batch") < batch) & (F.col("ts") >= shifted(first_load, -settings.lookback))
             )
             flags = flag_on_arrival(values, earlier, settings)
-            report.rows_written = warehouse.arrival_flags.append(flags, batch)
+            report.rows_written = warehouse.anomalies.append(with_provenance(flags), batch)
             warehouse.value_summaries.append(value_summaries(values), batch)
 
     scorable = finite_values(measurements, settings.metric)
@@ -67,36 +69,47 @@ def start_forecast_errors(
     warehouse: Warehouse,
     every: timedelta | None = MINUTE,
     longest_wait: timedelta = 48 * HOUR,
-    lateness: timedelta = HOUR,
-    salts: int = 4,
 ) -> StreamingQuery:
     """Pair every load row with every day-ahead forecast of its figure, into `forecast_errors`.
 
-    A row waits in the join's state for `longest_wait`, and may arrive `lateness` out of load
-    order. The load rows of one figure are dealt over `salts` tasks, each with all its forecasts.
+    The two must have been stored within `longest_wait` of each other, but may arrive in any order
+    and however late. Rows wait in a table, of which a micro-batch reads only that stretch of load
+    times in its own months.
     """
-    # `once` keeps the metric filters above the watermark, so that rows of any metric move it on.
-    # Otherwise a pause in forecasts would hold it back, and load rows would pile up in the state.
-    rows = measurements.withWatermark("inserted_at", f"{lateness.total_seconds()} seconds")
-    rows = rows.withColumn("metric", once(F.col("metric")))
-    figure = ["perimetre", "nature", "ts", "salt"]
-
-    def side(metric: str, name: str, salt: Column) -> DataFrame:
-        picked = with_key_fields(finite_values(rows, metric), "perimetre", "nature")
-        renamed = {"value": name, "version": f"{name}_version", "inserted_at": f"{name}_at"}
-        salted = picked.withColumn("salt", salt).select(*figure, *renamed)
-        return salted.withColumnsRenamed(renamed).alias(name)
-
-    actuals = side(LOAD, "actual", (F.rand(seed=0) * salts).cast("int"))
-    forecasts = side(DAY_AHEAD_FORECAST, "forecast", F.explode(F.lit(list(range(salts)))))
-    # An interval of seconds alone has the same length across a daylight-saving change.
-    wait = F.make_interval(secs=F.lit(longest_wait.total_seconds()))
-    same_figure = [F.col(f"actual.{name}") == F.col(f"forecast.{name}") for name in figure]
-    in_time = F.col("forecast_at").between(F.col("actual_at") - wait, F.col("actual_at") + wait)
-    pairs = actuals.join(forecasts, [*same_figure, in_time]).select(
-        "actual.*",
-        "forecast_version",
-        "forecast",
-        (F.col("forecast") - F.col("actual")).alias("forecast_error"),
-    )
-    return start(warehouse.forecast_errors.sink(pairs), "forecast_errors", warehouse, every)
+    table, names = warehouse.pairable_rows, {LOAD: "actual", DAY_AHEAD_FORECAST: "forecast"}
+
+    def side(rows: DataFrame, metric: str, batch: str) -> DataFrame:
+        name = names[metric]
+        return rows.where(F.col("metric") == metric).select(
+            *RECORD,
+            "row_no",
+            F.col("value").alias(name),
+            F.col("version").alias(f"{name}_version"),
+            F.unix_micros("inserted_at").alias(f"{name}_at"),
+            (F.col("batch") == batch).alias(f"{name}_is_new"),
+        )
+
+    def pair(arrived: DataFrame, batch: str) -> None:
+        named = with_key_fields(arrived, "perimetre", "nature")
+        table.append(named.withColumn("row_no", F.monotonically_increasing_id()), batch)
+        rows = _within_reach(table.read(), batch, longest_wait)
+        apart = F.abs(F.col("actual_at") - F.col("forecast_at"))
+        pairs = (
+            pair_up(*(side(rows, metric, batch) for metric in names), RECORD, salt="row_no")
+            .where(F.col("actual_is_new") | F.col("forecast_is_new"))
+            .where(apart <= longest_wait // MICROSECOND)
+            .withColumn("forecast_error", F.col("forecast") - F.col("actual"))
+        )
+        warehouse.forecast_errors.append(pairs, batch)
+
+    return start_batches(finite_values(measurements, *names), pair, "forecast_errors", warehouse, every)
+
+
+def _within_reach(waiting: DataFrame, batch: str, longest_wait: timedelta) -> DataFrame:
+    """The rows of a batch, and the earlier ones near enough in load time to pair with them."""
+    new, loaded = waiting.where(F.col("batch") == batch), F.unix_micros("inserted_at")
+    months, *span = new.agg(F.collect_set(BY_MONTH.name), F.min(loaded), F.max(loaded)).first()
+    first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
+    near = F.col("inserted_at").between(shifted(first, -longest_wait), shifted(last, longest_wait))
+    figures = new.select(*RECORD).distinct()
+    return BY_MONTH.select(waiting, months).where(near).join(sized(figures), list(RECORD), "left_semi")

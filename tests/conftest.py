@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "1000",
         # This zone changes its clocks inside the data. No result may depend on it.
         "spark.sql.session.timeZone": "Europe/Paris",
     }

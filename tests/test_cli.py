@@ -1,13 +1,15 @@
 """The command line, from raw files to a tested mart. The files are made up for the test."""
 
 import json
+import os
 
 import pytest
 
-from gridseries import cli
-from gridseries.sources import landed
+from gridseries import Warehouse, cli
+from gridseries.functions.instants import HOUR, WEEK
+from gridseries.sources import landed, schemas
 from tests.comparison import tuples_of
-from tests.made_up import page, record, sheet, zipped
+from tests.made_up import NEW_YEAR, frame, page, record, sheet, store_of, stored, zipped
 
 
 @pytest.fixture
@@ -30,8 +32,18 @@ def downloads(tmp_path):
     return folder
 
 
-def land_page(path, **values):
-    path.write_text(page(0, [record(date_heure="2100-01-01T00:00Z", **values)])["body"])
+def land_page(path, landed_at=None, date_heure="2100-01-01T00:00Z", **values):
+    path.write_text(page(0, [record(date_heure=date_heure, **values)])["body"])
+    if landed_at:
+        os.utime(path, (landed_at.timestamp(),) * 2)
+
+
+@pytest.fixture
+def usual_load(run, tmp_path):
+    """A store whose load was 0 or 1 in the first hours of the year."""
+    rows = [stored(NEW_YEAR + hour * HOUR, n % 2, f"S{n}") for n in range(20) for hour in range(4)]
+    store_of(*rows).write.parquet(str(tmp_path / "usual"))
+    run("import", "--input", tmp_path / "usual")
 
 
 def test_a_page_file_names_its_poll_and_offset(spark, downloads):
@@ -52,11 +64,66 @@ def test_files_are_ingested_and_the_build_gates_on_its_tests(run, downloads):
 
 def test_a_landing_folder_is_drained_page_by_page(run, downloads, warehouse):
     run("stream-ingest", "--pages", downloads, "--drain")
-    land_page(downloads / "8-0.json", gaz=3)
+    land_page(downloads / "8-0.json", landed_at=NEW_YEAR, gaz=3)
     run("stream-ingest", "--pages", downloads, "--drain")
     assert tuples_of(warehouse.measurements.read(), "version", "value") == [(1, 2), (2, 3)]
 
 
+def test_pages_of_the_same_time_go_by_poll_and_offset_in_any_folder(spark, tmp_path):
+    for folder in (tmp_path / "here", tmp_path / "elsewhere"):
+        (pages := folder / "pages").mkdir(parents=True)
+        for number, name in enumerate(["9-0", "9-20", "9-100", "9-100_again", "10-0"], 1):
+            land_page(pages / f"{name}.json", NEW_YEAR, gaz=number)
+        cli.main(["ingest", "--pages", str(pages), "--warehouse", str(folder / "warehouse")])
+        store = Warehouse(spark, str(folder / "warehouse")).measurements.read()
+        assert tuples_of(store, "version", "value") == [(n, n) for n in range(1, 6)]
+
+
+def test_what_was_ingested_is_listed_with_filters_limit_and_order(run, downloads):
+    def values(*words):
+        return [row["value"] for row in run(*words)]
+
+    assert run("count") == [{"total_rows": 0, "is_empty": True}]
+    land_page(downloads / "8-0.json", gaz=3, fioul=7)
+    run("ingest", "--pages", downloads, "--archives", downloads)
+    assert run("count") == [{"total_rows": 4, "is_empty": False}]
+    assert values("list-measurements", "--metric", "gaz", "--order", "ASC", "--limit", 2) == [1, 2]
+    assert values("list-measurements", "--start-ts", "2025-01-01") == [7, 2, 3]
+    (old,) = run("list-measurements", "--source", "Île", "--end-ts", "2024-01-01")
+    assert old["ts"] == "2024-01-01T00:00:00+00:00"
+    assert (values("list-latest"), values("list-latest", "--ukey", old["ukey"])) == ([7, 3, 1], [1])
+    for refused in (["--limit", 0], ["--limit", 5001], ["--order", "up"]):
+        with pytest.raises(SystemExit):
+            run("list-latest", *refused)
+
+
+def test_a_mistyped_warehouse_is_refused(run):
+    with pytest.raises(SystemExit, match="no warehouse at"):
+        run("build")
+
+
+def test_streamed_flags_reach_the_listing_and_the_monitor(run, usual_load, warehouse, tmp_path):
+    (pages := tmp_path / "pages").mkdir()
+    for hour in range(4):
+        moment = NEW_YEAR + WEEK + hour * HOUR
+        land_page(pages / f"{hour}-0.json", moment, moment.isoformat(), consommation=99)
+    run("ingest", "--pages", pages)
+    run("stream-detect", "--drain")
+    assert [row["value"] for row in run("list-anomalies", "--source", "Nord")] == [99] * 4
+    frame(schemas.CONTAINER_LOGS, []).write.parquet(str(tmp_path / "logs"))
+    run("monitor", "--logs", tmp_path / "logs", "--now", "2024-01-08T04:00")
+    bursts = warehouse.alert_events.read().where("kind = 'anomaly_burst'")
+    assert tuples_of(bursts, "subject", "status") == [("Nord", "opened")]
+
+
+def test_the_service_catches_up_with_ingestion_and_detection(run, usual_load, tmp_path):
+    (pages := tmp_path / "pages").mkdir()
+    land_page(pages / "1-0.json", NEW_YEAR + WEEK + HOUR / 2, "2024-01-08T00:00Z", consommation=99)
+    for until in ("2024-01-08T00:40", "2024-01-08T01:00"):
+        run("service", "--pages", pages, "--first-run", "2024-01-08T00:00", "--until", until)
+    assert [row["inserted_at"][11:16] for row in run("list-anomalies")] == ["00:30", "00:45", "01:00"]
+
+
 def test_queries_are_listed_and_written(spark, capsys, sample_dir, tmp_path):
     cli.main(["queries"])
     assert "daily_coverage" in capsys.readouterr().out

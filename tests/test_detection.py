@@ -102,6 +102,16 @@ def test_merging_posts_again_adds_no_flag(warehouse):
     assert warehouse.rejected_posts.read().count() == 1
 
 
+def test_merging_a_grown_table_counts_no_copy_twice(warehouse):
+    held = [flag(NEW_YEAR, 1), flag(NEW_YEAR, 2), flag(NEW_YEAR, 2)]
+    posted = [flag("2024-01-01T00:00Z", value, post_id=value) for value in (1, 3, 4)]
+    for size in (2, 3):
+        tables = frame(schemas.ANOMALIES, held[:size]), frame(schemas.ANOMALY_POSTS, posted[:size])
+        detection.run_flag_merge(warehouse, *tables)
+    copies = tuples_of(warehouse.distinct_flags.read(), "value", "copies")
+    assert copies == [(1, 2), (2, 2), (3, 1), (4, 1)]
+
+
 def test_the_clipped_baseline_matches_brute_force(spark, data_dir):
     slots = brute_force.grouped(
         ((row["ts"].weekday(), row["ts"].hour, row["ts"].minute), row["value"])

@@ -15,7 +15,9 @@ from gridseries.queries import forecasting
 from gridseries.queries.clock import ORIGIN
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, tuples_of
-from tests.made_up import NEW_YEAR, store_of, stored
+from tests.made_up import NEW_YEAR, at, store_of, stored
+
+ORIGIN_DAYS = ("03-18", "03-25", "04-01")
 
 
 @pytest.fixture(params=["sample_dir", "larger_dir"])
@@ -141,14 +143,18 @@ def test_prediction_needs_a_saved_model_and_replaces_its_origin(warehouse):
 def test_a_shift_promotes_a_new_model_and_its_end_rolls_back(warehouse, stopping_at):
     noise = random.Random(0)
 
+    def daily_shape(hour):
+        return 1000 + 100 * math.sin(hour * math.tau / 24)
+
     def load(hour, shifted):
         shift = 300 if shifted and 29 <= hour // 24 < 40 else 0
-        return 1000 + 100 * math.sin(hour * math.tau / 24) + noise.gauss(5, 3) + shift
+        return daily_shape(hour) + noise.gauss(5, 3) + shift
 
     hours = range(6 * 168)
     store = store_of(
         *(stored(NEW_YEAR + n * HOUR, load(n, True), "shifting") for n in hours),
         *(stored(NEW_YEAR + n * HOUR, load(n, False), "steady") for n in hours),
+        *(stored(NEW_YEAR + n * HOUR, daily_shape(n) + n % 11, "cyclic") for n in hours),
         *(stored(NEW_YEAR + n * HOUR, 1, "young") for n in hours[-24:]),
     )
     clocks = [NEW_YEAR + weeks * WEEK for weeks in (4, 5, 6)]
@@ -158,6 +164,9 @@ def test_a_shift_promotes_a_new_model_and_its_end_rolls_back(warehouse, stopping
         jobs.run_retraining(store, warehouse, now)
     decisions = rows_of(warehouse.model_decisions.read(), "source", "run_at")
     assert [(row["source"], row["retrain_reason"], row["decision"]) for row in decisions] == [
+        ("cyclic", "no_model", "deploy"),
+        ("cyclic", None, "keep"),
+        ("cyclic", None, "keep"),
         ("shifting", "no_model", "deploy"),
         ("shifting", "error_growth", "promote"),
         ("shifting", "error_growth", "roll_back"),
@@ -168,4 +177,37 @@ def test_a_shift_promotes_a_new_model_and_its_end_rolls_back(warehouse, stopping
     ]
     jobs.predict_with_deployed(warehouse, clocks[-1])
     served = warehouse.load_forecasts.read().groupBy("source").avg("forecast")
-    assert dict(served.collect()) == pytest.approx({"shifting": 1005, "steady": 1005}, abs=5)
+    expected = dict.fromkeys(["cyclic", "shifting", "steady"], 1005)
+    assert dict(served.collect()) == pytest.approx(expected, abs=5)
+
+
+def test_training_takes_every_hour_before_the_origin(spark, sample_dir):
+    training = rows_of(forecast.training_load(Inputs(spark, sample_dir).measurements, [ORIGIN]))
+    loads = brute_force.hourly_load(sample_dir)
+    sources = {source for source, _ in outcomes(sample_dir, ORIGIN)}
+    expected = sorted((source, hour) for source in sources for hour in loads[source] if hour < ORIGIN)
+    assert hours_of(training) == expected
+    assert min(hour for _, hour in expected) < ORIGIN - 10 * WEEK
+
+
+def test_the_backtest_and_residual_queries_cover_their_weeks(spark, sample_dir):
+    compared = forecasting.forecast_backtest(spark, sample_dir).select("origin").distinct()
+    assert tuples_of(compared, "origin") == [(at(f"{day} 12:00"),) for day in ORIGIN_DAYS]
+    known = outcomes(sample_dir, at("04-01 12:00"))
+    scored = rows_of(forecasting.model_residual_anomalies(spark, sample_dir))
+    assert hours_of(scored) == sorted(hour for hour, (load, _) in known.items() if load is not None)
+
+
+def test_the_retraining_query_deploys_once_and_swaps_only_for_a_gain(spark, sample_dir):
+    rows = rows_of(forecasting.retrain_and_promote(spark, sample_dir), "run_at")
+    assert {row["run_at"] for row in rows} == {at(f"{day} 12:00") + WEEK for day in ORIGIN_DAYS}
+    deployed = {}
+    for row in rows:
+        assert (row["decision"] in ("deploy", "wait")) == (row["source"] not in deployed)
+        if row["decision"] == "keep":
+            assert row["deployed_origin"] == deployed[row["source"]]
+        if row["decision"] == "promote":
+            assert row["retrain_reason"] and row["challenger_mae"] < 0.95 * row["deployed_mae"]
+        if row["deployed_origin"]:
+            deployed[row["source"]] = row["deployed_origin"]
+    assert set(deployed) >= {source for source, _ in outcomes(sample_dir, ORIGIN)} != set()

@@ -8,6 +8,7 @@ import pytest
 from gridseries.operators import logs
 from gridseries.operators.validation import InvalidInput
 from gridseries.plans import ingestion
+from gridseries.plans.refresh import run_refresh
 from gridseries.sources import schemas
 from tests.comparison import assert_same_rows, tuples_of
 from tests.made_up import (
@@ -28,6 +29,12 @@ from tests.made_up import (
 )
 
 NOW = at("01-03 12:00")
+STEPS = [
+    "warehouse/measurements/batch=history",
+    "intake/measurements/batch=feed",
+    "quarantine/input/batch=feed",
+    "warehouse/measurements/batch=feed",
+]
 
 
 @pytest.fixture
@@ -66,7 +73,7 @@ def test_a_filled_store_gets_no_history(warehouse, pages, archives):
     assert chain(warehouse) == [(7, 2), (8, 1), (9, 2), (10, 1)]
 
 
-@pytest.mark.parametrize("step", ["measurements/batch=history", "measurements/batch=feed"])
+@pytest.mark.parametrize("step", STEPS)
 def test_a_cycle_run_again_neither_loses_nor_repeats(warehouse, pages, archives, stopping_at, step):
     with stopping_at(step):
         ingestion.run_ingest_cycle(pages, warehouse, NOW, archives)
@@ -77,6 +84,35 @@ def test_a_cycle_run_again_neither_loses_nor_repeats(warehouse, pages, archives,
     assert warehouse.rejected_input.read().count() == 3
 
 
+@pytest.mark.parametrize("step", ["warehouse/measurements/", "/coverage/"])
+def test_a_stop_one_more_page_and_a_rerun_repeat_no_version(warehouse, stopping_at, step):
+    landed = [page(1, [record(gaz=1)]), page(2, [record(gaz=2)]), page(3, "<html>")]
+    with stopping_at(step):
+        run_refresh(pages_of(*landed), warehouse, NOW)
+    run_refresh(pages_of(*landed, page(4, [record(gaz=2)])), warehouse, NOW)
+    assert chain(warehouse) == [(1, 1), (2, 2)]
+    assert warehouse.rejected_input.read().count() == 1
+
+
+def test_pages_of_a_stopped_run_are_not_lost_if_the_rerun_lacks_some(warehouse, stopping_at):
+    first, second = page(1, [record(gaz=1)]), page(2, [record(gaz=2)])
+    with stopping_at("warehouse/measurements/"):
+        ingestion.run_ingest_cycle(pages_of(first, second), warehouse, NOW)
+    for delivery in (pages_of(first), pages_of(first, second)):
+        assert ingestion.run_ingest_cycle(delivery, warehouse, NOW).rows_written == 1
+    assert chain(warehouse) == [(1, 1), (2, 2)]
+
+
+def test_grown_tables_of_readings_and_posts_add_only_their_new_rows(warehouse):
+    readings = [reading(1, 1), reading(2, 2), reading(3, 2), reading(4, 5)]
+    posts = [flag("2024-01-01T00:00Z", 1, post_id=number) for number in range(4)]
+    for size in (2, 4):
+        ingestion.run_readings_ingest(readings_of(*readings[:size]), warehouse)
+        ingestion.run_anomalies_ingest(frame(schemas.ANOMALY_POSTS, posts[:size]), warehouse)
+    assert chain(warehouse) == [(1, 1), (2, 2), (3, 5)]
+    assert tuples_of(warehouse.anomalies.read(), "post_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_strict_jobs_fail_before_writing_anything(warehouse, pages, archives):
     with pytest.raises(InvalidInput):
         ingestion.run_ingest_cycle(pages, warehouse, NOW, archives.where("archive_id = 1"), True)

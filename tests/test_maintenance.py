@@ -1,12 +1,14 @@
-"""Compaction, and the latest rows kept as a table."""
+"""Compaction, repair, and the latest rows kept as a table."""
 
 import pytest
 
 from gridseries import Warehouse
-from gridseries.operators.latest import latest_rows
+from gridseries.operators.latest import STORED_COLUMNS, latest_rows
 from gridseries.plans import maintenance
-from tests.comparison import assert_same_rows
-from tests.made_up import at, store_of, stored
+from gridseries.plans.ingestion import import_store, run_readings_ingest
+from gridseries.sources.tables import UpsertTable
+from tests.comparison import assert_same_rows, tuples_of
+from tests.made_up import NEW_YEAR, at, reading, readings_of, store_of, stored
 
 FIRST_DAY = at("03-01 00:00").date()
 JANUARY, FEBRUARY = stored(at("01-15 00:00"), 1, version=2), stored(at("02-15 00:00"), 1)
@@ -41,7 +43,7 @@ def test_merging_resumes_repeats_nothing_and_spares_unchanged_months(warehouse,
 
     def days_merged(store):
         report = maintenance.update_latest_table(store, warehouse, FIRST_DAY)
-        assert_same_rows(warehouse.latest.read().drop("ts_month"), latest_rows(store))
+        assert_same_rows(warehouse.latest.read().select(*STORED_COLUMNS), latest_rows(store))
         return report.details["days_merged"]
 
     store = store_of(*ROWS)
@@ -52,3 +54,50 @@ def test_merging_resumes_repeats_nothing_and_spares_unchanged_months(warehouse,
     grown = store_of(*ROWS, stored(at("03-04 12:00"), 5))
     assert [days_merged(store), days_merged(store), days_merged(grown)] == [2, 0, 1]
     assert january_files() == at_start != []
+
+
+def test_a_late_key_is_written_alone_until_its_month_has_many_deltas(warehouse, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MAX_PARTS", 3)
+    table, rows = warehouse.latest, [stored(at(f"01-{day} 00:00"), 0) for day in range(10, 30)]
+    table.replace(store_of(*rows))
+    written = []
+    for version in range(2, 6):
+        rows.append(rows[0] | {"version": version, "value": version})
+        written.append(maintenance.merge_latest(table, store_of(rows[-1]), f"v{version}"))
+        assert_same_rows(table.read().select(*STORED_COLUMNS), latest_rows(store_of(*rows)))
+    assert written == [1, 1, 20, 1]
+
+
+def test_folding_and_compaction_keep_the_record_of_ingested_input(spark, warehouse):
+    posted, target = readings_of(reading(1, 1), reading(2, 2)), Warehouse.scratch(spark)
+    run_readings_ingest(posted, warehouse)
+    assert maintenance.run_folding(warehouse).details["store_intake"] == 1
+    maintenance.compact_warehouse(warehouse, target)
+    for place in (warehouse, target):
+        assert run_readings_ingest(posted, place).rows_written == 0
+
+
+def test_repair_explains_what_it_removes_and_ingestion_goes_on_from_it(spark, warehouse):
+    versions = [(1, 1), (1, 1), (2, 1), (4, 0), (4, 2), (7, 1)]
+    import_store(store_of(*(stored(NEW_YEAR, v, version=n) for n, v in versions)), warehouse)
+    target = Warehouse.scratch(spark)
+    report = maintenance.repair_warehouse(warehouse, target)
+    assert report.details == {"rows_removed": 3, "rows_renumbered": 2}
+    assert tuples_of(target.removed_rows.read(), "version", "reason", "copies") == [
+        (1, "copy", 1),
+        (2, "unchanged", 1),
+        (4, "lost_race", 1),
+    ]
+    run_readings_ingest(readings_of(reading(1, 9)), target)
+    store = target.measurements.read()
+    assert tuples_of(store, "version", "value") == [(1, 1), (2, 2), (3, 1), (4, 9)]
+    again, _ = maintenance.run_repair(store, Warehouse.scratch(spark))
+    assert again.details == {"rows_removed": 0, "rows_renumbered": 0}
+
+
+def test_a_repair_that_would_change_a_latest_value_publishes_nothing(warehouse, monkeypatch):
+    sound = maintenance.repaired_chains
+    monkeypatch.setattr(maintenance, "repaired_chains", lambda rows: sound(rows).where("version = 1"))
+    with pytest.raises(RuntimeError, match="would change a latest value"):
+        maintenance.run_repair(store_of(*ROWS), warehouse)
+    assert warehouse.measurements.batches() == []

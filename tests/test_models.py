@@ -1,15 +1,20 @@
 """The views, the coverage mart, their tests, and the scheduled cycle."""
 
+import re
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from gridseries import Inputs, Warehouse
-from gridseries.functions.instants import DAY
+from gridseries.functions.instants import DAY, instant
 from gridseries.operators import checks, coverage
 from gridseries.operators.latest import known_at, latest_rows
 from gridseries.plans import models
 from gridseries.plans.ingestion import import_store
 from gridseries.plans.refresh import run_refresh
 from gridseries.queries.clock import NOW, TODAY
+from gridseries.queries.coverage import build_and_check_models
+from gridseries.queries.store import count_measurements
 from tests.comparison import assert_same_rows, tuples_of
 from tests.made_up import at, frame, store_of, stored
 
@@ -18,6 +23,10 @@ def january(day):
     return at(f"01-{day:02d} 00:00").date()
 
 
+def rebuilt(measurements, today):
+    return coverage.fill_calendar(coverage.daily_actuals(latest_rows(measurements)), today)
+
+
 @pytest.fixture
 def store():
     return store_of(
@@ -59,11 +68,37 @@ def test_null_passes_accepted_values():
 def test_a_refreshed_mart_equals_a_rebuild_and_stays_so(spark, hostile_dir, warehouse):
     measurements = Inputs(spark, hostile_dir).measurements
     models.build_coverage(latest_rows(known_at(measurements, NOW - DAY)), warehouse, TODAY - DAY)
-    changes = models.refresh_coverage(measurements, warehouse, NOW - DAY, TODAY)
+    arrived = measurements.where(measurements["inserted_at"] > instant(NOW - DAY))
+    _, changes = models.refresh_coverage(measurements, arrived, warehouse, TODAY)
     assert changes.select("outcome").distinct().count() == 3
-    rebuilt = coverage.fill_calendar(coverage.daily_actuals(latest_rows(measurements)), TODAY)
-    assert_same_rows(warehouse.coverage.read(), rebuilt)
-    assert models.refresh_coverage(measurements, warehouse, NOW - DAY, TODAY).count() == 0
+    assert_same_rows(models.read_coverage(warehouse), rebuilt(measurements, TODAY))
+    assert models.refresh_coverage(measurements, arrived, warehouse, TODAY)[1].count() == 0
+
+
+def test_updates_equal_a_rebuild_and_replace_only_touched_months(warehouse):
+    def months_replaced(today, *rows):
+        store, earlier = warehouse.measurements, set(warehouse.coverage.read().inputFiles())
+        store.append(store_of(*rows), f"load{store.position()}")
+        models.update_coverage(warehouse, at(today).date())
+        assert_same_rows(models.read_coverage(warehouse), rebuilt(store.read(), at(today).date()))
+        written = set(warehouse.coverage.read().inputFiles()) - earlier
+        return sorted({int(re.search(r"data_month=2024(\d\d)", path)[1]) for path in written})
+
+    first, lone = stored(at("01-10"), 1), stored(at("03-06"), 1, "lone")
+    assert months_replaced("03-31", first, stored(at("03-05"), 1)) == [1, 2, 3]
+    # Its load time lies long before the mart was built.
+    assert months_replaced("03-31", stored(at("02-10"), 1)) == [2]
+    assert months_replaced("03-31") == []
+    assert months_replaced("04-01", first | {"version": 2}, stored(at("04-03"), 1)) == [1, 4]
+    assert months_replaced("04-01", lone) == [1, 2, 3, 4]
+    taken_over, moved = lone | {"source": "Nord"}, first | {"ts": at("02-01")}
+    assert months_replaced("04-01", taken_over | {"version": 2}, moved | {"version": 3}) == [2, 3, 4]
+
+
+def test_a_wrong_folder_fails_the_build_but_counts_as_empty(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        build_and_check_models(spark, str(tmp_path / "mistyped"))
+    assert count_measurements(spark, str(tmp_path / "new")).first().is_empty
 
 
 def test_a_cycle_stopped_after_each_stage_ends_like_an_unbroken_one(

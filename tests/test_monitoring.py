@@ -2,11 +2,15 @@
 
 import pytest
 
+from gridseries import Inputs
 from gridseries.functions.instants import DAY, HOUR
-from gridseries.operators import logs
+from gridseries.operators import alerts, logs
+from gridseries.operators.latest import known_at, latest_rows
 from gridseries.plans.monitoring import open_alerts, run_monitoring
+from gridseries.queries import quality, quality_sql
+from gridseries.queries.clock import NOW
 from gridseries.sources import schemas
-from tests.comparison import tuples_of
+from tests.comparison import assert_same_rows, run_sql, tuples_of
 from tests.made_up import NEW_YEAR, flag, frame, store_of, stored
 
 CLOCKS = [NEW_YEAR + days * DAY for days in (10, 11, 12)]
@@ -58,3 +62,24 @@ def test_alerts_follow_their_findings_across_runs(tables, warehouse):
     ]
     with pytest.raises(ValueError, match="already run"):
         run_monitoring(*tables, warehouse, CLOCKS[0] + HOUR)
+
+
+def test_old_rows_shrink_to_one_per_series_without_changing_a_finding(spark, sample_dir):
+    long_gone = store_of(stored(NEW_YEAR, 1, "gone"), stored(NEW_YEAR + DAY, None, "gone"))
+    latest = latest_rows(known_at(Inputs(spark, sample_dir).measurements.union(long_gone), NOW))
+    watched = alerts.watched_rows(latest, NOW)
+    old = watched.where(watched["ts"] < NOW - 35 * DAY)
+    assert old.count() == old.select("source", "metric").distinct().count()
+    others = frame(schemas.ANOMALIES, []), frame(schemas.CONTAINER_LOGS, []), NOW
+    assert_same_rows(alerts.findings(watched, *others), alerts.findings(latest, *others))
+
+
+def test_the_query_runs_daily_and_leaves_the_stale_series_open(spark, sample_dir):
+    events = quality.monitoring_alerts(spark, sample_dir)
+    assert tuples_of(events.select("run_at").distinct(), "run_at") == [
+        (NOW - days * DAY,) for days in (2, 1, 0)
+    ]
+    fresh = run_sql(quality_sql.FRESHNESS_SQL, sample_dir).to_pylist()
+    stale = sorted((row["source"], row["metric"]) for row in fresh if row["is_stale"])
+    still_open = events.where(events["run_at"] == NOW).where("kind = 'stale' AND status <> 'resolved'")
+    assert tuples_of(still_open, "subject", "topic") == stale != []

@@ -7,9 +7,12 @@ import pytest
 from gridseries import Inputs
 from gridseries.functions.instants import WEEK
 from gridseries.operators import latest, listing, seasonal
+from gridseries.operators.versioning import stored_state
 from gridseries.plans.ingestion import import_store
+from gridseries.plans.models import update_coverage
 from gridseries.queries import coverage, forecasting, ingestion, quality, serving, store
 from gridseries.queries.clock import NOW
+from tests.made_up import at, store_of, stored
 
 
 @pytest.fixture
@@ -25,6 +28,11 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def months_read(plan, column):
+    filters = re.search(rf"PartitionFilters: \[([^]]*{column}[^]]*)]", plan)
+    return filters and set(map(int, re.findall(r"(?<!#)\b2024\d\d\b", filters[1])))
+
+
 def test_time_filters_skip_months_and_reach_the_files(spark, sample_dir, warehouse, plan_of):
     import_store(Inputs(spark, sample_dir).measurements, warehouse)
     stored = warehouse.measurements.read()
@@ -68,5 +76,39 @@ def test_filters_do_not_repeat_the_parsing_of_records(spark, sample_dir, plan_of
         store.nature_reconciliation,
     ],
 )
-def test_no_cross_joins_and_no_python(spark, sample_dir, plan_of, query):
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(query(spark, sample_dir)))
+def test_no_stage_has_a_cross_join_or_runs_python(spark, sample_dir, executed_plans, query):
+    query(spark, sample_dir).toArrow()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", "".join(executed_plans))
+
+
+def test_todays_keys_and_one_old_correction_read_two_months(warehouse):
+    rows = [stored(at(f"{month:02d}-{day} 00:00"), 1) for month in range(1, 7) for day in (10, 20)]
+    stray = rows[-1] | {"version": 2, "ts": at("03-01 00:00")}
+    import_store(store_of(*rows, stray), warehouse)
+    state = stored_state(store_of(rows[0], rows[-1]), warehouse.measurements.read())
+    assert sorted(row.stored_version for row in state.collect()) == [1, 2]
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert months_read(plan, "key_month") == {202401, 202406}
+
+
+def test_key_ranges_leave_out_the_days_between(warehouse, plan_of):
+    rows = [stored(at(f"01-{day} 00:00"), 1) for day in (10, 11, 20)]
+    import_store(store_of(*rows), warehouse)
+    plan = plan_of(latest.rows_of_keys(warehouse.measurements.read(), store_of(*rows)))
+    pushed = re.search("PushedFilters: .*", plan)[0]
+    assert re.findall(r'"date":"202401(\d\d)', pushed) == ["10", "11", "20", "20"]
+
+
+def test_a_coverage_update_reads_only_the_touched_month(warehouse, executed_plans):
+    import_store(store_of(*(stored(at(f"0{month}-10"), 1) for month in range(1, 5))), warehouse)
+    update_coverage(warehouse, NOW.date())
+    warehouse.measurements.append(store_of(stored(at("02-20"), 1)), "late")
+    executed_plans.clear()
+    update_coverage(warehouse, NOW.date())
+    scans = re.findall(r"FileScan .*warehouse/measurements\].*", "\n".join(executed_plans))
+    assert scans and all(months_read(scan, "(?:key|ts)_month") == {202402} for scan in scans)
+
+
+def test_the_models_are_built_with_one_shuffle_of_the_keys(spark, sample_dir, executed_plans):
+    coverage.build_and_check_models(spark, sample_dir)
+    assert "".join(executed_plans).count("Exchange hashpartitioning(ukey") == 1

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridseries.operators import skew
+from gridseries.session import preferring
 from tests.comparison import assert_same_rows, tuples_of
 from tests.made_up import frame
 
@@ -63,3 +64,27 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(rows, how):
     table = rows.where("k NOT IN ('warm', 'cold 3')").groupBy("k").agg(F.max("n").alias("last"))
     assert not skew.fits_broadcast(table)
     assert_same_rows(skew.lookup(rows, table, ["k"], how), rows.join(table, "k", how))
+
+
+def test_any_number_of_groups_can_be_hot(spark):
+    many = spark.range(10_500 * 21 + 1).select((F.col("id") / 21).cast("int").alias("k"))
+    assert tuples_of(many.where(~skew.hot_filter(many, ["k"])), "k") == [(10_500,)]
+
+
+def test_pairs_of_a_hot_key_are_spread_and_equal_a_plain_join(spark, rows):
+    left = rows.select("k", "n", F.col("n").alias("a"))
+    right = rows.where("n % 7 = 0").select("k", "n", F.col("n").alias("b"))
+    plain = left.drop("n").join(right.drop("n"), "k")
+    assert_same_rows(skew.pair_up(left, right, ["k"], salt="n"), plain)
+    with (
+        preferring(spark, "spark.sql.adaptive.enabled", "false"),
+        preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        tasks = skew.pair_up(left, right, ["k"], salt="n").groupBy(F.spark_partition_id()).count()
+        assert max(size for (size,) in tuples_of(tasks, "count")) < plain.count() / 2
+
+
+def test_spreading_follows_its_setting_and_never_lowers_the_partition_count(spark):
+    with preferring(spark, skew.MIN_TASKS, "6"):
+        spread = (skew.spread(spark.range(99, numPartitions=n), "id") for n in (1, 9, 40))
+        assert [rows.rdd.getNumPartitions() for rows in spread] == [6, 9, 40]

@@ -1,17 +1,20 @@
 """Streams give the batch answer wherever their input is cut and wherever they are stopped."""
 
+import os
 import random
+import time
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from gridseries import Inputs
-from gridseries.functions.instants import DAY, HOUR
+from gridseries.functions.instants import DAY, HOUR, QUARTER_HOUR
 from gridseries.operators.latest import STORED_COLUMNS
 from gridseries.operators.logs import level_counts
-from gridseries.plans.detection import publish_baseline
-from gridseries.plans.ingestion import import_store
+from gridseries.plans.detection import publish_baseline, run_due_detections
+from gridseries.plans.ingestion import import_anomalies, import_store
 from gridseries.queries import streams_sql
 from gridseries.queries.clock import NOW
 from gridseries.queries.ingestion import added_versions
@@ -36,6 +39,7 @@ class Harness:
     def land(self, rows):
         name = f"{len(list(self.landing.iterdir()))}.parquet"
         pq.write_table(made_up.table(self.schema, rows), self.landing / name)
+        return self.landing / name
 
     def stream(self):
         return landed_stream(self.warehouse.spark, str(self.landing), self.schema)
@@ -59,7 +63,7 @@ def harness(warehouse, tmp_path):
 
 
 @pytest.fixture
-def check(spark, harness, hostile_dir):
+def check(harness, hostile_dir):
     """Stream a hostile table in two deliveries, replay the first, and compare with SQL."""
 
     def run(table, order, start, result, sql):
@@ -76,10 +80,7 @@ def check(spark, harness, hostile_dir):
         expected = run_sql(sql, hostile_dir)
         assert_same_rows(result().select(*expected.column_names), expected)
 
-    # Without empty closing batches, the batch that is replayed is one with data.
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    yield run
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    return run
 
 
 def test_feed_ingest(spark, check, warehouse, hostile_dir):
@@ -97,7 +98,7 @@ def test_versioning(check, warehouse):
 
 
 def test_detection(check, warehouse):
-    start, result = scoring.start_detection, warehouse.arrival_flags.read
+    start, result = scoring.start_detection, warehouse.anomalies.read
     check("measurements", ["inserted_at"], start, result, streams_sql.ARRIVAL_FLAGS_SQL)
 
 
@@ -142,10 +143,100 @@ def test_counts_catch_up_after_a_stop_between_the_two_tables(harness, warehouse,
     assert tuples_of(warehouse.live_actuals.read(), "data_day") == [((NEW_YEAR + DAY).date(),)]
 
 
-def test_waiting_rows_leave_the_join_state_in_time(harness):
+def test_a_restarted_service_neither_skips_nor_repeats_a_run(spark, check, warehouse, hostile_dir):
+    inputs, first_run, last_run = Inputs(spark, hostile_dir), NOW + QUARTER_HOUR, NOW + DAY
+    import_store(inputs.measurements, warehouse)
+    import_anomalies(inputs.anomalies, warehouse)
+
+    def caught_up():
+        for until in (NOW + 20 * HOUR, last_run, last_run):
+            run_due_detections(warehouse, first_run, until)
+        return warehouse.anomalies.read()
+
+    start = partial(ingestion.start_service, first_run=first_run, last_run=last_run)
+    check("feed_pages", ["polled_at", "page_id"], start, caught_up, streams_sql.SCHEDULED_FLAGS_SQL)
+
+
+def test_a_file_ten_days_older_than_the_newest_is_ingested(harness, warehouse):
+    stream = harness(schemas.READINGS, ingestion.start_versioning)
+    for seq, age in enumerate([0 * DAY, 10 * DAY]):
+        modified = time.time() - age.total_seconds()
+        os.utime(stream.land([made_up.reading(seq, seq)]), (modified, modified))
+        stream.drain()
+    assert tuples_of(warehouse.posted_versions.read(), "seq") == [(0,), (1,)]
+
+
+def test_a_row_days_behind_is_counted(harness, warehouse):
+    stream = harness(schemas.MEASUREMENTS, health.start_insert_volume)
+    for days in ([0, 30], [0]):
+        stream.land([stored(NEW_YEAR + day * DAY, 1) for day in days])
+        stream.drain()
+    counts = tuples_of(health.insert_windows(warehouse), "window_start", "inserted_rows")
+    assert counts == [(NEW_YEAR, 2), (NEW_YEAR + 30 * DAY, 1)]
+
+
+def test_a_row_days_behind_is_paired(harness, warehouse):
     stream = harness(schemas.MEASUREMENTS, scoring.start_forecast_errors)
     stream.land([stored(NEW_YEAR + day * DAY, 1) for day in range(30)])
-    assert stream.drain().lastProgress.stateOperators[0].numRowsTotal == 3
+    stream.drain()
+    forecast = stored(NEW_YEAR, 5, metric="prevision_j1")
+    stream.land([forecast, forecast | {"value": 6, "inserted_at": NEW_YEAR + 49 * HOUR}])
+    stream.drain()
+    assert tuples_of(warehouse.forecast_errors.read(), "ts", "forecast_error") == [(NEW_YEAR, 4)]
+
+
+@pytest.mark.parametrize(
+    ("schema", "start", "row"),
+    [
+        (schemas.READINGS, ingestion.start_versioning, made_up.reading(1, 1)),
+        (schemas.CONTAINER_LOGS, health.start_log_shipping, {"ts": NEW_YEAR, "line": "made up"}),
+    ],
+    ids=["batches", "file sink"],
+)
+def test_another_checkpoint_is_refused(harness, warehouse, monkeypatch, schema, start, row):
+    stream = harness(schema, start)
+    stream.land([row])
+    stream.drain()
+    monkeypatch.setattr(warehouse, "checkpoint", lambda name: f"{warehouse.root}/new/{name}")
+    with pytest.raises(ValueError, match="not the checkpoint that wrote"):
+        stream.drain()
+
+
+def wait_for(query, condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline and not query.awaitTermination(1)
+
+
+def test_a_running_stream_notices_that_all_sources_are_silent(harness, warehouse):
+    stream, times = harness(schemas.MEASUREMENTS, None), [NEW_YEAR]
+    stream.land([stored(NEW_YEAR, 1)])
+    query = health.start_silence_watch(
+        stream.stream(), warehouse, timedelta(seconds=1), clock=lambda: times[-1]
+    )
+    try:
+        wait_for(query, lambda: not warehouse.last_deliveries.read().isEmpty())
+        assert health.silence_alerts(warehouse).isEmpty()
+        times.append(NEW_YEAR + 4 * HOUR)
+        wait_for(query, lambda: not health.silence_alerts(warehouse).isEmpty())
+    finally:
+        query.stop()
+    alerts = tuples_of(health.silence_alerts(warehouse), "source", "alert_at", "resumed_at")
+    assert alerts == [("Nord", NEW_YEAR + 3 * HOUR, None)]
+
+
+def test_a_running_service_detects_without_any_new_page(harness, warehouse):
+    usual = [stored(NEW_YEAR, n % 2, f"S{n}") for n in range(20)]
+    spike = stored(now := NEW_YEAR + 7 * DAY, 99)
+    import_store(made_up.store_of(*usual, spike), warehouse)
+    pages, every = harness(schemas.FEED_PAGES, None).stream(), timedelta(seconds=1)
+    query = ingestion.start_service(pages, warehouse, now, every=every, clock=lambda: now + HOUR / 3)
+    try:
+        wait_for(query, warehouse.anomalies.batches)
+    finally:
+        query.stop()
+    flags = tuples_of(warehouse.anomalies.read(), "value", "inserted_at")
+    assert flags == [(99, now), (99, now + QUARTER_HOUR)]
 
 
 def test_an_alert_opens_before_the_source_returns(harness, warehouse, stopping_at):

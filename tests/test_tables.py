@@ -1,13 +1,14 @@
 """Writes are whole or absent, repeatable, and never remove anything."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from gridseries.session import shared_folder
-from gridseries.sources import schemas
+from gridseries.sources import folders, schemas
 from gridseries.sources.tables import AppendTable, SnapshotTable
-from tests.comparison import tuples_of
+from tests.comparison import assert_same_rows, tuples_of
 from tests.made_up import at, store_of, stored
 
 JANUARY, FEBRUARY = at("01-31 23:59"), at("02-01 00:00")
@@ -57,6 +58,38 @@ def test_partitions_are_replaced_or_emptied_one_by_one(warehouse):
     assert tuples_of(table.read(), "value") == [(3,)]
 
 
+def test_a_read_lists_as_many_folders_at_2000_snapshots_as_at_10(warehouse, monkeypatch):
+    table, listed, children = warehouse.latest, [], folders.children
+    table.replace(store_of(stored(JANUARY, 1), stored(FEBRUARY, 2)))
+    (manifest,) = Path(table.path).glob("snapshot=*/_manifest.json")
+    monkeypatch.setattr(folders, "children", lambda *where: listed.append(1) or children(*where))
+
+    def listings_after(snapshots):
+        """Snapshots that change nothing consist of the manifest alone."""
+        for number in snapshots:
+            (folder := Path(table.path, f"snapshot={number:010d}-")).mkdir()
+            shutil.copy(manifest, folder)
+        listed.clear()
+        assert table.read().count() == 2
+        return len(listed)
+
+    assert listings_after(range(2, 11)) == listings_after(range(11, 2001)) == 1
+
+
+def test_folding_keeps_rows_and_positions_in_fewer_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(AppendTable, "MAX_FOLDS", 2)
+    table, rows = warehouse.measurements, [stored(JANUARY, n) for n in range(7)]
+    for number, row in enumerate(rows):
+        table.append(store_of(row), f"b{number}")
+        if number % 2:
+            assert (table.fold(), table.fold()) == (2, 0)
+    assert len(table.read().inputFiles()) == 2
+    assert tuples_of(table.read(), "batch", "value") == [(f"b{n}", n) for n in range(7)]
+    assert tuples_of(table.read(after=5), "value") == [(5,), (6,)]
+    assert table.append(store_of(rows[0]), "b0") == 0
+    assert_same_rows(spark.read.parquet(table.path).select(*rows[0]), rows)
+
+
 def test_a_folder_with_other_content_is_refused(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("not a table")
     with pytest.raises(ValueError, match="no part of this table"):
