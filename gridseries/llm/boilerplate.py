@@ -46,7 +46,9 @@ def remove_boilerplate(
     )
     # In one `select` with the explode, the whole text would be hashed again for every line.
     keyed = pages.select("doc_id", content_hash.alias("content_hash"), site, "text")
-    occurrences = keyed.select("*", F.posexplode(line_hashes).alias("position", "line")).drop("text")
+    occurrences = keyed.select(
+        "doc_id", "content_hash", "site", F.posexplode(line_hashes).alias("position", "line")
+    )
     findings = (
         lookup(occurrences, boilerplate, ["site", "line"], "left_semi")
         .groupBy("doc_id", "content_hash")

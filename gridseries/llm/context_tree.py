@@ -36,7 +36,7 @@ _BORDER = b"\xff"
 
 
 class _Nodes(NamedTuple):
-    """Counts by key (decision, then context). `log_weighted` is null for bare observations."""
+    """Counts by key (decision, then context). `log_weighted` is None for bare observations."""
 
     key: np.ndarray
     zeros: np.ndarray
@@ -79,7 +79,8 @@ def context_tree_scores(
         lambda part: _code_lengths(part, crown.value, depth),
         "key long, total long, bits double",
     )
-    return sum_per_document(docs, stored(priced, "code-lengths"), keys, ["bits"], head_bytes).select(
+    sums = sum_per_document(docs, stored(priced, "code-lengths"), keys, ["bits"], head_bytes)
+    return sums.select(
         "doc_id",
         "content_hash",
         "copies",
@@ -100,9 +101,10 @@ def _grams(texts: list[bytes], depth: int) -> Items:
 
 def _decisions(grams: np.ndarray, depth: int, position: int) -> tuple[np.ndarray, np.ndarray]:
     """For one bit of each gram's last byte: the key of its leaf, and whether it is set."""
-    marked_byte = grams >> 8 * depth | 256
-    leaves = (marked_byte >> 8 - position << 8 * depth) | (grams & 256**depth - 1)
-    return leaves, (marked_byte >> 7 - position) & 1 == 1
+    byte, context = np.divmod(grams, 256**depth)
+    # The earlier bits of the byte, behind a leading 1 that tells how many they are.
+    decision = (256 + byte) >> (8 - position)
+    return decision * 256**depth + context, (byte & (0x80 >> position)) != 0
 
 
 def _subtree_levels(
@@ -137,8 +139,9 @@ def _code_lengths(part: dict[str, np.ndarray], crown: list[_Level], depth: int)
     bits = np.zeros(len(part["key"]))
     for position in range(8):
         leaves, is_one = _decisions(part["key"], depth, position)
+        levels = _subtree_levels(leaves, is_one, part["count"], depth) + crown
         mixture = np.zeros(len(leaves))
-        for height, level in enumerate(_subtree_levels(leaves, is_one, part["count"], depth) + crown):
+        for height, level in enumerate(levels):
             at = np.searchsorted(level.nodes.key, leaves >> 8 * height)
             zeros, ones = level.nodes.zeros[at], level.nodes.ones[at]
             estimate = (np.where(is_one, ones, zeros) + 0.5) / (zeros + ones + 1)

@@ -21,6 +21,7 @@ from gridseries.llm.runtime import stored
 
 HEAD_BYTES = 12 << 20
 
+_COUNT_COLUMNS = ["key", "count", "total"]
 _KEYS_PER_FLUSH = 3_000_000
 _NUMBER_BYTES = 8
 
@@ -44,9 +45,8 @@ def count_keys(docs: DataFrame, training: Column, keys: Keys) -> DataFrame:
                 codes = coded.indices.to_numpy()
                 learned = batch["training"][rows].to_numpy(zero_copy_only=False)[items.owners]
                 counts = np.bincount(codes[learned], minlength=len(coded.dictionary))
-                pending.append(
-                    pa.table({"key": coded.dictionary, "count": counts, "total": np.bincount(codes)})
-                )
+                totals = np.bincount(codes)
+                pending.append(pa.table([coded.dictionary, counts, totals], _COUNT_COLUMNS))
                 if sum(map(len, pending)) > _KEYS_PER_FLUSH:
                     yield from _combined(pending)
                     pending = []
@@ -84,8 +84,9 @@ def sum_per_document(
                     named = batch[rows].select(["doc_id", "content_hash"]).take(owners)
                     yield dict(zip(named.schema.names, named.columns)) | part
 
+    identity = F.col("doc_id").cast("long"), F.xxhash64("text").alias("content_hash")
     parts = map_batches(
-        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content_hash"), text_bytes()),
+        docs.select(*identity, text_bytes()),
         look_up,
         f"doc_id long, content_hash long, key {keys.data_type}, n_keys long, "
         + ", ".join(f"{name} double" for name in values),
@@ -94,16 +95,14 @@ def sum_per_document(
     # Rows that hold sums need no partner. A made-up key spreads them like the others.
     spread = F.col("content_hash").cast("string").cast(keys.data_type)
     copies = F.count_if(is_sum)
+    shares = {name: F.coalesce(parts[name], parts["n_keys"] * priced[name]) for name in values}
     return (
         parts.join(priced, F.coalesce(parts["key"], spread) == priced["key"], "left")
         .groupBy("doc_id", "content_hash")
         .agg(
             copies.alias("copies"),
             (F.sum("n_keys") / copies).cast("long").alias("n_keys"),
-            *(
-                (F.sum(F.coalesce(parts[name], parts["n_keys"] * priced[name])) / copies).alias(name)
-                for name in values
-            ),
+            *((F.sum(share) / copies).alias(name) for name, share in shares.items()),
         )
     )
 

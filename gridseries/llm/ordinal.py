@@ -61,7 +61,7 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> Ord
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         model, gaps = unpacked(parameters)
-        above = np.pad(model.exceeding(features), [(0, 0), (1, 1)], constant_values=[(0, 0), (1, 0)])
+        above = np.c_[np.ones(len(grades)), model.exceeding(features), np.zeros(len(grades))]
         lower, upper = above[everyone, grades], above[everyone, grades + 1]
         likelihood = lower - upper + _TINY
         pull_down, pull_up = lower * (1 - lower) / likelihood, upper * (1 - upper) / likelihood

@@ -16,7 +16,8 @@ judged AS (
     FROM lines),
 cleaned AS (
     SELECT page, count(*) AS n_lines, count(*) FILTER (is_boilerplate) AS n_removed,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '') AS rest
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '')
+               AS rest
     FROM judged GROUP BY page)
 SELECT doc_id, source, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed,
        rest AS text

@@ -60,8 +60,8 @@ def fit_classifier(
 ) -> SubwordClassifier:
     """Learn the labels 0, 1, ... in the column `label` of `labels`, which is keyed by `doc_id`.
 
-    Executors reduce a `labelled_sample` to bucket weights, and stochastic gradient descent runs over
-    those. Without any labelled text, the labels 0 and 1 are equally likely everywhere.
+    Executors reduce a `labelled_sample` to bucket weights, and stochastic gradient descent runs
+    over those. Without any labelled text, the labels 0 and 1 are equally likely everywhere.
     """
 
     def bags(texts: list[bytes]) -> Columns:

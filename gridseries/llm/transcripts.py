@@ -33,7 +33,8 @@ _NAME = r"[^\W\d_][\w .-]{0,23}"
 # An optional time, then `<|name|>`, `[name]`, `**name:**`, `### name:` or `name:`.
 _MARKER = re.compile(
     r"(?:\[?\d\d:\d\d(?::\d\d)?\]? )?"
-    rf"(?:<\|?({_NAME})\|?>:?|\[({_NAME})\]:?|\*\*({_NAME})(?::\*\*|\*\*:)|(?:#{{1,4}} )?({_NAME}):)"
+    rf"(?:<\|?({_NAME})\|?>:?|\[({_NAME})\]:?|\*\*({_NAME})(?::\*\*|\*\*:)"
+    rf"|(?:#{{1,4}} )?({_NAME}):)"
     r"(?: |$)"
 )
 
@@ -70,7 +71,8 @@ class TranscriptModel:
         if not any(line.text.strip() for line in lines):
             return []
         turns: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, viterbi(self.initial, self.transitions, self.likelihoods(lines))):
+        states = viterbi(self.initial, self.transitions, self.likelihoods(lines))
+        for line, state in zip(lines, states):
             if state % 2:
                 turns[-1][1].append(line.text)
             else:

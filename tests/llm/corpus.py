@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "Two Words",
-    "ÉCOLE école İ ſ K nbsp em\x1cfile\x85next 😀 漢字",
+    "ÉCOLE école İ ſ \N{KELVIN SIGN}\xa0nbsp\N{EM SPACE}em\x1cfile\x85next 😀 漢字",
     "nul\x00inside a\x7fb it's  they'LL \n\n x \n y\r\nz  ",
     "<|endoftext|> spelled out",
     "same same same same same same",

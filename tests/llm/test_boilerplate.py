@@ -17,7 +17,8 @@ def pages_of(*sites):
 
 
 def texts_of(pages, **limits):
-    return [row.text for row in remove_boilerplate(pages, "host", **limits).sort("doc_id").collect()]
+    cleaned = remove_boilerplate(pages, "host", **limits)
+    return [row.text for row in cleaned.sort("doc_id").collect()]
 
 
 @pytest.mark.parametrize("at_scale", [False, True])

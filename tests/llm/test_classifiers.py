@@ -97,7 +97,8 @@ def test_ordinal_regression_recovers_the_model_behind_its_data():
 
 
 def test_held_out_texts_get_their_grade(severity):
-    rows = score_toxicity(corpus((n, abusive(n, n % 4)) for n in range(500, 580)), severity).collect()
+    unseen = corpus((n, abusive(n, n % 4)) for n in range(500, 580))
+    rows = score_toxicity(unseen, severity).collect()
     assert all(row.grade == row.doc_id % 4 and row.toxic == (row.grade > 0) for row in rows)
     assert max(abs(row.expected_severity - row.grade) for row in rows) < 0.3
 

@@ -64,7 +64,8 @@ def test_hits_equal_brute_force_in_one_broadcast_or_several(shard_bytes):
 
 @pytest.mark.usefixtures("cluster_scale")
 def test_spans_or_whole_documents_are_removed():
-    rows = [(1, "  Keep: TWO words, this; two words école."), (2, "Clean!"), (3, None), (4, "école")]
+    texts = ["  Keep: TWO words, this; two words école.", "Clean!", None, "école"]
+    rows = list(enumerate(texts, 1))
     cut = cut_spans(mark_contamination(corpus(rows), benchmark())).sort("doc_id").collect()
     assert [row.text for row in cut] == ["  Keep: this; ", "Clean!", None, ""]
     assert list(map(tuple, cut[0].spans)) == [(1, 3), (4, 7)]

@@ -14,14 +14,15 @@ CLEAN = [(n, prose(n, 80)) for n in range(100, 260)]
 TOXIC = [(n, f"{prose(n, 80)} zorgl you zorgl") for n in range(300, 330)]
 WITH_FOOTER = [(n, f"{prose(n, 12)}\n{FOOTER}") for n in range(400, 410)]
 # 500 is a copy of 400 only once the footer is gone.
-PLANTED = [(500, prose(400, 12)), (501, prose(100, 80).upper()), (502, f"{prose(502, 80)} {QUESTION}")]
+COPIES = [(500, prose(400, 12)), (501, prose(100, 80).upper())]
+CONTAMINATED = (502, f"{prose(502, 80)} {QUESTION}")
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     labels = [{"doc_id": n, "toxic": int(n >= 300)} for n, _ in CLEAN[:100] + TOXIC[:20]]
-    docs = corpus([*CLEAN, *TOXIC, *WITH_FOOTER, *PLANTED, *odd_rows()])
+    docs = corpus([*CLEAN, *TOXIC, *WITH_FOOTER, *COPIES, CONTAMINATED, *odd_rows()])
     tables = {
         "documents": docs.withColumn("n_chars", F.length("text").cast("long")),
         "labels": frame("doc_id long, toxic int", labels),

@@ -25,7 +25,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,1²é—😀", "  ", "a", "The", "s", "ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+PARTS = [*SPACES, *"'.,1²é—😀", "  ", "a", "The", "s", "ll", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(PARTS), max_size=14).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def encoder():
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text(), max_size=5))
+@given(st.lists(TRICKY_TEXTS | st.text(), max_size=5))
 def test_fragments_give_the_ids_of_whole_texts(encoder, texts):
     encoded = encoder.encode([text.encode() for text in texts], end_id=2)
     assert [ids.tolist() for ids in encoded] == [plain_ids(text, 2) for text in texts]
