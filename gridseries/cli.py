@@ -102,7 +102,7 @@ def _import_anomalies(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
 
 
 def _ingest(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
-    """Store what changed in the feed pages not yet ingested, after the history if the store is empty."""
+    """Store what changed in the new feed pages, after the history if the store is empty."""
     pages, archives = _delivery(warehouse, args)
     return [run_ingest_cycle(pages, warehouse, args.now, archives, args.strict)]
 
@@ -116,8 +116,8 @@ def _stream_ingest(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
 
 def _service(warehouse: Warehouse, args: Arguments) -> list[RunReport]:
     """Ingest every 5 minutes and detect every 15, or catch up with both until a given time."""
-    pages, settings = landed.page_files(warehouse.spark, args.pages, streaming=True), _settings(args)
-    every = None if args.until else INGEST_INTERVAL
+    pages = landed.page_files(warehouse.spark, args.pages, streaming=True)
+    every, settings = None if args.until else INGEST_INTERVAL, _settings(args)
     start_service(pages, warehouse, args.first_run, args.until, every, settings).awaitTermination()
     rest = args.until and run_due_detections(warehouse, args.first_run, args.until, settings)
     return [rest] if rest else []

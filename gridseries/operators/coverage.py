@@ -86,13 +86,14 @@ def recounted_cells(measurements: DataFrame, arrived: DataFrame) -> DataFrame:
     in_cells = on_days(stored, days).join(touched, cell, "left_semi")
     keys = materialize(in_cells.select("ukey").distinct())
     actuals = daily_actuals(latest_rows(rows_of_keys(measurements, keys)))
-    counted = actuals.join(touched, cell, "left_semi").unionByName(touched, allowMissingColumns=True)
+    actuals = actuals.join(touched, cell, "left_semi")
+    counted = actuals.unionByName(touched, allowMissingColumns=True)
     return _as_mart(counted.groupBy(*cell).agg(*(F.max(name).alias(name) for name in FIGURES)))
 
 
 def missing_days(series: DataFrame, first: date, last: date) -> DataFrame:
     """The mart's rows for some series on a range of days without data."""
-    days = series.select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("data_day"), *SERIES)
+    days = series.withColumn("data_day", F.explode(F.sequence(F.lit(first), F.lit(last))))
     no_time = F.lit(None).cast("timestamp")
     return _as_mart(days.withColumns(dict(zip(FIGURES, (F.lit(0).cast("long"), no_time, no_time)))))
 

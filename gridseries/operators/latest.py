@@ -72,7 +72,8 @@ def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
         return rows.limit(0)
     if BY_MONTH.name in rows.columns:
         rows = rows.where(F.col(BY_MONTH.name).isin(set(map(month_number, days))))
-    return within(rows, datetime.combine(min(days), time.min), datetime.combine(max(days), time.max))
+    start, end = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    return within(rows, start, end)
 
 
 def latest_within(

@@ -61,7 +61,8 @@ def holdout_errors(
 
     def mae(role: str) -> Column:
         misses = of(role, F.when(F.col("held_out"), miss))
-        return F.when(F.count(misses) >= policy.min_holdout_hours, F.avg(misses)).alias(f"{role}_mae")
+        enough = F.count(misses) >= policy.min_holdout_hours
+        return F.when(enough, F.avg(misses)).alias(f"{role}_mae")
 
     usual = F.max(of("deployed", F.col("usual_error"))).alias("usual_error")
     lasting = F.avg(of("deployed", miss)).alias("lasting_mae")

@@ -42,8 +42,8 @@ def removed_rows(measurements: DataFrame, chains: DataFrame) -> DataFrame:
     """
     as_stored = chains.withColumn("version", F.col("old_version"))
     kept = as_stored.select("ukey", "version", recency().alias("kept"))
-    is_kept = F.col("kept").eqNullSafe(recency())
-    reason = F.when(is_kept, "copy").when(F.col("kept").isNull(), "unchanged").otherwise("lost_race")
+    is_kept, is_dropped = F.col("kept").eqNullSafe(recency()), F.col("kept").isNull()
+    reason = F.when(is_kept, "copy").when(is_dropped, "unchanged").otherwise("lost_race")
     return (
         measurements.groupBy(*STORED_COLUMNS)
         .count()

@@ -116,8 +116,8 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], salt: str) -
     spark, sides = left.sparkSession, {"left": left, "right": right}
     tagged = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
     n_left, n_right = (F.count_if(F.col("side") == side).cast("double") for side in sides)
-    tasks = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cells = F.least(F.ceil(n_left * n_right / limit(spark, HOT_GROUP_ROWS)), _CELLS_PER_TASK * tasks)
+    most_cells = F.lit(_CELLS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cells = F.least(F.ceil(n_left * n_right / limit(spark, HOT_GROUP_ROWS)), most_cells)
     across = F.least(F.ceil(F.sqrt(F.try_divide(cells * n_left, n_right))), cells)
     grids = sized(
         DataFrame.unionByName(*tagged)

@@ -32,7 +32,8 @@ def run_detection(
     """
     with reporting(DETECTION_JOB) as report:
         found = seasonal.flag_recent(measurements, now, settings)
-        with cached(flags.with_provenance(found.withColumn("inserted_at", instant(now)))) as stamped:
+        found = found.withColumn("inserted_at", instant(now))
+        with cached(flags.with_provenance(found)) as stamped:
             if _count_valid(stamped):
                 report.batch = f"{batch_of_time('detection', now)}-{_variant(settings)}"
                 report.rows_written = warehouse.anomalies.append(stamped, report.batch)
@@ -58,7 +59,8 @@ def run_due_detections(
     if runs < 1:
         return None
     with reporting(DETECTION_JOB) as report:
-        report.batch, report.details = batch_of_time(kind, first + (runs - 1) * every), {"runs": runs}
+        report.batch = batch_of_time(kind, first + (runs - 1) * every)
+        report.details["runs"] = runs
         found = flag_on_schedule(warehouse.measurements.read(), first, every, runs, settings)
         with cached(flags.with_provenance(found)) as stamped:
             _count_valid(stamped)
@@ -113,11 +115,13 @@ def run_flag_merge(
             counted = flags.collapse_copies(flags.as_copies(stored, flags.STORED))
             report.rows_written += _merge_flags(table, counted, BY_MONTH.values_in(stored))
         if posts is not None:
-            for new_posts, batch in Intake(table, warehouse.flags_intake).new_batches("posts", posts):
+            intake = Intake(table, warehouse.flags_intake)
+            for new_posts, batch in intake.new_batches("posts", posts):
                 rejected = validation.rejected_posts(new_posts)
                 report.rows_rejected += warehouse.rejected_posts.append(rejected, batch)
                 posted = flags.as_copies(validation.accepted_posts(new_posts), flags.POSTED)
-                report.rows_written += _merge_flags(table, posted, BY_MONTH.values_in(posted), batch)
+                months = BY_MONTH.values_in(posted)
+                report.rows_written += _merge_flags(table, posted, months, batch)
     return report
 
 

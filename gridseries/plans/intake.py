@@ -69,7 +69,7 @@ class Intake:
             return [offered]
         stopped = F.bool_and(F.col("batch").isin(self._unfinished())).alias("stopped")
         known = sized(entries.groupBy("arrived_at", "digest").agg(stopped))
-        same = (arrived_at == F.col("arrived_at")) & (F.xxhash64(*offered.columns) == F.col("digest"))
+        same = [arrived_at == F.col("arrived_at"), F.xxhash64(*offered.columns) == F.col("digest")]
         marked = offered.join(known, same, "left")
         untaken = materialize(marked.where(F.coalesce("stopped", F.lit(True))))
         parts = untaken.where("stopped"), untaken.where(F.col("stopped").isNull())

@@ -70,7 +70,8 @@ def build_coverage(
     `absorbed`, and `update_coverage` can go on from there.
     """
     with reporting("build_coverage") as report:
-        report.rows_written = _replace_mart(coverage.daily_actuals(latest), warehouse, today, absorbed)
+        actuals = materialize(coverage.daily_actuals(latest))
+        report.rows_written = _replace_mart(actuals, warehouse, today, absorbed)
     return report
 
 
@@ -107,7 +108,7 @@ def refresh_coverage(
             old, report.rows_written = _patch_mart(recounted, warehouse, calendar, today, absorbed)
         else:
             old = read_coverage(warehouse)
-            actuals = _overlaid(old, recounted).where(F.col("has_data") == 1)
+            actuals = materialize(_overlaid(old, recounted).where(F.col("has_data") == 1))
             report.rows_written = _replace_mart(actuals, warehouse, today, absorbed)
     new = read_coverage(warehouse, warehouse.coverage.notes()["months"])
     return report, coverage.mart_changes(old, new)
@@ -119,7 +120,8 @@ def build_models(
     """Build the three models in order and run every test on them, with one shuffle of the keys."""
     staging, latest = publish_views(measurements)
     with reporting("build_models") as report:
-        actuals = materialize(coverage.daily_actuals(latest, failure_counts(MODEL_CHECKS["latest"])))
+        failures = failure_counts(MODEL_CHECKS["latest"])
+        actuals = materialize(coverage.daily_actuals(latest, failures))
         report.rows_written = _replace_mart(actuals, warehouse, today, absorbed)
     mart = read_coverage(warehouse)
     mart.createOrReplaceTempView(COVERAGE_VIEW)
@@ -165,7 +167,7 @@ class _Calendar(NamedTuple):
 def _replace_mart(
     actuals: DataFrame, warehouse: Warehouse, today: date, absorbed: int | None
 ) -> int:
-    table, actuals = warehouse.coverage, materialize(actuals)
+    table = warehouse.coverage
     calendar = _Calendar(*coverage.calendar_ends(actuals, today), today)
     mart = coverage.fill_days(actuals, calendar.first, calendar.last)
     return table.replace(mart, "", table.partitions_in_parts(), calendar.notes(None, absorbed))
@@ -185,7 +187,8 @@ def _patch_mart(
     months = sorted(set(map(month_number, days + new_days)))
     grown = old = read_coverage(warehouse, months)
     if new_days:
-        grown = old.unionByName(coverage.missing_days(calendar.series(warehouse), new_days[0], last))
+        series = calendar.series(warehouse)
+        grown = old.unionByName(coverage.missing_days(series, new_days[0], last))
     notes = _Calendar(calendar.first, last, today).notes(months, absorbed)
     return old, warehouse.coverage.replace(_overlaid(grown, recounted), notes=notes)
 

@@ -174,7 +174,8 @@ class AppendTable(_Table):
         return {name: int(number) for name, _, number in named}
 
     def _read_batches(self, after: int) -> DataFrame:
-        later = [f"{self.path}/batch={name}~{n}" for name, n in self._numbers().items() if n > after]
+        numbered = self._numbers().items()
+        later = [f"{self.path}/batch={name}~{n}" for name, n in numbered if n > after]
         rows = self._scan([self.path] if later and not after else later, "batch string")
         name, number = (F.substring_index("batch", "~", side) for side in (1, -1))
         return rows.withColumns({"batch": name, "batch_no": number.cast("bigint")})

@@ -102,7 +102,8 @@ def start_forecast_errors(
         )
         warehouse.forecast_errors.append(pairs, batch)
 
-    return start_batches(finite_values(measurements, *names), pair, "forecast_errors", warehouse, every)
+    pairable = finite_values(measurements, *names)
+    return start_batches(pairable, pair, "forecast_errors", warehouse, every)
 
 
 def _within_reach(waiting: DataFrame, batch: str, longest_wait: timedelta) -> DataFrame:
@@ -111,5 +112,5 @@ def _within_reach(waiting: DataFrame, batch: str, longest_wait: timedelta) -> Da
     months, *span = new.agg(F.collect_set(BY_MONTH.name), F.min(loaded), F.max(loaded)).first()
     first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
     near = F.col("inserted_at").between(shifted(first, -longest_wait), shifted(last, longest_wait))
-    figures = new.select(*RECORD).distinct()
-    return BY_MONTH.select(waiting, months).where(near).join(sized(figures), list(RECORD), "left_semi")
+    figures = sized(new.select(*RECORD).distinct())
+    return BY_MONTH.select(waiting, months).where(near).join(figures, list(RECORD), "left_semi")

@@ -32,10 +32,9 @@ def downloads(tmp_path):
     return folder
 
 
-def land_page(path, landed_at=None, date_heure="2100-01-01T00:00Z", **values):
+def land_page(path, landed_at=NEW_YEAR + 2 * WEEK, date_heure="2024-01-15T00:00Z", **values):
     path.write_text(page(0, [record(date_heure=date_heure, **values)])["body"])
-    if landed_at:
-        os.utime(path, (landed_at.timestamp(),) * 2)
+    os.utime(path, (landed_at.timestamp(),) * 2)
 
 
 @pytest.fixture
@@ -88,7 +87,7 @@ def test_what_was_ingested_is_listed_with_filters_limit_and_order(run, downloads
     run("ingest", "--pages", downloads, "--archives", downloads)
     assert run("count") == [{"total_rows": 4, "is_empty": False}]
     assert values("list-measurements", "--metric", "gaz", "--order", "ASC", "--limit", 2) == [1, 2]
-    assert values("list-measurements", "--start-ts", "2025-01-01") == [7, 2, 3]
+    assert values("list-measurements", "--start-ts", "2024-01-02") == [7, 2, 3]
     (old,) = run("list-measurements", "--source", "Île", "--end-ts", "2024-01-01")
     assert old["ts"] == "2024-01-01T00:00:00+00:00"
     assert (values("list-latest"), values("list-latest", "--ukey", old["ukey"])) == ([7, 3, 1], [1])
@@ -121,7 +120,8 @@ def test_the_service_catches_up_with_ingestion_and_detection(run, usual_load, tm
     land_page(pages / "1-0.json", NEW_YEAR + WEEK + HOUR / 2, "2024-01-08T00:00Z", consommation=99)
     for until in ("2024-01-08T00:40", "2024-01-08T01:00"):
         run("service", "--pages", pages, "--first-run", "2024-01-08T00:00", "--until", until)
-    assert [row["inserted_at"][11:16] for row in run("list-anomalies")] == ["00:30", "00:45", "01:00"]
+    flagged_at = [row["inserted_at"][11:16] for row in run("list-anomalies")]
+    assert flagged_at == ["00:30", "00:45", "01:00"]
 
 
 def test_queries_are_listed_and_written(spark, capsys, sample_dir, tmp_path):

@@ -185,7 +185,7 @@ def test_training_takes_every_hour_before_the_origin(spark, sample_dir):
     training = rows_of(forecast.training_load(Inputs(spark, sample_dir).measurements, [ORIGIN]))
     loads = brute_force.hourly_load(sample_dir)
     sources = {source for source, _ in outcomes(sample_dir, ORIGIN)}
-    expected = sorted((source, hour) for source in sources for hour in loads[source] if hour < ORIGIN)
+    expected = sorted((name, hour) for name in sources for hour in loads[name] if hour < ORIGIN)
     assert hours_of(training) == expected
     assert min(hour for _, hour in expected) < ORIGIN - 10 * WEEK
 

@@ -96,8 +96,8 @@ def test_repair_explains_what_it_removes_and_ingestion_goes_on_from_it(spark, wa
 
 
 def test_a_repair_that_would_change_a_latest_value_publishes_nothing(warehouse, monkeypatch):
-    sound = maintenance.repaired_chains
-    monkeypatch.setattr(maintenance, "repaired_chains", lambda rows: sound(rows).where("version = 1"))
+    first_versions = maintenance.repaired_chains(store_of(*ROWS)).where("version = 1")
+    monkeypatch.setattr(maintenance, "repaired_chains", lambda rows: first_versions)
     with pytest.raises(RuntimeError, match="would change a latest value"):
         maintenance.run_repair(store_of(*ROWS), warehouse)
     assert warehouse.measurements.batches() == []

@@ -91,8 +91,9 @@ def test_updates_equal_a_rebuild_and_replace_only_touched_months(warehouse):
     assert months_replaced("03-31") == []
     assert months_replaced("04-01", first | {"version": 2}, stored(at("04-03"), 1)) == [1, 4]
     assert months_replaced("04-01", lone) == [1, 2, 3, 4]
-    taken_over, moved = lone | {"source": "Nord"}, first | {"ts": at("02-01")}
-    assert months_replaced("04-01", taken_over | {"version": 2}, moved | {"version": 3}) == [2, 3, 4]
+    taken_over = lone | {"version": 2, "source": "Nord"}
+    moved = first | {"version": 3, "ts": at("02-01")}
+    assert months_replaced("04-01", taken_over, moved) == [2, 3, 4]
 
 
 def test_a_wrong_folder_fails_the_build_but_counts_as_empty(spark, tmp_path):

@@ -81,5 +81,6 @@ def test_the_query_runs_daily_and_leaves_the_stale_series_open(spark, sample_dir
     ]
     fresh = run_sql(quality_sql.FRESHNESS_SQL, sample_dir).to_pylist()
     stale = sorted((row["source"], row["metric"]) for row in fresh if row["is_stale"])
-    still_open = events.where(events["run_at"] == NOW).where("kind = 'stale' AND status <> 'resolved'")
+    last_run = events.where(events["run_at"] == NOW)
+    still_open = last_run.where("kind = 'stale' AND status <> 'resolved'")
     assert tuples_of(still_open, "subject", "topic") == stale != []

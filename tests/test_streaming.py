@@ -230,7 +230,8 @@ def test_a_running_service_detects_without_any_new_page(harness, warehouse):
     spike = stored(now := NEW_YEAR + 7 * DAY, 99)
     import_store(made_up.store_of(*usual, spike), warehouse)
     pages, every = harness(schemas.FEED_PAGES, None).stream(), timedelta(seconds=1)
-    query = ingestion.start_service(pages, warehouse, now, every=every, clock=lambda: now + HOUR / 3)
+    later = now + HOUR / 3
+    query = ingestion.start_service(pages, warehouse, now, every=every, clock=lambda: later)
     try:
         wait_for(query, warehouse.anomalies.batches)
     finally:
