@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gridseries.session import materialize
+from gridseries.session import materialize, materialize_measuring
 
 # Session settings, and their defaults. That of `MIN_TASKS` is the number of cores at the time.
 HOT_GROUP_ROWS = "spark.gridseries.hotGroupRows"
@@ -50,22 +50,22 @@ def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None)
     stay a table, so the condition becomes a join, and there may be any number of them.
     """
     group = F.xxhash64(*keys)
-    hot = materialize(
+    hot, n_bytes = _measured(
         rows.groupBy(group.alias("hot_group"))
         .agg((F.count("*") if size is None else size).alias("size"))
         .where(F.col("size") > limit(rows.sparkSession, HOT_GROUP_ROWS))
         .drop("size")
     )
-    if not (count := hot.count()):
-        return None
-    fits = count * FIELD_BYTES <= limit(rows.sparkSession, BROADCAST_BYTES)
-    return group.isin(F.broadcast(hot) if fits else hot)
+    return group.isin(_hinted(hot, n_bytes)) if n_bytes else None
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is small enough to send to every executor."""
-    total = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
-    return total <= limit(table.sparkSession, BROADCAST_BYTES)
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table once, and with it the bytes that it would take as a broadcast."""
+    return materialize_measuring(table, F.sum(_bytes_of(F.struct(*table.columns), table.schema)))
+
+
+def _hinted(table: DataFrame, n_bytes: int) -> DataFrame:
+    return F.broadcast(table) if n_bytes <= limit(table.sparkSession, BROADCAST_BYTES) else table
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -85,8 +85,7 @@ def sized(table: DataFrame) -> DataFrame:
 
     A large one is shuffled, and adaptive execution splits the skewed partitions of the other side.
     """
-    table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return _hinted(*_measured(table))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -96,8 +95,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     are, so those rows stay where they lie, and the other keys are shuffled as usual.
     """
     keys = list(keys)
-    table = materialize(table)
-    if fits_broadcast(table):
+    table, n_bytes = _measured(table)
+    if n_bytes <= limit(table.sparkSession, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
     hot = hot_filter(rows, keys)
     if hot is None:

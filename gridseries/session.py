@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     # Keys and JSON pages compress twentyfold and more: a small split is already worth a task.
@@ -83,6 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """`materialize`, with an aggregate taken in the same pass. A null total is 0."""
+    measured = Observation()
+    rows = materialize(rows.observe(measured, total.alias("total")))
+    return rows, measured.get["total"] or 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""

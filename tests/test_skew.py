@@ -60,10 +60,10 @@ def test_split_windows_equal_plain_windows(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(rows, how):
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(rows, executed_plans, how):
     table = rows.where("k NOT IN ('warm', 'cold 3')").groupBy("k").agg(F.max("n").alias("last"))
-    assert not skew.fits_broadcast(table)
     assert_same_rows(skew.lookup(rows, table, ["k"], how), rows.join(table, "k", how))
+    assert any("Union" in plan and "hot_group" in plan for plan in executed_plans)
 
 
 def test_any_number_of_groups_can_be_hot(spark):
