@@ -13,7 +13,6 @@ files of a lost or speculative attempt are never listed and never read.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gridseries.llm.batches import Columns, map_batches, slices_by_weight, text_bytes, text_chunks
 from gridseries.llm.tokenization import ID_TYPE, broadcast_tokenizer, encoder_for
+from gridseries.sources import folders
 
 _OFFSET_TYPE = np.dtype("<u8")
 _DOC_ID_TYPE = np.dtype("<i8")
@@ -50,11 +50,11 @@ def write_token_files(
     again. No document is split over shards, and an empty corpus has no shard. There are at most
     `shards` shards, by default one per shuffle partition.
 
-    All executors must reach `folder`: a shared mount, or a URI that PyArrow can open. A folder that
-    already holds a data set is refused.
+    `folder` is a path as Spark reads it, on a shared mount or a file system that PyArrow can open.
+    One that already holds a data set is refused.
     """
     spark = docs.sparkSession
-    folder = _absolute(folder)
+    folder = folders.qualified(spark, folder)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     id_type = "<u2" if max(encoder_for(tokenizer.value).largest_id, end_id) < 1 << 16 else "<u4"
 
@@ -104,7 +104,7 @@ def write_token_files(
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard: `shard`, `name`, `n_docs`, `n_tokens`, `base` and `id_type`."""
-    return spark.read.parquet(f"{_absolute(folder)}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` is binary, in little-endian unsigned 32-bit integers whatever the files' width.
     """
-    folder = _absolute(folder)
+    folder = folders.qualified(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -151,11 +151,6 @@ def _documents(shard: str, base: int, id_type: str) -> Iterator[Columns]:
         }
 
 
-def _absolute(folder: str) -> str:
-    """A URI that means the same to Spark and to every worker."""
-    return folder if urlparse(folder).scheme else f"file:{os.path.abspath(folder)}"
-
-
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     address = urlparse(path)
     if address.scheme in ("", "file"):
