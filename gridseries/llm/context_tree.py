@@ -9,7 +9,7 @@ each node keeping the share Pe / (2 Pw) for itself.
 Pe depends only on counts, not on the order of the data, so the tree is built by counting *grams*: a
 byte with its context, packed in an integer with the latest byte highest. The subtrees below the
 last two bytes are weighed in parallel. Only the *crown* above them, at most 255 x 257 nodes, is
-put together on the driver.
+put together centrally.
 """
 
 from __future__ import annotations

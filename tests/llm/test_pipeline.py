@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridseries.llm.__main__ import main
 from gridseries.llm.queries import read_table
 from gridseries.llm.runtime import stored
 from tests.llm.corpus import corpus, odd_rows, plain_ids, prose, unordered, with_clashing_columns
@@ -58,3 +59,8 @@ def test_no_documents_pass_every_stage(spark, folder):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, folder), name)
         assert docs.count() == 0
+
+
+def test_one_operator_can_be_run_from_the_command_line(spark, folder, tmp_path):
+    main(["repetition_rules", "--data", folder, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == read_table(spark, folder).count()
