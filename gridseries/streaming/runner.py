@@ -58,7 +58,9 @@ def start_batches(
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a micro-batch at every trigger even if none have arrived."""
-    ticks = stream.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+    # With the plain `rate` source, a drain would end after one batch, which may be a replay.
+    reader = stream.sparkSession.readStream
+    ticks = reader.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     no_tick = ticks.where(F.col("value") < 0).select()
     return stream.unionByName(no_tick, allowMissingColumns=True)
 

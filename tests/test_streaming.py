@@ -157,6 +157,18 @@ def test_a_restarted_service_neither_skips_nor_repeats_a_run(spark, check, wareh
     check("feed_pages", ["polled_at", "page_id"], start, caught_up, streams_sql.SCHEDULED_FLAGS_SQL)
 
 
+def test_draining_after_a_stop_also_takes_what_has_landed_since(harness, warehouse, stopping_at):
+    stream = harness(schemas.MEASUREMENTS, health.start_silence_watch)
+    stream.land([stored(NEW_YEAR, 1, "first")])
+    stream.drain()
+    stream.land([stored(NEW_YEAR, 1, "second")])
+    with stopping_at("last_deliveries"):
+        stream.drain()
+    stream.land([stored(NEW_YEAR, 1, "third")])
+    stream.drain()
+    assert warehouse.last_deliveries.read().count() == 3
+
+
 def test_a_file_ten_days_older_than_the_newest_is_ingested(harness, warehouse):
     stream = harness(schemas.READINGS, ingestion.start_versioning)
     for seq, age in enumerate([0 * DAY, 10 * DAY]):
