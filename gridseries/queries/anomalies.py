@@ -69,7 +69,7 @@ def merge_new_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the copies among stored flags, add the new posted ones, and return the table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     detection.run_flag_merge(warehouse, inputs.anomalies, inputs.anomaly_posts)
-    return warehouse.distinct_flags.read().drop("ts_month")
+    return warehouse.distinct_flags.read().drop("ts_month", "posted_copies")
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

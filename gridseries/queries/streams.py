@@ -98,7 +98,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving load rows paired with the day-ahead forecasts stored within 48 hours of them."""
     measurements, warehouse = Inputs(spark, data_dir).measurements, Warehouse.scratch(spark)
     _replay(measurements, "inserted_at", scoring.start_forecast_errors, warehouse)
-    return warehouse.forecast_errors.read()
+    return warehouse.forecast_errors.read().drop("batch")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
