@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridseries.llm.runtime import ship_library
+from gridseries.llm.runtime import prepare_workers
 
 # The characters that separate words.
 BLANKS = " \t\n\v\f\r"
 
 # Text handled at once. The arrays made from it are some tens of times as large.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -48,7 +48,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
 
 def per_text(spark: SparkSession, work: Callable[[list[bytes]], Columns], schema: str) -> Column:
     """A struct computed from `text`; `work` gives one value per text for each field."""
-    ship_library(spark)
+    prepare_workers(spark)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -64,7 +64,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `work` over each partition. It may yield lists, NumPy arrays or Arrow arrays."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: (pa.record_batch(dict(part), layout) for part in work(batches)), schema

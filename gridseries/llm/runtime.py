@@ -13,10 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.session import scratch_path
 from gridseries.sources import folders
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED_CONTEXTS: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session ready to run this library's Python code in its tasks."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        # Several copies of a batch are alive at once, and Spark's default lets texts fill 64 MiB.
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    _ship_library(spark)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write `rows` as Parquet in the shared folder, where they outlive any executor."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable by the Python workers, once per application.
 
     A library that runs from an archive came with `--py-files` and is there already.
@@ -32,11 +49,3 @@ def ship_library(spark: SparkSession) -> None:
     folders.write_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write `rows` as Parquet in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

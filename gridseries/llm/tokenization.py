@@ -19,8 +19,8 @@ ID_TYPE = np.dtype("<u4")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers so many fragments, of so many bytes at most: about 130 MB.
-_REMEMBERED_FRAGMENTS = 1_000_000
+# A worker remembers so many fragments, of so many bytes at most: about 70 MB, kept while idle.
+_REMEMBERED_FRAGMENTS = 500_000
 _REMEMBERED_BYTES = 32
 _FRAGMENTS_PER_CALL = 200
 
