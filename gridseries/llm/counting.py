@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +78,10 @@ def sum_per_document(
     head = docs.sparkSession.sparkContext.broadcast(_most_frequent(priced, keys, head_bytes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        frequent = head.value.to_pandas().set_index("key")
         for batch in batches:
             for rows, texts in text_chunks(batch["text"]):
-                for owners, part in _lookups(keys.extract(texts), len(texts), head.value, values):
+                for owners, part in _lookups(keys.extract(texts), len(texts), frequent):
                     named = batch[rows].select(["doc_id", "content_hash"]).take(owners)
                     yield dict(zip(named.schema.names, named.columns)) | part
 
@@ -125,20 +126,25 @@ def _most_frequent(table: DataFrame, keys: Keys, head_bytes: int) -> pa.Table:
     return table.where(band.isin(fitting)).drop("total").toArrow().combine_chunks()
 
 
-def _lookups(
-    items: Items, n_texts: int, head: pa.Table, values: Sequence[str]
-) -> Iterator[tuple[np.ndarray, dict]]:
+def _lookups(items: Items, n_texts: int, head: pd.DataFrame) -> Iterator[tuple[np.ndarray, dict]]:
     """First a row per text with the sums over its frequent keys, then a row per rare key in it."""
-    place = pc.index_in(items.values, head["key"]).fill_null(-1).to_numpy()
-    found = place >= 0
-    owners, place = items.owners[found], place[found]
-    sums = {name: np.bincount(owners, head[name].to_numpy()[place], n_texts) for name in values}
-    n_keys = np.bincount(owners, minlength=n_texts)
+    coded = items.values.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    place = head.index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+    is_frequent = place >= 0
+
+    def sum_of(column: pd.Series) -> np.ndarray:
+        per_key = np.zeros(len(place))
+        per_key[is_frequent] = column.to_numpy()[place[is_frequent]]
+        return np.bincount(items.owners, per_key[codes], n_texts)
+
+    rare = ~is_frequent[codes]
+    sums = {name: sum_of(column) for name, column in head.items()}
+    n_keys = np.bincount(items.owners[~rare], minlength=n_texts)
     yield np.arange(n_texts), {"key": pa.nulls(n_texts, items.values.type), "n_keys": n_keys} | sums
 
-    rare = items.values.filter(~found).dictionary_encode()
-    pairs = rare.indices.to_numpy().astype(np.int64) * n_texts + items.owners[~found]
+    pairs = codes[rare].astype(np.int64) * n_texts + items.owners[rare]
     pairs, n_keys = np.unique(pairs, return_counts=True)
-    unknown = dict.fromkeys(values, pa.nulls(len(pairs), pa.float64()))
-    key = rare.dictionary.take(pairs // n_texts)
+    unknown = dict.fromkeys(sums, pa.nulls(len(pairs), pa.float64()))
+    key = coded.dictionary.take(pairs // n_texts)
     yield pairs % n_texts, {"key": key, "n_keys": n_keys} | unknown
