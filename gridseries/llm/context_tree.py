@@ -4,19 +4,18 @@ A byte is coded as eight binary decisions, each given the bits before it. Every
 tree of contexts, branching on the preceding bytes. A node counts the zeros and ones seen there,
 which give its Krichevsky-Trofimov (KT) probability Pe, and weighs that against its children:
 Pw = (Pe + the product of the children's Pw) / 2. A prediction mixes the KT estimates of all depths,
-each node keeping the share Pe / (2 Pw) for itself.
+each node keeping the share Pe / (2 Pw) of the weight that reaches it and passing the rest down.
 
-Pe depends only on counts, not on the order of the data, so the tree is built by counting *grams*: a
-byte with its context, packed in an integer with the latest byte highest. The subtrees below the
-last two bytes are weighed in parallel. Only the *crown* above them, at most 255 x 257 nodes, is
-put together centrally.
+Pe depends only on counts, not on the order of the data, so the trees are built by counting *grams*:
+a byte with its context, packed in an integer with the oldest byte lowest. Each depth is a table of
+grams, with a column per bit. Weighing goes up from the leaves by grouping, and mixing comes down
+again by joining. A context has at most 256 grams and a gram 256 children, so no key can be hot.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,36 +26,17 @@ from gridseries.llm.batches import Columns, Items, map_groups
 from gridseries.llm.counting import HEAD_BYTES, Keys, count_keys, sum_per_document
 from gridseries.llm.runtime import stored
 
-# Bytes of context. At this depth a subtree cannot exceed 2**24 grams, whatever the corpus.
-MAX_DEPTH = 4
+# Bytes of context: the usual number, and the most that fit in a gram.
+DEPTH = 4
+MAX_DEPTH = 6
 
-_SUBTREE_DEPTH = 2
+_BITS = range(8)
 # Ends a text and pads the context at its start. UTF-8 never uses this byte.
 _BORDER = b"\xff"
 
 
-class _Nodes(NamedTuple):
-    """Counts by key (decision, then context). `log_weighted` is None for bare observations."""
-
-    key: np.ndarray
-    zeros: np.ndarray
-    ones: np.ndarray
-    log_weighted: np.ndarray | None
-
-
-class _Level(NamedTuple):
-    """The nodes of one depth, sorted by key, with the share that each keeps for its estimate."""
-
-    nodes: _Nodes
-    own_share: np.ndarray
-
-    def as_children(self) -> _Nodes:
-        """These nodes under the keys of their parents, which lack the oldest byte."""
-        return self.nodes._replace(key=self.nodes.key >> 8)
-
-
 def context_tree_scores(
-    docs: DataFrame, training: Column, depth: int = MAX_DEPTH, head_bytes: int = HEAD_BYTES
+    docs: DataFrame, training: Column, depth: int = DEPTH, head_bytes: int = HEAD_BYTES
 ) -> DataFrame:
     """Score every document by a tree built from all those for which `training` is true.
 
@@ -67,20 +47,12 @@ def context_tree_scores(
     Returns one row per `doc_id` and `content_hash` of the text, with `copies` (all of which were
     learned from), `n_bytes` (with the end mark), `log10_probability` and `bits_per_byte`.
     """
-    if not _SUBTREE_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must lie between {_SUBTREE_DEPTH} and {MAX_DEPTH}")
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must lie between 0 and {MAX_DEPTH}")
     keys = Keys(partial(_grams, depth=depth), "long")
-    subtree = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)) % 256**_SUBTREE_DEPTH
-    grams = count_keys(docs, training, keys).withColumn("subtree", subtree)
-    crown = docs.sparkSession.sparkContext.broadcast(_crown(grams, depth))
-    priced = map_groups(
-        grams,
-        "subtree",
-        lambda part: _code_lengths(part, crown.value, depth),
-        "key long, total long, bits double",
-    )
-    sums = sum_per_document(docs, stored(priced, "code-lengths"), keys, ["bits"], head_bytes)
-    return sums.select(
+    levels = _weighed_levels(count_keys(docs, training, keys), depth)
+    priced = stored(_code_lengths(levels), "code-lengths")
+    return sum_per_document(docs, priced, keys, ["bits"], head_bytes).select(
         "doc_id",
         "content_hash",
         "copies",
@@ -99,71 +71,66 @@ def _grams(texts: list[bytes], depth: int) -> Items:
     return Items(pa.array(grams), owners)
 
 
-def _decisions(grams: np.ndarray, depth: int, position: int) -> tuple[np.ndarray, np.ndarray]:
-    """For one bit of each gram's last byte: the key of its leaf, and whether it is set."""
-    byte, context = np.divmod(grams, 256**depth)
-    # The earlier bits of the byte, behind a leading 1 that tells how many they are.
-    decision = (256 + byte) >> (8 - position)
-    return decision * 256**depth + context, (byte & (0x80 >> position)) != 0
-
-
-def _subtree_levels(
-    leaves: np.ndarray, is_one: np.ndarray, counts: np.ndarray, depth: int
-) -> list[_Level]:
-    """Weigh whole subtrees, from the leaves up."""
-    levels = [_weigh(_Nodes(leaves, counts * ~is_one, counts * is_one, None))]
-    for _ in range(depth - _SUBTREE_DEPTH):
-        levels.append(_weigh(levels[-1].as_children()))
+def _weighed_levels(grams: DataFrame, depth: int) -> list[DataFrame]:
+    """The grams of every depth with the figures of `_weigh`, from the root down."""
+    figures = [f"{name}_{bit} double" for name in ("estimate", "share", "log_pw") for bit in _BITS]
+    schema = ", ".join(["key long, count long, total long", *figures])
+    summed = ["count", "total", *(f"log_pw_{bit}" for bit in _BITS)]
+    levels = []
+    for length in range(depth, -1, -1):
+        by_context = grams.withColumn("context", F.col("key") % 256**length)
+        weighed = map_groups(by_context, "context", partial(_weigh, length=length), schema)
+        levels.insert(0, stored(weighed, f"contexts-{length}"))
+        grams = levels[0].groupBy(_parent().alias("key")).agg(*(F.sum(n).alias(n) for n in summed))
     return levels
 
 
-def _crown(grams: DataFrame, depth: int) -> list[_Level]:
-    """The levels of one byte of context and of none."""
-
-    def tops(part: dict[str, np.ndarray]) -> Columns:
-        per_bit = [
-            _subtree_levels(*_decisions(part["key"], depth, position), part["count"], depth)[-1]
-            for position in range(8)
-        ]
-        columns = zip(*(_pooled(level.as_children()) for level in per_bit))
-        return dict(zip(_Nodes._fields, map(np.concatenate, columns)))
-
-    schema = "key long, zeros double, ones double, log_weighted double"
-    sums = [F.sum(name).alias(name) for name in _Nodes._fields[1:]]
-    table = map_groups(grams, "subtree", tops, schema).groupBy("key").agg(*sums).toArrow()
-    below_root = _weigh(_Nodes(*(table[name].to_numpy() for name in _Nodes._fields)))
-    return [below_root, _weigh(below_root.as_children())]
-
-
-def _code_lengths(part: dict[str, np.ndarray], crown: list[_Level], depth: int) -> Columns:
-    bits = np.zeros(len(part["key"]))
-    for position in range(8):
-        leaves, is_one = _decisions(part["key"], depth, position)
-        levels = _subtree_levels(leaves, is_one, part["count"], depth) + crown
-        mixture = np.zeros(len(leaves))
-        for height, level in enumerate(levels):
-            at = np.searchsorted(level.nodes.key, leaves >> 8 * height)
-            zeros, ones = level.nodes.zeros[at], level.nodes.ones[at]
-            estimate = (np.where(is_one, ones, zeros) + 0.5) / (zeros + ones + 1)
-            mixture += level.own_share[at] * (estimate - mixture)
-        bits -= np.log2(mixture)
-    return {"key": part["key"], "total": part["total"], "bits": bits}
+def _weigh(grams: dict[str, np.ndarray], length: int) -> Columns:
+    """Weigh the nodes of whole contexts of `length` bytes.
 
-
-def _pooled(nodes: _Nodes) -> _Nodes:
-    """Sum the rows of each key."""
-    keys, group = np.unique(nodes.key, return_inverse=True)
-    sums = (None if column is None else np.bincount(group, column) for column in nodes[1:])
-    return _Nodes(keys, *sums)
-
-
-def _weigh(children: _Nodes) -> _Level:
-    nodes = _pooled(children)
-    estimated = _log_kt(nodes.zeros, nodes.ones)
-    if nodes.log_weighted is None:
-        return _Level(nodes._replace(log_weighted=estimated), np.ones(len(estimated)))
-    both = np.logaddexp(estimated, nodes.log_weighted)
-    return _Level(nodes._replace(log_weighted=both - math.log(2)), np.exp(estimated - both))
+    Per gram and bit: the KT `estimate` of that bit, the node's `share`, and an equal part of the
+    node's `log_pw`, so that summing grams sums nodes. Leaves come without their children's.
+    """
+    byte, count = grams["key"] >> 8 * length, grams["count"]
+    weighed = {name: grams[name] for name in ("key", "count", "total")}
+    for bit in _BITS:
+        earlier_bits, is_one = byte >> (8 - bit), (byte & (0x80 >> bit)) != 0
+        _, node = np.unique(grams["context"] * 256 + earlier_bits, return_inverse=True)
+        zeros, ones = np.bincount(node, count * ~is_one), np.bincount(node, count * is_one)
+        log_pe = _log_kt(zeros, ones)
+        log_pw, share = log_pe, np.ones(len(log_pe))
+        if (children := grams.get(f"log_pw_{bit}")) is not None:
+            both = np.logaddexp(log_pe, np.bincount(node, children))
+            log_pw, share = both - math.log(2), np.exp(log_pe - both)
+        seen = np.where(is_one, ones[node], zeros[node])
+        weighed[f"estimate_{bit}"] = (seen + 0.5) / (zeros + ones + 1)[node]
+        weighed[f"share_{bit}"] = share[node]
+        weighed[f"log_pw_{bit}"] = (log_pw / np.bincount(node))[node]
+    return weighed
+
+
+def _code_lengths(levels: list[DataFrame]) -> DataFrame:
+    """The `bits` that each deepest gram's last byte costs."""
+    above = None
+    for level in levels:
+        columns = []
+        for bit in _BITS:
+            mixed = F.lit(0.0) if above is None else F.col(f"mixed_{bit}")
+            weight = F.lit(1.0) if above is None else F.col(f"weight_{bit}")
+            kept = weight * F.col(f"share_{bit}")
+            columns.append((mixed + kept * F.col(f"estimate_{bit}")).alias(f"mixed_{bit}"))
+            columns.append((weight - kept).alias(f"weight_{bit}"))
+        if above is not None:
+            parents = above.drop("total").withColumnRenamed("key", "parent")
+            level = level.join(parents, _parent() == F.col("parent"))
+        above = level.select("key", "total", *columns)
+    bits = -sum(F.log2(f"mixed_{bit}") for bit in _BITS)
+    return above.select("key", "total", bits.alias("bits"))
+
+
+def _parent() -> Column:
+    """A gram without the oldest byte of its context."""
+    return F.shiftright("key", 8)
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -173,5 +140,5 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
-    distinct = np.unique(values)
-    return np.array(list(map(math.lgamma, distinct.tolist())))[np.searchsorted(distinct, values)]
+    distinct, place = np.unique(values, return_inverse=True)
+    return np.array(list(map(math.lgamma, distinct.tolist())))[place]

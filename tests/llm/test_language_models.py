@@ -83,7 +83,7 @@ def test_word_scores_do_not_depend_on_what_is_broadcast(head_bytes):
     assert_scores(scores.drop("content_hash"), plain)
 
 
-@pytest.mark.parametrize(("depth", "head_bytes"), [(2, 0), (3, 1 << 20), (4, 5000)])
+@pytest.mark.parametrize(("depth", "head_bytes"), [(0, 99), (2, 0), (4, 5000), (6, 1 << 20)])
 def test_the_counted_tree_equals_sequential_weighting(depth, head_bytes):
     tree = PlainTree(depth)
     for doc_id, text in ROWS:
