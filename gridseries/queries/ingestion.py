@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridseries import Inputs, Warehouse
 from gridseries.operators import feed, history, validation, versioning
 from gridseries.operators.latest import STORED_COLUMNS
+from gridseries.operators.seasonal import FLAG_COLUMNS
 from gridseries.operators.skew import spread
 from gridseries.plans import ingestion
 from gridseries.queries.clock import NOW
@@ -44,8 +45,7 @@ def ingest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid posted flags to a new anomalies table, and return it."""
     warehouse = Warehouse.scratch(spark)
     ingestion.run_anomalies_ingest(Inputs(spark, data_dir).anomaly_posts, warehouse)
-    stored = warehouse.anomalies.read()
-    return stored.select("post_id", *stored.drop("post_id", "batch", "ts_month").columns)
+    return warehouse.anomalies.read().select("post_id", *FLAG_COLUMNS, "inserted_at")
 
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
