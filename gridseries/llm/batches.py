@@ -44,6 +44,9 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Stretches of about `CHUNK_BYTES` of whole texts, each with its place in `texts`."""
     for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
         yield rows, texts[rows].to_pylist()
+    # Workers live on between tasks, and each allocator would keep its own largest working set.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(spark: SparkSession, work: Callable[[list[bytes]], Columns], schema: str) -> Column:

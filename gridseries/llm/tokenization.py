@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers so many fragments, of so many bytes at most: about 70 MB, kept while idle.
+# A worker remembers so many fragments, of so many bytes at most: about 30 MB, kept while idle.
 _REMEMBERED_FRAGMENTS = 500_000
 _REMEMBERED_BYTES = 32
 _FRAGMENTS_PER_CALL = 200
@@ -74,7 +75,7 @@ class Encoder:
         self.largest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _Memory()
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """Each text's ids, followed by `end_id`. Bytes that are not UTF-8 read as U+FFFD."""
@@ -104,22 +105,19 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         distinct = fragments.dictionary_encode()
-        packed = pa.array(self._packed_ids(distinct.dictionary.to_pylist()), pa.large_binary())
+        packed = self._packed_ids(distinct.dictionary)
         _, offsets, content = packed.take(distinct.indices).buffers()
         starts = np.frombuffer(offsets, np.int64)[cuts.searchsorted(borders)] // ID_TYPE.itemsize
         ids = np.frombuffer(content, ID_TYPE, starts[-1])
         return [ids[start:stop] for start, stop in pairwise(starts)]
 
-    def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        new = [fragments[place] for place in missing]
-        encoded = self._encode_each(new)
-        for place, ids in zip(missing, encoded):
-            packed[place] = ids
-        short = (pair for pair in zip(new, encoded) if len(pair[0]) <= _REMEMBERED_BYTES)
-        self._known.update(islice(short, _REMEMBERED_FRAGMENTS - len(self._known)))
-        return packed
+    def _packed_ids(self, fragments: pa.Array) -> pa.Array:
+        packed = self._memory.recall(fragments)
+        missing = packed.is_null()
+        new = fragments.filter(missing)
+        encoded = pa.array(self._encode_each(new.to_pylist()), pa.large_binary())
+        self._memory.learn(new, encoded)
+        return pc.replace_with_mask(packed, missing, encoded)
 
     def _encode_each(self, fragments: list[bytes]) -> list[bytes]:
         """Encode fragments in few calls, by stringing together those that cannot merge."""
@@ -140,6 +138,39 @@ class Encoder:
         return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
 
 
+class _Memory:
+    """The packed ids of the first fragments seen, in a third of the space of a dict."""
+
+    def __init__(self) -> None:
+        # The empty fragment never occurs. It is there so that every search finds a neighbour.
+        self._fragments = self._packed = pa.array([b""], pa.large_binary())
+        self._sorted_hashes = np.array([np.iinfo(np.int64).max])
+        self._places = np.zeros(1, np.int32)
+
+    def recall(self, fragments: pa.Array) -> pa.Array:
+        """Each fragment's ids, or null."""
+        places = self._places[self._sorted_hashes.searchsorted(_hashes(fragments))]
+        is_other = pc.not_equal(self._fragments.take(places), fragments)
+        return self._packed.take(pa.array(places, mask=is_other.to_numpy(zero_copy_only=False)))
+
+    def learn(self, fragments: pa.Array, packed: pa.Array) -> None:
+        """Remember the short ones of these new fragments, while there is room."""
+        known = len(self._fragments)
+        short = np.flatnonzero(pc.binary_length(fragments).to_numpy() <= _REMEMBERED_BYTES)
+        if len(chosen := short[: _REMEMBERED_FRAGMENTS - known]):
+            hashes = _hashes(fragments.take(chosen))
+            order = hashes.argsort()
+            slots = self._sorted_hashes.searchsorted(hashes[order])
+            self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[order])
+            self._places = np.insert(self._places, slots, known + order)
+            self._fragments = pa.concat_arrays([self._fragments, fragments.take(chosen)])
+            self._packed = pa.concat_arrays([self._packed, packed.take(chosen)])
+
+
+def _hashes(fragments: pa.Array) -> np.ndarray:
+    return np.fromiter(map(hash, fragments.to_numpy(zero_copy_only=False)), np.int64)
+
+
 def _safe_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """The places in joined texts that no token can span, with the texts' own borders."""
     at = np.flatnonzero(_ENDS_LETTERS[data[1:-1]]) + 1
