@@ -175,6 +175,8 @@ def _safe_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """The places in joined texts that no token can span, with the texts' own borders."""
     at = np.flatnonzero(_ENDS_LETTERS[data[1:-1]]) + 1
     cut = np.zeros(len(data) + 1, bool)
-    cut[at] = _IS_LETTER[data[at - 1]] | _IS_BLANK[data[at]] & _BEGINS_VISIBLE[data[at + 1]]
     cut[borders] = True
+    # A blank at the end of a text precedes nothing, whatever the next text begins with.
+    before_visible = _BEGINS_VISIBLE[data[at + 1]] & ~cut[at + 1]
+    cut[at] |= _IS_LETTER[data[at - 1]] | (_IS_BLANK[data[at]] & before_visible)
     return np.flatnonzero(cut)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
@@ -37,6 +37,7 @@ def encoder():
 
 @settings(max_examples=600, deadline=None)
 @given(st.lists(TRICKY_TEXTS | st.text(), max_size=5))
+@example(["ends in blank lines\n\n", "next text"])
 def test_fragments_give_the_ids_of_whole_texts(encoder, texts):
     encoded = encoder.encode([text.encode() for text in texts], end_id=2)
     assert [ids.tolist() for ids in encoded] == [plain_ids(text, 2) for text in texts]
