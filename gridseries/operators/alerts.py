@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.instants import DAY, HOUR, MICROSECOND, MINUTE, instant
 from gridseries.metrics import SUPPLIED_FORECASTS
-from gridseries.operators.latest import SERIES, within
+from gridseries.operators.latest import SERIES, latest_rows, latest_within, within
 from gridseries.operators.logs import job_runs
 from gridseries.operators.quality import DRIFT_SPAN, drift, freshness
 from gridseries.operators.supplied_forecasts import forecast_pairs, percentage_error
@@ -39,16 +39,23 @@ class AlertRules:
 DEFAULT_RULES = AlertRules()
 
 
-def watched_rows(latest: DataFrame, now: datetime, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def watched_rows(
+    measurements: DataFrame, now: datetime, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """The part of the latest rows that `findings` needs, which does not grow with the history.
 
     That is the last weeks. Only freshness looks further back, so all older rows of a series shrink
     to its last usable one.
     """
-    is_recent = F.col("ts") >= instant(now - max(DRIFT_SPAN, rules.period))
+    start = now - max(DRIFT_SPAN, rules.period)
     last_usable = F.max(F.struct(F.col("value").isNotNull(), "ts", "value", "inserted_at"))
-    rows = latest.groupBy(*SERIES, F.when(is_recent, F.col("ukey"))).agg(last_usable.alias("row"))
-    return rows.select(*SERIES, "row.ts", "row.value", "row.inserted_at")
+    older = (
+        within(latest_rows(measurements), None, start - MICROSECOND)
+        .groupBy(*SERIES)
+        .agg(last_usable.alias("row"))
+        .select(*SERIES, "row.ts", "row.value", "row.inserted_at")
+    )
+    return older.union(latest_within(measurements, start, None).select(*older.columns))
 
 
 def findings(

@@ -14,7 +14,7 @@ from gridseries.operators.alerts import (
     findings,
     watched_rows,
 )
-from gridseries.operators.latest import known_at, latest_rows
+from gridseries.operators.latest import known_at
 from gridseries.plans.runs import RunReport, batch_of_time, reporting
 from gridseries.session import cached
 from gridseries.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def run_monitoring(
             return report
         if batch < max(table.batches(), default=""):
             raise ValueError(f"monitoring has already run for a time after {now}")
-        with cached(watched_rows(latest_rows(known_at(measurements, now)), now, rules)) as watched:
+        with cached(watched_rows(known_at(measurements, now), now, rules)) as watched:
             found = findings(watched, anomalies, logs, now, rules)
             events = alert_events(open_alerts(warehouse), found, now)
             report.rows_written = table.append(events, batch)

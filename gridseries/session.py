@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     # Keys and JSON pages compress twentyfold and more: a small split is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A table by day soon has over 32 folders, and a job to list them costs more than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A name repeated inside a nested feed value must not cost the whole record.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

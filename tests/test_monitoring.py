@@ -66,8 +66,8 @@ def test_alerts_follow_their_findings_across_runs(tables, warehouse):
 
 def test_old_rows_shrink_to_one_per_series_without_changing_a_finding(spark, sample_dir):
     long_gone = store_of(stored(NEW_YEAR, 1, "gone"), stored(NEW_YEAR + DAY, None, "gone"))
-    latest = latest_rows(known_at(Inputs(spark, sample_dir).measurements.union(long_gone), NOW))
-    watched = alerts.watched_rows(latest, NOW)
+    known = known_at(Inputs(spark, sample_dir).measurements.union(long_gone), NOW)
+    latest, watched = latest_rows(known), alerts.watched_rows(known, NOW)
     old = watched.where(watched["ts"] < NOW - 35 * DAY)
     assert old.count() == old.select("source", "metric").distinct().count()
     others = frame(schemas.ANOMALIES, []), frame(schemas.CONTAINER_LOGS, []), NOW
