@@ -14,9 +14,7 @@ from tests.hostile import write_folder, write_hostile_folder
 # Tests run thousands of tiny jobs. These settings cut the fixed cost of each; no plan changes.
 LOW_OVERHEAD = {
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseSerialGC -Xmn300m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn1g",
     "spark.driver.memory": "3g",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,7 +36,7 @@ def spark(tmp_path_factory):
         # This zone changes its clocks inside the data. No result may depend on it.
         "spark.sql.session.timeZone": "Europe/Paris",
     }
-    session = build_session("local[2]", LOW_OVERHEAD | settings)
+    session = build_session("local[4]", LOW_OVERHEAD | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -58,7 +58,7 @@ def test_files_are_ingested_and_the_build_gates_on_its_tests(run, downloads):
     land_page(downloads / "8-0.json", gaz="NaN")
     run("ingest", "--pages", downloads / "8-0.json")
     with pytest.raises(SystemExit, match="data tests failed"):
-        run("build")
+        run("build", "--now", "2024-01-16T12:00")
 
 
 def test_a_landing_folder_is_drained_page_by_page(run, downloads, warehouse):

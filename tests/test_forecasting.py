@@ -181,10 +181,10 @@ def test_a_shift_promotes_a_new_model_and_its_end_rolls_back(warehouse, stopping
     assert dict(served.collect()) == pytest.approx(expected, abs=5)
 
 
-def test_training_takes_every_hour_before_the_origin(spark, sample_dir):
-    training = rows_of(forecast.training_load(Inputs(spark, sample_dir).measurements, [ORIGIN]))
-    loads = brute_force.hourly_load(sample_dir)
-    sources = {source for source, _ in outcomes(sample_dir, ORIGIN)}
+def test_training_takes_every_hour_before_the_origin(spark, larger_dir):
+    training = rows_of(forecast.training_load(Inputs(spark, larger_dir).measurements, [ORIGIN]))
+    loads = brute_force.hourly_load(larger_dir)
+    sources = {source for source, _ in outcomes(larger_dir, ORIGIN)}
     expected = sorted((name, hour) for name in sources for hour in loads[name] if hour < ORIGIN)
     assert hours_of(training) == expected
     assert min(hour for _, hour in expected) < ORIGIN - 10 * WEEK
