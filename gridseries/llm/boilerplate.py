@@ -14,7 +14,11 @@ MIN_PAGES = 3
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: Column | str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: Column | str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    distinct_pages: bool = False,
 ) -> DataFrame:
     """Drop from `text` every line that is on more than `max_ratio` of its host's pages.
 
@@ -25,27 +29,31 @@ def remove_boilerplate(
     Every row is returned with its other columns, plus `n_lines` and `n_removed`. Pages with a null
     host form one site. A null text counts as a page, has no lines and stays null. A repeated row
     is one more page, and a line exactly at the ratio stays.
+
+    With `distinct_pages`, equal texts of a host are one page in both counts. Use it on a corpus
+    that still has its duplicates, or a much copied page is all boilerplate and no copy survives.
     """
     site = F.xxhash64(host).alias("site")
     content_hash = F.xxhash64(host, "text")
     lines = F.split("text", "\n")
     line_hashes = F.transform(lines, _line_hash)
+    n_pages = F.count_distinct("content_hash") if distinct_pages else F.count("*")
+    # In one `select` with an explode, the whole text would be hashed again for every line.
+    keyed = pages.select("doc_id", content_hash.alias("content_hash"), site, "text")
 
     repeated = (
-        pages.select(site, F.explode(F.array_distinct(line_hashes)).alias("line"))
+        keyed.select("site", "content_hash", F.explode(F.array_distinct(line_hashes)).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(n_pages.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    totals = pages.groupBy(site).agg(F.count("*").alias("site_pages"))
+    totals = keyed.groupBy("site").agg(n_pages.alias("site_pages"))
     boilerplate = (
         lookup(repeated, totals, ["site"])
         .where(F.col("pages") / F.col("site_pages") > max_ratio)
         .select("site", "line")
     )
-    # In one `select` with the explode, the whole text would be hashed again for every line.
-    keyed = pages.select("doc_id", content_hash.alias("content_hash"), site, "text")
     occurrences = keyed.select(
         "doc_id", "content_hash", "site", F.posexplode(line_hashes).alias("position", "line")
     )

@@ -55,6 +55,17 @@ def test_repeated_rows_count_and_shared_or_null_ids_stay_apart():
     assert unordered(cleaned) == [(1, "a"), (1, "a"), (1, "b\nc"), (None, "d"), (None, "e\nf")]
 
 
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_a_much_copied_page_survives_if_equal_texts_count_once(request, at_scale):
+    if at_scale:
+        request.getfixturevalue("cluster_scale")
+    own = [f"own {n}" for n in range(3)]
+    pages = pages_of(("site", [f"Menu\n{text}" for text in own] + ["story\nend"] * 300 + [None]))
+    assert texts_of(pages, distinct_pages=True) == own + ["story\nend"] * 300 + [None]
+    # Counted one by one, the copies lose everything and also dilute the menu's share.
+    assert texts_of(pages) == [f"Menu\n{text}" for text in own] + [""] * 300 + [None]
+
+
 def test_a_very_long_page_is_cleaned_to_its_end():
     shared = [f"shared {n}" for n in range(30_000)]
     pages = pages_of(("site", ["\n".join([*shared, f"own {n}", "footer"]) for n in range(3)]))
