@@ -33,14 +33,18 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source repeats. Every row stays; a changed text gets a new `n_chars`."""
+    """Cut the lines that a source repeats. Every row stays; a changed text gets a new `n_chars`.
+
+    Exact copies count as one page, so that a much copied text reaches the next stage whole.
+    """
     pages = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    return remove_boilerplate(pages, "source").select(document.alias("cleaned")).select("cleaned.*")
+    cleaned = remove_boilerplate(pages, "source", distinct_pages=True)
+    return cleaned.select(document.alias("cleaned")).select("cleaned.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
