@@ -54,6 +54,14 @@ def test_every_stage_takes_effect_and_keeps_all_columns(spark, folder):
     assert unordered(whole_run.select(digest)) == unordered(packed.select(digest))
 
 
+def test_one_whole_copy_stays_of_a_text_that_is_a_third_of_the_corpus(spark, folder):
+    story = f"{prose('story', 40)}\n{prose('ending', 40)}"
+    docs = corpus([*CLEAN, *((n, story) for n in range(600, 680))])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stored(stage(spark, docs, folder), name)
+    assert sorted(map(tuple, docs.select("doc_id", "text").collect())) == [*CLEAN, (600, story)]
+
+
 def test_no_documents_pass_every_stage(spark, folder):
     docs = corpus([])
     for name, stage in corpus_pipeline.STAGES:
