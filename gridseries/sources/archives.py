@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,6 +50,7 @@ _ZIP_ERRORS = (
 _CHUNK_LINES = 2_000
 _CHUNKS_PER_BATCH = 16
 _READ_BYTES = 1 << 20
+_HELD_SHEET_BYTES = 32 << 20
 
 _CHUNK = pa.schema(
     {
@@ -98,17 +100,28 @@ def _open(content: bytes | None) -> Iterable[dict]:
         sheets = [m for m in archive.infolist() if m.filename.lower().endswith(SHEET_SUFFIXES)]
         if not sheets:
             return [{"status": "no_sheet", "detail": "no member ends in .xls or .xlsx"}]
-        # The checksum comes last. Reach it before releasing any line of a damaged sheet.
-        with archive.open(sheets[0]) as stream:
-            while stream.read(_READ_BYTES):
-                pass
+        sheet = _verified(archive, sheets[0])
     except _ZIP_ERRORS as error:
         return [{"status": "unreadable", "detail": str(error)}]
-    return _read_sheet(archive, sheets[0])
+    return _read_sheet(sheet, sheets[0])
 
 
-def _read_sheet(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[dict]:
-    with io.TextIOWrapper(archive.open(member), encoding="latin-1", newline="\n") as stream:
+def _verified(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> BinaryIO:
+    """A member's content, once its checksum has been reached, so a damaged one releases no line.
+
+    Only a member too large to hold in memory is inflated a second time.
+    """
+    with archive.open(member) as stream:
+        content = stream.read(_HELD_SHEET_BYTES)
+        if len(content) < _HELD_SHEET_BYTES:
+            return io.BytesIO(content)
+        while stream.read(_READ_BYTES):
+            pass
+    return archive.open(member)
+
+
+def _read_sheet(content: BinaryIO, member: zipfile.ZipInfo) -> Iterator[dict]:
+    with io.TextIOWrapper(content, encoding="latin-1", newline="\n") as stream:
         lines = (line.removesuffix("\n").removesuffix("\r") for line in stream)
         headers = next(lines, "").split("\t")
         if problem := _header_problem(headers):

@@ -85,6 +85,15 @@ def test_bad_archives_give_a_reason_and_no_reading():
     ]
 
 
+def test_a_sheet_too_large_to_hold_is_checked_and_read_to_its_end(monkeypatch):
+    monkeypatch.setattr("gridseries.sources.archives._HELD_SHEET_BYTES", 100)
+    lines = [f"N|2024-01-01|00:00|{line_no}" for line_no in range(2, 3000)]
+    sound = zipped({"history.xls": sheet("Nature|Date|Heures|Gaz", *lines)})
+    rows = parsed(sound, sound.replace(b"\t2999", b"\t9992"))
+    assert tuples_of(rows.where("input_id = 0"), "value") == [(n,) for n in range(2, 3000)]
+    assert tuples_of(rows.where("input_id = 1"), "fault") == [("unreadable",)]
+
+
 def test_readings_match_brute_force(spark, data_dir):
     expected = brute_force.history_readings(data_dir)
     assert_same_rows(ingestion.bootstrap_history(spark, data_dir), expected)
