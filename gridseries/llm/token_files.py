@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
-from urllib.parse import urlparse
+from urllib.parse import quote, unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +152,9 @@ def _documents(shard: str, base: int, id_type: str) -> Iterator[Columns]:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    address = urlparse(path)
+    # In Spark's paths `#`, `?`, `%` and blanks are ordinary characters; in a URI they are not.
+    uri = quote(path, safe="/:@")
+    address = urlparse(uri)
     if address.scheme in ("", "file"):
-        return fs.LocalFileSystem(), address.path
-    return fs.FileSystem.from_uri(path)
+        return fs.LocalFileSystem(), unquote(address.path)
+    return fs.FileSystem.from_uri(uri)

@@ -86,6 +86,13 @@ def test_numpy_alone_can_map_the_files_and_a_lost_attempt_is_ignored(spark, tmp_
     assert read_token_files(spark, str(tmp_path)).count() == 12
 
 
+def test_all_files_stay_in_a_folder_whose_name_has_uri_characters(spark, tmp_path):
+    folder = tmp_path / "run #2 100%"
+    write_token_files(corpus([(1, "text")]), str(folder), 0)
+    assert len(list(folder.glob("shard-*"))) == 3
+    assert read_token_files(spark, str(folder)).count() == 1
+
+
 def test_an_empty_corpus_has_no_shard_and_a_data_set_is_not_overwritten(spark, tmp_path):
     assert write_token_files(corpus([]), str(tmp_path), 0).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
