@@ -21,8 +21,9 @@ from gridseries.session import materialize
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Java matches named classes several times faster than a negated list of the separators' ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]*"
 
 
 def mark_contamination(
@@ -90,8 +91,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 def cut_spans(marked: DataFrame) -> DataFrame:
     """Cut the `spans` out of each marked `text`: every hit word, with the separators after it."""
-    lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-    words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    lead = F.regexp_extract("text", f"^{_SEPARATORS}", 0)
+    words = F.regexp_extract_all("text", F.lit(_WORD + _SEPARATORS), 0)
     hit = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["stop"] - 1)))
     rest = F.concat(lead, F.array_join(without_positions(words, hit), ""))
     has_hits = F.array_size("spans") > 0

@@ -73,6 +73,16 @@ def test_spans_or_whole_documents_are_removed():
     assert unordered(kept) == [(2, "Clean!", "site"), (3, None, "site")]
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words():
+    between = [*map(chr, range(0x100)), "\u212a", "\u3000", "\U0001f600", "x" * 200_000]
+    rows = [(n, f"two{middle}words") for n, middle in enumerate(between)]
+    cut = cut_spans(mark_contamination(corpus(rows), benchmark()))
+    found = cut.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated", "text")
+    assert unordered(found) == unordered(
+        (n, *plain_overlap(text), "" if plain_overlap(text)[-1] else text) for n, text in rows
+    )
+
+
 def test_empty_tables():
     assert mark_contamination(corpus([]), benchmark()).count() == 0
     assert drop_contaminated(corpus([(1, "two words")]), benchmark([])).count() == 1
