@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridseries.functions.instants import instant, month_number, utc_month
 from gridseries.functions.keys import key_day, key_metric
 from gridseries.functions.values import is_finite
-from gridseries.operators import skew
+from gridseries.operators.sieve import Sieve
 from gridseries.sources.tables import BY_KEY_MONTH, BY_MONTH
 
 STORED_COLUMNS = ("ts", "source", "metric", "value", "ukey", "version", "inserted_at")
@@ -117,18 +117,13 @@ def keys_of_metrics(stored: DataFrame, *metrics: str) -> DataFrame:
 
 
 def rows_of_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All stored rows of the keys in `wanted`, and very rarely those of another key.
+    """All stored rows of the keys in `wanted`, and all those of some other keys of the same days.
 
-    Keys are matched by their 64-bit hash, which keeps millions of them within the broadcast limit.
-    Beyond the limit both sides are shuffled, and adaptive execution splits a hot key's partition.
+    A `Sieve` picks them, so the store is not shuffled and the keys never reach the driver.
     """
     days = _key_days(wanted)
-    count, key_hash = sum(day.rows for day in days), F.xxhash64("ukey")
-    if count * skew.FIELD_BYTES <= skew.limit(stored.sparkSession, skew.BROADCAST_BYTES):
-        hashes = F.broadcast(wanted.select(key_hash.alias("key_hash")))
-    else:
-        hashes = wanted.select("ukey").distinct().select(key_hash.alias("key_hash"))
-    return _in_key_days(stored, days).join(hashes, key_hash == F.col("key_hash"), "left_semi")
+    sieve = Sieve.of(wanted, ["ukey"], sum(day.rows for day in days))
+    return sieve.passing(_in_key_days(stored, days))
 
 
 def _key_days(keyed: DataFrame) -> list[Row]:

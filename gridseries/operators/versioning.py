@@ -16,7 +16,7 @@ ARRIVAL_ORDER = ("inserted_at", "position")
 
 
 def stored_state(readings: DataFrame, measurements: DataFrame) -> DataFrame:
-    """`stored_value` and `stored_version` of the readings' keys, for those the store has."""
+    """`stored_value` and `stored_version` of at least the readings' keys that the store has."""
     current = F.max(F.struct("version", "inserted_at", "value"))
     return (
         rows_of_keys(measurements, readings)
@@ -65,8 +65,10 @@ def last_readings(readings: DataFrame) -> DataFrame:
 def disagreements(history: DataFrame, measurements: DataFrame) -> DataFrame:
     """Of one reading per key, those that are `missing` from the store or `different` there."""
     stored = F.col("stored_version").isNotNull()
+    # The state grows with the history, whatever size Spark guesses for it from compressed files.
+    state = stored_state(history, measurements).hint("merge")
     return (
-        history.join(stored_state(history, measurements), "ukey", "left")
+        history.join(state, "ukey", "left")
         .where(~F.col("value").eqNullSafe(F.col("stored_value")))
         .select(
             "ukey",
