@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridseries.operators.latest import STORED_COLUMNS, latest_rows, recency, unpack_row
 from gridseries.operators.revisions import long_chains
+from gridseries.operators.sieve import Sieve
 from gridseries.operators.skew import OrderedGroups, running_sum
+from gridseries.session import materialize
 
 
 def repaired_chains(measurements: DataFrame) -> DataFrame:
@@ -15,23 +17,28 @@ def repaired_chains(measurements: DataFrame) -> DataFrame:
 
     Of the rows of one version the newest survives, and a survivor that repeats the value before it
     is dropped. `old_version` is a kept row's stored number, and `stored_rows` counts it together
-    with all rows that it stands for.
+    with all rows that it stands for. A key with a single row only needs its number, so that row is
+    not shuffled.
     """
-    survivors = measurements.groupBy("ukey", "version").agg(
-        F.max(recency()).alias("row"), F.count("*").alias("copies")
-    )
-    changes = F.col("before").isNull() | ~F.col("row.value").eqNullSafe(F.col("before.value"))
-    return (
-        OrderedGroups.split(survivors, ["ukey"], ["version"], long_chains(measurements))
-        .with_previous("before", "row")
-        .with_running(number=running_sum(changes.cast("long")))
-        .rows()
-        .groupBy("ukey", "number")
-        .agg(F.min("row").alias("row"), F.sum("copies").alias("stored_rows"))
-        .select(*unpack_row("row"), "number", "stored_rows")
-        .withColumns({"version": F.col("number"), "old_version": F.col("version")})
-        .select(*STORED_COLUMNS, "old_version", "stored_rows")
-    )
+    several, single = Sieve.of_repeated(measurements, ["ukey"]).split(measurements)
+    one = F.lit(1).cast("long")
+    first = single.withColumns({"old_version": F.col("version"), "stored_rows": one})
+    mended = _mended(several, long_chains(measurements))
+    return mended.unionByName(first.withColumn("version", one).select(*mended.columns))
+
+
+def altered_keys(measurements: DataFrame, chains: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows in the store and in its `repaired_chains` of at least the keys that differ.
+
+    The chains say which those are. Their word is taken only if all other rows have the same count
+    and checksum on both sides; otherwise every key is returned.
+    """
+    altered = chains.where((F.col("stored_rows") > 1) | ~F.equal_null("version", "old_version"))
+    sieve = Sieve.of(altered, ["ukey"])
+    (before, rest_before), (after, rest_after) = sieve.split(measurements), sieve.split(chains)
+    if _checksum(rest_before) == _checksum(rest_after):
+        return materialize(before), materialize(after)
+    return measurements, chains
 
 
 def removed_rows(measurements: DataFrame, chains: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def removed_rows(measurements: DataFrame, chains: DataFrame) -> DataFrame:
     return (
         measurements.groupBy(*STORED_COLUMNS)
         .count()
-        .join(kept, ["ukey", "version"], "left")
+        .join(kept.hint("merge"), ["ukey", "version"], "left")
         .withColumns({"reason": reason, "copies": F.col("count") - is_kept.cast("long")})
         .where(F.col("copies") > 0)
         .select(*STORED_COLUMNS, "reason", "copies")
@@ -61,3 +68,25 @@ def changed_latest_values(before: DataFrame, after: DataFrame) -> DataFrame:
         for name, rows in (("before", before), ("after", after))
     )
     return old.join(new, "ukey", "full").where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def _checksum(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*STORED_COLUMNS).cast("decimal(20, 0)"))).first()
+
+
+def _mended(measurements: DataFrame, hot: Column | None) -> DataFrame:
+    survivors = measurements.groupBy("ukey", "version").agg(
+        F.max(recency()).alias("row"), F.count("*").alias("copies")
+    )
+    changes = F.col("before").isNull() | ~F.col("row.value").eqNullSafe(F.col("before.value"))
+    return (
+        OrderedGroups.split(survivors, ["ukey"], ["version"], hot)
+        .with_previous("before", "row")
+        .with_running(number=running_sum(changes.cast("long")))
+        .rows()
+        .groupBy("ukey", "number")
+        .agg(F.min("row").alias("row"), F.sum("copies").alias("stored_rows"))
+        .select(*unpack_row("row"), "number", "stored_rows")
+        .withColumns({"version": F.col("number"), "old_version": F.col("version")})
+        .select(*STORED_COLUMNS, "old_version", "stored_rows")
+    )

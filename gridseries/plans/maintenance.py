@@ -15,7 +15,12 @@ from gridseries.operators.latest import (
     rows_of_keys,
     unpack_row,
 )
-from gridseries.operators.repair import changed_latest_values, removed_rows, repaired_chains
+from gridseries.operators.repair import (
+    altered_keys,
+    changed_latest_values,
+    removed_rows,
+    repaired_chains,
+)
 from gridseries.plans.ingestion import store_intake
 from gridseries.plans.runs import RunReport, reporting
 from gridseries.session import cached, materialize
@@ -65,9 +70,10 @@ def run_repair(measurements: DataFrame, target: Warehouse) -> tuple[RunReport, D
     _require_unused(target.measurements, _REPAIRED)
     with reporting("repair") as report:
         chains = materialize(repaired_chains(measurements))
-        if example := changed_latest_values(measurements, chains).first():
+        before, after = altered_keys(measurements, chains)
+        if example := changed_latest_values(before, after).first():
             raise RuntimeError(f"the repair would change a latest value: {example}")
-        target.removed_rows.append(removed_rows(measurements, chains), _REPAIRED)
+        target.removed_rows.append(removed_rows(before, after), _REPAIRED)
         report.batch = _REPAIRED
         report.rows_written = target.measurements.append(BY_DAY.gathered(chains), _REPAIRED)
         totals = chains.agg(

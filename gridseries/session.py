@@ -13,12 +13,22 @@ SESSION_DEFAULTS = {
     # Keys and JSON pages compress twentyfold and more: a small split is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, splits and partitions of Spark's usual size spill when they are sorted.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Keys take half the room that they do with Snappy.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A table by day soon has over 32 folders, and a job to list them costs more than listing them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A name repeated inside a nested feed value must not cost the whole record.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FITTED_PARTITIONS = "spark.gridseries.fittedPartitions"
+# A row takes at least this many times its bytes in Parquet when it is shuffled.
+_SHUFFLE_GROWTH = 2
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +53,23 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles_to(scan: DataFrame) -> DataFrame:
+    """Let shuffles start with enough partitions for a table, unless the session has chosen that.
+
+    Adaptive execution merges small partitions, but never splits those of a grouping.
+    """
+    spark, conf = scan.sparkSession, scan.sparkSession.conf
+    present = conf.get(_FIRST_PARTITIONS, None)
+    if present in (None, conf.get(_FITTED_PARTITIONS, None)):
+        file_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        wanted = _SHUFFLE_GROWTH * file_bytes // split_bytes
+        if wanted > max(int(present or 0), int(conf.get("spark.sql.shuffle.partitions"))):
+            for setting in (_FIRST_PARTITIONS, _FITTED_PARTITIONS):
+                conf.set(setting, str(wanted))
+    return scan
+
+
 @contextmanager
 def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the session has chosen one."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.session import apply_defaults
+from gridseries.session import apply_defaults, fit_shuffles_to
 from gridseries.sources import folders, schemas
 from gridseries.sources.tables import no_rows
 
@@ -64,4 +64,5 @@ class Inputs:
         return self._read("read_requests", schemas.READ_REQUESTS)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        reader = self.spark.read.schema(schema)
+        return fit_shuffles_to(reader.parquet(f"{self.folder}/{table}.parquet"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from gridseries.functions.instants import midnight, utc_date, utc_month
 from gridseries.functions.keys import key_month
-from gridseries.session import writing_microseconds
+from gridseries.session import fit_shuffles_to, writing_microseconds
 from gridseries.sources import folders
 
 
@@ -85,7 +85,8 @@ class _Table:
         schema = ", ".join([self.schema, *folder_columns, *partition_columns])
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return fit_shuffles_to(reader.parquet(*paths))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.schema)

@@ -2,6 +2,9 @@
 
 import random
 import re
+from contextlib import suppress
+from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from gridseries.functions.instants import QUARTER_HOUR, SECOND
 from gridseries.operators import skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
+from gridseries.queries import store
 from gridseries.queries.clock import NOW
 from gridseries.session import materialize, preferring
 from tests.hostile import write_folder
@@ -60,3 +64,52 @@ def test_a_sieve_loses_no_key_and_keeps_to_the_broadcast_limit(spark, limit, mos
         assert members.exceptAll(passing).isEmpty()
         assert 40_000 - others.count() == passing.count() <= most_passing
         assert sieve.table.count() * len(sieve.table.columns) * 8 <= limit
+
+
+@pytest.fixture(scope="module")
+def stores_shuffled(spark, store_dir):
+    """What a query shuffles, in multiples of one shuffle of the whole store by key."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = list(map(Path, manager.localDirsString()))
+
+    def written(query):
+        def note(sizes):
+            for file in (file for root in roots for file in root.glob("*/shuffle_*.data")):
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+
+        def watch():
+            # Spark removes the files of a finished job at any time.
+            while not done.wait(0.25):
+                note(seen)
+
+        earlier, seen, done = {}, {}, Event()
+        note(earlier)
+        watcher = Thread(target=watch)
+        watcher.start()
+        try:
+            result = query(spark, store_dir)
+            result.toArrow()
+        finally:
+            done.set()
+            watcher.join()
+        note(seen)
+        return sum(size for file, size in seen.items() if file not in earlier)
+
+    one_store = written(store.latest_measurements)
+    return lambda query: written(query) / one_store
+
+
+def test_repair_shuffles_sound_keys_only_to_write_them(stores_shuffled):
+    assert stores_shuffled(store.repair_version_chains) < 2
+
+
+def test_shuffles_grow_with_the_table_unless_the_session_has_chosen(spark, store_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    open_minded, decided = spark.newSession(), spark.newSession()
+    decided.conf.set(setting, "5")
+    for session in (open_minded, decided):
+        session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert Inputs(session, store_dir).measurements.columns
+    assert int(open_minded.conf.get(setting, "1")) > 16
+    assert decided.conf.get(setting) == "5"
