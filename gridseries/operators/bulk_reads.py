@@ -1,9 +1,10 @@
 """Answering a whole table of list requests in one job.
 
 Joining requests to the rows they match would pair every unfiltered request with the whole store.
-Instead, requests with the same endpoint and text filters share a *scope*. Counting a scope's rows
-per instant, and adding the counts up over time, gives every row a position, so a request is just a
-range of at most 5,000 positions. Only the instants in those ranges are fetched and sorted. The
+Instead, requests with the same endpoint and text filters share a *scope*. A running count over a
+scope's rows gives each a position, so a request is just a range of at most 5,000 positions. The
+same is first done with counts per *stretch* of about a day, and within crowded stretches per
+instant and *band* of sources, so that only the rows near those ranges are fetched and sorted. The
 work grows with the store plus the answers, not with their product.
 """
 
@@ -23,7 +24,8 @@ from gridseries.operators.listing import (
     Page,
     latest_for_page,
 )
-from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum
+from gridseries.operators.sieve import Sieve
+from gridseries.operators.skew import OrderedGroups, hot_filter, running_sum
 from gridseries.session import materialize
 
 # The filters that each endpoint takes. It ignores the others.
@@ -35,10 +37,17 @@ ENDPOINT_FILTERS = {
 
 _ANY = ""
 _FILTERS = ["endpoint", "source_filter", "metric_filter", "ukey_filter"]
-_INSTANT = ["scope", "micros"]
+_STRETCH = [*_FILTERS, "stretch"]
+_CELL = [*_FILTERS, "micros", "band"]
+_LINE = ["scope", "direction"]
 _TIES = ["source", "metric", "value", "inserted_at"]
 _END_OF_TIME = 2**63 - 1
 _POSITIONS_PER_SHELF = 128
+# A stretch is 2**36 microseconds, or 19 hours. One with few rows of a scope is fetched whole.
+_STRETCH_BITS = 36
+_FEW_ROWS = 200
+# Bands are cut from a sample of the sources. It decides how much is fetched, never the answers.
+_SAMPLED_SOURCES = 4096
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
@@ -53,18 +62,15 @@ def answer_requests(
     calls = materialize(_accepted_calls(requests))
     scopes = materialize(
         calls.groupBy(*_FILTERS).agg(
-            F.min("request_id").alias("scope"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
+            F.min("request_id").alias("scope"), F.collect_set("direction").alias("directions")
         )
-    )
+    ).hint("merge")
     rows = _listable_rows(calls, measurements, anomalies)
-    scoped_calls = calls.join(scopes.drop("start", "end"), _FILTERS)
-    slices = materialize(_slices(scoped_calls, _instant_sizes(rows, scopes)))
-    wanted = slices.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    return wanted.join(_ranked_rows(rows, slices), [*_INSTANT, "rank"]).select(
+    calls = materialize(calls.join(scopes.drop("directions"), _FILTERS))
+    fetched = _within_reach(calls, scopes, rows).withColumn("size", F.lit(1))
+    return _reached(calls, _scoped(fetched, scopes), "micros", _TIES).select(
         "request_id",
-        (F.col("rows_before") + F.col("rank")).cast("int").alias("row_no"),
+        (F.col("rows_before") + 1).cast("int").alias("row_no"),
         F.timestamp_micros("micros").alias("ts"),
         *_TIES,
     )
@@ -85,6 +91,7 @@ def _accepted_calls(requests: DataFrame) -> DataFrame:
         endpoints = [endpoint for endpoint, names in ENDPOINT_FILTERS.items() if name in names]
         return F.when(F.col("endpoint").isin(endpoints), F.col(name))
 
+    order = F.lower(F.coalesce("sort_order", F.lit(DEFAULT_ORDER)))
     return requests.where(_refusal().isNull()).select(
         "request_id",
         "endpoint",
@@ -95,7 +102,8 @@ def _accepted_calls(requests: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros(applied("start_ts")), F.lit(-_END_OF_TIME)).alias("start"),
         F.coalesce(F.unix_micros(applied("end_ts")), F.lit(_END_OF_TIME)).alias("end"),
         F.coalesce("row_limit", F.lit(DEFAULT_LIMIT)).alias("row_limit"),
-        F.lower(F.coalesce("sort_order", F.lit(DEFAULT_ORDER))).alias("sort_order"),
+        order.alias("sort_order"),
+        F.when(order == "desc", -1).otherwise(1).alias("direction"),
     )
 
 
@@ -120,23 +128,60 @@ def _listable_rows(calls: DataFrame, measurements: DataFrame, anomalies: DataFra
     )
 
 
-def _instant_sizes(rows: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The number of rows of each scope at each instant in its time range.
+def _within_reach(calls: DataFrame, scopes: DataFrame, rows: DataFrame) -> DataFrame:
+    """At least the rows that some request lists, once for each scope that lists them.
 
-    Rows are counted before they are dealt to the filters that they pass. A source that no request
-    names at that time is counted without its name, so the count shrinks most of the store.
+    A row too many has its true place in its scope, and a count too few only lets a request reach
+    further, so neither the sieves nor the stretches that are not counted again change an answer.
     """
-    named = scopes.groupBy("endpoint", F.col("source_filter").alias("source")).agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+    rows = rows.withColumn("stretch", _stretch("micros"))
+    counts = materialize(
+        rows.groupBy("endpoint", "ukey_filter", "source", "metric", "stretch").count()
     )
-    source = F.when(_in_time_range(), F.col("source")).otherwise(_ANY).alias("source")
-    counts = (
-        lookup(rows, named, ["endpoint", "source"], "left")
-        .groupBy("endpoint", "ukey_filter", source, "metric", "micros")
-        .count()
+    stretches = materialize(_reached_stretches(calls, scopes, counts))
+    is_sparse = F.col("size") <= _FEW_ROWS
+    sparse, crowded = (Sieve.of(stretches.where(c), _STRETCH) for c in (is_sparse, ~is_sparse))
+    rows = _by_filters(rows.withColumn("band", _band(counts)))
+    sizes = crowded.passing(rows).groupBy(*_CELL).agg(F.count("*").alias("size"))
+    cells = _reached(calls, _scoped(sizes, scopes), "micros", ["band"])
+    cells = cells.select("scope", "micros", "band").join(scopes, "scope").select(*_CELL)
+    marked = Sieve.of(materialize(cells), _CELL).marked(sparse.marked(rows, "sparse"), "listed")
+    return marked.where(F.col("sparse") | F.col("listed")).select(*_FILTERS, "micros", *_TIES)
+
+
+def _reached_stretches(calls: DataFrame, scopes: DataFrame, counts: DataFrame) -> DataFrame:
+    """The stretches of each scope that a request may read, with their `size`.
+
+    A request can begin anywhere in its first stretch, so that one does not count towards its limit.
+    """
+    sizes = _by_filters(counts).groupBy(*_STRETCH).agg(F.sum("count").alias("size"))
+    sizes = materialize(_scoped(sizes, scopes))
+    ascending, first, last = F.col("direction") > 0, _stretch("start"), _stretch("end")
+    begun = calls.select("scope", F.when(ascending, first).otherwise(last).alias("stretch"))
+    later = calls.withColumns(
+        {"start": first + ascending.cast("int"), "end": last - (~ascending).cast("int")}
     )
-    in_scope = lookup(_by_filters(counts), scopes, _FILTERS).where(_in_time_range())
-    return in_scope.groupBy(*_INSTANT).agg(F.sum("count").alias("size"))
+    reached = _reached(later, sizes, "stretch", []).select(*begun.columns).union(begun)
+    return sizes.join(reached.hint("merge"), begun.columns, "left_semi")
+
+
+def _stretch(micros: str) -> Column:
+    return F.shiftright(micros, _STRETCH_BITS)
+
+
+def _band(counts: DataFrame) -> Column:
+    """A number that rises with the source. The first bands, where every list begins, are narrow."""
+    sample = counts.select("source").dropna().distinct().orderBy(F.xxhash64("source"))
+    sources = sorted(source for (source,) in sample.take(_SAMPLED_SOURCES))
+    cuts = {sources[len(sources) >> n] for n in range(2, len(sources).bit_length(), 2)}
+    passed = (F.when(F.col("source") >= cut, 1).otherwise(0) for cut in sorted(cuts))
+    return sum(passed, F.lit(0))
+
+
+def _scoped(items: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The items whose filters some request has. Adaptive execution splits a large scope's join."""
+    # Spark cannot compile a runtime filter that it has pushed down to a constant `endpoint`.
+    return materialize(items).join(scopes, _FILTERS)
 
 
 def _by_filters(rows: DataFrame) -> DataFrame:
@@ -156,81 +201,53 @@ def _latest_at_both_ends(calls: DataFrame, measurements: DataFrame) -> DataFrame
     return reduce(DataFrame.unionByName, ends, latest_rows(measurements).limit(0)).distinct()
 
 
-def _slices(calls: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per request and instant that it lists: how many rows it takes there, and after how many."""
-    descending = F.col("sort_order") == "desc"
-    instants = sizes.withColumn("side", F.lit(0))
-    # A request stands on the timeline where it starts to read: just before its first instant, or
-    # just after its last. The running count there is its position.
+def _reached(calls: DataFrame, items: DataFrame, time: str, ties: list[str]) -> DataFrame:
+    """Per request, the items that it reads into, and its number of `rows_before` each.
+
+    An item stands for `size` rows of a scope. Items are ordered by `time`, then by `ties`.
+    """
+    direction, size, through, anchor = map(F.col, ("direction", "size", "through", "anchor"))
+    # Time is mirrored for descending requests, so that all of them read forwards.
+    steps = items.withColumn("direction", F.explode("directions")).select(
+        *_LINE, (F.col(time) * direction).alias("step"), *ties, "size"
+    )
+    # A request stands just before its first item. The running count there is its position.
     anchors = calls.select(
+        *_LINE,
+        F.when(direction > 0, F.col("start")).otherwise(-F.col("end")).alias("step"),
+        F.when(direction > 0, F.col("end")).otherwise(-F.col("start")).alias("last_step"),
         "request_id",
-        "scope",
-        F.when(descending, F.col("end")).otherwise(F.col("start")).alias("micros"),
-        F.when(descending, 1).otherwise(-1).alias("side"),
+        "row_limit",
     )
-    events = materialize(instants.unionByName(anchors, allowMissingColumns=True))
-    order = ["micros", "side", "request_id"]
-    timeline = (
-        OrderedGroups.split(events, ["scope"], order, hot_filter(events, ["scope"]))
-        .with_running(through=running_sum(F.col("size")))
+    events = steps.unionByName(anchors, allowMissingColumns=True)
+    # Where a row came from tells copies apart, so that very many of them can be split too.
+    events = materialize(events.withColumn("origin", F.spark_partition_id()))
+    events = events.withColumn("is_item", size.isNotNull())
+    order = ["step", "is_item", *ties, "request_id", "origin"]
+    timeline = materialize(
+        OrderedGroups.split(events, _LINE, order, hot_filter(events, _LINE))
+        .with_running(through=running_sum(size))
         .rows()
     )
-    through, size, anchor, row_limit = map(F.col, ("through", "size", "anchor", "row_limit"))
-    # An instant is read from its first position going up, or from its last going down.
-    entry = F.when(descending, through).otherwise(through - size)
-    entries = (
-        timeline.where(F.col("side") == 0)
-        .withColumn("sort_order", F.explode(F.lit(list(ORDERS))))
-        .select(*_INSTANT, "sort_order", "size", entry.alias("entry"), _shelf(entry).alias("shelf"))
+    entry = through - size
+    entries = timeline.where("is_item").select(
+        *_LINE, "step", *ties, entry.alias("entry"), _shelf(entry).alias("shelf")
     )
-    reach = F.when(descending, anchor - row_limit).otherwise(anchor + row_limit)
+    shelves = F.sequence(_shelf(anchor), _shelf(anchor + F.col("row_limit") - 1))
     ranges = (
-        timeline.where(F.col("side") != 0)
-        .select("request_id", through.alias("anchor"))
-        .join(calls, "request_id")
-        .withColumn("shelf", F.explode(F.sequence(_shelf(anchor), _shelf(reach))))
+        timeline.where(~F.col("is_item"))
+        .select(*_LINE, "request_id", "last_step", "row_limit", through.alias("anchor"))
+        .withColumn("shelf", F.explode(shelves))
     )
-    rows_before = F.when(descending, anchor - F.col("entry")).otherwise(F.col("entry") - anchor)
     return (
-        ranges.join(entries, ["scope", "sort_order", "shelf"])
-        .where(rows_before.between(0, row_limit - 1) & _in_time_range())
-        .select(
-            "request_id",
-            *_FILTERS,
-            *_INSTANT,
-            "size",
-            rows_before.alias("rows_before"),
-            F.least(size, row_limit - rows_before).alias("depth"),
-        )
-    )
-
-
-def _ranked_rows(rows: DataFrame, slices: DataFrame) -> DataFrame:
-    """The rows of the listed instants, ranked within each as deep as any request reads."""
-    moment = ["endpoint", "ukey_filter", "micros"]
-    fetched = lookup(rows, slices.select(*moment).distinct(), moment, "left_semi")
-    listed = slices.groupBy(*_FILTERS, *_INSTANT).agg(F.max("depth").alias("deepest"))
-    distinct = (
-        lookup(_by_filters(fetched), listed, [*_FILTERS, "micros"])
-        .groupBy(*_INSTANT, "deepest", *_TIES)
-        .agg(F.count("*").alias("copies"))
-    )
-    crowded = hot_filter(slices, _INSTANT, size=F.max("size"))
-    first_rank = F.col("last_rank") - F.col("copies") + 1
-    ranks = F.sequence(first_rank, F.least("last_rank", "deepest"))
-    return (
-        OrderedGroups.split(distinct, _INSTANT, _TIES, crowded)
-        .with_running(last_rank=running_sum(F.col("copies")))
-        .rows()
-        .where(first_rank <= F.col("deepest"))
-        .select(*_INSTANT, *_TIES, F.explode(ranks).alias("rank"))
+        ranges.join(entries.hint("merge"), [*_LINE, "shelf"])
+        .withColumns({"rows_before": F.col("entry") - anchor, time: F.col("step") * direction})
+        .where(F.col("rows_before").between(0, F.col("row_limit") - 1))
+        .where(F.col("step") <= F.col("last_step"))
+        .select("request_id", "scope", time, *ties, "rows_before")
     )
 
 
 def _shelf(position: Column) -> Column:
     """Positions are cut into shelves, which turns matching them to ranges into an equi-join."""
     return F.floor(position / _POSITIONS_PER_SHELF)
-
-
-def _in_time_range() -> Column:
-    return F.col("micros").between(F.col("start"), F.col("end"))

@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridseries import Inputs
-from gridseries.functions.instants import QUARTER_HOUR, SECOND
+from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
 from gridseries.operators import skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
 from gridseries.queries import store
 from gridseries.queries.clock import NOW
+from gridseries.queries.serving import serve_read_requests
+from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
 from gridseries.session import materialize, preferring
+from tests.comparison import assert_same_rows, run_sql
 from tests.hostile import write_folder
 from tests.made_up import reading, stored
 
@@ -113,3 +116,22 @@ def test_shuffles_grow_with_the_table_unless_the_session_has_chosen(spark, store
         assert Inputs(session, store_dir).measurements.columns
     assert int(open_minded.conf.get(setting, "1")) > 16
     assert decided.conf.get(setting) == "5"
+
+
+def test_requests_shuffle_only_the_rows_near_their_answers(
+    spark, tmp_path, store_rows, stores_shuffled
+):
+    requests = [
+        {"endpoint": "measurements", "row_limit": 12, "sort_order": order, "source": source} | bound
+        for source in (None, *(f"Zone {n}" for n in range(8)))
+        for order, bound in (("asc", {"start_ts": NOW - 40 * DAY}), ("desc", {}))
+    ]
+    requests = [request | {"request_id": n} for n, request in enumerate(requests)]
+    folder = write_folder(tmp_path, measurements=store_rows, read_requests=requests)
+
+    def checked(spark, _):
+        answers = materialize(serve_read_requests(spark, folder))
+        assert_same_rows(answers, run_sql(REQUEST_ANSWERS_SQL, folder))
+        return answers
+
+    assert stores_shuffled(checked) < 0.4
