@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.instants import DAY, HOUR, MICROSECOND, MINUTE, instant
 from gridseries.metrics import SUPPLIED_FORECASTS
-from gridseries.operators.latest import SERIES, latest_rows, latest_within, within
+from gridseries.operators.latest import SERIES, latest_rows, within
 from gridseries.operators.logs import job_runs
 from gridseries.operators.quality import DRIFT_SPAN, drift, freshness
 from gridseries.operators.supplied_forecasts import forecast_pairs, percentage_error
@@ -48,14 +48,15 @@ def watched_rows(
     to its last usable one.
     """
     start = now - max(DRIFT_SPAN, rules.period)
+    latest = latest_rows(measurements, in_place=True)
     last_usable = F.max(F.struct(F.col("value").isNotNull(), "ts", "value", "inserted_at"))
     older = (
-        within(latest_rows(measurements), None, start - MICROSECOND)
+        within(latest, None, start - MICROSECOND)
         .groupBy(*SERIES)
         .agg(last_usable.alias("row"))
         .select(*SERIES, "row.ts", "row.value", "row.inserted_at")
     )
-    return older.union(latest_within(measurements, start, None).select(*older.columns))
+    return older.union(within(latest, start, None).select(*older.columns))
 
 
 def findings(

@@ -42,12 +42,14 @@ def unpack_row(packed: str) -> list[Column]:
     return [F.col(name if name == "ukey" else f"{packed}.{name}") for name in STORED_COLUMNS]
 
 
-def latest_rows(measurements: DataFrame) -> DataFrame:
+def latest_rows(measurements: DataFrame, in_place: bool = False) -> DataFrame:
     """The latest row of every key, even where its value has been withdrawn.
 
-    As an aggregate it shrinks each key to one row per task before the shuffle.
+    As an aggregate it shrinks each key to one row per task before the shuffle. With `in_place`, a
+    first job finds the keys with several rows, and only those are shuffled. That takes two more
+    scans, and pays where the rows are then grouped or written by time, since they keep their order.
     """
-    return _greatest_per(measurements, ["ukey"])
+    return _greatest_per(measurements, ["ukey"], in_place)
 
 
 def distinct_versions(measurements: DataFrame) -> DataFrame:
@@ -148,6 +150,11 @@ def _in_key_days(stored: DataFrame, days: list[Row]) -> DataFrame:
     return stored.where(reduce(operator.or_, ranges))
 
 
-def _greatest_per(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _greatest_per(
+    measurements: DataFrame, keys: Sequence[str], in_place: bool = False
+) -> DataFrame:
+    if in_place:
+        several, single = Sieve.of_repeated(measurements, keys).split(measurements)
+        return _greatest_per(several, keys).unionByName(single.select(*STORED_COLUMNS))
     greatest = measurements.groupBy(*keys).agg(F.max(recency()).alias("row"))
     return greatest.select(*unpack_row("row"))

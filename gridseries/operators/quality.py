@@ -108,8 +108,17 @@ def drift(
     """Per series, how far its `recent` values have moved from those in the rest of `span`."""
     series = list(SERIES)
     values = within(finite_values(latest), now - span, now - MICROSECOND)
-    histogram = materialize(two_samples(values, series, F.col("ts") >= instant(now - recent)))
-    return sample_distance(histogram, series, min_values, hot_filter(histogram, series))
+    is_recent = F.col("ts") >= instant(now - recent)
+    values = materialize(values.select(*series, "value", is_recent.alias("is_recent")))
+    hot = hot_filter(values, series)
+    # One shuffle by series serves both the histogram and its running totals.
+    ordinary = (values if hot is None else values.where(~hot)).repartition(*series)
+    histogram = two_samples(ordinary, series, F.col("is_recent"))
+    distances = sample_distance(histogram, series, min_values)
+    if hot is None:
+        return distances
+    histogram = materialize(two_samples(values.where(hot), series, F.col("is_recent")))
+    return distances.unionByName(sample_distance(histogram, series, min_values, hot))
 
 
 def two_samples(values: DataFrame, keys: list[str], is_recent: Column) -> DataFrame:
