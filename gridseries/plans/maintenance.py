@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.instants import DAY, midnight, utc_date
 from gridseries.operators.latest import (
+    STORED_COLUMNS,
     distinct_versions,
     latest_rows,
     recency,
@@ -21,6 +22,7 @@ from gridseries.operators.repair import (
     removed_rows,
     repaired_chains,
 )
+from gridseries.operators.sieve import Sieve
 from gridseries.plans.ingestion import store_intake
 from gridseries.plans.runs import RunReport, reporting
 from gridseries.session import cached, materialize
@@ -122,8 +124,8 @@ def update_latest_table(
 def merge_latest(table: SnapshotTable, arrived: DataFrame, batch: str) -> int:
     """Upsert stored rows into a table of latest rows, once per batch. Returns the rows written.
 
-    Only the arriving keys are read and shuffled, and only the changed rows are written. If the
-    table has `rows_seen`, it counts each key's arrivals.
+    Only the arriving keys are read, only those with rows to choose from are shuffled, and only the
+    changed rows are written. If the table has `rows_seen`, it counts each key's arrivals.
     """
     if table.has(batch):
         return 0
@@ -132,17 +134,29 @@ def merge_latest(table: SnapshotTable, arrived: DataFrame, batch: str) -> int:
     counts_rows = "rows_seen" in target.columns
     both = rows_of_keys(target, arrived).withColumn("held", F.lit(True))
     both = both.unionByName(arrived.withColumn("rows_seen", F.lit(0)), allowMissingColumns=True)
-    keys = both.groupBy("ukey").agg(
-        F.max(recency()).alias("new"),
-        F.max(F.when(held, recency())).alias("old"),
-        (F.max("rows_seen") + F.count_if(held.isNull())).alias("rows_seen"),
+    contested = Sieve.of_repeated(both, ["ukey"])
+    arrivals = F.count_if(held.isNull())
+    keys = (
+        contested.passing(both)
+        .groupBy("ukey")
+        .agg(
+            F.max(recency()).alias("new"),
+            F.max(F.when(held, recency())).alias("old"),
+            (F.max("rows_seen") + arrivals).alias("rows_seen"),
+            (F.lit(counts_rows) & (arrivals > 0)).alias("recounted"),
+        )
     )
-    changed = keys.where(F.lit(counts_rows) | ~F.col("new").eqNullSafe(F.col("old")))
+    changed = keys.where(F.col("recounted") | ~F.col("new").eqNullSafe(F.col("old")))
+    _, unrivalled = contested.split(arrived.select(*STORED_COLUMNS))
+    layout = table.partitioning
+    inserts = unrivalled.withColumns({"rows_seen": F.lit(1), "touched": layout.derive("ts")})
     # A revision can carry another `ts`, which moves the key out of its old partition.
-    new, old = (table.partitioning.derive(f"{row}.ts") for row in ("new", "old"))
+    new, old = (layout.derive(f"{row}.ts") for row in ("new", "old"))
     moves = new.alias("touched"), F.when(old != new, old).alias("vacated")
-    with cached(changed.select(*unpack_row("new"), "rows_seen", *moves)) as upserts:
-        partitions = upserts.agg(F.collect_set("touched"), F.collect_set("vacated")).first()
+    with cached(changed.select(*unpack_row("new"), "rows_seen", *moves)) as chosen:
+        changes = chosen.unionByName(inserts, allowMissingColumns=True)
+        partitions = changes.agg(F.collect_set("touched"), F.collect_set("vacated")).first()
+        upserts = layout.gathered(chosen).unionByName(inserts, allowMissingColumns=True)
         return table.upsert(upserts, batch, *partitions)
 
 

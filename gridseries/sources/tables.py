@@ -339,9 +339,9 @@ class UpsertTable(SnapshotTable):
         """
         crowded = set(map(str, touched)) & set(self.partitions_in_parts(self.MAX_PARTS))
         rewritten = crowded | set(map(str, vacated))
-        written = self._conformed(self.partitioning.gathered(rows))
+        written = self._conformed(rows)
         if rewritten:
-            kept = self.read(rewritten).join(rows, "ukey", "left_anti")
+            kept = self.read(rewritten).join(rows.hint("merge"), "ukey", "left_anti")
             written = written.unionByName(self._conformed(kept))
         return self.extend(written, batch, rewritten)
 

@@ -14,7 +14,7 @@ from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
 from gridseries.operators import skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
-from gridseries.queries import quality, store
+from gridseries.queries import quality, store, streams
 from gridseries.queries.clock import NOW
 from gridseries.queries.serving import serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
@@ -144,3 +144,7 @@ def test_three_monitoring_runs_shuffle_less_than_two_stores(stores_shuffled):
 def test_latest_rows_are_the_same_in_place(spark, hostile_dir):
     rows = Inputs(spark, hostile_dir).measurements
     assert_same_rows(latest_rows(rows, in_place=True), latest_rows(rows))
+
+
+def test_new_keys_reach_the_latest_table_without_a_shuffle(stores_shuffled):
+    assert stores_shuffled(streams.stream_latest_table) < 1.4
