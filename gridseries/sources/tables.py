@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from gridseries.functions.instants import midnight, utc_date, utc_month
 from gridseries.functions.keys import key_month
+from gridseries.operators.sieve import Sieve
 from gridseries.session import fit_shuffles_to, writing_microseconds
 from gridseries.sources import folders
 
@@ -317,16 +318,20 @@ class UpsertTable(SnapshotTable):
     MAX_PARTS = 12
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows of all or some partitions. Only deltas are grouped by key."""
+        """The current rows of all or some partitions.
+
+        Where there are deltas, a job first finds the replaced keys. Only those are grouped.
+        """
         parts = self._parts(partitions)
-        whole = self._scan_parts([first for first, *deltas in parts if not deltas])
-        bases = self._scan_parts([first for first, *deltas in parts if deltas])
-        changes = self._scan_parts([delta for _, *deltas in parts for delta in deltas])
-        key = ["ukey", *(level.name for level in self._levels)]
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("snapshot")))
-        newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
-        unchanged = bases.join(changes, key, "left_anti")
-        return whole.unionByName(unchanged).unionByName(newest).drop("snapshot")
+        rows = self._scan_parts([first for first, *deltas in parts if not deltas])
+        if with_deltas := [folder for own in parts if len(own) > 1 for folder in own]:
+            layers = self._scan_parts(with_deltas)
+            replaced, single = Sieve.of_repeated(layers, ["ukey"]).split(layers)
+            key = ["ukey", *(level.name for level in self._levels)]
+            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("snapshot")))
+            newest = replaced.withColumn("age", age).where(F.col("age") == 1).drop("age")
+            rows = rows.unionByName(single).unionByName(newest)
+        return rows.drop("snapshot")
 
     def read_unmerged(self) -> DataFrame:
         """A plain scan: the current rows, and some of the rows that they replaced."""

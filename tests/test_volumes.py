@@ -148,3 +148,12 @@ def test_latest_rows_are_the_same_in_place(spark, hostile_dir):
 
 def test_new_keys_reach_the_latest_table_without_a_shuffle(stores_shuffled):
     assert stores_shuffled(streams.stream_latest_table) < 1.4
+
+
+def test_reading_large_deltas_shuffles_only_replaced_keys(warehouse, store_dir, stores_shuffled):
+    rows = latest_rows(Inputs(warehouse.spark, store_dir).measurements)
+    warehouse.latest.replace(rows.where("value < 951").withColumn("version", F.lit(0)))
+    warehouse.latest.extend(rows.where("value >= 950"))
+    assert stores_shuffled(lambda *_: warehouse.latest.read()) < 0.5
+    kept = warehouse.latest.read().where("version = 0").select("ukey")
+    assert_same_rows(kept, rows.where("value < 950").select("ukey"))
