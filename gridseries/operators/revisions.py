@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import instant, seconds_between
+from gridseries.functions.instants import instant, midnight, seconds_between
 from gridseries.functions.values import is_finite
 from gridseries.operators import skew
-from gridseries.operators.latest import STORED_COLUMNS, recency, unpack_row
+from gridseries.operators.latest import STORED_COLUMNS, recency, rows_of_keys, unpack_row
 
 
 def snapshot_at(measurements: DataFrame, cutoff: datetime) -> DataFrame:
@@ -27,15 +27,22 @@ def snapshot_at(measurements: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The latest rows `after` some merges, each `inserted`, `updated` or `unchanged` by them."""
-    earlier = before.select("ukey", recency().alias("earlier"))
+def upsert_outcomes(before: DataFrame, after: DataFrame, first_day: date) -> DataFrame:
+    """The latest rows `after` some merges, each `inserted`, `updated` or `unchanged` by them.
+
+    The merges are of rows loaded on `first_day` or later, so an older row was there `before`.
+    """
+    is_merged = F.coalesce(F.col("inserted_at") >= midnight(F.lit(first_day)), F.lit(False))
+    merged = after.where(is_merged)
+    earlier = rows_of_keys(before, merged).select("ukey", recency().alias("earlier"))
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")
         .when(F.col("earlier") == recency(), "unchanged")
         .otherwise("updated")
     )
-    return after.join(earlier, "ukey", "left").select(*STORED_COLUMNS, outcome.alias("outcome"))
+    compared = merged.join(earlier.hint("merge"), "ukey", "left")
+    rows = compared.unionByName(after.where(~is_merged).withColumn("earlier", recency()))
+    return rows.select(*STORED_COLUMNS, outcome.alias("outcome"))
 
 
 def long_chains(measurements: DataFrame) -> Column | None:

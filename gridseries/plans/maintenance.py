@@ -96,7 +96,9 @@ def start_latest_table(measurements: DataFrame, warehouse: Warehouse, first_day:
     """Write the latest table from the rows loaded before `first_day`, unless that is done."""
     with reporting("start_latest_table") as report:
         earlier = measurements.where(F.col("inserted_at") < midnight(F.lit(first_day)))
-        report.rows_written = warehouse.latest.replace(latest_rows(earlier), _START)
+        if not warehouse.latest.has(_START):
+            latest = latest_rows(earlier, in_place=True)
+            report.rows_written = warehouse.latest.replace(latest, _START)
     return report
 
 

@@ -157,3 +157,11 @@ def test_reading_large_deltas_shuffles_only_replaced_keys(warehouse, store_dir,
     assert stores_shuffled(lambda *_: warehouse.latest.read()) < 0.5
     kept = warehouse.latest.read().where("version = 0").select("ukey")
     assert_same_rows(kept, rows.where("value < 950").select("ukey"))
+
+
+def test_outcomes_of_merges_are_found_without_joining_whole_tables(stores_shuffled):
+    def last_day_merged(spark, folder):
+        with preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            return materialize(store.upsert_latest_table(spark, folder, NOW.date()))
+
+    assert stores_shuffled(last_day_merged) < 1
