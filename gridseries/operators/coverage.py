@@ -81,11 +81,14 @@ def recounted_cells(measurements: DataFrame, arrived: DataFrame) -> DataFrame:
     any row of a touched key is recounted. Only the months of those cells and keys are read.
     """
     cell, stored = list(CELL), measurements.withColumn("data_day", utc_date("ts"))
-    touched = sized(rows_of_keys(stored, arrived).select(*cell).distinct())
+    # A key too many would cost the recount of its whole cell, so these are matched exactly.
+    of_arrived = rows_of_keys(stored, arrived).join(
+        arrived.select("ukey").hint("merge"), "ukey", "left_semi"
+    )
+    touched = sized(of_arrived.select(*cell).distinct())
     days = touched.agg(F.collect_set("data_day")).first()[0]
     in_cells = on_days(stored, days).join(touched, cell, "left_semi")
-    keys = materialize(in_cells.select("ukey").distinct())
-    actuals = daily_actuals(latest_rows(rows_of_keys(measurements, keys)))
+    actuals = daily_actuals(latest_rows(rows_of_keys(measurements, in_cells), in_place=True))
     actuals = actuals.join(touched, cell, "left_semi")
     counted = actuals.unionByName(touched, allowMissingColumns=True)
     return _as_mart(counted.groupBy(*cell).agg(*(F.max(name).alias(name) for name in FIGURES)))

@@ -19,7 +19,8 @@ from gridseries.queries.ingestion import with_copy_of_store
 def daily_coverage(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Build the mart that says which series have data, or are missing it, on which days."""
     warehouse = Warehouse.scratch(spark)
-    models.build_coverage(latest_rows(Inputs(spark, data_dir).measurements), warehouse, today)
+    latest = latest_rows(Inputs(spark, data_dir).measurements, in_place=True)
+    models.build_coverage(latest, warehouse, today)
     return models.read_coverage(warehouse)
 
 
@@ -34,7 +35,7 @@ def refresh_daily_coverage(
 ) -> DataFrame:
     """Build the mart as of `built_at`, merge in the later rows, and return the changed cells."""
     measurements, warehouse = Inputs(spark, data_dir).measurements, Warehouse.scratch(spark)
-    latest_then = latest_rows(known_at(measurements, built_at))
+    latest_then = latest_rows(known_at(measurements, built_at), in_place=True)
     models.build_coverage(latest_then, warehouse, as_utc(built_at).date())
     arrived = measurements.where(measurements["inserted_at"] > instant(built_at))
     _, changes = models.refresh_coverage(measurements, arrived, warehouse, today)

@@ -14,7 +14,7 @@ from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
 from gridseries.operators import skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
-from gridseries.queries import quality, store, streams
+from gridseries.queries import coverage, quality, store, streams
 from gridseries.queries.clock import NOW
 from gridseries.queries.serving import serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
@@ -165,3 +165,7 @@ def test_outcomes_of_merges_are_found_without_joining_whole_tables(stores_shuffl
             return materialize(store.upsert_latest_table(spark, folder, NOW.date()))
 
     assert stores_shuffled(last_day_merged) < 1
+
+
+def test_a_coverage_refresh_shuffles_less_than_the_store(stores_shuffled):
+    assert stores_shuffled(coverage.refresh_daily_coverage) < 0.75
