@@ -84,7 +84,7 @@ def update_coverage(warehouse: Warehouse, today: date) -> RunReport:
     store, absorbed = warehouse.measurements, warehouse.coverage.notes().get("absorbed")
     position = store.position()
     if absorbed is None:
-        return build_coverage(latest_rows(store.read()), warehouse, today, position)
+        return build_coverage(latest_rows(store.read(), in_place=True), warehouse, today, position)
     return refresh_coverage(store.read(), store.read(absorbed), warehouse, today, position)[0]
 
 

@@ -169,3 +169,7 @@ def test_outcomes_of_merges_are_found_without_joining_whole_tables(stores_shuffl
 
 def test_a_coverage_refresh_shuffles_less_than_the_store(stores_shuffled):
     assert stores_shuffled(coverage.refresh_daily_coverage) < 0.75
+
+
+def test_a_scheduled_cycle_shuffles_less_than_the_store(stores_shuffled):
+    assert stores_shuffled(coverage.scheduled_refresh) < 0.75
