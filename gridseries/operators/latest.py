@@ -85,9 +85,9 @@ def latest_within(
     return within(latest_rows(keys_within(measurements, start, end)), start, end)
 
 
-def latest_of_metrics(measurements: DataFrame, *metrics: str) -> DataFrame:
+def latest_of_metrics(measurements: DataFrame, *metrics: str, in_place: bool = False) -> DataFrame:
     """The latest rows that have one of the metrics, shuffling only the keys that can."""
-    latest = latest_rows(keys_of_metrics(measurements, *metrics))
+    latest = latest_rows(keys_of_metrics(measurements, *metrics), in_place)
     return latest.where(F.col("metric").isin(*metrics))
 
 

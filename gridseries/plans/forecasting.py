@@ -146,7 +146,7 @@ def _model_health(
 
 def _load_between(measurements: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
     """Hourly load from `start`, if there is one, up to, but not including, `end`."""
-    latest = latest_of_metrics(keys_within(measurements, start, end), LOAD)
+    latest = latest_of_metrics(keys_within(measurements, start, end), LOAD, in_place=True)
     return hourly_load(within(latest, start, end - MICROSECOND))
 
 

@@ -14,7 +14,7 @@ from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
 from gridseries.operators import skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
-from gridseries.queries import coverage, quality, store, streams
+from gridseries.queries import coverage, forecasting, quality, store, streams
 from gridseries.queries.clock import NOW
 from gridseries.queries.serving import serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
@@ -173,3 +173,7 @@ def test_a_coverage_refresh_shuffles_less_than_the_store(stores_shuffled):
 
 def test_a_scheduled_cycle_shuffles_less_than_the_store(stores_shuffled):
     assert stores_shuffled(coverage.scheduled_refresh) < 0.75
+
+
+def test_retraining_shuffles_hours_and_revised_keys_only(stores_shuffled):
+    assert stores_shuffled(lambda *place: forecasting.retrain_and_promote(*place, runs=1)) < 0.9
