@@ -15,7 +15,8 @@ from gridseries.session import materialize, materialize_measuring
 HOT_GROUP_ROWS = "spark.gridseries.hotGroupRows"
 BROADCAST_BYTES = "spark.gridseries.broadcastBytes"
 MIN_TASKS = "spark.gridseries.minTasks"
-_DEFAULT_LIMITS = {HOT_GROUP_ROWS: 100_000, BROADCAST_BYTES: 64 << 20}
+TASK_BYTES = "spark.gridseries.taskBytes"
+_DEFAULT_LIMITS = {HOT_GROUP_ROWS: 100_000, BROADCAST_BYTES: 64 << 20, TASK_BYTES: 64 << 20}
 
 # What one fixed-width field costs in a broadcast table, with its share of the index.
 FIELD_BYTES = 16
@@ -26,7 +27,7 @@ _CELLS_PER_TASK = 8
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The value of `HOT_GROUP_ROWS`, `BROADCAST_BYTES` or `MIN_TASKS` in this session."""
+    """The value of one of the settings above in this session."""
     default = _DEFAULT_LIMITS.get(setting) or spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting, str(default)))
 
@@ -43,6 +44,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(wanted, present), *keys) if present < 2 * wanted else rows
 
 
+def portioned(rows: DataFrame, key: str, growth: int) -> DataFrame:
+    """`spread` a delivery, over so many tasks that each makes about `TASK_BYTES` of it at most.
+
+    Parsing makes it about `growth` times as large. It is measured, as file sizes say little of it.
+    """
+    if rows.isStreaming:
+        return rows
+    tasks = tasks_for(rows, growth)
+    is_large = tasks > max(limit(rows.sparkSession, MIN_TASKS), rows.rdd.getNumPartitions())
+    return rows.repartition(tasks, key) if is_large else spread(rows, key)
+
+
+def tasks_for(rows: DataFrame, growth: int) -> int:
+    """How many times `rows` fill `TASK_BYTES` once they are `growth` times as large."""
+    n_bytes = rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+    return n_bytes * growth // limit(rows.sparkSession, TASK_BYTES) + 1
+
+
 def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> Column | None:
     """A condition on `keys` that selects the groups too large for one task, if there are any.
 

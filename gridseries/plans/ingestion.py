@@ -19,7 +19,7 @@ from gridseries.operators.feed import parse_feed
 from gridseries.operators.flags import with_provenance
 from gridseries.operators.history import parse_history, sheet_lines
 from gridseries.operators.logs import INGEST_JOB
-from gridseries.operators.skew import spread
+from gridseries.operators.skew import portioned
 from gridseries.operators.versioning import new_versions
 from gridseries.plans.intake import Intake
 from gridseries.plans.runs import RunReport, batch_of_input, log, reporting
@@ -135,7 +135,7 @@ def store_readings(
         return
     rejected = validation.rejected_readings(readings)
     report.rows_rejected += warehouse.rejected_readings.append(rejected, batch)
-    with cached(validation.accepted_readings(spread(readings, "seq"))) as accepted:
+    with cached(validation.accepted_readings(portioned(readings, "seq", growth=2))) as accepted:
         versions = new_versions(accepted, store.read()).withColumnRenamed("position", "seq")
         report.rows_written += store.append(versions, batch)
 

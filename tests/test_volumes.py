@@ -14,7 +14,7 @@ from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
 from gridseries.operators import skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
-from gridseries.queries import coverage, forecasting, quality, store, streams
+from gridseries.queries import coverage, forecasting, ingestion, quality, store, streams
 from gridseries.queries.clock import NOW
 from gridseries.queries.serving import serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
@@ -177,3 +177,20 @@ def test_a_scheduled_cycle_shuffles_less_than_the_store(stores_shuffled):
 
 def test_retraining_shuffles_hours_and_revised_keys_only(stores_shuffled):
     assert stores_shuffled(lambda *place: forecasting.retrain_and_promote(*place, runs=1)) < 0.9
+
+
+def tasks_dealt_by(column, plans):
+    counts = re.findall(rf"hashpartitioning\({column}#[^)]*, (\d+)\)", "".join(plans))
+    return max(map(int, counts))
+
+
+def test_many_readings_get_more_tasks_and_leave_the_store_unshuffled(
+    spark, stores_shuffled, executed_plans
+):
+    with (
+        preferring(spark, skew.BROADCAST_BYTES, "1024"),
+        preferring(spark, "spark.gridseries.taskBytes", "4096"),
+        preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        assert stores_shuffled(ingestion.ingest_readings) < 0.25
+    assert tasks_dealt_by("seq", executed_plans) > 8
