@@ -11,12 +11,14 @@ from gridseries.functions.evaluation import bind, once
 from gridseries.functions.instants import DAY, compose_instant, parse_instant, shifted
 from gridseries.functions.values import nan_to_null, parse_float, trimmed
 from gridseries.metrics import DEFAULT_SOURCE, METADATA_FIELDS
-from gridseries.operators.skew import spread
+from gridseries.operators.skew import portioned, spread
 
 # Records are declared as maps, so a new metric needs no change.
 _RECORD = "map<string, variant>"
 _END_MARK = "gridseries_end_of_page"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Every field of a record becomes a row with a key of its own.
+_PAGE_GROWTH = 4
 
 
 def parse_feed(
@@ -82,7 +84,7 @@ def feed_records(pages: DataFrame) -> DataFrame:
     )
     no_list, entries = F.col("results").isNull(), F.col("entries")
     elements = (
-        spread(pages, "page_id")
+        portioned(pages, "page_id", _PAGE_GROWTH)
         .withColumn("results", once(F.coalesce(_page(_RECORD)["results"], one_by_one)))
         .select(
             "page_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridseries import Inputs
 from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
-from gridseries.operators import skew, versioning
+from gridseries.operators import feed, skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
 from gridseries.queries import coverage, forecasting, ingestion, quality, store, streams
@@ -21,7 +21,7 @@ from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
 from gridseries.session import materialize, preferring
 from tests.comparison import assert_same_rows, run_sql
 from tests.hostile import write_folder
-from tests.made_up import reading, stored
+from tests.made_up import page, pages_of, reading, record, stored
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +194,15 @@ def test_many_readings_get_more_tasks_and_leave_the_store_unshuffled(
     ):
         assert stores_shuffled(ingestion.ingest_readings) < 0.25
     assert tasks_dealt_by("seq", executed_plans) > 8
+
+
+@pytest.fixture(scope="module")
+def many_pages():
+    return [page(n, [record(consommation=n)] * 10) for n in range(40)]
+
+
+def test_the_tasks_that_parse_pages_grow_with_the_pages(spark, many_pages):
+    with preferring(spark, "spark.gridseries.taskBytes", "8192"):
+        half, whole = (feed.parse_feed(pages_of(*many_pages[:n])) for n in (20, 40))
+    assert whole.rdd.getNumPartitions() >= 2 * half.rdd.getNumPartitions() - 1 > 16
+    assert whole.count() == 400
