@@ -16,7 +16,7 @@ from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
 from gridseries.queries import coverage, forecasting, ingestion, quality, store, streams
 from gridseries.queries.clock import NOW
-from gridseries.queries.serving import serve_read_requests
+from gridseries.queries.serving import ingest_and_list, serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
 from gridseries.session import materialize, preferring
 from tests.comparison import assert_same_rows, run_sql
@@ -206,3 +206,10 @@ def test_the_tasks_that_parse_pages_grow_with_the_pages(spark, many_pages):
         half, whole = (feed.parse_feed(pages_of(*many_pages[:n])) for n in (20, 40))
     assert whole.rdd.getNumPartitions() >= 2 * half.rdd.getNumPartitions() - 1 > 16
     assert whole.count() == 400
+
+
+def test_loading_before_a_listing_is_dealt_out_by_size(spark, tmp_path, many_pages, executed_plans):
+    with preferring(spark, "spark.gridseries.taskBytes", "16384"):
+        listed = ingest_and_list(spark, write_folder(tmp_path, feed_pages=many_pages))
+    assert listed.first().total_rows == 40
+    assert tasks_dealt_by("page_id", executed_plans) > 8
