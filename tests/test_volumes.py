@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridseries import Inputs
 from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
-from gridseries.operators import feed, skew, versioning
+from gridseries.operators import feed, history, skew, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.sieve import Sieve
 from gridseries.queries import coverage, forecasting, ingestion, quality, store, streams
@@ -21,7 +21,7 @@ from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
 from gridseries.session import materialize, preferring
 from tests.comparison import assert_same_rows, run_sql
 from tests.hostile import write_folder
-from tests.made_up import page, pages_of, reading, record, stored
+from tests.made_up import archive, archives_of, page, pages_of, reading, record, sheet, stored
 
 
 @pytest.fixture(scope="module")
@@ -213,3 +213,11 @@ def test_loading_before_a_listing_is_dealt_out_by_size(spark, tmp_path, many_pag
         listed = ingest_and_list(spark, write_folder(tmp_path, feed_pages=many_pages))
     assert listed.first().total_rows == 40
     assert tasks_dealt_by("page_id", executed_plans) > 8
+
+
+def test_the_tasks_that_parse_sheets_grow_with_the_archives(spark):
+    content = sheet("Nature|Date|Heures|Consommation", "N|2024-01-01|00:00|1")
+    with preferring(spark, "spark.gridseries.taskBytes", "16384"):
+        lines = history.sheet_lines(archives_of(*(archive(n, content) for n in range(20))), NOW)
+    assert lines.rdd.getNumPartitions() > 16
+    assert lines.count() == 20
