@@ -221,3 +221,10 @@ def test_the_tasks_that_parse_sheets_grow_with_the_archives(spark):
         lines = history.sheet_lines(archives_of(*(archive(n, content) for n in range(20))), NOW)
     assert lines.rdd.getNumPartitions() > 16
     assert lines.count() == 20
+
+
+def test_a_store_is_copied_in_splits_that_sort_in_memory(spark, store_dir):
+    warehouse = ingestion.with_copy_of_store(Inputs(spark.newSession(), store_dir))
+    settings = warehouse.spark._jsparkSession.sessionState().conf()
+    assert settings.filesMaxPartitionBytes() <= 16 << 20
+    assert all(".zstd." in path for path in warehouse.measurements.read().inputFiles())
