@@ -71,17 +71,22 @@ def flag_on_schedule(
     visible = F.unix_micros(F.greatest("ts", "inserted_at", instant(first_run)))
     first = visible + F.pmod(start - visible, F.lit(step))
     last = F.unix_micros(F.least(shifted("ts", settings.evaluation), instant(last_run)))
-    scored = rows.where(first <= last).select(
+    scorable = rows.where(first <= last).select(
         "ts",
         *SERIES,
         "value",
         period_index("ts", MINUTE).alias("epoch_minute"),
-        F.explode(F.sequence(first, last, F.lit(step))).alias("now"),
+        first.alias("first"),
+        last.alias("last"),
     )
+    each_run = F.explode(F.sequence("first", "last", F.lit(step))).alias("now")
+    scored = scorable.select("ts", *SERIES, "value", "epoch_minute", each_run)
     # A run also counts the rows stored at its very time, so they open just before it.
     stored_before = F.timestamp_micros(first - 1).alias("inserted_at")
     history = materialize(rows.groupBy("ts", stored_before).agg(*summarise("value")))
-    probes = materialize(scored.select(*_PROBE).distinct())
+    # Rows of one instant share their runs, so the probes need not be made row by row.
+    spans = scorable.select("epoch_minute", "first", "last").distinct()
+    probes = materialize(spans.select("epoch_minute", each_run).distinct())
     found = _flags(scored, probes, history, history, settings)
     return found.select(*FLAG_COLUMNS, F.timestamp_micros("now").alias("inserted_at"))
 

@@ -13,7 +13,9 @@ from gridseries import Inputs
 from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
 from gridseries.operators import feed, history, skew, versioning
 from gridseries.operators.latest import latest_rows
+from gridseries.operators.seasonal import DEFAULT_DETECTION
 from gridseries.operators.sieve import Sieve
+from gridseries.operators.trailing import flag_on_schedule
 from gridseries.queries import coverage, forecasting, ingestion, quality, store, streams
 from gridseries.queries.clock import NOW
 from gridseries.queries.serving import ingest_and_list, serve_read_requests
@@ -228,3 +230,10 @@ def test_a_store_is_copied_in_splits_that_sort_in_memory(spark, store_dir):
     settings = warehouse.spark._jsparkSession.sessionState().conf()
     assert settings.filesMaxPartitionBytes() <= 16 << 20
     assert all(".zstd." in path for path in warehouse.measurements.read().inputFiles())
+
+
+def test_scheduled_runs_are_listed_per_instant_and_not_per_row(spark, store_dir, executed_plans):
+    rows = Inputs(spark, store_dir).measurements
+    flag_on_schedule(rows, NOW, QUARTER_HOUR, 4, DEFAULT_DETECTION)
+    probing = next(plan for plan in executed_plans if "explode(sequence" in plan)
+    assert "HashAggregate" in probing.partition("explode(sequence")[2]
