@@ -54,7 +54,7 @@ def latest_rows(measurements: DataFrame, in_place: bool = False) -> DataFrame:
 
 def distinct_versions(measurements: DataFrame) -> DataFrame:
     """One row per key and version: the newest of any retried or racing writes."""
-    return _greatest_per(measurements, ["ukey", "version"])
+    return _greatest_per(measurements, ["ukey", "version"], in_place=True)
 
 
 def within(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

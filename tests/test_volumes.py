@@ -237,3 +237,7 @@ def test_scheduled_runs_are_listed_per_instant_and_not_per_row(spark, store_dir,
     flag_on_schedule(rows, NOW, QUARTER_HOUR, 4, DEFAULT_DETECTION)
     probing = next(plan for plan in executed_plans if "explode(sequence" in plan)
     assert "HashAggregate" in probing.partition("explode(sequence")[2]
+
+
+def test_compaction_shuffles_most_rows_only_once(stores_shuffled):
+    assert stores_shuffled(store.compact_measurements) < 1.4
