@@ -16,7 +16,8 @@ from gridseries.operators.latest import finite_values
 from gridseries.operators.logs import DETECTION_INTERVAL, DETECTION_JOB
 from gridseries.operators.records import RECORD, with_key_fields
 from gridseries.operators.seasonal import DEFAULT_DETECTION, DetectionSettings, score
-from gridseries.operators.skew import pair_up, sized
+from gridseries.operators.sieve import Sieve
+from gridseries.operators.skew import pair_up
 from gridseries.operators.trailing import flag_on_arrival, value_summaries
 from gridseries.operators.validation import accepted_readings
 from gridseries.plans.runs import reporting
@@ -107,10 +108,14 @@ def start_forecast_errors(
 
 
 def _within_reach(waiting: DataFrame, batch: str, longest_wait: timedelta) -> DataFrame:
-    """The rows of a batch, and the earlier ones near enough in load time to pair with them."""
+    """At least the rows that can be in a pair with a row of this batch, left where they lie.
+
+    They are near enough to it in load time, and their figure has both a new row and a forecast.
+    """
     new, loaded = waiting.where(F.col("batch") == batch), F.unix_micros("inserted_at")
     months, *span = new.agg(F.collect_set(BY_MONTH.name), F.min(loaded), F.max(loaded)).first()
     first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
     near = F.col("inserted_at").between(shifted(first, -longest_wait), shifted(last, longest_wait))
-    figures = sized(new.select(*RECORD).distinct())
-    return BY_MONTH.select(waiting, months).where(near).join(figures, list(RECORD), "left_semi")
+    rows = BY_MONTH.select(waiting, months).where(near)
+    forecast = Sieve.of(rows.where(F.col("metric") == DAY_AHEAD_FORECAST), RECORD)
+    return Sieve.of(forecast.passing(new), RECORD).passing(rows)

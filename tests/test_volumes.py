@@ -241,3 +241,8 @@ def test_scheduled_runs_are_listed_per_instant_and_not_per_row(spark, store_dir,
 
 def test_compaction_shuffles_most_rows_only_once(stores_shuffled):
     assert stores_shuffled(store.compact_measurements) < 1.4
+
+
+def test_load_without_a_forecast_is_not_shuffled_for_pairing(spark, stores_shuffled):
+    with preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert stores_shuffled(streams.stream_forecast_errors) < 0.8
