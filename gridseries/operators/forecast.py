@@ -30,6 +30,7 @@ from gridseries.functions.instants import (
 from gridseries.functions.values import reaches, zscore
 from gridseries.metrics import LOAD
 from gridseries.operators.latest import finite_values, keys_of_metrics, keys_within, recency
+from gridseries.operators.sieve import Sieve
 
 # A source gets a model if it has a load for at least half of the hours of the last four weeks.
 _QUALIFYING_WEEKS = 4
@@ -57,14 +58,21 @@ def training_load(measurements: DataFrame, origins: Sequence[datetime]) -> DataF
         is_current = (row == F.max(recency())).alias("current")
         return F.struct(instant(origin).alias("origin"), row.alias("row"), is_current)
 
-    stored = keys_within(measurements, None, max(origins))
-    rows = (
-        keys_of_metrics(stored, LOAD)
-        .groupBy("ukey")
+    stored = keys_of_metrics(keys_within(measurements, None, max(origins)), LOAD)
+    several, single = Sieve.of_repeated(stored, ["ukey"]).split(stored)
+    revised = (
+        several.groupBy("ukey")
         .agg(F.array(*map(before, origins)).alias("views"))
         .select(F.inline("views"))
         .select("origin", "row.*", "current")
     )
+    # The only row of a key is its latest, and goes into its hour without being sorted or shuffled.
+    rows = revised.unionByName(
+        single.withColumn("origin", F.explode(F.array(*map(instant, origins))))
+        .where(F.col("ts") < F.col("origin"))
+        .withColumn("current", F.lit(True))
+        .select(*revised.columns)
+    )
     hourly = (
         finite_values(rows, LOAD)
         .groupBy(*_MODEL, floor_to("ts", HOUR).alias("hour_start"))

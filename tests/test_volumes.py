@@ -246,3 +246,7 @@ def test_compaction_shuffles_most_rows_only_once(stores_shuffled):
 def test_load_without_a_forecast_is_not_shuffled_for_pairing(spark, stores_shuffled):
     with preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert stores_shuffled(streams.stream_forecast_errors) < 0.8
+
+
+def test_training_for_intervals_sorts_hours_and_revised_keys_only(stores_shuffled):
+    assert stores_shuffled(forecasting.forecast_intervals) < 0.75
