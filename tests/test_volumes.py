@@ -250,3 +250,7 @@ def test_load_without_a_forecast_is_not_shuffled_for_pairing(spark, stores_shuff
 
 def test_training_for_intervals_sorts_hours_and_revised_keys_only(stores_shuffled):
     assert stores_shuffled(forecasting.forecast_intervals) < 0.75
+
+
+def test_the_weekly_forecast_sorts_hours_and_revised_keys_only(stores_shuffled):
+    assert stores_shuffled(forecasting.forecast_load_week) < 0.75
