@@ -254,3 +254,7 @@ def test_training_for_intervals_sorts_hours_and_revised_keys_only(stores_shuffle
 
 def test_the_weekly_forecast_sorts_hours_and_revised_keys_only(stores_shuffled):
     assert stores_shuffled(forecasting.forecast_load_week) < 0.75
+
+
+def test_residual_scoring_sorts_hours_and_revised_keys_only(stores_shuffled):
+    assert stores_shuffled(forecasting.model_residual_anomalies) < 0.85
