@@ -16,7 +16,7 @@ from gridseries.operators.latest import latest_rows
 from gridseries.operators.seasonal import DEFAULT_DETECTION
 from gridseries.operators.sieve import Sieve
 from gridseries.operators.trailing import flag_on_schedule
-from gridseries.queries import coverage, forecasting, ingestion, quality, store, streams
+from gridseries.queries import coverage, forecasting, ingestion, quality, series, store, streams
 from gridseries.queries.clock import NOW
 from gridseries.queries.serving import ingest_and_list, serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
@@ -258,3 +258,7 @@ def test_the_weekly_forecast_sorts_hours_and_revised_keys_only(stores_shuffled):
 
 def test_residual_scoring_sorts_hours_and_revised_keys_only(stores_shuffled):
     assert stores_shuffled(forecasting.model_residual_anomalies) < 0.85
+
+
+def test_rollups_shrink_to_hours_before_they_are_shuffled(stores_shuffled):
+    assert stores_shuffled(series.time_rollups) < 0.9
