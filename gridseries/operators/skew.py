@@ -62,6 +62,15 @@ def tasks_for(rows: DataFrame, growth: int) -> int:
     return n_bytes * growth // limit(rows.sparkSession, TASK_BYTES) + 1
 
 
+def dealt_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle `rows` by `keys` to a number of tasks that adaptive execution will not merge.
+
+    Up to `MIN_TASKS` the number is left to Spark, so that little input makes few tasks and files.
+    """
+    is_large = tasks > limit(rows.sparkSession, MIN_TASKS)
+    return rows.repartition(tasks, *keys) if is_large else rows.repartition(*keys)
+
+
 def hot_filter(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> Column | None:
     """A condition on `keys` that selects the groups too large for one task, if there are any.
 
@@ -211,6 +220,10 @@ class OrderedGroups:
         blocked = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(keys, order, rows.where(~hot), blocked.repartitionById(blocks, F.col(_BLOCK)))
 
+    def in_tasks(self, tasks: int) -> OrderedGroups:
+        """Deal the ordinary groups out by their first key, in place of the windows' shuffle."""
+        return replace(self, ordinary=dealt_out(self.ordinary, tasks, self.keys[0]))
+
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
         if self.blocked is None:

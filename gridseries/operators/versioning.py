@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.operators.latest import STORED_COLUMNS, rows_of_keys
-from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum
+from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum, tasks_for
 
 ARRIVAL_ORDER = ("inserted_at", "position")
 
@@ -37,6 +37,7 @@ def new_versions(readings: DataFrame, measurements: DataFrame) -> DataFrame:
     changed = ~F.col("value").eqNullSafe(F.col("previous_value"))
     return (
         OrderedGroups.split(sequence, ["ukey"], ARRIVAL_ORDER, hot_filter(readings, ["ukey"]))
+        .in_tasks(tasks_for(readings, growth=1))
         .with_previous("previous_value", "value")
         .with_running(version=running_sum(F.coalesce("stored_version", changed.cast("long"))))
         .rows()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridseries import Inputs
 from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
-from gridseries.operators import feed, history, skew, versioning
+from gridseries.operators import feed, history, skew, validation, versioning
 from gridseries.operators.latest import latest_rows
 from gridseries.operators.seasonal import DEFAULT_DETECTION
 from gridseries.operators.sieve import Sieve
@@ -21,9 +21,20 @@ from gridseries.queries.clock import NOW
 from gridseries.queries.serving import ingest_and_list, serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
 from gridseries.session import materialize, preferring
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, tuples_of
 from tests.hostile import write_folder
-from tests.made_up import archive, archives_of, page, pages_of, reading, record, sheet, stored
+from tests.made_up import (
+    archive,
+    archives_of,
+    page,
+    pages_of,
+    reading,
+    readings_of,
+    record,
+    sheet,
+    store_of,
+    stored,
+)
 
 
 @pytest.fixture(scope="module")
@@ -262,3 +273,12 @@ def test_residual_scoring_sorts_hours_and_revised_keys_only(stores_shuffled):
 
 def test_rollups_shrink_to_hours_before_they_are_shuffled(stores_shuffled):
     assert stores_shuffled(series.time_rollups) < 0.9
+
+
+def test_the_tasks_that_version_readings_grow_with_the_readings(spark):
+    posted = [reading(n, n, perimetre=f"Zone {n % 100}") for n in range(400)]
+    deliveries = (validation.accepted_readings(readings_of(*posted[:n])) for n in (200, 400))
+    with preferring(spark, skew.TASK_BYTES, "4096"):
+        half, whole = (versioning.new_versions(rows, store_of()) for rows in deliveries)
+    assert whole.rdd.getNumPartitions() >= 2 * half.rdd.getNumPartitions() - 1 > 16
+    assert tuples_of(whole, "position", "version") == [(n, n // 100 + 1) for n in range(400)]
