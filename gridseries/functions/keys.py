@@ -46,6 +46,11 @@ def key_metric(key: Column) -> Column:
     return _cut_field(key, "metric")
 
 
+def key_without_time(key: Column | str) -> Column:
+    """What the keys of one series and day share. A key of another form may come back whole."""
+    return F.substring_index(key, ',"time":', 1)
+
+
 def key_fields(key: Column, *names: str) -> Column:
     """A struct of some fields of a key. One is null unless the key is JSON and has it as text.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.keys import key_without_time
 from gridseries.operators.latest import STORED_COLUMNS, rows_of_keys
 from gridseries.operators.skew import OrderedGroups, hot_filter, lookup, running_sum, tasks_for
 
@@ -31,12 +32,17 @@ def new_versions(readings: DataFrame, measurements: DataFrame) -> DataFrame:
     A skipped reading equals the current value, so comparing each reading with the one before it
     is the same as comparing it with the last one kept, and no loop is needed. The stored state
     goes first in each key's sequence; a key without one starts from null at version 0.
+
+    The keys of one series and day are shuffled together. Side by side their rows compress well
+    however many tasks there are, and hot keys are found from one count for all of them.
     """
     state = stored_state(readings, measurements).withColumnRenamed("stored_value", "value")
-    sequence = readings.unionByName(state, allowMissingColumns=True)
+    series_day = {"series_day": F.xxhash64(key_without_time("ukey"))}
+    sequence = readings.unionByName(state, allowMissingColumns=True).withColumns(series_day)
+    hot = hot_filter(readings.withColumns(series_day), ["series_day"])
     changed = ~F.col("value").eqNullSafe(F.col("previous_value"))
     return (
-        OrderedGroups.split(sequence, ["ukey"], ARRIVAL_ORDER, hot_filter(readings, ["ukey"]))
+        OrderedGroups.split(sequence, ["series_day", "ukey"], ARRIVAL_ORDER, hot)
         .in_tasks(tasks_for(readings, growth=1))
         .with_previous("previous_value", "value")
         .with_running(version=running_sum(F.coalesce("stored_version", changed.cast("long"))))

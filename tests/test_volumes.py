@@ -282,3 +282,19 @@ def test_the_tasks_that_version_readings_grow_with_the_readings(spark):
         half, whole = (versioning.new_versions(rows, store_of()) for rows in deliveries)
     assert whole.rdd.getNumPartitions() >= 2 * half.rdd.getNumPartitions() - 1 > 16
     assert tuples_of(whole, "position", "version") == [(n, n // 100 + 1) for n in range(400)]
+
+
+def test_the_readings_of_a_series_and_day_are_shuffled_together(spark):
+    times = [(NOW + n * QUARTER_HOUR).isoformat() for n in range(40)]
+    posted = [
+        reading(n, n, ts=times[n % 40], source=f"Zone {n // 80}", perimetre=f"Zone {n // 80}")
+        for n in range(400)
+    ]
+    accepted = validation.accepted_readings(readings_of(*posted))
+    with preferring(spark, skew.TASK_BYTES, "4096"):
+        versions = versioning.new_versions(accepted, store_of(stored(NOW, -1, "Zone 0")))
+    rows = versions.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) > 1
+    assert len({(row.source, row.task) for row in rows}) == 5
+    expected = {n: 1 + n // 40 % 2 + (n in (0, 40)) for n in range(400)}
+    assert {row.position: row.version for row in rows} == expected
