@@ -36,6 +36,12 @@ def key_day(key: Column | str) -> Column:
     return F.zeroifnull(digits.try_cast("int"))
 
 
+def key_date_prefix(key: Column | str) -> Column:
+    """A key before the quote that closes its date; empty for a key of any other form."""
+    head = F.substring(key, 1, len('{"date":"yyyyMMdd"'))
+    return F.coalesce(F.regexp_extract(head, f'{_DATED}(?=")', 0), F.lit(""))
+
+
 def key_month(key: Column | str) -> Column:
     """The month of `key_day`, as the number yyyyMM."""
     return (key_day(key) / 100).cast("int")

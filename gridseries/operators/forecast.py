@@ -31,6 +31,7 @@ from gridseries.functions.values import reaches, zscore
 from gridseries.metrics import LOAD
 from gridseries.operators.latest import finite_values, keys_of_metrics, keys_within, recency
 from gridseries.operators.sieve import Sieve
+from gridseries.operators.skew import TASK_BYTES, dealt_out, limit
 
 # A source gets a model if it has a load for at least half of the hours of the last four weeks.
 _QUALIFYING_WEEKS = 4
@@ -39,6 +40,8 @@ _QUALIFYING_HOURS = 336
 _SIGMA_PER_MEDIAN_ERROR = 1.4826
 # Keeps z-scores defined for a source that the model fits perfectly.
 _LEAST_SIGMA_MW = 1e-6
+# An hourly load is 16 bytes in a shuffle, but up to this many in each of the sorts of a fit.
+_HOUR_BYTES = 256
 
 _MODEL = ("origin", "source")
 
@@ -78,13 +81,15 @@ def training_load(measurements: DataFrame, origins: Sequence[datetime]) -> DataF
         .groupBy(*_MODEL, floor_to("ts", HOUR).alias("hour_start"))
         .agg(F.avg("value").alias("load_mw"), F.bool_or("current").alias("current"))
     )
-    return _qualifying(hourly, counts=F.col("current"))
+    past = measurements.where((F.col("metric") == LOAD) & (F.col("ts") < instant(max(origins))))
+    tasks = _tasks_to_fit(past, "ts", len(origins))
+    return _qualifying(dealt_out(hourly, tasks, *_MODEL), counts=F.col("current"))
 
 
 def training_hours(hourly: DataFrame, origin: datetime) -> DataFrame:
     """Like `training_load`, from hourly loads that are already at hand."""
-    hours = hourly.withColumn("origin", instant(origin))
-    return _qualifying(hours.where(_weeks_ago() >= 0), F.lit(True))
+    hours = hourly.withColumn("origin", instant(origin)).where(_weeks_ago() >= 0)
+    return _qualifying(dealt_out(hours, _tasks_to_fit(hours, "hour_start"), "source"), F.lit(True))
 
 
 def fit(training: DataFrame) -> DataFrame:
@@ -182,6 +187,13 @@ def score_residuals(forecasts: DataFrame, hourly: DataFrame, threshold: float =
     )
 
 
+def _tasks_to_fit(loads: DataFrame, time_column: str, origins: int = 1) -> int:
+    """So many tasks that each sorts about `TASK_BYTES` of the hours that have a load."""
+    hour = F.xxhash64("source", period_index(time_column, HOUR))
+    hours = loads.agg(F.approx_count_distinct(hour)).first()[0]
+    return hours * origins * _HOUR_BYTES // limit(loads.sparkSession, TASK_BYTES) + 1
+
+
 def _qualifying(hourly: DataFrame, counts: Column) -> DataFrame:
     hours = F.count_if(counts & (_weeks_ago() < _QUALIFYING_WEEKS))
     return (

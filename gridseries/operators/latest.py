@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridseries.functions.instants import instant, month_number, utc_month
-from gridseries.functions.keys import key_day, key_metric
+from gridseries.functions.keys import key_date_prefix, key_day, key_metric
 from gridseries.functions.values import is_finite
 from gridseries.operators.sieve import Sieve
 from gridseries.sources.tables import BY_KEY_MONTH, BY_MONTH
@@ -129,9 +129,23 @@ def rows_of_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _key_days(keyed: DataFrame) -> list[Row]:
-    """For each date that the keys name, in order: the `first` and `last` key, and the `rows`."""
-    figures = F.min("ukey").alias("first"), F.max("ukey").alias("last"), F.count("*").alias("rows")
-    return sorted(keyed.groupBy(key_day("ukey").alias("day")).agg(*figures).collect())
+    """For each date that the keys name, in order: their bounds `first` and `last`, and the `rows`.
+
+    Spark sorts whole splits to find the least text of a group. Usual keys are only counted, since
+    they lie between their date's closing quote and the character after it.
+    """
+    prefix = key_date_prefix("ukey")
+    counts = dict(keyed.groupBy(prefix).count().collect())
+    days = [
+        Row(day=int(dated[-8:]), first=f'{dated}"', last=f"{dated}#", rows=rows)
+        for dated, rows in counts.items()
+        if dated
+    ]
+    if "" in counts:
+        others = keyed.where(prefix == "").groupBy(key_day("ukey").alias("day"))
+        bounds = F.min("ukey").alias("first"), F.max("ukey").alias("last")
+        days += others.agg(*bounds, F.count("*").alias("rows")).collect()
+    return sorted(days, key=operator.attrgetter("day"))
 
 
 def _in_key_days(stored: DataFrame, days: list[Row]) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from gridseries import Inputs
 from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND
-from gridseries.operators import feed, history, skew, validation, versioning
-from gridseries.operators.latest import latest_rows
+from gridseries.operators import feed, forecast, history, skew, validation, versioning
+from gridseries.operators.latest import keys_within, latest_rows
+from gridseries.operators.resampling import hourly_load
 from gridseries.operators.seasonal import DEFAULT_DETECTION
 from gridseries.operators.sieve import Sieve
 from gridseries.operators.trailing import flag_on_schedule
 from gridseries.queries import coverage, forecasting, ingestion, quality, series, store, streams
-from gridseries.queries.clock import NOW
+from gridseries.queries.clock import NOW, ORIGIN
 from gridseries.queries.serving import ingest_and_list, serve_read_requests
 from gridseries.queries.serving_sql import REQUEST_ANSWERS_SQL
 from gridseries.session import materialize, preferring
@@ -298,3 +299,33 @@ def test_the_readings_of_a_series_and_day_are_shuffled_together(spark):
     assert len({(row.source, row.task) for row in rows}) == 5
     expected = {n: 1 + n // 40 % 2 + (n in (0, 40)) for n in range(400)}
     assert {row.position: row.version for row in rows} == expected
+
+
+@pytest.mark.parametrize(
+    "training",
+    [
+        lambda rows: forecast.training_load(rows, [ORIGIN]),
+        lambda rows: forecast.training_hours(hourly_load(rows), ORIGIN),
+    ],
+    ids=["from_the_store", "from_hours"],
+)
+def test_the_tasks_that_fit_models_grow_with_the_hours(spark, store_dir, training):
+    rows = Inputs(spark, store_dir).measurements
+    with preferring(spark, skew.TASK_BYTES, "100000"):
+        half, whole = (forecast.fit(training(r)) for r in (rows.where("source < 'Zone 4'"), rows))
+    assert whole.rdd.getNumPartitions() >= 1.5 * half.rdd.getNumPartitions() > 12
+    figures = "source", "level", "error_p10", "error_p90", "usual_error", "sigma"
+    assert_same_rows(whole.select(*figures), forecast.fit(training(rows)).select(*figures))
+
+
+def test_the_days_of_usual_keys_are_found_without_a_sort(spark, store_dir, executed_plans):
+    keys_within(Inputs(spark, store_dir).measurements, None, ORIGIN)
+    assert executed_plans and "Sort" not in "".join(executed_plans)
+
+
+def test_keys_of_any_form_are_within_the_bounds_of_their_days():
+    dated = '{"date":"20240408'
+    keys = ["", "plain", "é", dated, f"{dated} ", f'{dated}"', f'{dated}"\U0010ffff', f"{dated}9"]
+    for key in keys:
+        rows = store_of(stored(NOW, 1, ukey=key), stored(NOW, 2), stored(NOW - 9 * DAY, 3))
+        assert tuples_of(keys_within(rows, NOW, NOW), "value") == [(1,), (2,)]
