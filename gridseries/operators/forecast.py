@@ -178,8 +178,9 @@ def errors_by_lead_day(compared: DataFrame) -> DataFrame:
 def score_residuals(forecasts: DataFrame, hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Each forecast hour that has a load, with its miss in units of the model's usual error."""
     names = {"load_mw": "actual", "forecast": "expected"}
+    # Spark guesses the size of forecasts from that of their models, and would broadcast them all.
     return (
-        forecasts.join(hourly, ["source", "hour_start"])
+        forecasts.join(hourly.hint("merge"), ["source", "hour_start"])
         .withColumnsRenamed(names)
         .select(*_MODEL, "hour_start", "actual", "expected", "sigma")
         .withColumn("zscore", zscore("actual", "expected", "sigma"))

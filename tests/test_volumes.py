@@ -329,3 +329,8 @@ def test_keys_of_any_form_are_within_the_bounds_of_their_days():
     for key in keys:
         rows = store_of(stored(NOW, 1, ukey=key), stored(NOW, 2), stored(NOW - 9 * DAY, 3))
         assert tuples_of(keys_within(rows, NOW, NOW), "value") == [(1,), (2,)]
+
+
+def test_no_task_gets_all_forecasts_to_score_residuals(spark, store_dir, executed_plans):
+    assert forecasting.model_residual_anomalies(spark, store_dir).count() == 8 * 168
+    assert not re.search(r"BroadcastHashJoin \[source", "".join(executed_plans))
