Stop rescanning the store for every day in upsert_latest_table

Symptom: upsert_latest_table read 65 times as many rows as its input has, and more with each day to merge.
Evidence: On 0.1 GB each of eight days scanned the whole store six times and the target twice, and the outcomes resolved the target's deltas three times: 639.8 million rows in 198 stages.
Fix: Set the days due aside in one scan and merge each from its own files. A merge looks its keys up once, and lists touched months only if one is due for a rewrite. Outcomes take their keys from the deltas.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6873 -> 4308 s, shuffle 5.02 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 68.11 -> 17.93 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 254 -> 254 MB; at 6 GB of input CPU 29025 -> 18483 s, shuffle 45.16 -> 42.03 GB, spill 0.00 -> 0.00 GB, read 427.30 -> 125.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 285 -> 376 MB; with hot keys, at 1 GB of input CPU 6598 -> 4200 s, shuffle 5.01 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 68.53 -> 18.08 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -27,14 +27,21 @@ def snapshot_at(measurements: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def upsert_outcomes(before: DataFrame, after: DataFrame, first_day: date) -> DataFrame:
+def upsert_outcomes(
+    before: DataFrame, after: DataFrame, first_day: date, written: DataFrame | None = None
+) -> DataFrame:
     """The latest rows `after` some merges, each `inserted`, `updated` or `unchanged` by them.
 
     The merges are of rows loaded on `first_day` or later, so an older row was there `before`.
+    If `after` is costly to compute, the keys to look up can be taken from `written`: a plain scan
+    with all of its rows, and any that they replaced.
     """
-    is_merged = F.coalesce(F.col("inserted_at") >= midnight(F.lit(first_day)), F.lit(False))
+    loaded = F.col("inserted_at")
+    # In this form both the condition and its opposite skip files by their statistics.
+    is_merged = loaded.isNotNull() & (loaded >= midnight(F.lit(first_day)))
     merged = after.where(is_merged)
-    earlier = rows_of_keys(before, merged).select("ukey", recency().alias("earlier"))
+    wanted = merged if written is None else written.where(is_merged)
+    earlier = rows_of_keys(before, wanted).select("ukey", recency().alias("earlier"))
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")
         .when(F.col("earlier") == recency(), "unchanged")

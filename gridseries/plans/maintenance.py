@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.instants import DAY, midnight, utc_date
+from gridseries.functions.instants import midnight, utc_date
 from gridseries.operators.latest import (
     STORED_COLUMNS,
     distinct_versions,
@@ -25,8 +26,8 @@ from gridseries.operators.repair import (
 from gridseries.operators.sieve import Sieve
 from gridseries.plans.ingestion import store_intake
 from gridseries.plans.runs import RunReport, reporting
-from gridseries.session import cached, materialize
-from gridseries.sources.tables import BY_DAY, AppendTable, SnapshotTable
+from gridseries.session import cached, materialize, scratch_path, writing_microseconds
+from gridseries.sources.tables import BY_DAY, BY_LOAD_DAY, AppendTable, SnapshotTable
 from gridseries.sources.warehouse import Warehouse
 
 _COMPACTED = "compacted"
@@ -114,12 +115,12 @@ def update_latest_table(
     with reporting("update_latest_table") as report:
         later = measurements.where(loaded >= midnight(F.lit(first_day)))
         report.details["days_merged"] = 0
-        for day, rows in sorted(later.groupBy(utc_date(loaded)).count().collect()):
-            batch = f"{day}-{rows}"
-            if not warehouse.latest.has(batch):
-                that_day = (loaded >= midnight(F.lit(day))) & (loaded < midnight(F.lit(day + DAY)))
-                report.rows_written += merge_latest(warehouse.latest, later.where(that_day), batch)
-                report.details["days_merged"] += 1
+        counts = later.groupBy(utc_date(loaded)).count().collect()
+        batches = {day: f"{day}-{rows}" for day, rows in counts}
+        due = sorted(day for day, batch in batches.items() if not warehouse.latest.has(batch))
+        for day, arrived in _by_load_day(later, due):
+            report.rows_written += merge_latest(warehouse.latest, arrived, batches[day])
+            report.details["days_merged"] += 1
     return report
 
 
@@ -132,9 +133,33 @@ def merge_latest(table: SnapshotTable, arrived: DataFrame, batch: str) -> int:
     if table.has(batch):
         return 0
     # A key's row only ever gets more recent and more often seen, so maxima pass over replaced rows.
-    target, held = table.read_unmerged(), F.col("held")
-    counts_rows = "rows_seen" in target.columns
-    both = rows_of_keys(target, arrived).withColumn("held", F.lit(True))
+    with cached(rows_of_keys(table.read_unmerged(), arrived)) as rivals:
+        return _upsert_newer(table, rivals, arrived, batch)
+
+
+def _by_load_day(measurements: DataFrame, days: list[date]) -> Iterator[tuple[date, DataFrame]]:
+    """Each of the days with the rows loaded on it, which one scan sets aside in the shared folder.
+
+    A store is not laid out by load time, so a filter for one day may read all of it at every use.
+    """
+    if not days:
+        return
+    spark = measurements.sparkSession
+    folder = scratch_path(spark, "load-days")
+    recent = measurements.where(F.col("inserted_at") >= midnight(F.lit(min(days))))
+    dated = BY_LOAD_DAY.added_to(recent.select(*STORED_COLUMNS))
+    dated = dated.where(F.col(BY_LOAD_DAY.name).isin(days))
+    with writing_microseconds(spark):
+        dated.write.parquet(folder, partitionBy=BY_LOAD_DAY.name)
+    set_aside = spark.read.schema(dated.schema).parquet(folder)
+    for day in days:
+        yield day, BY_LOAD_DAY.select(set_aside, [day])
+
+
+def _upsert_newer(table: SnapshotTable, rivals: DataFrame, arrived: DataFrame, batch: str) -> int:
+    """`merge_latest`, given the table's rows of at least the arriving keys."""
+    held, counts_rows = F.col("held"), "rows_seen" in rivals.columns
+    both = rivals.withColumn("held", F.lit(True))
     both = both.unionByName(arrived.withColumn("rows_seen", F.lit(0)), allowMissingColumns=True)
     contested = Sieve.of_repeated(both, ["ukey"])
     arrivals = F.count_if(held.isNull())
@@ -151,15 +176,14 @@ def merge_latest(table: SnapshotTable, arrived: DataFrame, batch: str) -> int:
     changed = keys.where(F.col("recounted") | ~F.col("new").eqNullSafe(F.col("old")))
     _, unrivalled = contested.split(arrived.select(*STORED_COLUMNS))
     layout = table.partitioning
-    inserts = unrivalled.withColumns({"rows_seen": F.lit(1), "touched": layout.derive("ts")})
+    inserts = unrivalled.withColumn("rows_seen", F.lit(1))
     # A revision can carry another `ts`, which moves the key out of its old partition.
     new, old = (layout.derive(f"{row}.ts") for row in ("new", "old"))
-    moves = new.alias("touched"), F.when(old != new, old).alias("vacated")
-    with cached(changed.select(*unpack_row("new"), "rows_seen", *moves)) as chosen:
-        changes = chosen.unionByName(inserts, allowMissingColumns=True)
-        partitions = changes.agg(F.collect_set("touched"), F.collect_set("vacated")).first()
+    moved_from = F.when(old != new, old).alias("vacated")
+    with cached(changed.select(*unpack_row("new"), "rows_seen", moved_from)) as chosen:
+        vacated = chosen.agg(F.collect_set("vacated")).first()[0]
         upserts = layout.gathered(chosen).unionByName(inserts, allowMissingColumns=True)
-        return table.upsert(upserts, batch, *partitions)
+        return table.upsert(upserts, batch, vacated)
 
 
 def _require_unused(target: AppendTable, batch: str) -> None:

@@ -55,6 +55,7 @@ class Partitioning:
 
 BY_MONTH = Partitioning("ts_month", "int", "ts", utc_month)
 BY_DAY = Partitioning("ts_day", "date", "ts", utc_date)
+BY_LOAD_DAY = Partitioning("load_day", "date", "inserted_at", utc_date)
 BY_ORIGIN = Partitioning("origin_second", "bigint", "origin", F.unix_seconds)
 BY_DATA_MONTH = Partitioning("data_month", "int", "data_day", lambda day: utc_month(midnight(day)))
 BY_ARRIVAL_MONTH = Partitioning("arrival_month", "int", "arrived_at", utc_month)
@@ -337,12 +338,14 @@ class UpsertTable(SnapshotTable):
         """A plain scan: the current rows, and some of the rows that they replaced."""
         return super().read()
 
-    def upsert(self, rows: DataFrame, batch: str, touched: list, vacated: list) -> int:
-        """Put `rows`, which fall in the partitions `touched`, in place of their keys' rows.
+    def upsert(self, rows: DataFrame, batch: str, vacated: list) -> int:
+        """Put `rows` in place of their keys' rows.
 
         `vacated` names the partitions out of which one of those keys moves. They are rewritten.
         """
-        crowded = set(map(str, touched)) & set(self.partitions_in_parts(self.MAX_PARTS))
+        crowded = set(self.partitions_in_parts(self.MAX_PARTS))
+        if crowded:
+            crowded &= set(map(str, self.partitioning.values_in(rows)))
         rewritten = crowded | set(map(str, vacated))
         written = self._conformed(rows)
         if rewritten:
