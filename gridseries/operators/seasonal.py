@@ -8,9 +8,11 @@ it takes several sources, or a lower minimum, for anything to be flagged.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,7 @@ from gridseries.functions.instants import (
     MINUTE,
     SLOT,
     WEEK,
+    as_utc,
     instant,
     period_index,
     period_start,
@@ -41,6 +44,9 @@ FLAG_COLUMNS = ("ts", *SERIES, "value", "zscore", "mean", "std", "threshold", *S
 # decimals keeps the order of additions from deciding whether they are flagged.
 _SCORE_DECIMALS = 9
 
+# Every row is tested against a range per week, so a lookback of years is read without them.
+_MOST_WEEKLY_RANGES = 60
+
 
 @dataclass(frozen=True)
 class DetectionSettings:
@@ -74,6 +80,22 @@ def with_slot(rows: DataFrame) -> DataFrame:
     return rows.withColumns(slot_columns("ts"))
 
 
+def in_slots_of(rows: DataFrame, start: datetime, end: datetime, since: datetime) -> DataFrame:
+    """At least the rows from `since` to `end` in the weekly slots of the time from `start` on.
+
+    The slots are given as plain ranges of `ts`, by which a time-ordered store skips other days.
+    """
+    start, end = as_utc(start) - MINUTE, as_utc(end) + MINUTE
+    weeks = (end - as_utc(since)) // WEEK + 1
+    if end - start >= WEEK or weeks > _MOST_WEEKLY_RANGES:
+        return rows
+    ranges = (
+        F.col("ts").between(instant(start - n * WEEK), instant(end - n * WEEK))
+        for n in range(weeks)
+    )
+    return rows.where(reduce(operator.or_, ranges, F.lit(False)))
+
+
 def slot_baseline(rows: DataFrame, min_samples: int, by: Sequence[str] = ()) -> DataFrame:
     """`mean`, `std` and `samples` of each slot with enough values. A constant one has no `std`."""
     slots = (

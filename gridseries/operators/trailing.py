@@ -14,12 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.evaluation import once
-from gridseries.functions.instants import MICROSECOND, MINUTE, WEEK, instant, period_index, shifted
+from gridseries.functions.instants import (
+    MICROSECOND,
+    MINUTE,
+    WEEK,
+    as_utc,
+    instant,
+    period_index,
+    shifted,
+)
 from gridseries.functions.moments import MOMENTS, pool, summarise
 from gridseries.functions.values import nan_to_null, reaches, zscore
 from gridseries.operators import skew
 from gridseries.operators.latest import SERIES, known_at, within
-from gridseries.operators.seasonal import FLAG_COLUMNS, DetectionSettings, with_slot
+from gridseries.operators.seasonal import FLAG_COLUMNS, DetectionSettings, in_slots_of, with_slot
 from gridseries.session import materialize
 
 # A probe asks for the baseline of one minute at one load time, in epoch microseconds.
@@ -65,27 +73,27 @@ def flag_on_schedule(
     A flag's `inserted_at` is the clock of its run.
     """
     last_run, step = first_run + (runs - 1) * every, every // MICROSECOND
-    rows = within(known_at(measurements, last_run), first_run - settings.lookback, last_run)
+    oldest, oldest_scored = first_run - settings.lookback, as_utc(first_run) - settings.evaluation
+    rows = within(known_at(measurements, last_run), oldest, last_run)
     rows = rows.where((F.col("metric") == settings.metric) & nan_to_null("value").isNotNull())
     start = F.unix_micros(instant(first_run))
     visible = F.unix_micros(F.greatest("ts", "inserted_at", instant(first_run)))
-    first = visible + F.pmod(start - visible, F.lit(step))
+    rows = rows.withColumn("first", visible + F.pmod(start - visible, F.lit(step)))
+    first, minute = F.col("first"), period_index("ts", MINUTE)
     last = F.unix_micros(F.least(shifted("ts", settings.evaluation), instant(last_run)))
-    scorable = rows.where(first <= last).select(
-        "ts",
-        *SERIES,
-        "value",
-        period_index("ts", MINUTE).alias("epoch_minute"),
-        first.alias("first"),
-        last.alias("last"),
-    )
+
+    def scorable(timed: DataFrame) -> DataFrame:
+        recent = within(timed, oldest_scored, None).where(first <= last)
+        return recent.withColumns({"epoch_minute": minute, "last": last})
+
     each_run = F.explode(F.sequence("first", "last", F.lit(step))).alias("now")
-    scored = scorable.select("ts", *SERIES, "value", "epoch_minute", each_run)
+    scored = scorable(rows).select("ts", *SERIES, "value", "epoch_minute", each_run)
+    compared = in_slots_of(rows, oldest_scored, last_run, oldest)
+    summaries = materialize(compared.groupBy("ts", "first").agg(*summarise("value")))
     # A run also counts the rows stored at its very time, so they open just before it.
-    stored_before = F.timestamp_micros(first - 1).alias("inserted_at")
-    history = materialize(rows.groupBy("ts", stored_before).agg(*summarise("value")))
-    # Rows of one instant share their runs, so the probes need not be made row by row.
-    spans = scorable.select("epoch_minute", "first", "last").distinct()
+    history = summaries.select("ts", F.timestamp_micros(first - 1).alias("inserted_at"), *MOMENTS)
+    # The rows of one summary share their runs, so the probes need not be made row by row.
+    spans = scorable(summaries).select("epoch_minute", "first", "last").distinct()
     probes = materialize(spans.select("epoch_minute", each_run).distinct())
     found = _flags(scored, probes, history, history, settings)
     return found.select(*FLAG_COLUMNS, F.timestamp_micros("now").alias("inserted_at"))

@@ -1,21 +1,26 @@
 """Jobs do not read the same rows over and over. All rows here are made up for the tests."""
 
+import math
 from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
 
 from gridseries import Inputs
-from gridseries.functions.instants import DAY, QUARTER_HOUR
-from gridseries.operators.latest import STORED_COLUMNS, latest_rows
+from gridseries.functions.instants import DAY, QUARTER_HOUR, SECOND, WEEK, instant
+from gridseries.operators import seasonal
+from gridseries.operators.latest import STORED_COLUMNS, known_at, latest_rows
+from gridseries.operators.trailing import flag_on_schedule
 from gridseries.plans import maintenance
 from gridseries.queries import store
+from gridseries.session import writing_microseconds
 from tests.comparison import assert_same_rows, tuples_of
 from tests.hostile import write_folder
 from tests.made_up import NEW_YEAR, at, store_of, stored
 
 APRIL = at("04-01 00:00")
 WINTER = [stored(NEW_YEAR + n * QUARTER_HOUR, n % 11) for n in range(5000)]
+FEW_SAMPLES = seasonal.DetectionSettings(threshold=1.0, min_samples=3)
 
 
 @pytest.fixture
@@ -87,3 +92,48 @@ def test_outcomes_of_odd_rows_take_one_pass_over_the_deltas(spark, tmp_path, exe
     ]
     # The anti join rewrites the month that a key has moved out of, which is part of the merge.
     assert sum("row_number()" in plan and "LeftAnti" not in plan for plan in executed_plans) == 1
+
+
+@pytest.fixture
+def daily_files(spark, tmp_path):
+    path = str(tmp_path / "store")
+    with writing_microseconds(spark):
+        store_of(*WINTER).coalesce(1).write.option("maxRecordsPerFile", 96).parquet(path)
+    return spark.read.parquet(path)
+
+
+def odd_load_around(now):
+    """Past weeks of the first and the last minute scored at `now`, with a spike in each."""
+    edges = [now - DAY, now]
+    rows = [
+        stored(edge.replace(second=second) - weeks * WEEK, weeks + second)
+        for edge in edges
+        for weeks in range(1, 14)
+        for second in (0, 59)
+    ]
+    spikes = [stored(edge, 500) for edge in edges]
+    blanks = [{"value": math.nan}, *({name: None} for name in STORED_COLUMNS)]
+    odd = [row | blank for row in (rows[0], spikes[1]) for blank in blanks]
+    late = [row | {"inserted_at": now + SECOND} for row in (rows[-5], *spikes)]
+    return store_of(*rows, *rows[:3], *spikes, *spikes, *odd, *late)
+
+
+def test_scheduled_runs_read_less_than_the_store(daily_files, counting):
+    with counting() as read:
+        assert flag_on_schedule(daily_files, WINTER[-4]["ts"], QUARTER_HOUR, 4, FEW_SAMPLES).count()
+    assert read.rows < 0.5 * len(WINTER)
+
+
+def test_scheduled_runs_flag_odd_rows_as_single_runs_do():
+    first_run = APRIL + 30 * SECOND
+    rows = odd_load_around(first_run)
+    first, second = (
+        seasonal.flag_recent(known_at(rows, now), now, FEW_SAMPLES).withColumn(
+            "inserted_at", instant(now)
+        )
+        for now in (first_run, first_run + QUARTER_HOUR)
+    )
+    expected = first.union(second).toArrow()
+    assert expected.num_rows == 7 + 6
+    assert_same_rows(flag_on_schedule(rows, first_run, QUARTER_HOUR, 2, FEW_SAMPLES), expected)
+    assert flag_on_schedule(store_of(), first_run, QUARTER_HOUR, 2, FEW_SAMPLES).isEmpty()
