@@ -58,7 +58,8 @@ def run_ingest_cycle(
     `rows_written` counts feed rows only; those from archives are in `details["history_rows"]`.
     """
     with reporting(INGEST_JOB, rows_label="rows") as report:
-        history, is_empty = None, warehouse.measurements.read().isEmpty()
+        # `first` stops at the first split that has a row, where `isEmpty` opens all of them.
+        history, is_empty = None, warehouse.measurements.read().select("version").first() is None
         log.info("store_is_empty=%s", is_empty)
         if is_empty and archives is not None:
             history = parse_history(sheet_lines(archives, now))

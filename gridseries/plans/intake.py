@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.operators.skew import sized
-from gridseries.plans.runs import batch_of_input
-from gridseries.session import materialize
+from gridseries.plans.runs import batch_of_input, size_of_batch
+from gridseries.session import cached, materialize
 from gridseries.sources.tables import BY_ARRIVAL_MONTH, AppendTable, SnapshotTable
 
 # Per kind of input: the columns with a row's id and with its time of arrival.
@@ -42,11 +42,12 @@ class Intake:
         input_id, arrived_at = map(F.col, _COLUMNS[kind])
         entry = input_id, arrived_at, F.xxhash64(*offered.columns)
         for rows in self._untaken(offered, kind):
-            if not rows.isEmpty():
-                batch = batch_of_input(kind, rows)
-                entries = rows.select(*entry).toDF("input_id", "arrived_at", "digest")
+            with cached(rows.select(*entry).toDF("input_id", "arrived_at", "digest")) as entries:
+                batch = batch_of_input(kind, entries, F.col("digest"))
+                if not size_of_batch(batch):
+                    continue
                 self.record.append(entries, batch)
-                yield rows, batch
+            yield rows, batch
 
     def taken(self) -> DataFrame:
         """The record of all batches that the table has."""

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.instants import as_utc
@@ -58,13 +58,21 @@ def reporting(job: str, rows_label: str = "rows_written") -> Iterator[RunReport]
         )
 
 
-def batch_of_input(kind: str, delivery: DataFrame) -> str:
-    """Name a batch after its input's content, so that a retry is recognised whenever it comes."""
-    row_hash = F.xxhash64(*delivery.columns).cast("decimal(20, 0)")
-    count, checksum = delivery.agg(F.count("*"), F.sum(row_hash)).first()
+def batch_of_input(kind: str, delivery: DataFrame, digest: Column | None = None) -> str:
+    """Name a batch after its input's content, so that a retry is recognised whenever it comes.
+
+    Give the `digest` if each row has already been reduced to the `xxhash64` of its columns.
+    """
+    row_hash = F.xxhash64(*delivery.columns) if digest is None else digest
+    count, checksum = delivery.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
     return f"{kind}-{count}-{int(checksum or 0) % 2**64:016x}"
 
 
+def size_of_batch(batch: str) -> int:
+    """The number of input rows in a name made by `batch_of_input`."""
+    return int(batch.split("-")[-2])
+
+
 def batch_of_time(kind: str, moment: datetime) -> str:
     """Name a batch after its run's clock. The names of one kind sort in time order."""
     return f"{kind}-{as_utc(moment):%Y%m%dT%H%M%S.%f}"

@@ -12,11 +12,13 @@ from gridseries.operators import seasonal
 from gridseries.operators.latest import STORED_COLUMNS, known_at, latest_rows
 from gridseries.operators.trailing import flag_on_schedule
 from gridseries.plans import maintenance
+from gridseries.plans.ingestion import run_ingest_cycle, store_intake
+from gridseries.plans.runs import batch_of_input
 from gridseries.queries import store
 from gridseries.session import writing_microseconds
 from tests.comparison import assert_same_rows, tuples_of
 from tests.hostile import write_folder
-from tests.made_up import NEW_YEAR, at, store_of, stored
+from tests.made_up import NEW_YEAR, at, page, pages_of, record, store_of, stored
 
 APRIL = at("04-01 00:00")
 WINTER = [stored(NEW_YEAR + n * QUARTER_HOUR, n % 11) for n in range(5000)]
@@ -137,3 +139,24 @@ def test_scheduled_runs_flag_odd_rows_as_single_runs_do():
     assert expected.num_rows == 7 + 6
     assert_same_rows(flag_on_schedule(rows, first_run, QUARTER_HOUR, 2, FEW_SAMPLES), expected)
     assert flag_on_schedule(store_of(), first_run, QUARTER_HOUR, 2, FEW_SAMPLES).isEmpty()
+
+
+def test_a_delivery_is_named_and_recorded_from_one_scan(tmp_path, warehouse, counting):
+    sound = [page(n, [record(consommation=n)]) for n in range(100)]
+    odd = [sound[0], page(1, "another body"), page(100, None), page(101, ""), page(None, None)]
+    pages = Inputs(warehouse.spark, write_folder(tmp_path, feed_pages=sound + odd)).feed_pages
+    with counting() as read:
+        ((rows, batch),) = store_intake(warehouse).new_batches("feed", pages)
+    assert batch == batch_of_input("feed", pages)
+    assert_same_rows(rows, pages)
+    assert tuples_of(warehouse.store_intake.read(), "input_id") == tuples_of(pages, "page_id")
+    assert read.rows < 1.5 * len(sound + odd)
+
+
+def test_an_empty_delivery_writes_nothing_and_opens_one_store_file(warehouse, counting):
+    warehouse.measurements.append(store_of(*WINTER[:2000]).repartition(4), "january")
+    with counting() as read:
+        report = run_ingest_cycle(pages_of(), warehouse, APRIL)
+    assert (report.batch, report.rows_written) == (None, 0)
+    assert (warehouse.measurements.batches(), warehouse.store_intake.batches()) == (["january"], [])
+    assert read.rows < 1000
